@@ -6,6 +6,7 @@ readable part of a damaged text and respells numbers. A load must do none of the
 
 import re
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_END_MARK = uuid4().hex
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # Numbers that Spark prints as they were written: integers, and short decimals of moderate size.
@@ -29,15 +31,16 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_strictly(text: Column | str, data_type: str) -> Column:
     """`text` as `data_type` if it is exactly one well-formed JSON value of that shape, else null.
 
-    The text is parsed inside an envelope, whose last key is reached only if nothing trails the value.
+    The text is parsed inside an envelope, whose end mark comes second only if nothing trails the value.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}')),
-        f"found array<{data_type}>, complete boolean, damage string",
+        F.concat(F.lit('{"parts":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}')),
+        f"parts map<string, {data_type}>, damage string",
         _STRICT_OPTIONS,
     )
     return _bind(
-        envelope, lambda e: F.when(e.complete & e.damage.isNull() & (F.size(e.found) == 1), e.found[0])
+        envelope,
+        lambda e: F.when(e.damage.isNull() & (F.get(F.map_keys(e.parts), 1) == _END_MARK), e.parts["value"]),
     )
 
 
