@@ -48,7 +48,8 @@ def _keep_number_spelling(text: Column | str, fields: Sequence[str]) -> Column:
     """Quote the fields' numbers where Spark would respell them, as it does -0.0007 to -7.0E-4."""
     names = "|".join(map(re.escape, fields))
     after_key = rf':(?=\s*+[-\d])(?<="(?:{names})"\s{{0,20}}:)\s*+'
-    return F.regexp_replace(text, rf"{after_key}(?!(?:{_STABLE_NUMBER})[\s,}}])({_NUMBER})", ':"$1"')
+    unstable = F.lit(rf"{after_key}(?!(?:{_STABLE_NUMBER})[\s,}}])({_NUMBER})")
+    return F.coalesce(F.when(F.rlike(text, unstable), F.regexp_replace(text, unstable, ':"$1"')), text)
 
 
 def _text_struct(fields: Sequence[str]) -> str:
@@ -79,10 +80,9 @@ def count_records(text: Column | str) -> Column:
     return F.array_size(_object_array(text, _text_struct(())))
 
 
-def split_records(text: Column, fields: Sequence[str]) -> Column:
-    """The JSON of each element of an array of only objects, ready for `parse_record`; else null."""
-    elements = F.from_json(_keep_number_spelling(text, fields), "array<string>")
-    return F.when(count_records(text).isNotNull(), elements)
+def parse_record_maps(text: Column | str, fields: Sequence[str]) -> Column:
+    """`parse_records` with a map for each record, in which a missing key differs from a null value."""
+    return _object_array(_keep_number_spelling(text, fields), "map<string, string>")
 
 
 def record_keys(text: Column | str) -> Column:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.rows import fingerprint
-from lauter.history.snapshots import Calendar
-from lauter.operators.cleaning import clean
+from lauter.history.snapshots import Calendar, two_newest
+from lauter.operators.cleaning import clean, stamp
 from lauter.operators.grouping import count_rows
 from lauter.operators.joins import Lookup
-from lauter.plans.silver import refine, write_silver
+from lauter.plans.silver import write_silver
 from lauter.sources import formats
 from lauter.sources.lake import Lake, run_time
 from lauter.sources.scratch import materialize
@@ -27,13 +27,13 @@ def replace_silver(records: DataFrame, lake: Lake, at: datetime | None = None) -
     return both.groupBy(*keys).agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("rows_before", "rows_after")))
 
 
-def plan_partition_changes(snapshots: DataFrame, lake: Lake, calendar: Calendar) -> DataFrame:
+def plan_partition_changes(snapshots: DataFrame, lake: Lake) -> DataFrame:
     """The places that each snapshot creates, rewrites or drops. The first is compared with stored silver.
 
     A place's content is summed up as its row count and the sums of its rows' digests. Sums ignore
     order, notice repeats and are added up inside each task, so no listing is shuffled.
     """
-    keys, digest = lake.spec.partition_keys, fingerprint(lake.spec.fields)
+    keys, digest, calendar = lake.spec.partition_keys, fingerprint(lake.spec.fields), Calendar(snapshots)
     stored = lake.silver(missing_ok=True).drop("transformed_at")
     rows = clean(snapshots.select("snapshot_date", *lake.spec.fields), lake.spec)
     sums = (F.sum(half.cast("decimal(28, 0)")).alias(name) for name, half in digest.items())
@@ -67,34 +67,35 @@ def sync_silver(snapshots: DataFrame, lake: Lake, at: datetime | None = None) ->
     The comparison starts from what silver really holds, so a job that stopped halfway can simply be
     run again. Folders of dropped places move to the lake's `retired` folder and are kept there.
     """
-    at, keys, calendar = run_time(at), lake.spec.partition_keys, Calendar(snapshots)
-    changes = Lookup.store(plan_partition_changes(snapshots, lake, calendar))
-    for day in calendar.dates:
-        todays = changes.where(f"snapshot_date = DATE '{day}'")
-        refined = refine(snapshots.where(F.col("snapshot_date") == day), lake.spec, at)
-        rows = todays.select(*keys).join_to(refined, keys, "left_semi")
-        n_rows = formats.write_partitioned(formats.cluster_by(rows, keys), lake.path("silver"), keys, keep_others=True)
-        n_dropped = _retire(todays.rows.where("action = 'drop'").select(*keys), lake, day)
-        if n_rows or n_dropped:
-            lake.record_write("silver", n_rows, rows.columns, at, snapshot_date=day, dropped_partitions=n_dropped)
+    lake.require_batch_silver()
+    at, keys, silver = run_time(at), lake.spec.partition_keys, lake.path("silver")
+    changes = Lookup.store(plan_partition_changes(snapshots, lake))
+    refined = stamp(clean(snapshots.select("snapshot_date", *lake.spec.fields), lake.spec), at)
+    workload = changes.rows.groupBy("snapshot_date").agg(F.sum("rows_after"), F.expr("count_if(action = 'drop')"))
+    for day, n_rows, n_dropped in sorted(workload.collect()):
+        today = f"snapshot_date = DATE '{day}'"
+        rows = changes.where(today).join_to(refined.where(today).drop("snapshot_date"), keys, "left_semi")
+        if n_rows:
+            formats.write_partitioned(formats.cluster_by(rows, keys), silver, keys, keep_others=True)
+        if n_dropped:
+            _retire(changes.rows.where(f"{today} AND action = 'drop'").select(*keys), lake, day)
+        lake.record_write("silver", n_rows, rows.columns, at, snapshot_date=day, dropped_partitions=n_dropped)
     return changes.rows
 
 
-def _retire(places: DataFrame, lake: Lake, day: date) -> int:
-    archive, n_moved = f"{lake.path('retired')}/dropped-{day}-{uuid4().hex}", 0
+def _retire(places: DataFrame, lake: Lake, day: date) -> None:
+    archive = f"{lake.path('retired')}/dropped-{day}-{uuid4().hex}"
     for place in places.toLocalIterator():
         folder = formats.partition_folder(place.asDict())
         lake.files.move(f"{lake.path('silver')}/{folder}", f"{archive}/{folder}")
-        n_moved += 1
-    return n_moved
 
 
 def silver_snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the snapshot before the newest, then replace it with the newest."""
-    lake, snapshots = Lake.scratch(spark), read_table(spark, data_dir, "brewery_snapshots")
-    older, newest = [None, None, *Calendar(snapshots).dates][-2:]
-    write_silver(snapshots.where(F.col("snapshot_date") == older), lake)
-    return replace_silver(snapshots.where(F.col("snapshot_date") == newest), lake)
+    lake = Lake.scratch(spark)
+    older, newest = two_newest(read_table(spark, data_dir, "brewery_snapshots"))
+    write_silver(older, lake)
+    return replace_silver(newest, lake)
 
 
 def silver_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ class Calendar:
         return F.get(self.array, (position + (steps - 1)).cast("int"))
 
 
+def two_newest(snapshots: DataFrame) -> list[DataFrame]:
+    """The snapshot before the newest, and the newest. One that does not exist is empty."""
+    return [snapshots.where(F.col("snapshot_date") == day) for day in [None, None, *Calendar(snapshots).dates][-2:]]
+
+
 def standing_rows(snapshots: DataFrame) -> DataFrame:
     """`(id, snapshot_date, record)`: the row that landed last for each non-null id in each snapshot."""
     rows = snapshots.where("id IS NOT NULL").select("id", "snapshot_date", "row_id", F.struct(*RECORD_FIELDS).alias("record"))

@@ -10,7 +10,7 @@ from lauter.sources.tables import read_table
 
 def daily_trend(snapshots: DataFrame) -> DataFrame:
     """Rows and distinct types of every country on every date, 0 where it is absent, with their changes."""
-    counts = count_cleaned(snapshots, ["country", "snapshot_date", "brewery_type"]).repartition("country")
+    counts = count_cleaned(snapshots, ["country", "snapshot_date", "brewery_type"])
     figures = counts.groupBy("country", "snapshot_date").agg(
         F.struct(F.sum("n_rows").alias("n_breweries"), F.count("brewery_type").alias("unique_types")).alias("figures")
     )

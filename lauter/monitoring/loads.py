@@ -1,4 +1,4 @@
-"""Signs that a source changed while it was being paged through, so that records were lost or repeated."""
+"""Whether loads can be trusted: records lost or repeated while a source changed, and sources gone stale."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from lauter.operators.grouping import count_rows
 from lauter.operators.joins import Lookup
 from lauter.plans.metadata import valid_plans
 from lauter.plans.pages import if_good, last_responses
+from lauter.plans.runs import audit_runs
+from lauter.sources.paged import ReplaySource
+from lauter.sources.scratch import materialize
 from lauter.sources.tables import read_table
 
 
@@ -50,11 +53,34 @@ def find_repeated_ids(attempts: DataFrame) -> DataFrame:
     )
 
 
+def freshness(verdicts: DataFrame) -> DataFrame:
+    """For each source, the run whose data the layers hold, and the runs and hours by which it lags.
+
+    A refresh quietly keeps a failing source's earlier data, so this is where such a source shows.
+    """
+    turn = F.struct("started_at", "run_id")
+    sources = verdicts.groupBy("source_id").agg(F.max(F.when(F.isnull("stage"), turn)).alias("loaded"))
+    loaded = Lookup.store(sources.selectExpr("source_id", "loaded.run_id AS loaded_run_id", "loaded.started_at AS loaded_at"))
+    return (
+        loaded.join_to(verdicts, ["source_id"])
+        .groupBy(*loaded.rows.columns)
+        .agg(
+            F.expr("count_if(loaded_at IS NULL OR (started_at, run_id) > (loaded_at, loaded_run_id)) AS runs_behind"),
+            F.expr("(unix_micros(max(started_at)) - unix_micros(loaded_at)) / 3.6e9 AS hours_behind"),
+        )
+    )
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each source how old its loaded data is and how many runs have failed since."""
+    return freshness(materialize(audit_runs(ReplaySource(spark, data_dir))))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the total that each run announced with the records it delivered."""
-    return reconcile(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_pages"))
+    return reconcile(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_pages", spread=True))
 
 
 def ids_repeated_across_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records that were served on more than one page of a run."""
-    return find_repeated_ids(read_table(spark, data_dir, "api_pages"))
+    return find_repeated_ids(read_table(spark, data_dir, "api_pages", spread=True))

@@ -56,9 +56,9 @@ def key_drift(runs: DataFrame, attempts: DataFrame, required: Sequence[str] = RE
 
 def contract_check_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the required keys on every record of every logged run."""
-    return check_runs(read_table(spark, data_dir, "api_pages"))
+    return check_runs(read_table(spark, data_dir, "api_pages", spread=True))
 
 
 def contract_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys each source has dropped or added."""
-    return key_drift(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_pages"))
+    return key_drift(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_pages", spread=True))

@@ -26,7 +26,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored, flat table of known size with about one row per key, to join to larger tables.
+    """A flat table with a known bound on its size and about one row per key, to join to larger tables.
 
     If it is small it is broadcast. Otherwise both sides are shuffled, and each key that would
     overload a task is spread over several.

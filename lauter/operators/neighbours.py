@@ -22,7 +22,7 @@ TILE_ROWS = 100_000
 MAX_TILES = 1 << 17
 
 _SAMPLED_ROWS_PER_TILE = 32
-_DIRECT_COMPARISONS = 1 << 14
+_DIRECT_COMPARISONS = 1 << 15
 # Tiles are assigned from positions shaken by at most this much, which also splits a pile of equal points.
 _SHAKE = 1e-10
 
@@ -62,69 +62,61 @@ def nearest_other(points: DataFrame, radius: float, tile_rows: int = TILE_ROWS)
 
     `points` has distinct rows with a non-null `owner`, `x`, `y` and `z`. Other columns are kept.
     """
-    columns, schema = points.columns, points.schema.toDDL()
+    kept = points.columns
+    tiled, tiling = _assign_tiles(points, tile_rows)
+    at_home = materialize(_search_at_home(tiled, tiling, radius))
+    visitors = at_home.select(*kept, "distance", F.explode("visits").alias("tile"))
+    abroad = _search_abroad(visitors, at_home.select("owner", *AXES, "tile"), tile_rows)
+
+    settled = at_home.where("size(visits) = 0").select(*kept, "distance")
+    found = settled.unionByName(abroad.groupBy(*kept).agg(F.min("distance").alias("distance")))
+    return found.withColumn("distance", F.when(F.col("distance") <= radius, F.col("distance")))
+
+
+def _assign_tiles(points: DataFrame, tile_rows: int) -> tuple[DataFrame, Tiling]:
+    """Add `tile` and give each tile a task. Like a range partitioner, this works from a bounded sample."""
     points, facts = materialize_measured(points)
-    shaken = [
-        F.expr(f"{axis} + xxhash64('{axis}', owner) / pow(2, 63) * {_SHAKE}D AS {axis}") for axis in AXES
-    ]
-    tiling = _fit_tiling(points.select(*shaken), facts["n_rows"], tile_rows)
+    wanted = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(facts["n_rows"] / tile_rows))
+    n_tiles = min(1 << (wanted - 1).bit_length(), MAX_TILES)
+    shaken = [F.expr(f"{axis} + xxhash64('{axis}', owner) / pow(2, 63) * {_SHAKE}D AS {axis}") for axis in AXES]
+    fraction = min(1.0, n_tiles * _SAMPLED_ROWS_PER_TILE / max(facts["n_rows"], 1))
+    tiling = Tiling.fit(_positions(points.sample(fraction, seed=0).select(*shaken).toArrow()), n_tiles)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def home_tile(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        return pa.array(tiling.within(np.column_stack([x, y, z]), np.zeros(len(x)))[1])
+        return pa.array(tiling.within(np.column_stack([x, y, z]), np.zeros(len(x)))[1], pa.int32())
+
+    return points.withColumn("tile", home_tile(*shaken)).repartitionById(n_tiles, "tile"), tiling
+
 
-    def search_at_home(residents: pa.Table) -> pa.Table:
+def _search_at_home(tiled: DataFrame, tiling: Tiling, radius: float) -> DataFrame:
+    """Add the `distance` found in each point's own tile, and `visits`: the tiles that might beat it."""
+
+    def search(residents: pa.Table) -> pa.Table:
         distance = _search(residents, residents, np.full(len(residents), math.nextafter(radius, math.inf)))
         unsettled = np.flatnonzero(distance > 0)
         rows, tiles = tiling.within(_positions(residents)[unsettled], distance[unsettled] + 2 * _SHAKE)
         abroad = tiles != residents["tile"][0].as_py()
         starts = np.searchsorted(unsettled[rows[abroad]], np.arange(len(residents) + 1))
-        found = residents.select(columns).append_column("distance", [distance])
-        return found.append_column("visits", pa.ListArray.from_arrays(starts, tiles[abroad]))
-
-    def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        distance = _search(visitors, residents, visitors["distance"].to_numpy())
-        return visitors.select(columns).append_column("distance", [distance])
-
-    at_home = materialize(
-        points.withColumn("tile", home_tile(*shaken))
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: search_at_home(tile).append_column("tile", tile["tile"]),
-            f"{schema}, distance double, visits array<long>, tile long",
-        )
-    )
-    visitors, residents = _split_busy_tiles(
-        at_home.select(*columns, "distance", F.explode("visits").alias("tile")),
-        at_home.select("owner", *AXES, "tile"),
-        tile_rows,
-    )
-    abroad = (
-        visitors.groupBy("tile", "shard")
-        .cogroup(residents.groupBy("tile", "shard"))
-        .applyInArrow(search_abroad, f"{schema}, distance double")
-        .groupBy(*columns)
-        .agg(F.min("distance").alias("distance"))
-    )
-    found = at_home.where("size(visits) = 0").select(*columns, "distance").unionByName(abroad)
-    return found.withColumn("distance", F.when(F.col("distance") <= radius, F.col("distance")))
+        visits = pa.ListArray.from_arrays(starts, tiles[abroad].astype(np.int32))
+        return residents.append_column("distance", [distance]).append_column("visits", visits)
+
+    return tiled.groupBy("tile").applyInArrow(search, f"{tiled.schema.toDDL()}, distance double, visits array<int>")
 
 
-def _fit_tiling(positions: DataFrame, n_rows: int, tile_rows: int) -> Tiling:
-    """Fit tiles to a sample whose size `MAX_TILES` bounds, as a range partitioner does."""
-    cores = positions.sparkSession.sparkContext.defaultParallelism
-    n_tiles = min(1 << (max(2 * cores, math.ceil(n_rows / tile_rows)) - 1).bit_length(), MAX_TILES)
-    fraction = min(1.0, n_tiles * _SAMPLED_ROWS_PER_TILE / max(n_rows, 1))
-    return Tiling.fit(_positions(positions.sample(fraction, seed=0).toArrow()), n_tiles)
+def _search_abroad(visitors: DataFrame, residents: DataFrame, tile_rows: int) -> DataFrame:
+    """Lower each visitor's `distance` in the tile it visits. A tile with many visitors is served in shards."""
 
+    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        distance = _search(guests, hosts, guests["distance"].to_numpy())
+        return guests.drop_columns("distance").append_column("distance", [distance])
 
-def _split_busy_tiles(visitors: DataFrame, residents: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add `shard`, which spreads a tile's visitors over bounded groups that each get all its residents."""
-    shards = Lookup.store(visitors.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("n_shards")))
-    visitors = shards.join_to(visitors, ["tile"]).withColumn("shard", F.pmod(F.xxhash64("owner", *AXES), "n_shards"))
-    residents = shards.join_to(residents, ["tile"]).withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    # Both come from one table, and a cogroup rejects sides that share columns.
-    return visitors, residents.toDF(*residents.columns)
+    shards = Lookup(visitors.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("n_shards")), MAX_TILES)
+    guests = shards.join_to(visitors, ["tile"]).withColumn("shard", F.pmod(F.xxhash64("owner", *AXES), "n_shards"))
+    hosts = shards.join_to(residents, ["tile"]).withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
+    # Both sides come from one table, and a cogroup rejects sides that share columns.
+    hosts = hosts.toDF(*hosts.columns)
+    return guests.groupBy("tile", "shard").cogroup(hosts.groupBy("tile", "shard")).applyInArrow(search, guests.schema)
 
 
 def _positions(points: pa.Table) -> np.ndarray:
@@ -142,31 +134,35 @@ def _search(seekers: pa.Table, residents: pa.Table, known: np.ndarray) -> np.nda
     here, there, best = _positions(seekers).T.copy(), _positions(residents).T.copy(), known**2
 
     def compare(some: np.ndarray, others: np.ndarray) -> None:
-        squared = sum((here[axis, some, None] - there[axis, others]) ** 2 for axis in range(3))
-        squared[seeker_owner[some, None] == resident_owner[others]] = np.inf
-        best[some] = np.minimum(best[some], squared.min(axis=1, initial=np.inf))
+        squared = _squared_length(there.take(others, axis=1)[:, :, None] - here.take(some, axis=1)[:, None])
+        squared[resident_owner[others, None] == seeker_owner[some]] = np.inf
+        best[some] = np.minimum(best[some], squared.min(axis=0, initial=np.inf))
 
     pending = [(np.arange(len(seekers)), np.arange(len(residents)))]
     while pending:
         some, others = pending.pop()
         if not (len(some) and len(others)):
             continue
-        inside, around = here[:, some], there[:, others]
+        inside, around = here.take(some, axis=1), there.take(others, axis=1)
         low, high = inside.min(axis=1, keepdims=True), inside.max(axis=1, keepdims=True)
 
         # Of two central residents with different owners, at least one counts for every seeker.
-        off_centre = ((around - (low + high) / 2) ** 2).sum(axis=0)
+        off_centre = _squared_length(around - (low + high) / 2)
         central = others[off_centre.argmin()]
         off_centre[resident_owner[others] == resident_owner[central]] = np.inf
         compare(some, np.array([central, others[off_centre.argmin()]]))
 
-        to_box = ((around - around.clip(low, high)) ** 2).sum(axis=0)
-        others = others[to_box < best[some].max()]
+        others = others[_squared_length(around - around.clip(low, high)) < best[some].max()]
         if (seeker_owner[some] == seeker_owner[some[0]]).all():
             others = others[resident_owner[others] != seeker_owner[some[0]]]
         if len(some) * len(others) <= _DIRECT_COMPARISONS or len(some) == 1:
             compare(some, others)
         else:
-            order = inside[(high - low).argmax()].argpartition(len(some) // 2)
-            pending += [(half, others) for half in np.split(some[order], [len(some) // 2])]
+            half = len(some) // 2
+            some = some[inside[(high - low).argmax()].argpartition(half)]
+            pending += [(some[:half], others), (some[half:], others)]
     return np.where(best < known**2, np.sqrt(best), known)
+
+
+def _squared_length(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("i...,i...->...", vectors, vectors)

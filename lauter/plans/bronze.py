@@ -57,7 +57,8 @@ def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *,
 
     chosen, paging = _latest_complete_runs(verdicts)
     if chosen.n_rows or not lake.has("bronze"):
-        standing = Lookup.store(chosen.join_to(delivered, ["run_id"]).select("response_id", "source_id"))
+        pages = chosen.join_to(delivered, ["run_id"]).select("response_id", "source_id")
+        standing = Lookup(pages, n_rows=paging["total_pages"])
         records = flatten_records(standing.join_to(attempts, ["response_id"]), ["source_id"], lake.spec.fields)
         if gated:
             records = _with_last_good_data(records, verdicts, lake)

@@ -23,8 +23,7 @@ def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS, at: datetime
     """
     files, live, keys = lake.files, lake.path("silver"), lake.spec.partition_keys
     draft = f"{live}.compacted"
-    if files.exists(f"{live}/_spark_metadata"):
-        raise ValueError(f"{live} belongs to a stream, whose log lists its files; compact a copy instead")
+    lake.require_batch_silver()
     if not files.exists(live) and files.exists(f"{draft}/_SUCCESS"):
         # An earlier compaction stopped between its two moves.
         files.move(draft, live)

@@ -1,11 +1,13 @@
 """A lenient load: records with all required keys go to bronze, and the others are set aside."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.json_text import missing_keys, parse_record, split_records
+from lauter.functions.json_text import missing_keys, parse_record_maps
+from lauter.functions.rows import evaluated_once
 from lauter.operators.grouping import latest
 from lauter.plans.bronze import write_bronze
 from lauter.plans.pages import PAGE, if_good
@@ -17,20 +19,31 @@ from lauter.sources.tables import read_table
 _REJECTED_SCHEMA = "run_id bigint, page int, pos int, id string, missing_keys string, json string"
 
 
+def _check_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each record's fields and `missing_keys`, and its `json` if any key is missing."""
+    parsed = pages.select(*PAGE, "body", evaluated_once(if_good(parse_record_maps("body", fields))).alias("records"))
+    lacking = F.transform("records", lambda record: F.array_join(missing_keys(F.map_keys(record), fields), ","))
+    texts = F.expr("if(array_max(lacking) = '', array(), from_json(body, 'array<string>'))")
+    records = (
+        parsed.withColumn("lacking", lacking)
+        .withColumn("texts", texts)
+        .selectExpr(*PAGE, "posexplode(arrays_zip(records, lacking, texts)) AS (pos, one)")
+    )
+    return records.selectExpr(
+        *PAGE,
+        "pos",
+        *(f"one.records['{field}'] AS `{field}`" for field in fields),
+        "one.lacking AS missing_keys",
+        "if(one.lacking = '', null, one.texts) AS json",
+    )
+
+
 def load_with_quarantine(attempts: DataFrame, lake: Lake, at: datetime | None = None) -> list[WriteReport]:
     """Replace bronze and the quarantine. Each record of a good last response goes to exactly one of them."""
     at, fields = run_time(at), lake.spec.fields
     pages = latest(attempts.select(*PAGE, "response_id", "status", "body"), PAGE, ["response_id"])
-    records = pages.select(*PAGE, F.posexplode(if_good(split_records(F.col("body"), fields))).alias("pos", "json"))
-    checked = records.select(
-        "*",
-        parse_record("json", fields).alias("record"),
-        F.array_join(missing_keys(F.json_object_keys("json"), fields), ",").alias("missing_keys"),
-    )
     # Stored once for both writes, so that the bodies are shuffled and parsed once.
-    checked = materialize(
-        checked.selectExpr(*PAGE, "pos", "record.*", "missing_keys", "if(missing_keys = '', null, json) AS json")
-    )
+    checked = materialize(_check_records(pages, fields))
     rejected = checked.where("json IS NOT NULL").select(*PAGE, "pos", "id", "missing_keys", "json")
     n_rejected = formats.write_json(rejected, lake.path("rejected_records"))
     return [

@@ -65,14 +65,13 @@ def failures(verdicts: DataFrame) -> DataFrame:
     return failed.select("run_id", "source_id", "stage", "n_failed_pages", "first_failed_page")
 
 
-def find_failed_runs(source: PagedSource) -> DataFrame:
+def audit_runs(source: PagedSource) -> DataFrame:
     """Judge every run as a gated load would, without writing any layer."""
     screened = Lookup.store(screen_runs(source, gated=True))
     plans = screened.where("stage IS NULL")
-    delivered = delivered_pages(source.fetch(plan_requests(plans.rows)), plans)
-    return failures(judge_runs(screened.rows, delivered))
+    return judge_runs(screened.rows, delivered_pages(source.fetch(plan_requests(plans.rows)), plans))
 
 
 def failed_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the logged runs that need an alert, with the stage that failed and the page at fault."""
-    return find_failed_runs(ReplaySource(spark, data_dir))
+    return failures(audit_runs(ReplaySource(spark, data_dir)))

@@ -1,6 +1,6 @@
 """Guessing a brewery's type from its name and country.
 
-The model is a decision list (Yarowsky, 1994). Each clue, such as the word 'orchard' or the pair
+The model is a decision list (Yarowsky, 1994). Each clue, such as the word 'orchard' or the ending
 'public house', points to the type it occurs with most, and a listing gets the type of its most
 reliable clue. Training is two aggregations and predicting is one join, so neither the vocabulary
 nor the set of types has to fit on one machine, and the model is a table that people can read.
@@ -20,15 +20,15 @@ DOUBT = 8
 HELD_OUT_ID_ENDINGS = ("0", "1", "2")
 
 # Every listing has this clue. It points to the commonest type.
-_ANYTHING = "*"
+_ANYTHING = "any listing"
 
 
 def _with_clues(listings: DataFrame) -> DataFrame:
-    """One row for each `clue` of each listing: its name's words and word pairs, and its country."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    pairs = "transform(words, (word, i) -> concat(word, ' ', coalesce(get(words, i + 1), '$')))"
-    others = f"array('{_ANYTHING}', concat_ws('', 'in:', lower(trim(country))))"
-    clues = F.expr(f"explode(array_distinct(concat(words, {pairs}, {others})))")
+    """One row for each `clue` of each listing: its name's words, the last two of them, and its country."""
+    words = F.split(F.lower(F.trim(F.coalesce("name", F.lit("")))), r"\s+")
+    ending = "concat_ws(' ', 'ends', try_element_at(words, -2), try_element_at(words, -1))"
+    others = f"array({ending}, concat('in ', lower(trim(coalesce(country, '')))), '{_ANYTHING}')"
+    clues = F.expr(f"explode(array_union(words, {others}))")
     return listings.withColumn("words", words).withColumn("clue", clues).drop("words")
 
 

@@ -29,10 +29,14 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
+    def count_row_groups(self, parquet_uri: str) -> int:
+        """How many tasks can share the reading of a Parquet file."""
+        path = self._path(self._jvm.java.net.URI(parquet_uri))
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(self._settings, path)
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
 
     def matching(self, folder: str, prefix: str) -> list[str]:
         """The entries of `folder` whose names start with `prefix`."""

@@ -15,6 +15,9 @@ from lauter.sources.scratch import observed_write
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+# Parquet has checksums of its own, so on `file:` paths Hadoop need not put a .crc file beside each file.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON Lines that must all be sound.
@@ -70,7 +73,9 @@ def write_partitioned(
 
     def write(observed: DataFrame) -> None:
         observed.write.options(
-            partitionOverwriteMode="dynamic" if keep_others else "static", maxRecordsPerFile=max_file_rows
+            partitionOverwriteMode="dynamic" if keep_others else "static",
+            maxRecordsPerFile=max_file_rows,
+            **NO_CHECKSUM_FILES,
         ).parquet(path, mode="overwrite", partitionBy=list(keys))
 
     with spreading_small_writes(rows.sparkSession):

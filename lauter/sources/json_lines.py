@@ -56,4 +56,4 @@ def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the fields that the bronze lines really have against the declared ones."""
-    return infer_fields(read_table(spark, data_dir, "bronze_lines"))
+    return infer_fields(read_table(spark, data_dir, "bronze_lines", spread=True))

@@ -97,6 +97,14 @@ class Lake:
             return small_frame(self.spark, [], self.spec.silver_schema.toDDL())
         return formats.read_partitioned(self.spark, self.path("silver"), self.spec.silver_schema)
 
+    def silver_is_streamed(self) -> bool:
+        """Whether a stream owns silver. Readers then see only the files that the stream's log lists."""
+        return self.files.exists(f"{self.path('silver')}/_spark_metadata")
+
+    def require_batch_silver(self) -> None:
+        if self.silver_is_streamed():
+            raise ValueError(f"{self.path('silver')} belongs to a stream, so its files cannot be changed one by one")
+
     def gold(self) -> DataFrame:
         """Gold from its files, which also works in a session whose catalog has not seen the table."""
         return self.spark.read.parquet(self.path("gold_table"))

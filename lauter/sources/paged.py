@@ -42,4 +42,4 @@ class ReplaySource:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The whole log. Matching it to the requests is cheaper once the bodies have been summarized."""
-        return read_table(self.spark, self.data_dir, "api_pages")
+        return read_table(self.spark, self.data_dir, "api_pages", spread=True)

@@ -51,11 +51,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path), facts
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them from there.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once into a new folder, by default in the shared one, and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    path = path or scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.sources.formats import cluster_by
 from lauter.sources.lake import Lake
+from lauter.sources.scratch import materialize
 from lauter.sources.tables import small_frame
 
 
@@ -57,38 +59,43 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one row per non-null key: the one that is highest in the SQL expression `rank`.
 
-    A key stays in the partition of the micro-batch that first brought it. An upsert rewrites only
-    the partitions in which a row changes, which for retries and late rows are the recent ones.
+    The table is partitioned into segments, each the output of one task of one micro-batch, and a
+    key stays in the segment that first brought it. An upsert reads the stored keys and rewrites
+    only the segments in which a row changes.
     """
 
     def __init__(self, lake: Lake, part: str, schema: str, keys: Sequence[str], rank: str) -> None:
-        self._table = StoredTable(lake, part, f"{schema}, first_batch bigint", ["first_batch"])
+        self._table = StoredTable(lake, part, f"{schema}, segment string", ["segment"])
         self._files, self._staging = lake.files, f"{lake.path(part)}.staging"
         self._keys, self._rank = list(keys), rank
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("first_batch")
+        return self._table.read().drop("segment")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store the rows of `changes`, one per key, that are new or outrank the stored row.
 
         Repeating an upsert changes nothing, and the order of upserts does not matter.
         """
-        this_batch = F.lit(batch_id).cast("long")
+        changes = changes.withColumn("segment", F.format_string(f"{batch_id}-%d", F.spark_partition_id()))
         if not self._table.exists():
-            self._table.write(changes.withColumn("first_batch", this_batch))
+            self._table.write(changes)
             return
         stored = self._table.read()
-        ranks = stored.selectExpr(*self._keys, f"{self._rank} AS stored_rank", "first_batch")
-        winners = (
-            changes.join(ranks, self._keys, "left")
-            .where(f"first_batch IS NULL OR {self._rank} > stored_rank")
-            .select(*changes.columns, F.coalesce("first_batch", this_batch).alias("first_batch"))
-        )
         with self._files.temporary_folder(self._staging) as folder:
-            winners.write.parquet(folder)
-            winners = stored.sparkSession.read.schema(stored.schema).parquet(folder)
-            (touched,) = winners.agg(F.collect_set("first_batch")).first()
-            if touched:
-                neighbours = stored.where(F.col("first_batch").isin(touched))
-                self._table.write(winners.unionByName(neighbours.join(winners, self._keys, "left_anti")))
+            changes = materialize(changes, f"{folder}/changes")
+            winners = materialize(self._place_winners(changes, stored), f"{folder}/winners")
+            (segments,) = winners.agg(F.collect_set("segment")).first()
+            if segments:
+                unchanged = stored.where(F.col("segment").isin(segments)).join(winners, self._keys, "left_anti")
+                changed = cluster_by(changes.drop("segment").join(winners, self._keys), ["segment"])
+                self._table.write(unchanged.unionByName(changed))
+
+    def _place_winners(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """The keys whose changes count, each with the segment to which it belongs."""
+        offered = changes.selectExpr(*self._keys, f"{self._rank} AS rank", "segment")
+        known = stored.selectExpr(*self._keys, f"{self._rank} AS stored_rank", "segment AS home")
+        # The semi join lets Spark filter the stored keys against a small batch without shuffling them.
+        compared = offered.join(known.join(offered, self._keys, "left_semi"), self._keys, "left")
+        winners = compared.where("home IS NULL OR rank > stored_rank")
+        return winners.select(*self._keys, F.coalesce("home", "segment").alias("segment"))

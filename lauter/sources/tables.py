@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lauter.sources.files import Files
 from lauter.spec import RECORD_FIELDS
 
+FILES_PER_BATCH = 10_000
+
 _RECORD = ", ".join(f"{field} string" for field in RECORD_FIELDS)
 _ANSWER = "elapsed_ms int, status int, body string, error string, logged_at timestamp"
 
@@ -31,16 +34,31 @@ def column_names(name: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[name].split(",")]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """One input table, with its declared schema.
+
+    Ask to `spread` it if each row costs much work, as parsing does. A table with too few row groups
+    to occupy the cores is then dealt out to them; any other is never shuffled for this.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """One input table as a stream of its files, with its declared schema."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """`read_table` as a stream of the table's files."""
     # A plain path must be a folder; as a pattern it may also be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+    return _deal_out(stream) if spread and _leaves_cores_idle(read_table(spark, data_dir, name)) else stream
+
+
+def _leaves_cores_idle(table: DataFrame) -> bool:
+    few, paths = table.sparkSession.sparkContext.defaultParallelism / 2, table.inputFiles()
+    return 0 < len(paths) < few and sum(map(Files(table.sparkSession).count_row_groups, paths)) < few
+
+
+def _deal_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -68,5 +68,5 @@ def run_progress(lake: Lake) -> DataFrame:
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run and page logs, and read how far each run has come."""
     lake = Lake.scratch(spark)
-    wait_for(track_runs(stream_table(spark, data_dir, "load_runs"), stream_table(spark, data_dir, "api_pages"), lake))
+    wait_for(track_runs(stream_table(spark, data_dir, "load_runs"), stream_table(spark, data_dir, "api_pages", spread=True), lake))
     return run_progress(lake)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
+from lauter.history.snapshots import two_newest
 from lauter.operators.cleaning import clean, stamp
 from lauter.plans.gold import publish_gold, summarize, write_gold
+from lauter.plans.silver import write_silver
 from lauter.sources import formats
 from lauter.sources.lake import Lake
-from lauter.sources.tables import small_frame, stream_table
+from lauter.sources.tables import read_table, small_frame, stream_table
 from lauter.streaming.running import start, wait_for
 
 
@@ -60,3 +62,12 @@ def gold_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     if not lake.has("gold"):
         return small_frame(spark, [], "country string, unique_types bigint, snapshot_date date")
     return lake.gold()
+
+
+def gold_after_silver_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite silver with each of the two newest snapshots, let gold follow both and read the exported file."""
+    lake, snapshots = Lake.scratch(spark), read_table(spark, data_dir, "brewery_snapshots")
+    for rows in two_newest(snapshots):
+        write_silver(rows, lake)
+        wait_for(follow_silver(lake))
+    return formats.read_json(spark, lake.path("gold"), lake.gold().schema)

@@ -41,5 +41,5 @@ def landed_records(lake: Lake) -> DataFrame:
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the page log into bronze and read bronze back."""
     lake = Lake.scratch(spark)
-    wait_for(land_pages(stream_table(spark, data_dir, "api_pages"), lake))
+    wait_for(land_pages(stream_table(spark, data_dir, "api_pages", spread=True), lake))
     return landed_records(lake)

@@ -1,7 +1,7 @@
 """Starting and awaiting streams.
 
-Every job here returns its started queries. By default they work off what has arrived and stop,
-which suits a scheduler. Given `every`, such as '5 minutes', they keep running. Either way the
+Every job here returns its started query. By default it works off what has arrived and stops,
+which suits a scheduler. Given `every`, such as '5 minutes', it keeps running. Either way the
 progress lies in the lake, and the next start goes on from there.
 """
 

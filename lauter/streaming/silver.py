@@ -1,4 +1,8 @@
-"""Refining bronze files into silver as they land."""
+"""Refining bronze files into silver as they land, and setting their damaged lines aside.
+
+Both outputs are file sinks, whose logs show readers only the files of finished batches. A batch
+that is repeated after a stop therefore neither loses nor doubles rows.
+"""
 
 from datetime import datetime
 
@@ -9,33 +13,36 @@ from lauter.plans.silver import refine
 from lauter.sources.formats import cluster_by, spreading_small_writes
 from lauter.sources.json_lines import land_lines, parse_lines
 from lauter.sources.lake import Lake
-from lauter.sources.tables import read_table
+from lauter.sources.tables import FILES_PER_BATCH, read_table
 from lauter.streaming.running import start, wait_for
 
 
-def refine_arrivals(
-    lake: Lake, at: datetime | None = None, every: str | None = None, files_per_batch: int = 10_000
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append the records of new bronze files to silver, and their damaged lines to the quarantine.
+def _arriving_lines(lake: Lake) -> DataFrame:
+    files = lake.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(lake.path("bronze"), lineSep="\n")
+    return parse_lines(files.toDF("line"), lake.spec.fields)
 
-    Both outputs are file sinks, whose logs show readers only the files of finished batches. A batch
-    that is repeated after a stop therefore neither loses nor doubles rows.
-    """
-    keys = lake.spec.partition_keys
-    files = lake.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(lake.path("bronze"), lineSep="\n")
-    lines = parse_lines(files.toDF("line"), lake.spec.fields)
 
-    refined = cluster_by(refine(lines.where("corrupt_line IS NULL"), lake.spec, at), keys)
-    silver = refined.writeStream.format("parquet").partitionBy(*keys).option("path", lake.path("silver"))
-    damaged = lines.where("corrupt_line IS NOT NULL").select("corrupt_line")
-    quarantine = damaged.writeStream.format("text").option("path", lake.path("damaged_lines"))
+def refine_arrivals(lake: Lake, every: str | None = None, at: datetime | None = None) -> StreamingQuery:
+    """Append the records of new bronze files to silver."""
+    if lake.has("silver") and not lake.silver_is_streamed():
+        raise ValueError(f"{lake.path('silver')} was written by a batch job, and a stream's log would hide its files")
+    keys = lake.spec.partition_keys
+    refined = cluster_by(refine(_arriving_lines(lake).where("corrupt_line IS NULL"), lake.spec, at), keys)
+    writer = refined.writeStream.format("parquet").partitionBy(*keys).option("path", lake.path("silver"))
     with spreading_small_writes(lake.spark):
-        return start(silver, lake, "refine_arrivals", every), start(quarantine, lake, "quarantine_lines", every)
+        return start(writer, lake, "refine_arrivals", every)
+
+
+def quarantine_arrivals(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append the damaged lines of new bronze files to the quarantine."""
+    damaged = _arriving_lines(lake).where("corrupt_line IS NOT NULL").select("corrupt_line")
+    writer = damaged.writeStream.format("text").option("path", lake.path("damaged_lines"))
+    return start(writer, lake, "quarantine_arrivals", every)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
     """Land the bronze lines as files, stream those into silver and read silver back."""
     lake = Lake.scratch(spark)
     land_lines(read_table(spark, data_dir, "bronze_lines"), lake.path("bronze"))
-    wait_for(*refine_arrivals(lake, at))
+    wait_for(refine_arrivals(lake, at=at), quarantine_arrivals(lake))
     return lake.silver()

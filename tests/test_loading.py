@@ -9,7 +9,7 @@ from lauter.plans.bronze import load_bronze
 from lauter.plans.pages import PageError, scan_pages
 from lauter.plans.quarantine import load_with_quarantine, rejected_records
 from lauter.plans.refresh import refresh
-from lauter.plans.runs import find_failed_runs
+from lauter.plans.runs import audit_runs, failures
 from lauter.sources.paged import ReplaySource
 from tests.support import file_stamps, frame, probe, record, response, rows_of, run, without, write_tables
 
@@ -45,7 +45,7 @@ def test_a_failed_page_rejects_its_run_and_is_named(lake, replay):
 
 def test_an_absurd_total_is_judged_without_planning_every_page(replay):
     source = replay([run(1, total=2**31 - 1)], [response(1, 1, 1, [record()])], [probe(1, run_id=1)])
-    assert [tuple(row) for row in find_failed_runs(source).collect()] == [(1, 1, "pages", 2**31 - 2, 2)]
+    assert [tuple(row) for row in failures(audit_runs(source)).collect()] == [(1, 1, "pages", 2**31 - 2, 2)]
 
 
 def test_a_long_plan_is_whole_across_its_blocks(spark):

@@ -1,23 +1,15 @@
 """Every query that has a SQL statement beside it returns what DuckDB gets from that statement."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import lauter
+from lauter.catalog import find_queries
 from lauter.sql_checks import expected_sql
 from tests.support import assert_matches_sql
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(lauter.__path__, "lauter.")]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and expected_sql(function)
-}
+QUERIES = {name: query for name, query in find_queries().items() if expected_sql(query)}
 
 
 def test_no_statement_is_left_without_its_query():

@@ -68,10 +68,10 @@ def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, lake):
 
     upsert(0, a=5, b=5)
     upsert(1, c=5, d=5)
-    oldest = file_stamps(f"{lake.path('current')}/first_batch=0")
+    oldest = file_stamps(f"{lake.path('current')}/segment=0-0")
     upsert(2, a=4, b=5, c=6, e=1)
     assert sorted(table.read().collect()) == [("a", 5), ("b", 5), ("c", 6), ("d", 5), ("e", 1)]
-    assert file_stamps(f"{lake.path('current')}/first_batch=0") == oldest
+    assert file_stamps(f"{lake.path('current')}/segment=0-0") == oldest != {}
 
     everything = file_stamps(lake.path("current"))
     upsert(2, a=4, b=5, c=6, e=1)

@@ -71,7 +71,7 @@ def test_streamed_lines_reach_silver(spark, data_dir):
 def test_each_line_reaches_silver_or_the_quarantine_once_across_restarts(spark, lake, awkward_dir):
     for wave in waves(awkward_dir):
         land_lines(frame(spark, "bronze_lines", wave["bronze_lines"]), lake.path("bronze"))
-        wait_for(*silver.refine_arrivals(lake, at=START))
+        wait_for(silver.refine_arrivals(lake, at=START), silver.quarantine_arrivals(lake))
         forget_last_batch(lake)
     assert_matches_sql(lake.silver(), REFINED_LINES, awkward_dir)
     damaged = self_contained("SELECT corrupt_line AS value FROM line_records WHERE corrupt_line IS NOT NULL")
