@@ -41,7 +41,10 @@ def normalize(text: Column | str) -> Column:
 
     Only spaces are trimmed, so outer tabs become underscores. Punctuation and no-break spaces stay.
     """
-    return collapse_space(strip_marks(F.lower(F.trim(text))))
+    lowered = F.lower(F.trim(text))
+    # Most values are printable ASCII with single spaces. One literal replacement serves them at half the cost.
+    plain = F.rlike(text, F.lit(r"^[ -~]*\z")) & ~F.contains(text, F.lit("  "))
+    return F.when(plain, F.replace(lowered, F.lit(" "), F.lit("_"))).otherwise(collapse_space(strip_marks(lowered)))
 
 
 @cache
@@ -50,10 +53,10 @@ def _latin_base_letters() -> dict[str, str]:
     return {letter: parts[0] for letter, parts in decomposed.items() if parts != letter}
 
 
-def fold_latin(text: Column | str) -> Column:
+def fold_latin(text: Column) -> Column:
     """Reduce precomposed Latin letters to their base letter. Letters without one, such as ß, stay."""
     bases = _latin_base_letters()
-    return F.translate(text, "".join(bases), "".join(bases.values()))
+    return F.when(is_ascii(text), text).otherwise(F.translate(text, "".join(bases), "".join(bases.values())))
 
 
 def apply_rule(text: Column, rule: RepairRule) -> Column:

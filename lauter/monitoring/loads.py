@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lauter.functions.json_text import parse_records
 from lauter.operators.grouping import count_rows
 from lauter.operators.joins import Lookup
-from lauter.plans.metadata import valid_plans
+from lauter.plans.metadata import match_to_plans, valid_plans
 from lauter.plans.pages import if_good, last_responses
 from lauter.plans.runs import audit_runs
 from lauter.sources.paged import ReplaySource
@@ -21,20 +21,17 @@ def _ids_by_page(attempts: DataFrame) -> DataFrame:
 
 def reconcile(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """For each run with valid metadata, what it announced and what its planned pages delivered."""
-    plans = Lookup.store(valid_plans(runs).select("run_id", "source_id", "total", "total_pages"))
-    pages = plans.select("run_id", "total_pages").join_to(_ids_by_page(attempts), ["run_id"])
-    delivered = (
-        pages.where("page BETWEEN 1 AND total_pages")
-        .select("run_id", F.posexplode_outer("ids").alias("pos", "id"))
-        .groupBy("run_id")
+    return (
+        match_to_plans(valid_plans(runs), _ids_by_page(attempts))
+        .select("*", F.posexplode_outer("ids").alias("pos", "id"))
+        .groupBy("run_id", "source_id", "total", "total_pages")
         .agg(
-            F.expr("count_if(pos IS NULL OR pos = 0) AS n_good_pages"),
+            F.expr("count(page) FILTER (WHERE pos IS NULL OR pos = 0) AS n_good_pages"),
             F.count("pos").alias("n_records"),
             F.count_distinct("id").alias("n_ids"),
         )
+        .withColumn("balanced", F.expr("n_good_pages = total_pages AND n_records = total AND n_ids = total"))
     )
-    balanced = F.expr("n_good_pages = total_pages AND n_records = total AND n_ids = total")
-    return plans.rows.join(delivered, "run_id", "left").fillna(0).withColumn("balanced", balanced)
 
 
 def find_repeated_ids(attempts: DataFrame) -> DataFrame:
@@ -58,9 +55,12 @@ def freshness(verdicts: DataFrame) -> DataFrame:
 
     A refresh quietly keeps a failing source's earlier data, so this is where such a source shows.
     """
-    turn = F.struct("started_at", "run_id")
-    sources = verdicts.groupBy("source_id").agg(F.max(F.when(F.isnull("stage"), turn)).alias("loaded"))
-    loaded = Lookup.store(sources.selectExpr("source_id", "loaded.run_id AS loaded_run_id", "loaded.started_at AS loaded_at"))
+    last_complete = F.max(F.when(F.isnull("stage"), F.struct("started_at", "run_id")))
+    loaded = Lookup.store(
+        verdicts.groupBy("source_id").agg(
+            last_complete["run_id"].alias("loaded_run_id"), last_complete["started_at"].alias("loaded_at")
+        )
+    )
     return (
         loaded.join_to(verdicts, ["source_id"])
         .groupBy(*loaded.rows.columns)

@@ -6,12 +6,11 @@ longer be told from a null value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.json_text import extra_keys, missing_keys, record_keys
 from lauter.operators.grouping import count_rows
-from lauter.operators.joins import Lookup
 from lauter.plans.pages import if_good, last_responses
 from lauter.sources.tables import read_table
 from lauter.spec import RECORD_FIELDS
@@ -37,12 +36,14 @@ def check_runs(attempts: DataFrame, required: Sequence[str] = RECORD_FIELDS) ->
 
 def key_drift(runs: DataFrame, attempts: DataFrame, required: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """For each source, the keys that its records lack or add: how often, in how many runs and since when."""
-    drifts = F.transform(record_keys("body"), lambda keys: F.concat(missing_keys(keys, required), extra_keys(keys, required)))
-    pages = last_responses(attempts, fields=if_good(F.flatten(drifts)))
+
+    def drifted(keys: Column) -> Column:
+        return F.concat(missing_keys(keys, required), extra_keys(keys, required))
+
+    pages = last_responses(attempts, fields=if_good(F.flatten(F.transform(record_keys("body"), drifted))))
     per_run = count_rows(pages.select("run_id", F.explode("fields").alias("field")), ["run_id", "field"])
     return (
-        Lookup.store(runs.select("run_id", "source_id", "started_at"))
-        .join_to(per_run, ["run_id"])
+        per_run.join(runs, "run_id")
         .groupBy("source_id", "field")
         .agg(
             F.when(F.col("field").isin(*required), "missing").otherwise("extra").alias("drift"),

@@ -1,6 +1,6 @@
 """Exact-size random samples that do not depend on row order or partitioning."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.rows import fingerprint
@@ -21,10 +21,14 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 0) -> Dat
     digested = rows.withColumns(digest)
     distinct_rows = digested.groupBy(key, *digest).agg(F.count("*").alias("copies"))
 
-    uniform = f"(shiftrightunsigned(xxhash64({int(seed)}L, {', '.join(digest)}, i), 11) + 1) / pow(2, 53)"
-    ticket = f"aggregate(sequence(1, copy), 0D, (lower, i) -> lower - ln({uniform}) / (copies - i + 1))"
-    tickets = distinct_rows.selectExpr("*", f"explode(sequence(1, least(copies, {size}))) AS copy").withColumn(
-        "ticket", F.expr(ticket)
+    def gap(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *digest, copy), 11) + 1) / 2.0**53
+        return -F.ln(uniform) / (F.col("copies") - copy + 1)
+
+    first, copy = F.lit(1).cast("long"), F.col("copy")
+    summed_gaps = F.aggregate(F.sequence(first, copy), F.lit(0.0), lambda lower, n: lower + gap(n))
+    tickets = distinct_rows.withColumn("copy", F.explode(F.sequence(first, F.least("copies", F.lit(size))))).withColumn(
+        "ticket", F.when(copy == first, gap(first)).otherwise(summed_gaps)
     )
     place = F.row_number().over(Window.partitionBy(key).orderBy("ticket", *digest))
     drawn = tickets.withColumn("place", place).where(f"place <= {size}")

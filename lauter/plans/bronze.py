@@ -1,6 +1,7 @@
 """The bronze load: each source's latest complete run, as JSON Lines with a fixed schema."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from lauter.operators.grouping import latest
 from lauter.operators.joins import Lookup
 from lauter.plans.metadata import plan_requests, store_plans, stored_plans
-from lauter.plans.pages import flatten_records
-from lauter.plans.runs import delivered_pages, failures, judge_runs, screen_runs
+from lauter.plans.pages import last_responses, unpack_records
+from lauter.plans.runs import failures, judge_runs, screen_runs
 from lauter.sources import formats
 from lauter.sources.lake import Lake, WriteReport, run_time
 from lauter.sources.paged import PagedSource, ReplaySource
-from lauter.sources.scratch import materialize, materialize_measured, observed_write
+from lauter.sources.scratch import materialize, materialize_measured
 from lauter.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -49,17 +50,13 @@ def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *,
     if gated:
         screened = materialize(screened)
     writes = {"metadata": store_plans(screened.where("stage IS NULL"), lake, at)}
-    plans = Lookup(stored_plans(lake), writes["metadata"].num_records)
-
-    attempts = source.fetch(plan_requests(plans.rows))
-    delivered = materialize(delivered_pages(attempts, plans))
-    verdicts, n_failed = _store_verdicts(judge_runs(screened, delivered), lake)
+    plans = stored_plans(lake)
+    attempts = source.fetch(plan_requests(plans))
+    verdicts, n_failed = _store_verdicts(judge_runs(screened, plans, attempts), lake)
 
     chosen, paging = _latest_complete_runs(verdicts)
     if chosen.n_rows or not lake.has("bronze"):
-        pages = chosen.join_to(delivered, ["run_id"]).select("response_id", "source_id")
-        standing = Lookup(pages, n_rows=paging["total_pages"])
-        records = flatten_records(standing.join_to(attempts, ["response_id"]), ["source_id"], lake.spec.fields)
+        records = _records_of(chosen, attempts, lake.spec.fields)
         if gated:
             records = _with_last_good_data(records, verdicts, lake)
         writes["bronze"] = write_bronze(records, lake, at, **paging)
@@ -68,9 +65,9 @@ def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *,
 
 def _store_verdicts(verdicts: DataFrame, lake: Lake) -> tuple[DataFrame, int]:
     path = lake.path("run_verdicts")
-    facts = observed_write(verdicts, lambda rows: rows.write.parquet(path, mode="overwrite"), n_failed=F.count("stage"))
+    facts = formats.write_parquet(verdicts, path, n_failed=F.count("stage"))
     logger.info("rejected %d of %d runs; %s names the stages and pages", facts["n_failed"], facts["n_rows"], path)
-    return lake.spark.read.schema(verdicts.schema).parquet(path), facts["n_failed"]
+    return formats.read_parquet(lake.spark, path, verdicts.schema), facts["n_failed"]
 
 
 def _latest_complete_runs(verdicts: DataFrame) -> tuple[Lookup, dict[str, object]]:
@@ -83,17 +80,24 @@ def _latest_complete_runs(verdicts: DataFrame) -> tuple[Lookup, dict[str, object
         max_per_page=F.max("per_page"),
     )
     n_sources = facts.pop("n_rows")
-    return Lookup(chosen.select("run_id", "source_id"), n_sources), {"n_sources": n_sources, **facts}
+    return Lookup(chosen.select("run_id", "source_id", "total_pages"), n_sources), {"n_sources": n_sources, **facts}
+
+
+def _records_of(complete_runs: Lookup, attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The records on the runs' planned pages, each with its `source_id`. Other runs' bodies are not parsed."""
+    planned = complete_runs.join_to(attempts, ["run_id"]).where("page BETWEEN 1 AND total_pages")
+    pages = last_responses(planned, source_id=F.col("source_id"), body=F.col("body"))
+    return unpack_records(pages.select("source_id", "body"), fields).drop("pos")
 
 
 def _with_last_good_data(fresh: DataFrame, verdicts: DataFrame, lake: Lake) -> DataFrame:
     """The fresh records plus the stored ones of sources whose runs all failed, stored for next time."""
     table = StoredTable(lake, "last_good", f"source_id bigint, {lake.spec.bronze_schema.toDDL()}")
-    records = fresh.select("source_id", *lake.spec.fields)
-    if table.exists():
+    records = fresh
+    if table.version():
         sources = verdicts.groupBy("source_id").agg(F.every(F.isnotnull("stage")).alias("stalled"))
         stalled = Lookup.store(sources.where("stalled"))
-        records = records.unionByName(stalled.join_to(table.read(), ["source_id"], "left_semi"))
+        records = fresh.unionByName(stalled.join_to(table.read(), ["source_id"], "left_semi"))
     table.write(records)
     return table.read()
 

@@ -12,7 +12,7 @@ from lauter.sources import formats
 from lauter.sources.lake import Lake, WriteReport
 
 MAX_FILE_ROWS = 50_000
-FILES_PER_TASK = 8
+FILES_PER_SHARD = 2
 
 
 def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS, at: datetime | None = None) -> WriteReport:
@@ -32,7 +32,7 @@ def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS, at: datetime
     places = Lookup.store(count_rows(silver, keys))
     expected = places.rows.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
     written = formats.write_partitioned(
-        _shard(silver, places, keys, max_file_rows * FILES_PER_TASK), draft, keys, max_file_rows=max_file_rows
+        _shard(silver, places, keys, max_file_rows * FILES_PER_SHARD), draft, keys, max_file_rows=max_file_rows
     )
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} of {expected} rows; {live} was left as it is")
@@ -44,7 +44,7 @@ def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS, at: datetime
 
 
 def _shard(silver: DataFrame, places: Lookup, keys: tuple[str, ...], shard_rows: int) -> DataFrame:
-    """Send each place to as few tasks as its size allows. A row's position in its file picks the task."""
+    """Cut each place into as few shards as its size allows. A row's position in its file picks its shard."""
     positioned = silver.withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     shard = F.pmod("position", F.ceil(F.col("n_rows") / shard_rows))
     return places.join_to(positioned, keys).repartition(*keys, shard).select(*silver.columns)

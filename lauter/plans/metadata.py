@@ -58,23 +58,25 @@ def stored_plans(lake: Lake) -> DataFrame:
     return formats.read_json(lake.spark, lake.path("metadata"), _STORED_SCHEMA)
 
 
-def plan_requests(plans: DataFrame) -> DataFrame:
-    """One row per planned page, with the records it should hold.
+def _plan_blocks(plans: DataFrame) -> DataFrame:
+    """Each plan once for every `block` of its pages, from `first_page` to `last_page`.
 
-    Runs are cut into blocks that are shuffled before they are expanded, so that no task has to
-    produce all pages of a huge run.
+    Pages are produced, joined and grouped by block, so a huge run is never one task's work. A plan
+    without pages has one empty block. The `page` that the metadata answer names plays no part.
     """
-    blocks = plans.where("total_pages > 0").selectExpr(
-        "source_id",
-        "run_id",
-        "total",
-        "per_page",
-        "total_pages",
-        f"explode(sequence(1L, total_pages, {PAGES_PER_BLOCK})) AS first_page",
+    last_block = f"greatest(total_pages - 1, 0) div {PAGES_PER_BLOCK}"
+    blocks = plans.drop("page").selectExpr("*", f"explode(sequence(0L, {last_block})) AS block")
+    return blocks.selectExpr(
+        "*",
+        f"block * {PAGES_PER_BLOCK} + 1 AS first_page",
+        f"least((block + 1) * {PAGES_PER_BLOCK}, total_pages) AS last_page",
     )
-    last_page = f"least(first_page + {PAGES_PER_BLOCK - 1}, total_pages)"
-    pages = blocks.repartition("run_id", "first_page").selectExpr("*", f"explode(sequence(first_page, {last_page})) AS n")
-    return pages.selectExpr(
+
+
+def plan_requests(plans: DataFrame) -> DataFrame:
+    """One row per planned page, with the records it should hold."""
+    blocks = _plan_blocks(plans.where("total_pages > 0")).repartition("run_id", "block")
+    return blocks.withColumn("n", F.explode(F.sequence("first_page", "last_page"))).selectExpr(
         "source_id",
         "run_id",
         "int(n) AS page",
@@ -83,6 +85,17 @@ def plan_requests(plans: DataFrame) -> DataFrame:
     )
 
 
+def match_to_plans(plans: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each block of each plan with the `(run_id, page)` rows that fall in it, or with nulls if none do.
+
+    Pages that no plan asks for are left out.
+    """
+    placed = pages.withColumn("page_block", F.expr(f"(page - 1L) div {PAGES_PER_BLOCK}"))
+    planned = F.expr("run_id = page_run_id AND block = page_block AND page BETWEEN first_page AND last_page")
+    joined = _plan_blocks(plans).join(placed.withColumnRenamed("run_id", "page_run_id"), planned, "left")
+    return joined.drop("page_run_id", "page_block")
+
+
 def metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every run's paging numbers and store those that a page load can use."""
     runs = read_table(spark, data_dir, "load_runs")

@@ -41,11 +41,10 @@ def last_responses(attempts: DataFrame, **summaries: Column) -> DataFrame:
     return latest(attempts.select(*PAGE, "response_id", *named), PAGE, ["response_id"])
 
 
-def flatten_records(responses: DataFrame, keep: Sequence[str], fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """One row per record of each distinct good response: `response_id`, `keep`, `pos` and the fields."""
-    labels = ["response_id", *keep]
-    bodies = responses.where(succeeded()).select(*labels, "body").distinct()
-    records = bodies.select(*labels, F.posexplode(parse_records("body", fields)).alias("pos", "record"))
+def unpack_records(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Replace each sound `body` by one row per record, with its `pos` and fields. Other bodies give no rows."""
+    labels = [column for column in responses.columns if column != "body"]
+    records = responses.select(*labels, F.posexplode(parse_records("body", fields)).alias("pos", "record"))
     return records.select(*labels, "pos", "record.*")
 
 
@@ -91,4 +90,5 @@ def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every good response in the log into records that keep their page and position."""
-    return flatten_records(read_table(spark, data_dir, "api_pages"), PAGE)
+    answered = read_table(spark, data_dir, "api_pages").where(succeeded())
+    return unpack_records(answered.select("response_id", *PAGE, "body").distinct())

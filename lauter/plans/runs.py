@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.json_text import count_records
-from lauter.operators.joins import Lookup
 from lauter.plans.gate import gate_runs
-from lauter.plans.metadata import parse_metadata, plan_requests
+from lauter.plans.metadata import match_to_plans, parse_metadata, plan_requests
 from lauter.plans.pages import PAGE, if_good, last_responses
 from lauter.sources.paged import PagedSource, ReplaySource
+from lauter.sources.scratch import materialize
 from lauter.spec import RECORD_FIELDS
 
 
@@ -23,39 +23,39 @@ def screen_runs(source: PagedSource, *, gated: bool, required: Sequence[str] = R
     return runs.withColumn("stage", F.expr(f"coalesce({gate_stage}, if(outcome = 'ok', null, 'metadata'))"))
 
 
-def delivered_pages(attempts: DataFrame, plans: Lookup) -> DataFrame:
-    """The planned pages whose last response is good, with its `response_id`."""
+def _failed_pages(plans: DataFrame, attempts: DataFrame) -> DataFrame:
+    """For each run that lacks a good last response to some planned page: how many such pages, and the lowest."""
     good = last_responses(attempts, n_records=if_good(count_records("body"))).where("n_records IS NOT NULL")
-    planned = plans.select("run_id", "total_pages").join_to(good, ["run_id"])
-    return planned.where("page BETWEEN 1 AND total_pages").select(*PAGE, "response_id")
+    blocks = (
+        match_to_plans(plans, good.select(*PAGE))
+        .groupBy("run_id", "block", "first_page", "last_page")
+        .agg(F.collect_list("page").alias("delivered"))
+        .withColumn("n_failed", F.expr("last_page - first_page + 1 - size(delivered)"))
+    )
+    # With n pages of a block delivered, one of its first n + 1 is missing.
+    first_gap = F.expr("array_min(array_except(sequence(first_page, first_page + size(delivered)), delivered))")
+    return (
+        blocks.where("n_failed > 0")
+        .groupBy("run_id")
+        .agg(F.sum("n_failed").alias("n_failed_pages"), F.min(first_gap).cast("int").alias("first_failed_page"))
+    )
 
 
-def _page_gaps(delivered: DataFrame) -> DataFrame:
-    """For each run, how many pages were delivered and the lowest page number that was not.
+def judge_runs(screened: DataFrame, plans: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The final `stage` of each screened run, null if it is complete. At 'pages', the failed pages are named.
 
-    That number is 1 or follows a delivered page, so neither the plan is expanded nor a run sorted.
+    `plans` are those of the runs that passed the screening, and `attempts` answer their page requests.
     """
-    marks = delivered.selectExpr("run_id", "stack(2, bigint(page), true, page + 1L, false) AS (page, delivered)")
-    pages = marks.groupBy(*PAGE).agg(F.bool_or("delivered").alias("delivered"))
-    return pages.groupBy("run_id").agg(
-        F.count_if("delivered").alias("n_delivered"),
-        F.expr("if(min(page) > 1, 1, min(page) FILTER (WHERE NOT delivered))").alias("first_gap"),
-    )
-
-
-def judge_runs(screened: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The final `stage` of each run, null if it is complete. At 'pages', the failed pages are named."""
-    short = "stage IS NULL AND zeroifnull(n_delivered) < total_pages"
-    return screened.join(_page_gaps(delivered), "run_id", "left").selectExpr(
+    return screened.join(_failed_pages(plans, attempts), "run_id", "left").selectExpr(
         "run_id",
         "source_id",
         "started_at",
         "total",
         "per_page",
         "total_pages",
-        f"if({short}, 'pages', stage) AS stage",
-        f"if({short}, total_pages - zeroifnull(n_delivered), null) AS n_failed_pages",
-        f"int(if({short}, coalesce(first_gap, 1), null)) AS first_failed_page",
+        "if(n_failed_pages IS NULL, stage, 'pages') AS stage",
+        "n_failed_pages",
+        "first_failed_page",
     )
 
 
@@ -67,9 +67,9 @@ def failures(verdicts: DataFrame) -> DataFrame:
 
 def audit_runs(source: PagedSource) -> DataFrame:
     """Judge every run as a gated load would, without writing any layer."""
-    screened = Lookup.store(screen_runs(source, gated=True))
+    screened = materialize(screen_runs(source, gated=True))
     plans = screened.where("stage IS NULL")
-    return judge_runs(screened.rows, delivered_pages(source.fetch(plan_requests(plans.rows)), plans))
+    return judge_runs(screened, plans, source.fetch(plan_requests(plans)))
 
 
 def failed_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lauter.spec import PLACE
 
 def _loose(key: str) -> Column:
     """A silver value without its accents and stray white space."""
-    return F.btrim(F.translate(fold_latin(key), "\N{NO-BREAK SPACE}", "_"), F.lit("_"))
+    return F.btrim(F.translate(fold_latin(F.col(key)), "\N{NO-BREAK SPACE}", "_"), F.lit("_"))
 
 
 def find_split_places(records: DataFrame) -> DataFrame:

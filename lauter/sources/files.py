@@ -1,12 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark's default for `spark.sql.files.openCostInBytes`, below which it cuts no file.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 class Files:
     """Looks at, moves and writes single files through the session's Hadoop file systems."""
@@ -29,14 +33,15 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def count_row_groups(self, parquet_uri: str) -> int:
-        """How many tasks can share the reading of a Parquet file."""
+    def count_readers(self, parquet_uri: str) -> int:
+        """How many tasks can share the reading of a Parquet file: one per row group, if its size allows."""
         path = self._path(self._jvm.java.net.URI(parquet_uri))
+        n_splits = math.ceil(path.getFileSystem(self._settings).getFileStatus(path).getLen() / _SMALLEST_SPLIT_BYTES)
+        if n_splits <= 1:
+            return 1
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(self._settings, path)
-        try:
-            return reader.getRowGroups().size()
-        finally:
-            reader.close()
+        with closing(reader):
+            return min(n_splits, reader.getRowGroups().size())
 
     def matching(self, folder: str, prefix: str) -> list[str]:
         """The entries of `folder` whose names start with `prefix`."""
@@ -49,21 +54,15 @@ class Files:
         system, located = self._locate(path)
         if not system.exists(located):
             return None
-        stream = system.open(located)
-        try:
+        with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file. Readers never see a part of it."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
         system, located = self._locate(draft)
-        stream = system.create(located)
-        try:
+        with closing(system.create(located)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.publish_file(draft, path)
 
     def publish_file(self, draft: str, path: str) -> None:

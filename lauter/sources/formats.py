@@ -1,22 +1,36 @@
-"""Reading and writing the file formats of the layers. Every writer returns the rows it wrote."""
+"""Reading and writing the file formats of the layers. Writers count their rows as they write them."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.session import scoped_settings
 from lauter.sources.files import Files
-from lauter.sources.scratch import observed_write
+
+PARQUET_OPTIONS = {
+    # Most fields are nearly unique. A small limit ends the hopeless attempt at a dictionary for them early.
+    "parquet.dictionary.page.size": str(32 << 10),
+    # Parquet has checksums of its own, so on `file:` paths Hadoop need not put a .crc file beside each file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 # Hive's conventions for partition folders: the name of a null, and the characters that are escaped.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
-# Parquet has checksums of its own, so on `file:` paths Hadoop need not put a .crc file beside each file.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+def observed_write(rows: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, Any]:
+    """Run `write` and return `n_rows` and the other aggregates of what it wrote, without a second pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in {"n_rows": F.count("*"), **measures}.items()]
+    write(rows.observe(observation, *named))
+    return observation.get
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -28,7 +42,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def write_json(rows: DataFrame, path: str) -> int:
-    """Replace a JSON Lines folder."""
+    """Replace a JSON Lines folder and return its number of rows."""
     return observed_write(rows, lambda observed: observed.write.json(path, mode="overwrite"))["n_rows"]
 
 
@@ -42,6 +56,21 @@ def export_json(rows: DataFrame, path: str) -> int:
     return facts["n_rows"]
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet folder with a declared schema, so that no file is opened for planning and none has to exist."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with the options that all tables here share."""
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
+
+
+def write_parquet(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+    """Replace a Parquet folder and return `n_rows` and the given aggregates of its rows."""
+    return observed_write(rows, lambda observed: parquet_writer(observed).save(path, mode="overwrite"), **measures)
+
+
 def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Create or replace the catalog table `name`, stored as Parquet at `path`, and return it."""
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
@@ -50,7 +79,7 @@ def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Partitioned Parquet with the columns of `schema`, in order. A text key such as 007 stays text."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_parquet(spark, path, schema).select(*schema.names)
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,17 +95,19 @@ def spreading_small_writes(spark: SparkSession) -> AbstractContextManager:
 def write_partitioned(
     rows: DataFrame, path: str, keys: Sequence[str], *, keep_others: bool = False, max_file_rows: int = 0
 ) -> int:
-    """Replace partitioned Parquet with `rows`, which the caller has clustered.
+    """Replace partitioned Parquet with `rows`, which the caller has clustered, and return their number.
 
     Partitions that get no rows vanish, unless `keep_others` is set.
     """
 
     def write(observed: DataFrame) -> None:
-        observed.write.options(
+        parquet_writer(observed).save(
+            path,
+            mode="overwrite",
+            partitionBy=list(keys),
             partitionOverwriteMode="dynamic" if keep_others else "static",
             maxRecordsPerFile=max_file_rows,
-            **NO_CHECKSUM_FILES,
-        ).parquet(path, mode="overwrite", partitionBy=list(keys))
+        )
 
     with spreading_small_writes(rows.sparkSession):
         return observed_write(rows, write)["n_rows"]

@@ -3,13 +3,13 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from lauter.sources import formats
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,26 +36,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def observed_write(rows: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, Any]:
-    """Run `write` and return `n_rows` and the other aggregates of what it wrote, without a second pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in {"n_rows": F.count("*"), **measures}.items()]
-    write(rows.observe(observation, *named))
-    return observation.get
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning `n_rows` and the given aggregates."""
-    path = scratch_path(rows.sparkSession, "step")
-    facts = observed_write(rows, lambda observed: observed.write.parquet(path), **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), facts
-
-
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a new folder, by default in the shared one, and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     path = path or scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    formats.parquet_writer(rows).save(path)
+    return formats.read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, also returning `n_rows` and the given aggregates."""
+    path = scratch_path(rows.sparkSession, "step")
+    facts = formats.write_parquet(rows, path, **measures)
+    return formats.read_parquet(rows.sparkSession, path, rows.schema), facts

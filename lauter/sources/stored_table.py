@@ -1,63 +1,48 @@
-"""Parquet tables that jobs update from their own content without risking it."""
+"""Parquet tables that jobs update from their own content.
+
+Spark's overwrite is not atomic, and unlike a layer such a table cannot be rebuilt from elsewhere.
+So new content is always complete in storage before it takes the place of the old.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.sources.formats import cluster_by
+from lauter.sources import formats
 from lauter.sources.lake import Lake
 from lauter.sources.scratch import materialize
 from lauter.sources.tables import small_frame
 
 
 class StoredTable:
-    """A plain Parquet folder whose next content may be computed from its present content.
-
-    Spark's overwrite is not atomic, and such a table cannot be rebuilt from elsewhere. New content
-    is therefore completed in a second folder first, and an interrupted copy is finished on next use.
-    With `partition_by`, a write replaces only the partitions that it has rows for.
-    """
+    """A table that is replaced whole. Writes alternate between two folders, and the newest complete one counts."""
 
-    def __init__(self, lake: Lake, part: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-        self._spark, self._files = lake.spark, lake.files
-        self._schema, self._partition_by = schema, list(partition_by)
-        self._path = lake.path(part)
-        self._staging = f"{self._path}.staging"
+    def __init__(self, lake: Lake, part: str, schema: str) -> None:
+        self._lake = lake
+        self._schema = schema
+        self._folders = (f"{lake.path(part)}/even", f"{lake.path(part)}/odd")
 
-    def exists(self) -> bool:
-        if self._files.read_text(f"{self._staging}/state") == "complete":
-            self._publish()
-        return self._files.exists(self._path)
+    def version(self) -> int:
+        """The number of completed writes."""
+        return max(int(self._lake.files.read_text(f"{folder}/_VERSION") or 0) for folder in self._folders)
 
     def read(self) -> DataFrame:
         """The present content, which is empty before the first write."""
-        if not self.exists():
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path)
+        if version := self.version():
+            return formats.read_parquet(self._lake.spark, self._folders[version % 2], self._schema)
+        return small_frame(self._lake.spark, [], self._schema)
 
     def write(self, rows: DataFrame) -> None:
-        if not self.exists():
-            with self._files.temporary_folder(self._staging) as draft:
-                rows.write.parquet(draft, partitionBy=self._partition_by)
-                self._files.move(draft, self._path)
-            return
-        self._overwrite(rows, f"{self._staging}/rows", "static")
-        self._files.write_text(f"{self._staging}/state", "complete")
-        self._publish()
-
-    def _publish(self) -> None:
-        staged = self._spark.read.schema(self._schema).parquet(f"{self._staging}/rows")
-        self._overwrite(staged, self._path, "dynamic")
-        self._files.write_text(f"{self._staging}/state", "published")
-
-    def _overwrite(self, rows: DataFrame, path: str, scope: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.parquet(path, mode="overwrite", partitionBy=self._partition_by)
+        """Replace the content with `rows`, which may be computed from it."""
+        version = self.version() + 1
+        folder = self._folders[version % 2]
+        formats.parquet_writer(rows).save(folder, mode="overwrite")
+        self._lake.files.write_text(f"{folder}/_VERSION", str(version))
 
 
 class KeyedTable:
-    """A stored table with one row per non-null key: the one that is highest in the SQL expression `rank`.
+    """A table with one row per non-null key: the one that is highest in the SQL expression `rank`.
 
     The table is partitioned into segments, each the output of one task of one micro-batch, and a
     key stays in the segment that first brought it. An upsert reads the stored keys and rewrites
@@ -65,31 +50,50 @@ class KeyedTable:
     """
 
     def __init__(self, lake: Lake, part: str, schema: str, keys: Sequence[str], rank: str) -> None:
-        self._table = StoredTable(lake, part, f"{schema}, segment string", ["segment"])
-        self._files, self._staging = lake.files, f"{lake.path(part)}.staging"
-        self._keys, self._rank = list(keys), rank
+        self._spark = lake.spark
+        self._files = lake.files
+        self._path = lake.path(part)
+        self._staging = f"{self._path}.staging"
+        self._schema = f"{schema}, segment string"
+        self._keys = list(keys)
+        self._rank = rank
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("segment")
+        """The present content, which is empty before the first upsert."""
+        return self._stored().drop("segment")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store the rows of `changes`, one per key, that are new or outrank the stored row.
 
         Repeating an upsert changes nothing, and the order of upserts does not matter.
         """
+        if self._files.read_text(f"{self._staging}/state") == "staged":
+            self._publish()
         changes = changes.withColumn("segment", F.format_string(f"{batch_id}-%d", F.spark_partition_id()))
-        if not self._table.exists():
-            self._table.write(changes)
-            return
-        stored = self._table.read()
         with self._files.temporary_folder(self._staging) as folder:
-            changes = materialize(changes, f"{folder}/changes")
-            winners = materialize(self._place_winners(changes, stored), f"{folder}/winners")
-            (segments,) = winners.agg(F.collect_set("segment")).first()
-            if segments:
-                unchanged = stored.where(F.col("segment").isin(segments)).join(winners, self._keys, "left_anti")
-                changed = cluster_by(changes.drop("segment").join(winners, self._keys), ["segment"])
-                self._table.write(unchanged.unionByName(changed))
+            if self._files.exists(self._path):
+                self._merge(materialize(changes, f"{folder}/changes"), folder)
+            else:
+                formats.parquet_writer(changes).save(folder, partitionBy="segment")
+                self._files.move(folder, self._path)
+
+    def _stored(self) -> DataFrame:
+        if self._files.exists(self._path):
+            return formats.read_parquet(self._spark, self._path, self._schema)
+        return small_frame(self._spark, [], self._schema)
+
+    def _merge(self, changes: DataFrame, folder: str) -> None:
+        stored = self._stored()
+        winners = materialize(self._place_winners(changes, stored), f"{folder}/winners")
+        (segments,) = winners.agg(F.collect_set("segment")).first()
+        if not segments:
+            return
+        unchanged = stored.where(F.col("segment").isin(segments)).join(winners, self._keys, "left_anti")
+        changed = changes.drop("segment").join(winners, self._keys)
+        rewritten = formats.cluster_by(unchanged.unionByName(changed), ["segment"])
+        formats.write_partitioned(rewritten, f"{self._staging}/rows", ["segment"])
+        self._files.write_text(f"{self._staging}/state", "staged")
+        self._publish()
 
     def _place_winners(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
         """The keys whose changes count, each with the segment to which it belongs."""
@@ -99,3 +103,9 @@ class KeyedTable:
         compared = offered.join(known.join(offered, self._keys, "left_semi"), self._keys, "left")
         winners = compared.where("home IS NULL OR rank > stored_rank")
         return winners.select(*self._keys, F.coalesce("home", "segment").alias("segment"))
+
+    def _publish(self) -> None:
+        """Replace segments by their staged content. If this is interrupted, the next upsert repeats it."""
+        staged = formats.read_parquet(self._spark, f"{self._staging}/rows", self._schema)
+        formats.write_partitioned(staged, self._path, ["segment"], keep_others=True)
+        self._files.write_text(f"{self._staging}/state", "published")

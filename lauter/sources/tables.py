@@ -37,8 +37,8 @@ def column_names(name: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """One input table, with its declared schema.
 
-    Ask to `spread` it if each row costs much work, as parsing does. A table with too few row groups
-    to occupy the cores is then dealt out to them; any other is never shuffled for this.
+    Ask to `spread` it if each row costs much work, as parsing does. A table whose files give too
+    few tasks to occupy the cores is then dealt out to them; any other is never shuffled for this.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     return _deal_out(table) if spread and _leaves_cores_idle(table) else table
@@ -54,7 +54,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool
 
 def _leaves_cores_idle(table: DataFrame) -> bool:
     few, paths = table.sparkSession.sparkContext.defaultParallelism / 2, table.inputFiles()
-    return 0 < len(paths) < few and sum(map(Files(table.sparkSession).count_row_groups, paths)) < few
+    return 0 < len(paths) < few and sum(map(Files(table.sparkSession).count_readers, paths)) < few
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:

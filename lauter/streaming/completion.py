@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.functions.json_text import count_records
-from lauter.operators.joins import Lookup
-from lauter.plans.metadata import valid_plans
+from lauter.plans.metadata import match_to_plans, valid_plans
 from lauter.plans.pages import PAGE, if_good
 from lauter.sources.lake import Lake
 from lauter.sources.stored_table import KeyedTable
@@ -28,14 +27,16 @@ def _progress(lake: Lake) -> KeyedTable:
     return KeyedTable(lake, "run_progress", schema, ["run_id"], rank="batch_id")
 
 
-def _summarize(events: DataFrame, plans: Lookup) -> DataFrame:
-    within_plan = plans.join_to(events.drop("total_pages"), ["run_id"]).where("page <= total_pages")
-    return within_plan.groupBy("run_id", "total_pages").agg(
-        F.expr(f"count_if(page != {_PLAN}) AS n_received"),
-        F.expr(
-            f"""CASE WHEN total_pages = 0 THEN max(at)
-            WHEN count_if(page != {_PLAN}) = total_pages THEN max(at) FILTER (WHERE page != {_PLAN}) END AS ready_at"""
-        ),
+def _summarize(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """The progress of those of the `runs` whose plan is among the events."""
+    plans = events.where(F.col("page") == _PLAN).selectExpr("run_id", "total_pages", "at AS started_at")
+    received = events.where(F.col("page") != _PLAN).select(*PAGE, "at")
+    ready_at = F.expr("CASE WHEN total_pages = 0 THEN started_at WHEN count(page) = total_pages THEN max(at) END")
+    return (
+        match_to_plans(plans.join(runs, "run_id", "left_semi"), received)
+        .groupBy("run_id", "total_pages", "started_at")
+        .agg(F.count("page").alias("n_received"), ready_at.alias("ready_at"))
+        .drop("started_at")
     )
 
 
@@ -47,9 +48,7 @@ def track_runs(runs: DataFrame, attempts: DataFrame, lake: Lake, every: str | No
         news = batch.groupBy(*PAGE).agg(F.min("at").alias("at"), F.max("total_pages").alias("total_pages")).persist()
         try:
             events.upsert(news, batch_id)
-            known = events.read()
-            plans = known.where(f"page = {_PLAN}").join(news.select("run_id").distinct(), "run_id", "left_semi")
-            summary = _summarize(known, Lookup.store(plans.select("run_id", "total_pages")))
+            summary = _summarize(events.read(), news.select("run_id").distinct())
             progress.upsert(summary.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         finally:
             news.unpersist()
@@ -68,5 +67,7 @@ def run_progress(lake: Lake) -> DataFrame:
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run and page logs, and read how far each run has come."""
     lake = Lake.scratch(spark)
-    wait_for(track_runs(stream_table(spark, data_dir, "load_runs"), stream_table(spark, data_dir, "api_pages", spread=True), lake))
+    runs = stream_table(spark, data_dir, "load_runs")
+    attempts = stream_table(spark, data_dir, "api_pages", spread=True)
+    wait_for(track_runs(runs, attempts, lake))
     return run_progress(lake)

@@ -55,6 +55,15 @@ def test_a_long_plan_is_whole_across_its_blocks(spark):
     assert planned == [*((page, 2) for page in range(1, total // 2 + 1)), (total // 2 + 1, 1)]
 
 
+def test_failed_pages_are_found_in_any_block_of_a_run(replay, monkeypatch):
+    monkeypatch.setattr(metadata, "PAGES_PER_BLOCK", 3)
+    missing = {1: [], 2: [3], 3: [4], 4: [4, 5, 6, 10], 5: [10]}
+    pages = [response(100 * n + page, n, page, []) for n in missing for page in range(-1, 13) if page not in missing[n]]
+    source = replay([run(n, total=10) for n in missing], pages, [probe(n, run_id=n) for n in missing])
+    found = {row.run_id: (row.n_failed_pages, row.first_failed_page) for row in failures(audit_runs(source)).collect()}
+    assert found == {n: (len(pages), pages[0]) for n, pages in missing.items() if pages}
+
+
 def test_a_strict_scan_raises_for_the_first_bad_page(replay):
     pages = [response(1, 1, 1, []), response(2, 1, 2, "[{"), response(3, 1, 3, None, status=None)]
     with pytest.raises(PageError, match="page 2 of run 1 failed: bad_body"):

@@ -39,25 +39,30 @@ def test_partition_folders_are_named_as_spark_names_them(spark, tmp_path):
     assert dict(formats.read_partitioned(spark, str(tmp_path), rows.schema).collect()) == dict(enumerate(values))
 
 
-def test_a_failed_write_leaves_a_stored_table_as_it_was(spark, lake):
+def test_a_stored_table_can_be_computed_from_itself_and_survives_failed_writes(spark, lake):
     table = StoredTable(lake, "current", "id long")
     table.write(spark.range(3))
-    with pytest.raises(Exception, match="executor lost"):
-        table.write(table.read().select(F.raise_error(F.lit("executor lost")).cast("long").alias("id")))
-    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2]
+    for first in (0, 10, 20):
+        with pytest.raises(Exception, match="executor lost"):
+            table.write(table.read().select(F.raise_error(F.lit("executor lost")).cast("long").alias("id")))
+        reopened = StoredTable(lake, "current", "id long")
+        assert sorted(row.id for row in reopened.read().collect()) == [first, first + 1, first + 2]
+        table.write(table.read().selectExpr("id + 10 AS id"))
 
 
-def test_a_stop_in_the_middle_of_publishing_is_made_good_on_next_use(spark, lake, monkeypatch):
-    def stop_halfway():
+def test_a_stop_in_the_middle_of_publishing_is_made_good_by_the_next_upsert(spark, lake, monkeypatch):
+    def lose_the_segments_and_stop():
         spark.range(0).write.parquet(lake.path("current"), mode="overwrite")
         raise InterruptedError
 
-    table = StoredTable(lake, "current", "id long")
-    table.write(spark.range(3))
-    monkeypatch.setattr(table, "_publish", stop_halfway)
-    with pytest.raises(InterruptedError):
-        table.write(table.read().selectExpr("id + 10 AS id"))
-    assert sorted(row.id for row in StoredTable(lake, "current", "id long").read().collect()) == [10, 11, 12]
+    schema = "key string, version int"
+    table = KeyedTable(lake, "current", schema, ["key"], rank="version")
+    table.upsert(small_frame(spark, [("a", 1), ("b", 1)], schema).coalesce(1), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_publish", lose_the_segments_and_stop)
+        table.upsert(small_frame(spark, [("a", 2)], schema), 1)
+    table.upsert(small_frame(spark, [("c", 1)], schema), 2)
+    assert sorted(table.read().collect()) == [("a", 2), ("b", 1), ("c", 1)]
 
 
 def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, lake):
