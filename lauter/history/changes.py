@@ -3,7 +3,7 @@
 The windows run over one id's standing rows, of which there is at most one per date.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.rows import differing_fields
@@ -14,32 +14,14 @@ from lauter.sources.tables import read_table
 from lauter.spec import RECORD_FIELDS
 
 
-def _by_id() -> WindowSpec:
-    return Window.partitionBy("id").orderBy("snapshot_date")
-
-
-def _timeline(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
-    """Standing rows with their neighbours in time.
-
-    `previous` is the id's record in the snapshot just before, if it was in it. `gone_on` is the
-    next snapshot's date, if the id is not in it.
-    """
-    was_there = F.lag("snapshot_date").over(_by_id()) == calendar.before("snapshot_date")
-    next_date = calendar.after("snapshot_date")
-    stays = F.lead("snapshot_date").over(_by_id()).eqNullSafe(next_date)
-    return standing_rows(snapshots).withColumns(
-        {"previous": F.when(was_there, F.lag("record").over(_by_id())), "gone_on": F.when(~stays, next_date)}
-    )
-
-
 def change_feed(snapshots: DataFrame) -> DataFrame:
     """The ids that each snapshot after the first added, removed or changed, with the fields that changed."""
     calendar = Calendar(snapshots)
-    compared = _timeline(snapshots, calendar).select(
+    compared = calendar.timeline(standing_rows(snapshots), ["id"], "record").select(
         "id",
         "snapshot_date",
         "gone_on",
-        (F.isnull("previous") & calendar.before("snapshot_date").isNotNull()).alias("added"),
+        (F.isnull("previous") & calendar.before(F.col("snapshot_date")).isNotNull()).alias("added"),
         F.when(F.isnotnull("previous"), differing_fields("previous", "record", RECORD_FIELDS)).alias("fields"),
     )
     events = compared.selectExpr(
@@ -54,17 +36,18 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
 
 def version_history(snapshots: DataFrame) -> DataFrame:
     """Each unbroken stretch in which an id had the same fields, valid from one date until before another."""
-    calendar = Calendar(snapshots)
+    by_id = Window.partitionBy("id").orderBy("snapshot_date")
     # Only the first row of a version, and the last one before an absence, say anything about validity.
     turning_points = (
-        _timeline(snapshots, calendar)
+        Calendar(snapshots)
+        .timeline(standing_rows(snapshots), ["id"], "record")
         .withColumn("starts", F.expr("NOT (record <=> previous)"))
         .where("starts OR gone_on IS NOT NULL")
         .drop("previous")
     )
-    next_turn = F.lead(F.expr("if(starts, snapshot_date, gone_on)")).over(_by_id())
+    next_turn = F.lead(F.expr("if(starts, snapshot_date, gone_on)")).over(by_id)
     versions = turning_points.withColumns(
-        {"version": F.count_if("starts").over(_by_id()).cast("int"), "valid_to": F.coalesce("gone_on", next_turn)}
+        {"version": F.count_if("starts").over(by_id).cast("int"), "valid_to": F.coalesce("gone_on", next_turn)}
     )
     return versions.where("starts").selectExpr("record.*", "version", "snapshot_date AS valid_from", "valid_to")
 

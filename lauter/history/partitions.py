@@ -43,15 +43,10 @@ def plan_partition_changes(snapshots: DataFrame, lake: Lake) -> DataFrame:
         .agg(F.struct(F.count("*").alias("n"), *sums).alias("content"))
     )
 
-    # Stored silver has no date, so it sorts before the first snapshot.
-    by_place = Window.partitionBy(*keys).orderBy("snapshot_date")
-    was_there = F.lag("snapshot_date").over(by_place).eqNullSafe(calendar.before("snapshot_date"))
-    next_date = F.when(F.isnull("snapshot_date"), F.get(calendar.array, 0)).otherwise(calendar.after("snapshot_date"))
-    stays = F.lead("snapshot_date").over(by_place).eqNullSafe(next_date)
-    timeline = contents.withColumns(
-        {"previous": F.when(was_there, F.lag("content").over(by_place)), "gone_on": F.when(~stays, next_date)}
+    # Stored silver has no date, so it comes before the first snapshot.
+    steps = calendar.timeline(contents, keys, "content").selectExpr(
+        *keys, "stack(2, snapshot_date, previous, content, gone_on, content, null) AS (day, old, new)"
     )
-    steps = timeline.selectExpr(*keys, "stack(2, snapshot_date, previous, content, gone_on, content, null) AS (day, old, new)")
     return steps.where("day IS NOT NULL AND NOT (old <=> new)").selectExpr(
         "day AS snapshot_date",
         *keys,

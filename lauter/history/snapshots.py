@@ -1,8 +1,9 @@
 """Snapshots are full reloads of a directory, told apart by `snapshot_date`."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.operators.grouping import latest
@@ -16,25 +17,39 @@ class Calendar:
         self.dates: list[date] = sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())
         self.array = F.split(F.lit(",".join(map(str, self.dates)) or None), ",").cast("array<date>")
 
-    def before(self, day: Column | str) -> Column:
+    def before(self, day: Column) -> Column:
         """The snapshot date before a snapshot date; null for the first."""
-        return self._shift(day, -1)
+        return F.get(self.array, self._number(day) - 2)
 
-    def after(self, day: Column | str) -> Column:
-        """The snapshot date after a snapshot date; null for the last."""
-        return self._shift(day, 1)
+    def after(self, day: Column) -> Column:
+        """The snapshot date after a snapshot date; null for the last. A null date comes before the first."""
+        return F.get(self.array, F.zeroifnull(self._number(day)))
 
-    def _shift(self, day: Column | str, steps: int) -> Column:
-        position = F.array_position(self.array, F.col(day) if isinstance(day, str) else day)
-        return F.get(self.array, (position + (steps - 1)).cast("int"))
+    def timeline(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+        """Add to rows, of which there is one per key and `snapshot_date`, their neighbours in time.
+
+        `previous` is the key's `value` in the snapshot just before, if the key was in it. `gone_on`
+        is the next snapshot's date, if the key is not in it.
+        """
+        day, in_time = F.col("snapshot_date"), Window.partitionBy(*keys).orderBy("snapshot_date")
+        was_there = F.lag(day).over(in_time).eqNullSafe(self.before(day))
+        stays = F.lead(day).over(in_time).eqNullSafe(self.after(day))
+        return rows.withColumns(
+            {"previous": F.when(was_there, F.lag(value).over(in_time)), "gone_on": F.when(~stays, self.after(day))}
+        )
+
+    def _number(self, day: Column) -> Column:
+        return F.array_position(self.array, day).cast("int")
 
 
 def two_newest(snapshots: DataFrame) -> list[DataFrame]:
     """The snapshot before the newest, and the newest. One that does not exist is empty."""
-    return [snapshots.where(F.col("snapshot_date") == day) for day in [None, None, *Calendar(snapshots).dates][-2:]]
+    days = [None, None, *Calendar(snapshots).dates][-2:]
+    return [snapshots.where(F.col("snapshot_date") == day) for day in days]
 
 
 def standing_rows(snapshots: DataFrame) -> DataFrame:
     """`(id, snapshot_date, record)`: the row that landed last for each non-null id in each snapshot."""
-    rows = snapshots.where("id IS NOT NULL").select("id", "snapshot_date", "row_id", F.struct(*RECORD_FIELDS).alias("record"))
+    record = F.struct(*RECORD_FIELDS).alias("record")
+    rows = snapshots.where("id IS NOT NULL").select("id", "snapshot_date", "row_id", record)
     return latest(rows, ["id", "snapshot_date"], ["row_id"]).drop("row_id")

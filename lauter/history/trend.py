@@ -15,8 +15,9 @@ def daily_trend(snapshots: DataFrame) -> DataFrame:
         F.struct(F.sum("n_rows").alias("n_breweries"), F.count("brewery_type").alias("unique_types")).alias("figures")
     )
     # A country has at most one entry per date.
-    by_date = figures.groupBy("country").agg(F.expr("map_from_entries(collect_list((snapshot_date, figures))) AS by_date"))
-    filled = by_date.withColumn("snapshot_date", F.explode(Calendar(snapshots).array)).selectExpr(
+    by_date = F.expr("map_from_entries(collect_list((snapshot_date, figures))) AS by_date")
+    countries = figures.groupBy("country").agg(by_date)
+    filled = countries.withColumn("snapshot_date", F.explode(Calendar(snapshots).array)).selectExpr(
         "snapshot_date",
         "country",
         "zeroifnull(by_date[snapshot_date].n_breweries) AS n_breweries",

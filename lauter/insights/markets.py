@@ -18,8 +18,8 @@ def compare_type_mix(records: DataFrame) -> DataFrame:
     def totals(name: str, *by: str) -> DataFrame:
         return counts.groupBy(*by).agg(F.sum("n").alias(name))
 
-    countries = join_null_safe(totals("of_type", "country", "brewery_type"), totals("in_country", "country"), ["country"])
-    states = join_null_safe(totals("in_state", "country", "state"), countries, ["country"])
+    types = join_null_safe(totals("of_type", "country", "brewery_type"), totals("in_country", "country"), ["country"])
+    states = join_null_safe(totals("in_state", "country", "state"), types, ["country"])
     return (
         join_null_safe(states, counts, keys, "left")
         .fillna({"n": 0})

@@ -11,7 +11,7 @@ from lauter.plans.pages import if_good, last_responses
 from lauter.plans.runs import audit_runs
 from lauter.sources.paged import ReplaySource
 from lauter.sources.scratch import materialize
-from lauter.sources.tables import read_table
+from lauter.sources.tables import PAGE, read_table
 
 
 def _ids_by_page(attempts: DataFrame) -> DataFrame:
@@ -78,9 +78,10 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the total that each run announced with the records it delivered."""
-    return reconcile(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_pages", spread=True))
+    attempts = read_table(spark, data_dir, "api_pages", spread_by=PAGE)
+    return reconcile(read_table(spark, data_dir, "load_runs"), attempts)
 
 
 def ids_repeated_across_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records that were served on more than one page of a run."""
-    return find_repeated_ids(read_table(spark, data_dir, "api_pages", spread=True))
+    return find_repeated_ids(read_table(spark, data_dir, "api_pages", spread_by=PAGE))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lauter.functions.json_text import extra_keys, missing_keys, record_keys
 from lauter.operators.grouping import count_rows
 from lauter.plans.pages import if_good, last_responses
-from lauter.sources.tables import read_table
+from lauter.sources.tables import PAGE, read_table
 from lauter.spec import RECORD_FIELDS
 
 
@@ -57,9 +57,10 @@ def key_drift(runs: DataFrame, attempts: DataFrame, required: Sequence[str] = RE
 
 def contract_check_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the required keys on every record of every logged run."""
-    return check_runs(read_table(spark, data_dir, "api_pages", spread=True))
+    return check_runs(read_table(spark, data_dir, "api_pages", spread_by=PAGE))
 
 
 def contract_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys each source has dropped or added."""
-    return key_drift(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_pages", spread=True))
+    attempts = read_table(spark, data_dir, "api_pages", spread_by=PAGE)
+    return key_drift(read_table(spark, data_dir, "load_runs"), attempts)

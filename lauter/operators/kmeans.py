@@ -79,7 +79,8 @@ def _assign(points: DataFrame, centres: np.ndarray) -> Clusters:
     degrees = np.unique(_to_degrees(centres), axis=0)
     totals = np.zeros((len(degrees), 5))
     sums = [F.sum(column) for column in ("squared", "x", "y", "z")]
-    for centre, *row in _with_nearest(points, _to_vectors(degrees)).groupBy("centre").agg(F.count("*"), *sums).collect():
+    per_centre = _with_nearest(points, _to_vectors(degrees)).groupBy("centre").agg(F.count("*"), *sums)
+    for centre, *row in per_centre.collect():
         totals[centre] = row
     return Clusters(degrees, totals[:, 0].astype(np.int64), totals[:, 1], totals[:, 2:])
 

@@ -47,4 +47,4 @@ def gate_runs(runs: DataFrame, probes: DataFrame, required: Sequence[str] = RECO
 
 def source_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each probe whether its source was reachable and served every required key."""
-    return judge_probes(read_table(spark, data_dir, "api_probes", spread=True)).distinct()
+    return judge_probes(read_table(spark, data_dir, "api_probes", spread_by=["probe_id"])).distinct()

@@ -15,11 +15,9 @@ from lauter.operators.grouping import latest
 from lauter.plans.metadata import plan_requests, valid_plans
 from lauter.sources.paged import PagedSource, ReplaySource
 from lauter.sources.scratch import materialize_measured
-from lauter.sources.tables import read_table
+from lauter.sources.tables import PAGE, read_table
 from lauter.spec import RECORD_FIELDS
 
-PAGE = ("run_id", "page")
-
 
 class PageError(RuntimeError):
     """A strict scan met a planned page that it could not read."""
@@ -90,5 +88,5 @@ def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every good response in the log into records that keep their page and position."""
-    answered = read_table(spark, data_dir, "api_pages").where(succeeded())
+    answered = read_table(spark, data_dir, "api_pages", spread_by=PAGE).where(succeeded())
     return unpack_records(answered.select("response_id", *PAGE, "body").distinct())

@@ -10,11 +10,11 @@ from lauter.functions.json_text import missing_keys, parse_record_maps
 from lauter.functions.rows import evaluated_once
 from lauter.operators.grouping import latest
 from lauter.plans.bronze import write_bronze
-from lauter.plans.pages import PAGE, if_good
+from lauter.plans.pages import if_good
 from lauter.sources import formats
 from lauter.sources.lake import Lake, WriteReport, run_time
 from lauter.sources.scratch import materialize
-from lauter.sources.tables import read_table
+from lauter.sources.tables import PAGE, read_table
 
 _REJECTED_SCHEMA = "run_id bigint, page int, pos int, id string, missing_keys string, json string"
 
@@ -60,5 +60,5 @@ def rejected_records(lake: Lake) -> DataFrame:
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logged records that have every required key, and list those that were set aside."""
     lake = Lake.scratch(spark)
-    load_with_quarantine(read_table(spark, data_dir, "api_pages"), lake)
+    load_with_quarantine(read_table(spark, data_dir, "api_pages", spread_by=PAGE), lake)
     return rejected_records(lake).drop("json")

@@ -3,15 +3,17 @@
 import json
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.plans.bronze import write_bronze
+from lauter.plans.bronze import load_bronze, write_bronze
 from lauter.plans.gold import publish_gold
 from lauter.plans.silver import write_silver
-from lauter.sources.lake import Lake, WriteReport
+from lauter.sources.lake import Lake, WriteReport, run_time
+from lauter.sources.paged import PagedSource
 from lauter.sources.tables import read_table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -27,7 +29,7 @@ class Seal:
 
 
 class ResumableRefresh:
-    """Takes one set of records, named by `refresh_id`, through the layers in as many attempts as needed.
+    """Takes one delivery, named by `refresh_id`, through the layers in as many attempts as needed.
 
     A layer's seal is written last and lies inside the layer's folder, so any later overwrite takes
     it away. A half-written layer, or one built from other data, therefore never counts as finished.
@@ -49,24 +51,34 @@ class ResumableRefresh:
         return seals
 
     def run(
-        self, records: DataFrame, attempt: int = 1, stop_after: str = "gold", at: datetime | None = None
+        self, origin: DataFrame | PagedSource, attempt: int = 1, stop_after: str = "gold", at: datetime | None = None
     ) -> list[WriteReport]:
-        """Write the unfinished layers. `records` is read only if bronze is among them."""
-        lake = self._lake
-        steps = {
-            "bronze": lambda: write_bronze(records, lake, at),
-            "silver": lambda: write_silver(lake.bronze(), lake, at),
-            "gold": lambda: publish_gold(lake, at),
-        }
-        seals, upstream, writes = self.finished(), self._refresh_id, []
+        """Write the unfinished layers.
+
+        `origin` is the records, or a source to gate and load, and is read only if bronze is
+        unfinished. If the source has no complete run, nothing is sealed and a later attempt asks again.
+        """
+        at, seals = run_time(at), self.finished()
+        upstream, writes = self._refresh_id, []
         for layer in LAYERS[: LAYERS.index(stop_after) + 1]:
             if layer not in seals:
-                writes.append(steps[layer]())
+                writes += self._write(layer, origin, at)
+                if writes[-1].layer != layer or writes[-1].details.get("n_sources") == 0:
+                    break
                 seals[layer] = Seal(uuid4().hex, upstream, attempt)
-                lake.files.write_text(self._seal_path(layer), json.dumps(asdict(seals[layer])))
+                self._lake.files.write_text(self._seal_path(layer), json.dumps(asdict(seals[layer])))
             upstream = seals[layer].token
         return writes
 
+    def _write(self, layer: str, origin: DataFrame | PagedSource, at: datetime) -> list[WriteReport]:
+        if layer == "gold":
+            return [publish_gold(self._lake, at)]
+        if layer == "silver":
+            return [write_silver(self._lake.bronze(), self._lake, at)]
+        if isinstance(origin, DataFrame):
+            return [write_bronze(origin, self._lake, at)]
+        return list(load_bronze(origin, self._lake, at, gated=True).writes.values())
+
     def _seal_path(self, layer: str) -> str:
         return f"{self._lake.path('gold_table' if layer == 'gold' else layer)}/_SEAL"
 
@@ -77,14 +89,14 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, stop_after in enumerate(["bronze", "gold", "gold"], start=1):
         ResumableRefresh(lake, data_dir).run(records, attempt, stop_after)
 
-    seals = ResumableRefresh(lake, data_dir).finished()
-    bronze, silver, gold = (
-        rows.agg(
+    stored = {"bronze": lake.bronze(), "silver": lake.silver(), "gold": lake.gold()}
+    facts = (
+        stored[layer].agg(
             F.lit(layer).alias("layer"),
-            F.lit(seals[layer].attempt).alias("finished_in"),
+            F.lit(seal.attempt).alias("finished_in"),
             F.count("*").alias("num_records"),
             F.count_distinct("country").alias("n_countries"),
         )
-        for layer, rows in zip(LAYERS, [lake.bronze(), lake.silver(), lake.gold()], strict=True)
+        for layer, seal in ResumableRefresh(lake, data_dir).finished().items()
     )
-    return bronze.union(silver).union(gold)
+    return reduce(DataFrame.union, facts)

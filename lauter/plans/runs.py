@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lauter.functions.json_text import count_records
 from lauter.plans.gate import gate_runs
 from lauter.plans.metadata import match_to_plans, parse_metadata, plan_requests
-from lauter.plans.pages import PAGE, if_good, last_responses
+from lauter.plans.pages import if_good, last_responses
 from lauter.sources.paged import PagedSource, ReplaySource
 from lauter.sources.scratch import materialize
+from lauter.sources.tables import PAGE
 from lauter.spec import RECORD_FIELDS
 
 

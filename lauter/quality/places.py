@@ -21,17 +21,19 @@ def find_split_places(records: DataFrame) -> DataFrame:
     loose = {f"loose_{key}": _loose(key) for key in PLACE}
     places = materialize(count_cleaned(records, PLACE).withColumns(loose))
     fullest = F.min(F.struct(-F.col("n_rows"), *PLACE))
-    groups = places.groupBy(*loose).agg(F.count("*").alias("n_places"), *(fullest[key].alias(f"main_{key}") for key in PLACE))
+    main_place = [fullest[key].alias(f"main_{key}") for key in PLACE]
+    groups = places.groupBy(*loose).agg(F.count("*").alias("n_places"), *main_place)
     return join_null_safe(places, groups.where("n_places > 1"), list(loose)).drop("n_places", *loose)
 
 
 def infer_missing_states(records: DataFrame) -> DataFrame:
     """For each city with listings that lack a state, the state that most of its other listings give."""
+    lacks_only_state = "state IS NULL AND country IS NOT NULL AND city IS NOT NULL"
     return (
         count_cleaned(records, PLACE)
         .groupBy("country", "city")
         .agg(
-            F.expr("sum(n_rows) FILTER (WHERE state IS NULL AND country IS NOT NULL AND city IS NOT NULL) AS n_missing"),
+            F.expr(f"sum(n_rows) FILTER (WHERE {lacks_only_state}) AS n_missing"),
             F.count("state").alias("n_candidates"),
             F.expr("min_by(state, (-n_rows, state)) FILTER (WHERE state IS NOT NULL) AS filled_state"),
             F.expr("max(if(state IS NULL, 0, n_rows)) AS n_support"),

@@ -17,7 +17,7 @@ def profile_fields(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     """Completeness, exact variety and greatest length of each field, from one pass and one large shuffle."""
     values = count_rows(field_values(records, fields), ["field", "value"], "n")
     # An empty table still gets a row for each field.
-    padding = small_frame(records.sparkSession, [(field, None, 0) for field in fields], "field string, value string, n long")
+    padding = small_frame(records.sparkSession, [(field, None, 0) for field in fields], values.schema.toDDL())
     return (
         values.unionByName(padding)
         .groupBy("field")

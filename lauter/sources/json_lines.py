@@ -22,7 +22,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Data
 
     A line that is not one well-formed JSON object gives only nulls, and its text in `corrupt_line`.
     """
-    parsed = lines.where("trim(line) != ''").select("line", evaluated_once(parse_record("line", fields)).alias("record"))
+    record = evaluated_once(parse_record("line", fields))
+    parsed = lines.where("trim(line) != ''").select("line", record.alias("record"))
     return parsed.selectExpr("record.*", "if(record IS NULL, line, null) AS corrupt_line")
 
 
@@ -56,4 +57,4 @@ def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the fields that the bronze lines really have against the declared ones."""
-    return infer_fields(read_table(spark, data_dir, "bronze_lines", spread=True))
+    return infer_fields(read_table(spark, data_dir, "bronze_lines", spread_by=["line_id"]))

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.sources.tables import read_table
+from lauter.sources.tables import PAGE, read_table
 
 
 class PagedSource(Protocol):
@@ -42,4 +42,4 @@ class ReplaySource:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The whole log. Matching it to the requests is cheaper once the bodies have been summarized."""
-        return read_table(self.spark, self.data_dir, "api_pages", spread=True)
+        return read_table(self.spark, self.data_dir, "api_pages", spread_by=PAGE)

@@ -11,7 +11,9 @@ from lauter.sources.files import Files
 from lauter.spec import RECORD_FIELDS
 
 FILES_PER_BATCH = 10_000
+PAGE = ("run_id", "page")
 
+_SMALL_TABLE_TASKS = 16
 _RECORD = ", ".join(f"{field} string" for field in RECORD_FIELDS)
 _ANSWER = "elapsed_ms int, status int, body string, error string, logged_at timestamp"
 
@@ -34,31 +36,34 @@ def column_names(name: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[name].split(",")]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """One input table, with its declared schema.
 
-    Ask to `spread` it if each row costs much work, as parsing does. A table whose files give too
-    few tasks to occupy the cores is then dealt out to them; any other is never shuffled for this.
+    Give `spread_by` if each row costs much work, as parsing does. A table too small to occupy the
+    cores is then dealt out to them by those columns; a larger one is never shuffled for this.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
+    return _deal_out(table, spread_by) if spread_by and _leaves_cores_idle(table) else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """`read_table` as a stream of the table's files."""
     # A plain path must be a folder; as a pattern it may also be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
-    return _deal_out(stream) if spread and _leaves_cores_idle(read_table(spark, data_dir, name)) else stream
+    if spread_by and _leaves_cores_idle(read_table(spark, data_dir, name)):
+        return _deal_out(stream, spread_by)
+    return stream
 
 
 def _leaves_cores_idle(table: DataFrame) -> bool:
-    few, paths = table.sparkSession.sparkContext.defaultParallelism / 2, table.inputFiles()
-    return 0 < len(paths) < few and sum(map(Files(table.sparkSession).count_readers, paths)) < few
+    spark, paths = table.sparkSession, table.inputFiles()
+    few = min(spark.sparkContext.defaultParallelism / 2, _SMALL_TABLE_TASKS)
+    return 0 < len(paths) < few and sum(map(Files(spark).count_readers, paths)) < few
 
 
-def _deal_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def _deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

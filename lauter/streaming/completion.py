@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lauter.functions.json_text import count_records
 from lauter.plans.metadata import match_to_plans, valid_plans
-from lauter.plans.pages import PAGE, if_good
+from lauter.plans.pages import if_good
 from lauter.sources.lake import Lake
 from lauter.sources.stored_table import KeyedTable
-from lauter.sources.tables import stream_table
+from lauter.sources.tables import PAGE, stream_table
 from lauter.streaming.running import start, wait_for
 
 # Pages count from 1, so a run's plan can be stored among its pages under this number.
@@ -68,6 +68,6 @@ def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run and page logs, and read how far each run has come."""
     lake = Lake.scratch(spark)
     runs = stream_table(spark, data_dir, "load_runs")
-    attempts = stream_table(spark, data_dir, "api_pages", spread=True)
+    attempts = stream_table(spark, data_dir, "api_pages", spread_by=PAGE)
     wait_for(track_runs(runs, attempts, lake))
     return run_progress(lake)

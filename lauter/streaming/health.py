@@ -33,8 +33,8 @@ def hourly_figures(probes: DataFrame, forget_after: str | None = None) -> DataFr
     """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("probed_at") / 3600) * 3600)
     sightings = (
-        probes.withColumns({"window_start": hour, "failed": ~succeeded()})
-        .selectExpr("window_start", "failed", "elapsed_ms", "stack(2, true, probe_id, false, source_id) AS (is_probe, id)")
+        probes.select("probe_id", "source_id", "elapsed_ms", hour.alias("window_start"), (~succeeded()).alias("failed"))
+        .selectExpr("*", "stack(2, true, probe_id, false, source_id) AS (is_probe, id)")
         .where("is_probe OR failed")
     )
     if forget_after:

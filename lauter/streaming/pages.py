@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lauter.functions.json_text import parse_records
 from lauter.functions.rows import evaluated_once
 from lauter.operators.grouping import latest
-from lauter.plans.pages import PAGE, if_good
+from lauter.plans.pages import if_good
 from lauter.sources.lake import Lake
 from lauter.sources.stored_table import KeyedTable
-from lauter.sources.tables import stream_table
+from lauter.sources.tables import PAGE, stream_table
 from lauter.streaming.running import start, wait_for
 
 
@@ -41,5 +41,5 @@ def landed_records(lake: Lake) -> DataFrame:
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the page log into bronze and read bronze back."""
     lake = Lake.scratch(spark)
-    wait_for(land_pages(stream_table(spark, data_dir, "api_pages", spread=True), lake))
+    wait_for(land_pages(stream_table(spark, data_dir, "api_pages", spread_by=PAGE), lake))
     return landed_records(lake)
