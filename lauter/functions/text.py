@@ -42,8 +42,8 @@ def normalize(text: Column | str) -> Column:
     Only spaces are trimmed, so outer tabs become underscores. Punctuation and no-break spaces stay.
     """
     lowered = F.lower(F.trim(text))
-    # Most values are printable ASCII with single spaces. One literal replacement serves them at half the cost.
-    plain = F.rlike(text, F.lit(r"^[ -~]*\z")) & ~F.contains(text, F.lit("  "))
+    # Most values are Latin-1, which has no marks, with single spaces. A literal replacement halves their cost.
+    plain = F.rlike(text, F.lit(r"^[\x20-\xFF]*\z")) & ~F.contains(text, F.lit("  "))
     return F.when(plain, F.replace(lowered, F.lit(" "), F.lit("_"))).otherwise(collapse_space(strip_marks(lowered)))
 
 

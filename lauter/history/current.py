@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.history.snapshots import Calendar
+from lauter.history.snapshots import split_off_newest
 from lauter.operators.cleaning import clean
 from lauter.sources.lake import Lake
 from lauter.sources.stored_table import StoredTable
@@ -42,8 +42,7 @@ def current_listings(lake: Lake) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the table from the earlier snapshots in one merge, then merge the newest as the daily job does."""
-    lake, snapshots = Lake.scratch(spark), read_table(spark, data_dir, "brewery_snapshots")
-    for newest in Calendar(snapshots).dates[-1:]:
-        merge_snapshots(snapshots.where(F.col("snapshot_date") < newest), lake)
-        merge_snapshots(snapshots.where(F.col("snapshot_date") == newest), lake)
+    lake = Lake.scratch(spark)
+    for rows in split_off_newest(read_table(spark, data_dir, "brewery_snapshots")):
+        merge_snapshots(rows, lake)
     return current_listings(lake)

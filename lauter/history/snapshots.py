@@ -48,6 +48,12 @@ def two_newest(snapshots: DataFrame) -> list[DataFrame]:
     return [snapshots.where(F.col("snapshot_date") == day) for day in days]
 
 
+def split_off_newest(snapshots: DataFrame) -> list[DataFrame]:
+    """The rows of all earlier snapshots, and those of the newest."""
+    (newest,) = snapshots.agg(F.max("snapshot_date")).first()
+    return [snapshots.where(F.col("snapshot_date") < newest), snapshots.where(F.col("snapshot_date") == newest)]
+
+
 def standing_rows(snapshots: DataFrame) -> DataFrame:
     """`(id, snapshot_date, record)`: the row that landed last for each non-null id in each snapshot."""
     record = F.struct(*RECORD_FIELDS).alias("record")

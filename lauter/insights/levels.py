@@ -49,7 +49,7 @@ def store_id_sketches(snapshots: DataFrame, lake: Lake) -> None:
 
 def estimate_ids_by_level(lake: Lake) -> DataFrame:
     """Merge the stored sketches of all dates into the distinct ids ever listed at each level."""
-    sketches = lake.spark.read.schema(_SKETCH_SCHEMA).parquet(lake.path("id_sketches"))
+    sketches = formats.read_parquet(lake.spark, lake.path("id_sketches"), _SKETCH_SCHEMA)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("ids"))
     return by_level(sketches, PLACE, F.sum("n_rows").alias("n_rows"), estimate.alias("approx_ids"))
 

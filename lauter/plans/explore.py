@@ -1,5 +1,7 @@
 """What analysts do with a lake: SQL over its layers, lookups by place and samples for notebooks."""
 
+from itertools import takewhile
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from lauter.operators.cleaning import silver_value
 from lauter.operators.sampling import sample_per_group
 from lauter.plans.silver import lake_with_silver
+from lauter.sources.formats import partition_folder
 from lauter.sources.lake import Lake
 from lauter.sources.tables import read_table
 
@@ -26,11 +29,18 @@ def register_views(lake: Lake) -> list[str]:
 def listings_in(lake: Lake, **place: str) -> DataFrame:
     """The silver rows of one place, such as `country="New Zealand"`, in any raw spelling.
 
-    The values are cleaned into constants, so only that place's folders are scanned.
+    Only that place's files are opened. As far as its coarsest keys are given, only its folder is
+    listed too, so a lookup does not slow down as the rest of the layer grows.
     """
-    rows = lake.silver()
-    for key, spelling in place.items():
-        rows = rows.where(F.col(key) == silver_value(key, F.lit(spelling), lake.spec))
+    cleaned = (silver_value(key, F.lit(spelling), lake.spec).alias(key) for key, spelling in place.items())
+    values = lake.spark.range(1).select(*cleaned).first().asDict()
+    if lake.has("silver") and not lake.silver_is_streamed():
+        leading = {key: values[key] for key in takewhile(values.get, lake.spec.partition_keys)}
+        rows = lake.silver(partition_folder(leading), missing_ok=True)
+    else:
+        rows = lake.silver()
+    for key, value in values.items():
+        rows = rows.where(F.col(key) == value)
     return rows
 
 

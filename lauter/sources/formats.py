@@ -20,6 +20,9 @@ PARQUET_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Spark starts a job, with a task per folder, wherever a folder has over 32 subfolders. That pays only for many more.
+_FOLDERS_WORTH_A_JOB = 256
+
 # Hive's conventions for partition folders: the name of a null, and the characters that are escaped.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -56,9 +59,14 @@ def export_json(rows: DataFrame, path: str) -> int:
     return facts["n_rows"]
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """A Parquet folder with a declared schema, so that no file is opened for planning and none has to exist."""
-    return spark.read.schema(schema).parquet(path)
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": str(_FOLDERS_WORTH_A_JOB),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    with scoped_settings(spark, listing):
+        return spark.read.schema(schema).options(**options).parquet(path)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -77,9 +85,16 @@ def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Partitioned Parquet with the columns of `schema`, in order. A text key such as 007 stays text."""
-    return read_parquet(spark, path, schema).select(*schema.names)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, folder: str = "") -> DataFrame:
+    """Partitioned Parquet with the columns of `schema`, in order. A text key such as 007 stays text.
+
+    With a `partition_folder`, nothing outside that folder is read or even listed.
+    """
+    if not folder:
+        return read_parquet(spark, path, schema).select(*schema.names)
+    # Spark takes paths as patterns, and this is the one pattern character that folder names keep.
+    literal = folder.replace("}", r"\}")
+    return read_parquet(spark, f"{path}/{literal}", schema, basePath=path).select(*schema.names)
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -91,11 +91,11 @@ class Lake:
     def bronze(self) -> DataFrame:
         return formats.read_json(self.spark, self.path("bronze"), self.spec.bronze_schema)
 
-    def silver(self, *, missing_ok: bool = False) -> DataFrame:
-        """Silver as stored. With `missing_ok`, a layer that was never written is empty and not an error."""
-        if missing_ok and not self.has("silver"):
+    def silver(self, folder: str = "", *, missing_ok: bool = False) -> DataFrame:
+        """Silver as stored, or one partition folder of it. With `missing_ok`, what was never written is empty."""
+        if missing_ok and not self.files.exists(f"{self.path('silver')}/{folder}"):
             return small_frame(self.spark, [], self.spec.silver_schema.toDDL())
-        return formats.read_partitioned(self.spark, self.path("silver"), self.spec.silver_schema)
+        return formats.read_partitioned(self.spark, self.path("silver"), self.spec.silver_schema, folder)
 
     def silver_is_streamed(self) -> bool:
         """Whether a stream owns silver. Readers then see only the files that the stream's log lists."""

@@ -3,6 +3,9 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -10,9 +13,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lauter.sources import formats
+from lauter.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -33,15 +39,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_disposable_folder.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, and remove that folder when the block ends.
+
+    DataFrames that were built inside the block cannot be used after it.
+    """
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        token = _disposable_folder.set(folder)
+        try:
+            yield
+        finally:
+            _disposable_folder.reset(token)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once into a new folder, by default in the shared one, and read them from there.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    path = path or scratch_path(rows.sparkSession, "step")
+    path = scratch_path(rows.sparkSession, "step")
     formats.parquet_writer(rows).save(path)
     return formats.read_parquet(rows.sparkSession, path, rows.schema)
 

@@ -4,14 +4,14 @@ Spark's overwrite is not atomic, and unlike a layer such a table cannot be rebui
 So new content is always complete in storage before it takes the place of the old.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.sources import formats
 from lauter.sources.lake import Lake
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import disposable_scratch, materialize
 from lauter.sources.tables import small_frame
 
 
@@ -29,13 +29,25 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The present content, which is empty before the first write."""
-        if version := self.version():
-            return formats.read_parquet(self._lake.spark, self._folders[version % 2], self._schema)
-        return small_frame(self._lake.spark, [], self._schema)
+        return self._read(self.version())
 
     def write(self, rows: DataFrame) -> None:
         """Replace the content with `rows`, which may be computed from it."""
-        version = self.version() + 1
+        self._write(rows, self.version() + 1)
+
+    def apply_batch(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what `update` makes of the content as the micro-batch before left it.
+
+        A batch that is repeated after a stop starts from that same content, so it never counts twice.
+        """
+        self._write(update(self._read(batch_id)), batch_id + 1)
+
+    def _read(self, version: int) -> DataFrame:
+        if version:
+            return formats.read_parquet(self._lake.spark, self._folders[version % 2], self._schema)
+        return small_frame(self._lake.spark, [], self._schema)
+
+    def _write(self, rows: DataFrame, version: int) -> None:
         folder = self._folders[version % 2]
         formats.parquet_writer(rows).save(folder, mode="overwrite")
         self._lake.files.write_text(f"{folder}/_VERSION", str(version))
@@ -70,21 +82,22 @@ class KeyedTable:
         if self._files.read_text(f"{self._staging}/state") == "staged":
             self._publish()
         changes = changes.withColumn("segment", F.format_string(f"{batch_id}-%d", F.spark_partition_id()))
-        with self._files.temporary_folder(self._staging) as folder:
-            if self._files.exists(self._path):
-                self._merge(materialize(changes, f"{folder}/changes"), folder)
-            else:
-                formats.parquet_writer(changes).save(folder, partitionBy="segment")
-                self._files.move(folder, self._path)
+        if self._files.exists(self._path):
+            with disposable_scratch(self._spark):
+                self._merge(materialize(changes))
+        else:
+            with self._files.temporary_folder(self._staging) as draft:
+                formats.parquet_writer(changes).save(draft, partitionBy="segment")
+                self._files.move(draft, self._path)
 
     def _stored(self) -> DataFrame:
         if self._files.exists(self._path):
             return formats.read_parquet(self._spark, self._path, self._schema)
         return small_frame(self._spark, [], self._schema)
 
-    def _merge(self, changes: DataFrame, folder: str) -> None:
+    def _merge(self, changes: DataFrame) -> None:
         stored = self._stored()
-        winners = materialize(self._place_winners(changes, stored), f"{folder}/winners")
+        winners = materialize(self._place_winners(changes, stored))
         (segments,) = winners.agg(F.collect_set("segment")).first()
         if not segments:
             return

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.functions.json_text import count_records
+from lauter.operators.joins import Lookup
 from lauter.plans.metadata import match_to_plans, valid_plans
 from lauter.plans.pages import if_good
 from lauter.sources.lake import Lake
+from lauter.sources.scratch import disposable_scratch, materialize
 from lauter.sources.stored_table import KeyedTable
 from lauter.sources.tables import PAGE, stream_table
 from lauter.streaming.running import start, wait_for
@@ -27,13 +29,13 @@ def _progress(lake: Lake) -> KeyedTable:
     return KeyedTable(lake, "run_progress", schema, ["run_id"], rank="batch_id")
 
 
-def _summarize(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """The progress of those of the `runs` whose plan is among the events."""
+def _summarize(events: DataFrame) -> DataFrame:
+    """The progress of each run whose plan is among the events."""
     plans = events.where(F.col("page") == _PLAN).selectExpr("run_id", "total_pages", "at AS started_at")
     received = events.where(F.col("page") != _PLAN).select(*PAGE, "at")
     ready_at = F.expr("CASE WHEN total_pages = 0 THEN started_at WHEN count(page) = total_pages THEN max(at) END")
     return (
-        match_to_plans(plans.join(runs, "run_id", "left_semi"), received)
+        match_to_plans(plans, received)
         .groupBy("run_id", "total_pages", "started_at")
         .agg(F.count("page").alias("n_received"), ready_at.alias("ready_at"))
         .drop("started_at")
@@ -41,17 +43,20 @@ def _summarize(events: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def track_runs(runs: DataFrame, attempts: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep each valid run's progress current. Pages may come before their run, late or repeatedly."""
+    """Keep each valid run's progress current. Pages may come before their run, late or repeatedly.
+
+    A micro-batch sums up only the runs that it has news of.
+    """
     events, progress = _events(lake), _progress(lake)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        news = batch.groupBy(*PAGE).agg(F.min("at").alias("at"), F.max("total_pages").alias("total_pages")).persist()
-        try:
+        earliest = batch.groupBy(*PAGE).agg(F.min("at").alias("at"), F.max("total_pages").alias("total_pages"))
+        with disposable_scratch(lake.spark):
+            news = materialize(earliest)
             events.upsert(news, batch_id)
-            summary = _summarize(events.read(), news.select("run_id").distinct())
+            touched = Lookup.store(news.select("run_id").distinct())
+            summary = _summarize(touched.join_to(events.read(), ["run_id"], "left_semi"))
             progress.upsert(summary.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        finally:
-            news.unpersist()
 
     planned = valid_plans(runs).selectExpr("run_id", f"{_PLAN} AS page", "started_at AS at", "total_pages")
     good = attempts.where((F.col("page") > _PLAN) & if_good(count_records("body")).isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from lauter.history.snapshots import two_newest
+from lauter.history.snapshots import split_off_newest
 from lauter.operators.cleaning import clean, stamp
 from lauter.plans.gold import publish_gold, summarize, write_gold
 from lauter.plans.silver import write_silver
@@ -65,9 +65,9 @@ def gold_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_after_silver_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite silver with each of the two newest snapshots, let gold follow both and read the exported file."""
-    lake, snapshots = Lake.scratch(spark), read_table(spark, data_dir, "brewery_snapshots")
-    for rows in two_newest(snapshots):
+    """Let gold follow silver from a backfill of all earlier snapshots to the newest, and read its file."""
+    lake = Lake.scratch(spark)
+    for rows in split_off_newest(read_table(spark, data_dir, "brewery_snapshots")):
         write_silver(rows, lake)
         wait_for(follow_silver(lake))
     return formats.read_json(spark, lake.path("gold"), lake.gold().schema)

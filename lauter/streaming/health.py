@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lauter.functions.responses import succeeded
 from lauter.session import scoped_settings
 from lauter.sources.lake import Lake
-from lauter.sources.stored_table import KeyedTable
+from lauter.sources.stored_table import StoredTable
 from lauter.sources.tables import stream_table
 from lauter.streaming.running import start, wait_for
 
@@ -19,43 +19,58 @@ _STATE_ON_DISK = {
 }
 
 
-def _hours(lake: Lake) -> KeyedTable:
+def _hours(lake: Lake) -> StoredTable:
     figures = "n_probes bigint, n_failed bigint, n_sources_failing bigint, max_elapsed_ms int"
-    return KeyedTable(lake, "hourly_health", f"window_start timestamp, {figures}", ["window_start"], rank="n_probes")
+    return StoredTable(lake, "hourly_health", f"window_start timestamp, {figures}")
 
 
-def hourly_figures(probes: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Distinct probes, failed probes and failing sources per UTC hour.
+def _first_sightings(probes: DataFrame, forget_after: str | None) -> DataFrame:
+    """What each probe and each failing source adds to its hour, in the micro-batch that first shows it.
 
-    Streams cannot count distinct values, so each probe and each failing source becomes a sighting,
-    and first sightings are counted. The state has one small entry for each and no list of any kind.
-    It is kept for good, so that no row is too late, unless `forget_after` (such as '7 days') is set.
+    `dropDuplicates` would send every failure of a busy source to one task. An aggregate merges them
+    before the shuffle, and a key is new if all its rows so far came in the same micro-batch.
     """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("probed_at") / 3600) * 3600)
     sightings = (
-        probes.select("probe_id", "source_id", "elapsed_ms", hour.alias("window_start"), (~succeeded()).alias("failed"))
+        probes.withColumns({"window_start": hour, "failed": ~succeeded(), "batch_time": F.current_timestamp()})
         .selectExpr("*", "stack(2, true, probe_id, false, source_id) AS (is_probe, id)")
         .where("is_probe OR failed")
     )
     if forget_after:
         sightings = sightings.withWatermark("window_start", forget_after)
     return (
-        sightings.dropDuplicates(["window_start", "is_probe", "id"])
-        .groupBy("window_start")
-        .agg(
-            F.expr("count_if(is_probe) AS n_probes"),
-            F.expr("count_if(is_probe AND failed) AS n_failed"),
-            F.expr("count_if(NOT is_probe) AS n_sources_failing"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
+        sightings.groupBy("window_start", "is_probe", "id", "failed")
+        .agg(F.max("elapsed_ms").alias("max_elapsed_ms"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .selectExpr(
+            "window_start",
+            "bigint(is_probe) AS n_probes",
+            "bigint(is_probe AND failed) AS n_failed",
+            "bigint(NOT is_probe) AS n_sources_failing",
+            "max_elapsed_ms",
         )
     )
 
 
+def _add_up(figures: DataFrame) -> DataFrame:
+    counts = (F.sum(count).alias(count) for count in ("n_probes", "n_failed", "n_sources_failing"))
+    return figures.groupBy("window_start").agg(*counts, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+
+
 def monitor_health(
     probes: DataFrame, lake: Lake, every: str | None = None, forget_after: str | None = None
 ) -> StreamingQuery:
-    """Update the stored figures of every hour for which new probes arrive."""
-    writer = hourly_figures(probes, forget_after).writeStream.outputMode("update").foreachBatch(_hours(lake).upsert)
+    """Keep the stored counts of distinct probes, failed probes and failing sources per UTC hour current.
+
+    The state has one small entry per probe and per failing source and hour. It is kept for good, so
+    that no row is too late, unless `forget_after` (such as '7 days') is set.
+    """
+    hours = _hours(lake)
+
+    def add(sightings: DataFrame, batch_id: int) -> None:
+        hours.apply_batch(batch_id, lambda stored: _add_up(sightings.unionByName(stored)))
+
+    writer = _first_sightings(probes, forget_after).writeStream.outputMode("update").foreachBatch(add)
     with scoped_settings(lake.spark, _STATE_ON_DISK):
         return start(writer, lake, "monitor_health", every)
 
