@@ -17,15 +17,17 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damage",
 }
 _END_MARK = uuid4().hex
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # Numbers that Spark prints as they were written: integers, and short decimals of moderate size.
 _STABLE_NUMBER = r"0|-?[1-9]\d*|-?(?:0\.(?!000)|[1-9]\d{0,6}\.)(?:\d{0,7}[1-9]|0)"
+# The kind of a JSON value by its first character, where a space stands for a string.
+_KINDS = {" ": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+_KINDS |= dict.fromkeys("-0123456789", "number")
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    """Evaluate `value` once, however often `use` mentions it: a fold over nothing hands it on without a copy."""
+    return F.aggregate(F.array(), value, lambda kept, _: kept, lambda bound: use(bound))
 
 
 def parse_strictly(text: Column | str, data_type: str) -> Column:
@@ -44,8 +46,10 @@ def parse_strictly(text: Column | str, data_type: str) -> Column:
     )
 
 
-def _keep_number_spelling(text: Column | str, fields: Sequence[str]) -> Column:
+def _keep_number_spelling(text: Column | str, fields: Sequence[str]) -> Column | str:
     """Quote the fields' numbers where Spark would respell them, as it does -0.0007 to -7.0E-4."""
+    if not fields:
+        return text
     names = "|".join(map(re.escape, fields))
     after_key = rf':(?=\s*+[-\d])(?<="(?:{names})"\s{{0,20}}:)\s*+'
     unstable = F.lit(rf"{after_key}(?!(?:{_STABLE_NUMBER})[\s,}}])({_NUMBER})")
@@ -96,14 +100,19 @@ def first_record_keys(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\[\s*\{"), F.json_object_keys(first))
 
 
+def _difference(keys: Column | str, others: Column | str) -> Column:
+    """`array_except`, spared for equal arrays. Most records have exactly the required keys, in their order."""
+    return F.when(F.equal_null(keys, others), F.array().cast("array<string>")).otherwise(F.array_except(keys, others))
+
+
 def missing_keys(keys: Column | str, required: Sequence[str]) -> Column:
     """The required keys that are not among `keys`, in the order of `required`."""
-    return F.array_except(F.lit(list(required)), keys)
+    return _difference(F.lit(list(required)), keys)
 
 
 def extra_keys(keys: Column | str, required: Sequence[str]) -> Column:
     """The distinct `keys` that are not required."""
-    return F.array_except(keys, F.lit(list(required)))
+    return _difference(keys, F.lit(list(required)))
 
 
 def value_kinds(text: Column | str) -> Column:
@@ -111,23 +120,15 @@ def value_kinds(text: Column | str) -> Column:
 
     The kind is 'array', 'boolean', 'number', 'object' or 'string', and null for a JSON null.
     """
+    # A space after every quote keeps JSON as sound as it was, and makes strings the only values that start with one.
+    values = F.map_values(parse_strictly(F.replace(text, F.lit('"'), F.lit('" ')), "map<string, string>"))
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+
+    def describe(line: Column) -> Column:
+        def entry(key: Column) -> Column:
+            value = F.element_at(line["values"], F.array_position(line["keys"], key).cast("int"))
+            return F.struct(key.alias("key"), kinds[F.substring(value, 1, 1)].alias("kind"))
+
+        return F.when(line["values"].isNotNull(), F.transform(F.array_distinct(line["keys"]), entry))
 
-    def kind(value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        return (
-            F.when(first == "s", "string")
-            .when(first == "[", "array")
-            .when(first == "{", "object")
-            .when(first.isin("t", "f"), "boolean")
-            .when(value.isNotNull(), "number")
-        )
-
-    def describe(entries: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(entries)),
-            lambda key: F.struct(F.substr(key, F.lit(2)).alias("key"), kind(entries[key]).alias("kind")),
-        )
-
-    # Once every string starts with an 's', the first character of any value tells its kind.
-    tagged = F.regexp_replace(text, _STRING, '"s$1"')
-    return _bind(parse_strictly(tagged, "map<string, string>"), describe)
+    return _bind(F.struct(F.json_object_keys(text).alias("keys"), values.alias("values")), describe)

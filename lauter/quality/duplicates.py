@@ -41,19 +41,23 @@ def _identifying_marks(records: DataFrame) -> DataFrame:
     return marks.select("id", F.explode(F.array("digits", "address")).alias("mark")).where("mark IS NOT NULL")
 
 
-def group_listings(records: DataFrame) -> DataFrame:
-    """Each id with the lowest id and the size of its group: all ids linked by chains of shared marks.
+def _links(listed: DataFrame) -> DataFrame:
+    """An `(a, b)` edge from each id to the lowest id that shares a mark with it.
 
-    The ids that share a mark are linked to the lowest of them and not to each other, so a phone
-    number on a million listings makes a million links and no more.
+    A phone number on a million listings thus makes a million links and no more. Most marks occur
+    once, and counting hashes rules those out before any text is shuffled.
     """
-    listed = records.where("id IS NOT NULL")
-    marks = materialize(_identifying_marks(listed))
-    ends = marks.groupBy("mark").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-    shared = Lookup.store(ends.where("lowest != highest").drop("highest"))
-    links = shared.join_to(marks, ["mark"]).selectExpr("id AS a", "lowest AS b")
+    marks = materialize(_identifying_marks(listed)).withColumn("hash", F.xxhash64("mark"))
+    repeated = Lookup.store(count_rows(marks, ["hash"]).where("n_rows > 1").select("hash"))
+    candidates = materialize(repeated.join_to(marks, ["hash"], "left_semi").drop("hash"))
+    lowest = Lookup.store(candidates.groupBy("mark").agg(F.min("id").alias("b")))
+    return lowest.join_to(candidates, ["mark"]).selectExpr("id AS a", "b")
+
 
-    members = connected_components(links).withColumnRenamed("node", "id")
+def group_listings(records: DataFrame) -> DataFrame:
+    """Each id with the lowest id and the size of its group: all ids linked by chains of shared marks."""
+    listed = records.where("id IS NOT NULL")
+    members = connected_components(_links(listed)).withColumnRenamed("node", "id")
     groups = Lookup.store(members.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("n")))
     return (
         listed.select("id")

@@ -7,18 +7,16 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lauter.session import scoped_settings
 from lauter.sources.files import Files
 
-PARQUET_OPTIONS = {
-    # Most fields are nearly unique. A small limit ends the hopeless attempt at a dictionary for them early.
-    "parquet.dictionary.page.size": str(32 << 10),
-    # Parquet has checksums of its own, so on `file:` paths Hadoop need not put a .crc file beside each file.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Most fields are nearly unique. A small limit ends the hopeless attempt at a dictionary for them early.
+_ENCODING_OPTIONS = {"parquet.dictionary.page.size": str(32 << 10)}
+# Parquet has checksums of its own, so on `file:` paths Hadoop need not put a .crc file beside each file.
+_NO_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # Spark starts a job, with a task per folder, wherever a folder has over 32 subfolders. That pays only for many more.
 _FOLDERS_WORTH_A_JOB = 256
@@ -71,7 +69,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str, **opt
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer with the options that all tables here share."""
-    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
+    return rows.write.format("parquet").options(**_ENCODING_OPTIONS, **_NO_CRC_FILES)
+
+
+def parquet_sink(rows: DataFrame, path: str, keys: Sequence[str]) -> DataStreamWriter:
+    """A writer that appends a stream to partitioned Parquet. Its log shows readers only finished batches."""
+    return rows.writeStream.format("parquet").partitionBy(*keys).options(path=path, **_ENCODING_OPTIONS)
 
 
 def write_parquet(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:

@@ -33,7 +33,7 @@ def follow_silver(lake: Lake, every: str | None = None) -> StreamingQuery:
 def land_snapshots(rows: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Refine arriving snapshot rows and append each, exactly once, to the silver snapshot of its date."""
     refined = stamp(clean(rows.select(*lake.spec.fields, "snapshot_date"), lake.spec))
-    writer = refined.writeStream.format("parquet").partitionBy("snapshot_date").option("path", lake.path("snapshots"))
+    writer = formats.parquet_sink(refined, lake.path("snapshots"), ["snapshot_date"])
     return start(writer, lake, "land_snapshots", every)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.plans.silver import refine
-from lauter.sources.formats import cluster_by, spreading_small_writes
+from lauter.sources.formats import cluster_by, parquet_sink, spreading_small_writes
 from lauter.sources.json_lines import land_lines, parse_lines
 from lauter.sources.lake import Lake
 from lauter.sources.tables import FILES_PER_BATCH, read_table
@@ -19,7 +19,7 @@ from lauter.streaming.running import start, wait_for
 
 def _arriving_lines(lake: Lake) -> DataFrame:
     files = lake.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(lake.path("bronze"), lineSep="\n")
-    return parse_lines(files.toDF("line"), lake.spec.fields)
+    return files.toDF("line")
 
 
 def refine_arrivals(lake: Lake, every: str | None = None, at: datetime | None = None) -> StreamingQuery:
@@ -27,15 +27,15 @@ def refine_arrivals(lake: Lake, every: str | None = None, at: datetime | None =
     if lake.has("silver") and not lake.silver_is_streamed():
         raise ValueError(f"{lake.path('silver')} was written by a batch job, and a stream's log would hide its files")
     keys = lake.spec.partition_keys
-    refined = cluster_by(refine(_arriving_lines(lake).where("corrupt_line IS NULL"), lake.spec, at), keys)
-    writer = refined.writeStream.format("parquet").partitionBy(*keys).option("path", lake.path("silver"))
+    records = parse_lines(_arriving_lines(lake), lake.spec.fields).where("corrupt_line IS NULL")
+    writer = parquet_sink(cluster_by(refine(records, lake.spec, at), keys), lake.path("silver"), keys)
     with spreading_small_writes(lake.spark):
         return start(writer, lake, "refine_arrivals", every)
 
 
 def quarantine_arrivals(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append the damaged lines of new bronze files to the quarantine."""
-    damaged = _arriving_lines(lake).where("corrupt_line IS NOT NULL").select("corrupt_line")
+    damaged = parse_lines(_arriving_lines(lake), fields=()).where("corrupt_line IS NOT NULL")
     writer = damaged.writeStream.format("text").option("path", lake.path("damaged_lines"))
     return start(writer, lake, "quarantine_arrivals", every)
 
