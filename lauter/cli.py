@@ -6,6 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from lauter.history.changes import store_version_history
 from lauter.history.current import merge_snapshots
 from lauter.history.partitions import sync_silver
 from lauter.insights.levels import store_id_sketches
+from lauter.plans.bronze import last_failures
 from lauter.plans.compaction import compact_silver
 from lauter.plans.explore import register_views
 from lauter.plans.gold import publish_gold
 from lauter.plans.refresh import refresh
+from lauter.plans.restart import ResumableRefresh
 from lauter.plans.silver import write_silver
 from lauter.session import start_session
 from lauter.sources.http_client import HttpClient
@@ -26,12 +29,15 @@ from lauter.sources.lake import Lake
 from lauter.sources.live import HttpSource
 from lauter.sources.object_store import ObjectStore
 from lauter.sources.paged import PagedSource, ReplaySource
+from lauter.sources.scratch import disposable_scratch
 from lauter.sources.tables import read_table, small_frame, stream_table
 from lauter.streaming import completion, gold, health, pages, silver, type_counts
 from lauter.streaming.running import wait_for
 
 EXIT_RUNS_FAILED = 3
 
+_FAILURES_SHOWN = 5
+
 # Each streaming job with the input tables that it reads.
 STREAMS = {
     "land-pages": (pages.land_pages, ["api_pages"]),
@@ -52,8 +58,7 @@ SNAPSHOT_JOBS = {
 }
 
 
-def _lake(args: argparse.Namespace) -> Lake:
-    spark = start_session(args.master)
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     if not args.s3_endpoint:
         return Lake(spark, args.lake)
     address = urlsplit(args.lake)
@@ -68,7 +73,8 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> PagedSource:
     if args.endpoints:
         endpoints = spark.read.parquet(args.endpoints)
     else:
-        endpoints = small_frame(spark, zip(set(args.url)), "url string").selectExpr("xxhash64(url) AS source_id", "url")
+        urls = small_frame(spark, [(url,) for url in set(args.url)], "url string")
+        endpoints = urls.selectExpr("xxhash64(url) AS source_id", "url")
     return HttpSource(endpoints, HttpClient(timeout_seconds=args.timeout), args.max_tasks, args.at)
 
 
@@ -79,61 +85,64 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _refresh(args: argparse.Namespace) -> int:
+def _refresh(lake: Lake, args: argparse.Namespace) -> int:
     """Gate the sources, load bronze, refine silver and publish gold."""
-    lake = _lake(args)
-    report = refresh(_source(lake.spark, args), lake, args.at)
-    for write in report.writes.values():
+    source = _source(lake.spark, args)
+    if args.refresh_id:
+        writes = ResumableRefresh(lake, args.refresh_id).run(source, args.attempt, at=args.at)
+    else:
+        writes = refresh(source, lake, args.at).writes.values()
+    for write in writes:
         print(write.to_json())
-    if not report.n_failed_runs:
+
+    failed = last_failures(lake)
+    if not (n_failed := failed.count()):
         return 0
-    print(f"failed runs: {report.n_failed_runs}, all listed in {lake.path('run_verdicts')}", file=sys.stderr)
-    for failure in report.failed_runs.take(5):
+    print(f"failed runs: {n_failed}, all listed in {lake.path('run_verdicts')}", file=sys.stderr)
+    for failure in failed.take(_FAILURES_SHOWN):
         print(json.dumps(failure.asDict()), file=sys.stderr)
     return EXIT_RUNS_FAILED
 
 
-def _silver(args: argparse.Namespace) -> None:
+def _silver(lake: Lake, args: argparse.Namespace) -> None:
     """Rebuild silver from stored bronze."""
-    lake = _lake(args)
     print(write_silver(lake.bronze(), lake).to_json())
 
 
-def _gold(args: argparse.Namespace) -> None:
+def _gold(lake: Lake, args: argparse.Namespace) -> None:
     """Republish gold from stored silver."""
-    print(publish_gold(_lake(args)).to_json())
+    print(publish_gold(lake).to_json())
 
 
-def _compact(args: argparse.Namespace) -> None:
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
     """Rewrite silver into few files per city."""
-    print(compact_silver(_lake(args)).to_json())
+    print(compact_silver(lake).to_json())
 
 
-def _snapshots(args: argparse.Namespace) -> None:
+def _snapshots(lake: Lake, args: argparse.Namespace) -> None:
     """Apply a data folder's daily snapshots to the lake."""
-    lake = _lake(args)
     SNAPSHOT_JOBS[args.job](read_table(lake.spark, args.data, "brewery_snapshots"), lake)
 
 
-def _stream(args: argparse.Namespace) -> None:
+def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job, tables = STREAMS[args.job]
     if tables and not args.data:
         raise SystemExit(f"{args.job} needs --data, a folder with {' and '.join(tables)}")
-    lake = _lake(args)
     wait_for(job(*(stream_table(lake.spark, args.data, name) for name in tables), lake, every=args.every))
 
 
-def _sql(args: argparse.Namespace) -> None:
+def _sql(lake: Lake, args: argparse.Namespace) -> None:
     """Query the views bronze_breweries, silver_breweries and gold_breweries."""
-    lake = _lake(args)
     register_views(lake)
     _deliver(lake.spark.sql(args.statement), args)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(find_queries()[args.name](start_session(args.master), args.data), args)
+    spark = start_session(args.master)
+    with disposable_scratch(spark):
+        _deliver(find_queries()[args.name](spark, args.data), args)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -142,24 +151,35 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(query)}")
 
 
+def _run_on_lake(job: Callable[[Lake, argparse.Namespace], int | None], args: argparse.Namespace) -> int | None:
+    lake = _lake(start_session(args.master), args)
+    with disposable_scratch(lake.spark):
+        return job(lake, args)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lauter", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as 'local[8]'; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    on_lake = argparse.ArgumentParser(add_help=False)
-    on_lake.add_argument("--lake", required=True, help="storage root of the layers")
-    on_lake.add_argument("--s3-endpoint", help="address of the S3-compatible store that holds the lake")
-    with_result = argparse.ArgumentParser(add_help=False)
-    with_result.add_argument("--out", help="write the whole result to this new Parquet folder")
-    with_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
-
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         return options
 
-    options = command("refresh", _refresh, on_lake)
+    def lake_command(name: str, job: Callable) -> argparse.ArgumentParser:
+        options = command(name, job)
+        options.set_defaults(run=partial(_run_on_lake, job))
+        options.add_argument("--lake", required=True, help="storage root of the layers")
+        options.add_argument("--s3-endpoint", help="address of the S3-compatible store that holds the lake")
+        return options
+
+    def with_result(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--out", help="write the whole result to this new Parquet folder")
+        options.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
+        return options
+
+    options = lake_command("refresh", _refresh)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", action="append", help="an endpoint to load; may be repeated")
     source.add_argument("--endpoints", help="a Parquet table of source_id and url")
@@ -167,23 +187,25 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds, help="seconds per request")
     options.add_argument("--max-tasks", type=int, help="tasks that may fetch at once")
     options.add_argument("--at", type=datetime.fromisoformat, help="the time to stamp on the layers")
+    options.add_argument("--refresh-id", help="name this refresh, so that a rerun skips the layers it has finished")
+    options.add_argument("--attempt", type=int, default=1, help="the try to note on the layers of a named refresh")
 
-    command("silver", _silver, on_lake)
-    command("gold", _gold, on_lake)
-    command("compact", _compact, on_lake)
+    lake_command("silver", _silver)
+    lake_command("gold", _gold)
+    lake_command("compact", _compact)
 
-    options = command("snapshots", _snapshots, on_lake)
+    options = lake_command("snapshots", _snapshots)
     options.add_argument("job", choices=SNAPSHOT_JOBS)
     options.add_argument("--data", required=True, help="data folder")
 
-    options = command("stream", _stream, on_lake)
+    options = lake_command("stream", _stream)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--data", help="data folder")
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    command("sql", _sql, on_lake, with_result).add_argument("statement")
+    with_result(lake_command("sql", _sql)).add_argument("statement")
 
-    options = command("query", _query, with_result)
+    options = with_result(command("query", _query))
     options.add_argument("name", choices=find_queries(), metavar="name")
     options.add_argument("--data", required=True, help="data folder")
 

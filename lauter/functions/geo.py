@@ -34,6 +34,12 @@ def coordinate_verdict(latitude: Column, longitude: Column) -> Column:
     )
 
 
+def lenient_degrees(text: Column | str) -> Column:
+    """The number in a plain decimal of any size, written with a point or a comma; else null."""
+    with_point = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(with_point.rlike(_DECIMAL), with_point.try_cast("double"))
+
+
 def grid_index(degrees: Column, decimals: int) -> Column:
     """`floor(degrees * 10 ** decimals)` of a plain decimal, exact for any number of digits."""
     fraction = F.split_part(degrees, F.lit("."), F.lit(2))

@@ -15,7 +15,7 @@ class Calendar:
 
     def __init__(self, snapshots: DataFrame) -> None:
         self.dates: list[date] = sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())
-        self.array = F.split(F.lit(",".join(map(str, self.dates)) or None), ",").cast("array<date>")
+        self.array = F.lit(self.dates).cast("array<date>")
 
     def before(self, day: Column) -> Column:
         """The snapshot date before a snapshot date; null for the first."""

@@ -18,6 +18,8 @@ from lauter.sources.tables import read_table, small_frame
 from lauter.spec import PLACE
 
 CELL = ("lat_cell", "lon_cell")
+# A listing farther than this from the centre of its city has wrong coordinates or a wrong city.
+FAR_KM = 100.0
 
 # Numbers a grid row by row. It is wider than the globe, so a row's last cell has no neighbour to its east.
 _CELLS_PER_ROW = 100_000
@@ -41,7 +43,7 @@ def grid_density(records: DataFrame, decimals: int = 1) -> DataFrame:
     return cells.agg(F.count("*").alias("n_breweries"), F.count_distinct("brewery_type").alias("unique_types"))
 
 
-def locate_cities(records: DataFrame, far_km: float = 100.0) -> DataFrame:
+def locate_cities(records: DataFrame, far_km: float = FAR_KM) -> DataFrame:
     """Each city's median position, which wrong coordinates cannot drag away, and its listings far from it."""
     points = materialize(clean(located(records).select(*PLACE, "lat", "lon"))).where("city IS NOT NULL")
     medians = lower_medians(field_values(points, ["lat", "lon"], keep=PLACE), [*PLACE, "field"])

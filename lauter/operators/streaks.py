@@ -24,7 +24,9 @@ def failure_streaks(events: DataFrame) -> DataFrame:
         "if(failed, at, null) AS last_failed_at",
         "if(failed, null, at) AS ended_at",
     )
+    # A chunk's first piece is kept even without failures, since it may end a streak of the chunk before.
     in_chunks = _join_up(pieces, ["key", "chunk"]).where("n_failed > 0 OR streak = 0")
+    # A streak that begins and ends inside its chunk is a group of its own, and so meets no other piece.
     apart = in_chunks.withColumn("whole_streak", F.expr("if(streak > 0 AND ended_at IS NOT NULL, id, null)"))
     streaks = _join_up(apart, ["key", "whole_streak"]).where("n_failed > 0")
     return streaks.select("key", "at", "id", "n_failed", "last_failed_at", "ended_at")

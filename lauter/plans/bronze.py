@@ -24,9 +24,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load wrote, by layer, and the runs that it rejected."""
+    """What a load wrote, by layer, how many sources had a complete run, and the runs that it rejected."""
 
     writes: dict[str, WriteReport]
+    n_loaded_sources: int
     failed_runs: DataFrame
     n_failed_runs: int
 
@@ -60,7 +61,12 @@ def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *,
         if gated:
             records = _with_last_good_data(records, verdicts, lake)
         writes["bronze"] = write_bronze(records, lake, at, **paging)
-    return LoadReport(writes, failures(verdicts), n_failed)
+    return LoadReport(writes, chosen.n_rows, failures(verdicts), n_failed)
+
+
+def last_failures(lake: Lake) -> DataFrame:
+    """The runs that the lake's last load rejected, with their stages and pages."""
+    return failures(lake.spark.read.parquet(lake.path("run_verdicts")))
 
 
 def _store_verdicts(verdicts: DataFrame, lake: Lake) -> tuple[DataFrame, int]:

@@ -5,7 +5,6 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lauter.operators.grouping import count_rows
 from lauter.operators.joins import join_null_safe

@@ -62,22 +62,25 @@ class ResumableRefresh:
         upstream, writes = self._refresh_id, []
         for layer in LAYERS[: LAYERS.index(stop_after) + 1]:
             if layer not in seals:
-                writes += self._write(layer, origin, at)
-                if writes[-1].layer != layer or writes[-1].details.get("n_sources") == 0:
+                written, complete = self._write(layer, origin, at)
+                writes += written
+                if not complete:
                     break
                 seals[layer] = Seal(uuid4().hex, upstream, attempt)
                 self._lake.files.write_text(self._seal_path(layer), json.dumps(asdict(seals[layer])))
             upstream = seals[layer].token
         return writes
 
-    def _write(self, layer: str, origin: DataFrame | PagedSource, at: datetime) -> list[WriteReport]:
+    def _write(self, layer: str, origin: DataFrame | PagedSource, at: datetime) -> tuple[list[WriteReport], bool]:
+        """The writes that were made for one layer, and whether they completed it."""
         if layer == "gold":
-            return [publish_gold(self._lake, at)]
+            return [publish_gold(self._lake, at)], True
         if layer == "silver":
-            return [write_silver(self._lake.bronze(), self._lake, at)]
+            return [write_silver(self._lake.bronze(), self._lake, at)], True
         if isinstance(origin, DataFrame):
-            return [write_bronze(origin, self._lake, at)]
-        return list(load_bronze(origin, self._lake, at, gated=True).writes.values())
+            return [write_bronze(origin, self._lake, at)], True
+        load = load_bronze(origin, self._lake, at, gated=True)
+        return list(load.writes.values()), load.n_loaded_sources > 0
 
     def _seal_path(self, layer: str) -> str:
         return f"{self._lake.path('gold_table' if layer == 'gold' else layer)}/_SEAL"

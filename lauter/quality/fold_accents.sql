@@ -1,7 +1,4 @@
-SELECT id, CASE WHEN COLUMNS(* EXCLUDE (id)) = '' THEN '' ELSE
-    array_to_string(list_transform(string_split(COLUMNS(* EXCLUDE (id)), ''), lambda c:
-        CASE WHEN unicode(c) BETWEEN 192 AND 591 OR unicode(c) BETWEEN 7680 AND 7935
-            THEN strip_accents(c) ELSE c END), '') END
+SELECT id, $fold(name) AS name, $fold(city) AS city, $fold(state) AS state, $fold(country) AS country
 FROM (
     SELECT id, $normalize(name) AS name, $normalize(city) AS city,
         $normalize(state) AS state, $normalize(country) AS country

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.text import fold_latin
-from lauter.operators.cleaning import count_cleaned
-from lauter.operators.joins import join_null_safe
+from lauter.functions.text import empty_to_null, fold_latin
+from lauter.operators.cleaning import clean, count_cleaned
+from lauter.operators.grouping import count_rows
+from lauter.operators.joins import Lookup, join_null_safe
 from lauter.sources.scratch import materialize, materialize_measured
 from lauter.sources.tables import read_table
 from lauter.spec import PLACE
@@ -42,6 +43,39 @@ def infer_missing_states(records: DataFrame) -> DataFrame:
     )
 
 
+def consolidate_places(records: DataFrame) -> DataFrame:
+    """The raw records with one silver spelling for each place, so that `write_silver` gives it one partition.
+
+    Of the values that differ only by accents or stray white space, the commonest stands for all. A
+    missing state is filled in where the other listings of the city agree on one.
+    """
+    raw = {key: f"raw_{key}" for key in PLACE}
+    spellings = count_rows(records, PLACE).withColumns({name: F.col(key) for key, name in raw.items()})
+    loose = {f"loose_{key}": empty_to_null(_loose(key)) for key in PLACE}
+    places = materialize(clean(spellings).withColumns(loose))
+
+    corrections = _with_undisputed_states(places).drop(*PLACE)
+    for depth, key in enumerate(PLACE, start=1):
+        same_place = list(loose)[:depth]
+        corrections = join_null_safe(corrections, _commonest(places, key, same_place), same_place, "left")
+    by_spelling = Lookup.store(corrections.select(*raw.values(), *PLACE))
+    return by_spelling.join_to(records.withColumnsRenamed(raw), list(raw.values())).select(*records.columns)
+
+
+def _with_undisputed_states(places: DataFrame) -> DataFrame:
+    city = ["loose_country", "loose_city"]
+    undisputed = "min(loose_state) = max(loose_state) AND loose_country IS NOT NULL AND loose_city IS NOT NULL"
+    states = places.groupBy(*city).agg(F.expr(f"if({undisputed}, min(loose_state), null) AS only_state"))
+    return join_null_safe(places, states, city).withColumn("loose_state", F.coalesce("loose_state", "only_state"))
+
+
+def _commonest(places: DataFrame, key: str, same_place: list[str]) -> DataFrame:
+    """For each loose place that has a name at the level `key`, the spelling of it on the most rows."""
+    named = places.where(f"loose_{key} IS NOT NULL")
+    counts = named.groupBy(*same_place, key).agg(F.sum("n_rows").alias("n"))
+    return counts.groupBy(*same_place).agg(F.expr(f"min_by({key}, (-n, {key})) AS {key}"))
+
+
 def find_hot_places(records: DataFrame, min_percent: int = 1) -> DataFrame:
     """The places with at least `min_percent` of all rows.
 
@@ -62,6 +96,11 @@ def missing_state_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_missing_states(read_table(spark, data_dir, "brewery_records"))
 
 
+def consolidated_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move listings out of split and stateless partitions, into the main spelling of their place."""
+    return consolidate_places(read_table(spark, data_dir, "brewery_records"))
+
+
 def approx_hot_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the cities that would dominate a partitioned write, before writing it."""
     return find_hot_places(read_table(spark, data_dir, "brewery_records"))

@@ -8,82 +8,59 @@ Rules become constants in generated code. To keep that code small, a long table
 in several passes, with the rows stored in between.
 """
 
-from collections import deque
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.text import apply_rule, normalize
+from lauter.operators.grouping import count_rows
 from lauter.sources.scratch import materialize
 from lauter.sources.tables import read_table
-from lauter.spec import STAGES, TEXT_FIELDS, RepairRule
+from lauter.spec import TEXT_FIELDS, RepairRule
 
 RULES_PER_PASS = 64
 
 
-@dataclass
-class _Pass:
-    """One projection of `rows`: the new text values, and for each rule id whether it finds its text."""
+def _rules_of_stage(rule_table: DataFrame, stage: str) -> Iterator[tuple[int, RepairRule]]:
+    effective = F.col("column_name").isin(*TEXT_FIELDS) & (F.col("stage") == stage) & (F.col("find_text") != "")
+    for row in rule_table.where(effective).orderBy("rule_id").toLocalIterator():
+        yield row.rule_id, RepairRule(row.column_name, row.find_text, row.replace_text, stage)
 
-    rows: DataFrame
-    values: dict[str, Column] = field(default_factory=lambda: {name: F.col(name) for name in TEXT_FIELDS})
-    hits: dict[int, Column] = field(default_factory=dict)
 
-    def apply(self, rule_id: int, rule: RepairRule) -> None:
-        self.hits[rule_id] = self.values[rule.column].contains(rule.find)
-        self.values[rule.column] = apply_rule(self.values[rule.column], rule)
+def _apply(rows: DataFrame, rules: Iterable[tuple[int, RepairRule]]) -> DataFrame:
+    """Apply the rules in one projection. Each adds to `hits` its id if it finds its text, else a null."""
+    values, hits = {field: F.col(field) for field in TEXT_FIELDS}, []
+    for rule_id, rule in rules:
+        hits.append(F.when(values[rule.column].contains(rule.find), rule_id))
+        values[rule.column] = apply_rule(values[rule.column], rule)
+    return rows.withColumns({**values, "hits": F.concat("hits", F.array(*hits))})
 
-    def normalize(self) -> None:
-        self.values = {name: normalize(value) for name, value in self.values.items()}
 
-    def result(self) -> DataFrame:
-        return self.rows.withColumns(self.values)
+def _run_rules(records: DataFrame, rule_table: DataFrame, rules_per_pass: int) -> DataFrame:
+    """The cleaned records with their `hits`. Spark computes only the part that the caller goes on to use."""
 
+    def through(rows: DataFrame, stage: str) -> DataFrame:
+        for n_done, rules in enumerate(batched(_rules_of_stage(rule_table, stage), rules_per_pass)):
+            rows = _apply(materialize(rows) if n_done else rows, rules)
+        return rows
 
-def _effective_rules(rule_table: DataFrame) -> Iterator[tuple[int, RepairRule]]:
-    effective = rule_table.where(
-        F.col("column_name").isin(*TEXT_FIELDS) & F.col("stage").isin(*STAGES) & (F.col("find_text") != "")
-    )
-    ordered = effective.orderBy(F.col("stage") == "after", "rule_id")
-    for row in ordered.toLocalIterator():
-        yield row.rule_id, RepairRule(row.column_name, row.find_text, row.replace_text, row.stage)
-
-
-def _passes(rows: DataFrame, rule_table: DataFrame, rules_per_pass: int) -> Iterator[_Pass]:
-    current, stage = _Pass(rows), "before"
-    for rule_id, rule in _effective_rules(rule_table):
-        if len(current.hits) == rules_per_pass:
-            yield current
-            current = _Pass(materialize(current.result()))
-        if rule.stage != stage:
-            current.normalize()
-            stage = rule.stage
-        current.apply(rule_id, rule)
-    if stage == "before":
-        current.normalize()
-    yield current
+    prepared = through(records.withColumn("hits", F.array().cast("array<bigint>")), "before")
+    return through(prepared.withColumns({field: normalize(field) for field in TEXT_FIELDS}), "after")
 
 
 def apply_rule_table(records: DataFrame, rule_table: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """The records with their text fields cleaned by the rules. Empty results stay empty."""
-    return deque(_passes(records, rule_table, rules_per_pass), maxlen=1).pop().result()
+    return _run_rules(records, rule_table, rules_per_pass).drop("hits")
 
 
 def count_rule_hits(records: DataFrame, rule_table: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """For each rule, the rows that hold its text when its turn comes."""
+    cleaned = _run_rules(records.select(*TEXT_FIELDS), rule_table, rules_per_pass)
+    hits = cleaned.select(F.explode("hits").alias("rule_id")).where("rule_id IS NOT NULL")
     rules = rule_table.select("rule_id", "column_name", "stage")
-    counts = [
-        step.rows.agg(F.map_from_arrays(F.lit(list(step.hits)), F.array(*map(F.count_if, step.hits.values()))).alias("hits"))
-        .select(F.explode("hits").alias("rule_id", "n_rows"))
-        for step in _passes(records.select(*TEXT_FIELDS), rule_table, rules_per_pass)
-        if step.hits
-    ]
-    if not counts:
-        return rules.withColumn("n_rows", F.lit(0).cast("long"))
-    return rules.join(reduce(DataFrame.union, counts), "rule_id", "left").fillna({"n_rows": 0})
+    return rules.join(count_rows(hits, ["rule_id"]), "rule_id", "left").fillna({"n_rows": 0})
 
 
 def repair_with_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,10 @@
-WITH loosened AS (
-    SELECT *, trim(replace(CASE WHEN COLUMNS(* EXCLUDE (n_rows)) IS NOT NULL THEN
-        array_to_string(list_transform(string_split(COLUMNS(* EXCLUDE (n_rows)), ''), lambda c:
-            CASE WHEN unicode(c) BETWEEN 192 AND 591 OR unicode(c) BETWEEN 7680 AND 7935
-                THEN strip_accents(c) ELSE c END), '') END, chr(160), '_'), '_') AS "loose_\0"
-    FROM (SELECT country, state, city, count(*) AS n_rows FROM silver GROUP BY ALL)
-)
 SELECT country, state, city, n_rows,
-    first(country) OVER alike AS main_country, first(state) OVER alike AS main_state, first(city) OVER alike AS main_city
-FROM loosened
+    first(country) OVER alike AS main_country,
+    first(state) OVER alike AS main_state,
+    first(city) OVER alike AS main_city
+FROM (SELECT country, state, city, count(*) AS n_rows FROM silver GROUP BY ALL)
 WINDOW alike AS (
-    PARTITION BY loose_country, loose_state, loose_city ORDER BY n_rows DESC, country, state, city
+    PARTITION BY $loosen(country), $loosen(state), $loosen(city) ORDER BY n_rows DESC, country, state, city
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
 )
 QUALIFY count(*) OVER alike > 1

@@ -29,7 +29,7 @@ class HttpSource:
 
     An endpoint serves its first records at `url`, its paging numbers at `url/meta` and a page at
     `url?page=N&per_page=M`. Answers are stored in the shared folder as they come, so the checks and
-    the load see the same data and a lost executor repeats only its unfinished requests.
+    the load see the same data and a lost executor repeats only its unfinished tasks.
 
     At most `max_tasks * client.connections` requests are in flight.
     """

@@ -26,16 +26,28 @@ _SHORTHANDS = {
 }
 
 
-def _normalize(call: re.Match) -> str:
-    unmarked = rf"regexp_replace(lower(trim({call[1]}, ' ')), '\pM', '', 'g')"
+def _normalize(column: str) -> str:
+    unmarked = rf"regexp_replace(lower(trim({column}, ' ')), '\pM', '', 'g')"
     return rf"regexp_replace({unmarked}, '[\t-\r ]+', '_', 'g')"
 
 
+def _fold(column: str) -> str:
+    folded = r"if(regexp_matches(c, '[\x{C0}-\x{24F}\x{1E00}-\x{1EFF}]'), strip_accents(c), c)"
+    return f"list_aggregate(list_transform(string_split({column}, ''), lambda c: {folded}), 'string_agg', '')"
+
+
+def _loosen(column: str) -> str:
+    return f"trim(replace({_fold(column)}, chr(160), '_'), '_')"
+
+
+_FUNCTIONS = {"normalize": _normalize, "fold": _fold, "loosen": _loosen}
+
+
 def self_contained(statement: str) -> str:
     """The statement with the shared views in front of it and all shorthands written out."""
     views = Path(__file__).with_name("shared_views.sql").read_text(encoding="utf-8")
     expanded = Template(f"{views}SELECT * FROM (\n{statement})").safe_substitute(_SHORTHANDS)
-    return re.sub(r"\$normalize\((\w+)\)", _normalize, expanded)
+    return re.sub(r"\$(\w+)\((\w+)\)", lambda call: _FUNCTIONS[call[1]](call[2]), expanded)
 
 
 def expected_sql(query: Callable) -> str | None:

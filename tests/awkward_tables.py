@@ -19,13 +19,15 @@ PHONES = [None, None, None, "n/a", "000-000", "(1) 23", "123", "0123", "77"]
 COORDINATES = [
     *((None, "1"), ("", "1"), ("0", "-0.0"), ("1,5", "2"), ("NaN", "1"), (" 1", "1"), ("1\n", "1"), ("1e1", "1")),
     *((".5", "1"), ("5.", "1"), ("+1", "1"), ("٣", "1"), ("91", "1"), ("1", "-180.1"), ("9" * 50, "1")),
-    *(("90.00000000000000000001", "1"), ("90", "0"), ("-90.0", "180"), ("0", "0.3"), ("-0.05", "-0.10"), ("007.5", "0")),
+    *(("90.00000000000000000001", "1"), ("90", "0"), ("-90.0", "180")),
+    *(("0", "0.3"), ("-0.05", "-0.10"), ("007.5", "0")),
     *(("10", "179.999"), ("10", "-179.999"), ("0.29999999999999999999", "1"), ("-0.30000000000000000001", "1")),
     *(("50.001", "7.001"), ("50.011", "7.011"), ("50.021", "7.001"), ("50.0010", "7.001"), ("50.05", "7.3")),
 ]
 METADATA = [
     *(None, "", "<html>", "[1]", "null", '{"total":1,"page":1,"per_page":1} x', '{"total":1,"page":1,"per_page":1'),
-    *({"total": 1, "page": 1}, {"total": 1, "page": 1, "Per_Page": 1}, {"meta": {"total": 1, "page": 1, "per_page": 1}}),
+    *({"total": 1, "page": 1}, {"total": 1, "page": 1, "Per_Page": 1}),
+    {"meta": {"total": 1, "page": 1, "per_page": 1}},
     *(
         {"total": total, "page": 1, "per_page": 2}
         for total in (None, "many", 2.0, "2.5", True, [2], "2\n", "\t2", "", "٣", 2**31, -(2**31), 0, " +003 ", "-1")
@@ -33,7 +35,10 @@ METADATA = [
     *({"total": 3, "page": 1, "per_page": size} for size in (0, -1, "x")),
     {"total": 2**31 - 1, "page": -5, "per_page": 2**31 - 2},
 ]
-BAD_BODIES = [None, "", "<html>", "{}", "null", '[{"id":"cut"},{"id"', '[{"id":"a"}] x', "[null]", "[{},1]", '["{}"]', "[[]]"]
+BAD_BODIES = [
+    *(None, "", "<html>", "{}", "null", '[{"id":"cut"},{"id"', '[{"id":"a"}] x'),
+    *("[null]", "[{},1]", '["{}"]', "[[]]"),
+]
 
 
 def _listing(pick):
@@ -67,7 +72,8 @@ def _served(pick):
 def _logs(pick):
     ids, pages, probes = count(1), [], []
     runs = [run(n, 100 + n, body=body) for n, body in enumerate(METADATA)]
-    runs += [run(n, n % 12, pick(range(6)), 2, pick(range(3)), pick([200] * 9 + [399, 400, None])) for n in range(50, 110)]
+    for n in range(50, 110):
+        runs.append(run(n, n % 12, pick(range(6)), 2, pick(range(3)), pick([200] * 9 + [399, 400, None])))
     for run_id in range(20, 112):
         for page in pick([[1, 2, 3]] * 4 + [[-1, 0, 1, 2, 3, 4, 2**31 - 1], [2, 3], [1, 3], []]):
             for _ in range(pick([1, 1, 1, 2, 3])):
@@ -80,7 +86,8 @@ def _logs(pick):
             probes.append(probe(next(ids), run_id % 12, run_id, pick([200] * 8 + [400, None]), body=body))
     for _ in range(300):
         status, at = pick([200, 399, 400, None]), pick(range(-120, 3000, 30))
-        probes += [probe(next(ids), pick([1, 1, 2, 3]), None, status, at, elapsed_ms=pick([None, None, 8]))] * pick([1, 2])
+        routine = probe(next(ids), pick([1, 1, 2, 3]), None, status, at, elapsed_ms=pick([None, None, 8]))
+        probes += [routine] * pick([1, 2])
     return {"load_runs": runs, "api_pages": pages, "api_probes": probes}
 
 
@@ -115,7 +122,9 @@ def awkward_tables():
     return {
         "brewery_records": records + records[:20] + records[:1] * 120,
         "brewery_snapshots": _snapshots(pick),
-        "bronze_lines": [dict(line_id=i, file_name="f", landed_at=START, line=line) for i, line in enumerate(lines * 2)],
+        "bronze_lines": [
+            dict(line_id=i, file_name="f", landed_at=START, line=line) for i, line in enumerate(lines * 2)
+        ],
         "repair_rules": _rules(),
         **_logs(pick),
     }

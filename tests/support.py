@@ -1,10 +1,12 @@
 """Builders for small inputs, and plain Python versions of the rules that results are checked against."""
 
+import io
 import json
 import math
 import re
 import unicodedata
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -38,7 +40,7 @@ def day(n):
 
 def record(id="b-1", **fields):
     """A made-up listing with all 16 keys."""
-    usual = {"id": id, "name": "Old Anvil", "brewery_type": "micro", "country": "Aland", "state": "North", "city": "Port"}
+    usual = dict(id=id, name="Old Anvil", brewery_type="micro", country="Aland", state="North", city="Port")
     return dict.fromkeys(RECORD_FIELDS) | usual | fields
 
 
@@ -111,15 +113,26 @@ def assert_same_rows(result, expected):
     )
 
 
-def assert_matches_sql(result, statement, data_dir):
+def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
-        expected = database.sql(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(result, statement, data_dir):
+    expected = run_sql(statement, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def local(path):
     return Path(path.removeprefix("file:"))
 
@@ -141,7 +154,12 @@ def silver_row(listing):
     name, country, state, city = (normalized(row[field]) for field in ("name", *PLACE))
     state = (state or "").replace("k�rnten", "karnten").replace("nieder�sterreich", "niederosterreich")
     city = (city or "").replace("klagenfurt-am-w�rthersee", "klagenfurt-am-worthersee")
-    return row | dict(name=name and name.replace("â", "-"), country=country or None, state=state or None, city=city or None)
+    name = name and name.replace("â", "-")
+    return row | dict(name=name, country=country or None, state=state or None, city=city or None)
+
+
+def stamped_silver_rows(listings):
+    return [silver_row(listing) | {"transformed_at": START} for listing in listings]
 
 
 def place_of(listing):

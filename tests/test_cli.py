@@ -5,7 +5,8 @@ import json
 import pytest
 
 from lauter.cli import EXIT_RUNS_FAILED, main
-from tests.support import probe, record, response, run, snapshot_rows, write_tables
+from lauter.sources.scratch import materialize, shared_folder
+from tests.support import file_stamps, probe, record, response, run, snapshot_rows, write_tables
 
 
 @pytest.fixture
@@ -28,7 +29,8 @@ def test_a_day_at_the_command_line(lake, logs, capsys):
     assert [(report["layer"], report["num_records"], report["written_at"]) for report in reports] == [
         (layer, 1, "2026-03-01T07:00:00+00:00") for layer in ("metadata", "bronze", "silver", "gold")
     ]
-    assert [json.loads(call(command))["layer"] for command in ("silver", "compact", "gold")] == ["silver", "silver", "gold"]
+    for command, layer in {"silver": "silver", "compact": "silver", "gold": "gold"}.items():
+        assert json.loads(call(command))["layer"] == layer
     assert "aland" in call("sql", "SELECT * FROM gold_breweries")
 
     call("snapshots", "sync", "--data", logs)
@@ -47,3 +49,22 @@ def test_named_queries_can_be_listed_and_saved(spark, logs, tmp_path, capsys):
     assert "source_gate" in capsys.readouterr().out
     main(["query", "source_gate", "--data", logs, "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().passed
+
+
+def test_a_named_refresh_asks_a_failed_source_again_and_then_rests(lake, logs, tmp_path, capsys):
+    def attempt(folder):
+        status = main(["refresh", "--lake", lake.root, "--logs", folder, "--refresh-id", "monday"])
+        return status, [json.loads(line)["layer"] for line in capsys.readouterr().out.splitlines()]
+
+    unprobed = write_tables(tmp_path / "unprobed", load_runs=[run(1)])
+    assert attempt(unprobed) == (EXIT_RUNS_FAILED, ["metadata", "bronze"])
+    assert attempt(logs) == (0, ["metadata", "bronze", "silver", "gold"])
+    assert attempt(unprobed) == (0, [])
+    assert lake.silver().count() == 1
+
+
+def test_a_command_leaves_nothing_of_its_own_in_the_shared_folder(spark, logs):
+    someone_elses = materialize(spark.range(3))
+    before = file_stamps(shared_folder(spark))
+    main(["query", "bronze_load", "--data", logs])
+    assert file_stamps(shared_folder(spark)) == before and someone_elses.count() == 3

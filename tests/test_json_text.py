@@ -9,7 +9,8 @@ from lauter.functions import json_text
 from tests.test_text import mapped
 
 NOT_ARRAYS_OF_OBJECTS = [
-    *(None, "", " ", "null", "7", "{}", '{"id":"a"}', "<html>", "[", '[{"id":"a"}', '[{"id":"a"},{"id"', "[{}] x", "[{}]]"),
+    *(None, "", " ", "null", "7", "{}", '{"id":"a"}', "<html>", "[", '[{"id":"a"}', '[{"id":"a"},{"id"'),
+    *("[{}] x", "[{}]]"),
     *("[{}],[{}]", "[{}][{}]", "[{},]", '[{"id":"a",}]', "[{'id':'a'}]", "[{id:1}]", '[{"x":NaN}]', '[{"id":01}]'),
     *('[{"id":1.}]', '[{"id":1.50.2}]', '[{"id":-}]', '[{"x":"a\tb"}]', '[{"x":"\\q"}]', "[{}] // note", "[null]"),
     *("[{},null]", "[{},1]", "[1,{}]", "[{},[]]", "[[{}]]", '[""]', '["{}"]', "[true]", '[{}]],"x":[1'),
@@ -62,6 +63,7 @@ def test_the_first_record_must_be_an_object_in_a_sound_array(spark):
 
 def test_value_kinds(spark):
     line = '{"a": "[1]", "b": [1], "c": "7", "d": -7e1, "e": false, "f": {"g": 1, "g": 2}, "h\\"": null, "": ""}'
-    kinds = {"a": "string", "b": "array", "c": "string", "d": "number", "e": "boolean", "f": "object", 'h"': None, "": "string"}
+    kinds = {"a": "string", "b": "array", "c": "string", "d": "number", "e": "boolean", "f": "object"}
+    kinds |= {'h"': None, "": "string"}
     found = mapped(spark, lambda text: F.map_from_entries(json_text.value_kinds(text)), [line, line[:-1], "[]"])
     assert found == {line: kinds, line[:-1]: None, "[]": None}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.plans import compaction, explore
-from lauter.plans.gold import publish_gold
+from lauter.plans.bronze import bronze_load
 from lauter.plans.refresh import layer_write_report, raw_to_silver, write_layers
 from lauter.plans.restart import ResumableRefresh
 from lauter.plans.silver import refine, silver_refine, write_silver
@@ -15,10 +15,9 @@ from lauter.sources import formats
 from lauter.sources.files import Files
 from lauter.sources.lake import Lake
 from lauter.spec import PLACE, RECORD_FIELDS, DatasetSpec
-from lauter.sql_checks import self_contained
+from lauter.sql_checks import expected_sql
 from tests.support import (
     START,
-    assert_matches_sql,
     assert_same_rows,
     bag,
     file_stamps,
@@ -27,7 +26,8 @@ from tests.support import (
     place_of,
     record,
     rows_of,
-    silver_row,
+    run_sql,
+    stamped_silver_rows,
     table_rows,
     without,
 )
@@ -38,22 +38,22 @@ def listings(spark, *records):
 
 
 def test_silver_holds_every_record_cleaned_and_stamped(spark, data_dir):
-    expected = [silver_row(row) | {"transformed_at": START} for row in table_rows(data_dir, "brewery_records")]
+    expected = stamped_silver_rows(table_rows(data_dir, "brewery_records"))
     assert_same_rows(silver_refine(spark, data_dir, at=START), expected)
 
 
 def test_loaded_pages_reach_silver(spark, data_dir):
-    statement = f"SELECT * $silver_values, TIMESTAMPTZ '{START}' AS transformed_at FROM loaded_records"
-    assert_matches_sql(raw_to_silver(spark, data_dir, at=START), self_contained(statement), data_dir)
+    loaded = run_sql(expected_sql(bronze_load), data_dir).to_pylist()
+    assert_same_rows(raw_to_silver(spark, data_dir, at=START), stamped_silver_rows(loaded))
 
 
 def test_write_reports_tell_what_was_stored(spark, data_dir):
     places = [place_of(row) for row in table_rows(data_dir, "brewery_records")]
-    fields = ",".join(RECORD_FIELDS)
+    countries, fields = {place[0] for place in places}, ",".join(RECORD_FIELDS)
     assert [tuple(row.values()) for row in rows_of(layer_write_report(spark, data_dir, at=START))] == [
         ("bronze", len(places), "raw/breweries/api/", fields, 0, START),
         ("silver", len(places), "silver/breweries/", f"{fields},transformed_at", len(set(places)), START),
-        ("gold", len({place[0] for place in places}), "gold/breweries/by_location.json", "country,unique_types", 0, START),
+        ("gold", len(countries), "gold/breweries/by_location.json", "country,unique_types", 0, START),
     ]
 
 
@@ -94,6 +94,24 @@ def test_a_lookup_opens_no_file_of_another_state(spark, lake):
     assert [row.id for row in explore.listings_in(lake, country=" ALAND", state="new  moor").collect()] == ["in"]
 
 
+def test_a_lookup_lists_only_the_folder_of_its_place(spark, lake):
+    countries = ["a", "a/b", "[a]", "{a,b}", "a}", "*", "a\\", "x=y%41:'", "007", "é 🍺"]
+    write_silver(listings(spark, *(record(country, country=country) for country in countries)), lake)
+    for country in countries:
+        found = explore.listings_in(lake, country=country, city="Port")
+        assert [(row.id, row.country) for row in found.collect()] == [(country, country.replace(" ", "_"))]
+        assert len(found.inputFiles()) == 1
+
+
+@pytest.mark.parametrize(
+    ("place", "ids"),
+    [({"city": "PORT"}, ["a", "b"]), ({"country": "Nowhere"}, []), ({"country": " "}, []), ({}, ["a", "b"])],
+)
+def test_a_lookup_may_skip_levels_or_find_nothing(spark, lake, place, ids):
+    write_silver(listings(spark, record("a"), record("b", country=None)), lake)
+    assert sorted(row.id for row in explore.listings_in(lake, **place).collect()) == ids
+
+
 def test_all_layers_can_be_queried_in_sql(spark, lake):
     write_layers(listings(spark, record()), lake)
     views = explore.register_views(lake)

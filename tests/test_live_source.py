@@ -35,7 +35,8 @@ class Endpoints(urllib.request.HTTPHandler):
         assert request.timeout == TIMEOUT
         self.calls[request.full_url] += 1
         status, body = self.answer(urlsplit(request.full_url), self.calls[request.full_url])
-        answer = addinfourl(io.BytesIO(json.dumps(body, ensure_ascii=False).encode()), Message(), request.full_url, status)
+        content = io.BytesIO(json.dumps(body, ensure_ascii=False).encode())
+        answer = addinfourl(content, Message(), request.full_url, status)
         answer.msg = ""
         return answer
 

@@ -38,7 +38,8 @@ def test_a_failed_page_rejects_its_run_and_is_named(lake, replay):
 
     assert ids(lake.bronze()) == ["old", "old"]
     assert [tuple(row) for row in report.failed_runs.collect()] == [(2, 1, "pages", 2, 2)]
-    assert (report.n_failed_runs, report.writes["metadata"].num_records, report.writes["bronze"].num_records) == (1, 2, 2)
+    assert (report.n_loaded_sources, report.n_failed_runs) == (1, 1)
+    assert {layer: write.num_records for layer, write in report.writes.items()} == {"metadata": 2, "bronze": 2}
     paging = {"n_sources": 1, "announced_records": 3, "total_pages": 1, "min_per_page": 5, "max_per_page": 5}
     assert report.writes["bronze"].details == paging
 
@@ -50,7 +51,8 @@ def test_an_absurd_total_is_judged_without_planning_every_page(replay):
 
 def test_a_long_plan_is_whole_across_its_blocks(spark):
     total = 2 * (2 * metadata.PAGES_PER_BLOCK) + 1
-    requests = metadata.plan_requests(metadata.valid_plans(frame(spark, "load_runs", [run(1, total=total, per_page=2)])))
+    runs = frame(spark, "load_runs", [run(1, total=total, per_page=2)])
+    requests = metadata.plan_requests(metadata.valid_plans(runs))
     planned = sorted((row["page"], row["expected_records"]) for row in rows_of(requests))
     assert planned == [*((page, 2) for page in range(1, total // 2 + 1)), (total // 2 + 1, 1)]
 

@@ -10,6 +10,7 @@ import pytest
 
 from lauter.functions.geo import EARTH_RADIUS_KM
 from lauter.insights.maps import brewery_districts, learn_territories, nearest_brewery, sales_territories
+from lauter.insights.misplaced import suggest_positions
 from tests.support import frame, groups_by_search, on_sphere, position, record, table_rows
 
 
@@ -74,6 +75,24 @@ def test_territories_are_compact_and_settled(spark, data_dir):
 @pytest.mark.parametrize("n_points", [1, 20, 300])
 def test_territories_within_a_single_town(spark, n_points):
     rng = random.Random(n_points)
-    records = [record(latitude=f"50.{rng.randrange(10**5):06}", longitude=f"7.{rng.randrange(10**5):06}") for _ in range(n_points)]
+    records = [
+        record(latitude=f"50.{rng.randrange(10**5):06}", longitude=f"7.{rng.randrange(10**5):06}")
+        for _ in range(n_points)
+    ]
     records += records[:1] * 100
     assert_good_territories(learn_territories(frame(spark, "brewery_records", records)), records)
+
+
+def test_mistyped_coordinates_are_judged_by_a_city_with_enough_witnesses(spark):
+    typed = {
+        "swapped": ("120.5", "50.25"),
+        "latitude_sign": ("-50.25", "120.5"),
+        "longitude_sign": ("50,25", "-120,5"),
+        "decimal_comma": ("50,25", "120.5"),
+    }
+    records = [record(id, latitude=lat, longitude=lon) for id, (lat, lon) in typed.items()]
+    records += [record("sound", latitude="50.2", longitude="120.4")] * 3
+    records += [record("elsewhere", latitude="10", longitude="10"), record("missing")]
+    records += [record("one of two", city="Hamlet", latitude=lat, longitude="7") for lat in ("40", "-40")]
+    found = suggest_positions(frame(spark, "brewery_records", records)).select("id", "mistake", "lat", "lon")
+    assert sorted(found.collect()) == [(mistake, mistake, 50.25, 120.5) for mistake in sorted(typed)]

@@ -26,7 +26,8 @@ def test_a_large_lookup_joins_every_row_once(spark, large_lookups, how):
     joined = Lookup.store(small_frame(spark, labels.items(), "key string, label int")).join_to(rows, ["key"], how)
 
     kept = [key for key in keys if how == "left" or (key in labels) != (how == "left_anti")]
-    assert_same_rows(joined, [{"key": key, "label": labels.get(key)} if "_" not in how else {"key": key} for key in kept])
+    expected = [{"key": key, "label": labels.get(key)} if how in ("inner", "left") else {"key": key} for key in kept]
+    assert_same_rows(joined, expected)
 
 
 @pytest.mark.parametrize("max_final_edges", [0, 60, 10_000])
@@ -75,7 +76,8 @@ def test_streaks_are_joined_across_chunks(spark):
     for key, pattern in patterns.items():
         for start in (i for i, failed in enumerate(pattern) if failed and not (i and pattern[i - 1])):
             end = [*pattern, False].index(False, start)
-            times = {"at": start // 3, "last_failed_at": (end - 1) // 3, "ended_at": end // 3 if end < len(pattern) else None}
+            ended_at = end // 3 if end < len(pattern) else None
+            times = {"at": start // 3, "last_failed_at": (end - 1) // 3, "ended_at": ended_at}
             expected.append({"key": key, "id": start, "n_failed": end - start, **times})
 
     events = [(key, i // 3, i, failed) for key, pattern in patterns.items() for i, failed in enumerate(pattern)]

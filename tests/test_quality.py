@@ -7,7 +7,7 @@ import pytest
 
 from lauter.quality import rule_tables
 from lauter.quality.duplicates import duplicate_listing_groups
-from lauter.quality.places import approx_hot_partitions
+from lauter.quality.places import approx_hot_partitions, consolidate_places
 from lauter.quality.type_model import brewery_type_prediction, fill_and_evaluate
 from lauter.sources.tables import read_table
 from lauter.spec import TEXT_FIELDS
@@ -63,7 +63,8 @@ def test_listing_groups_are_the_connected_ids(spark, data_dir):
     marks_of, ids_with = defaultdict(set), defaultdict(set)
     for row in table_rows(data_dir, "brewery_records"):
         if row["id"] is not None:
-            digits, address = re.sub("[^0-9]", "", row["phone"] or ""), (normalized(row["name"]), normalized(row["street"]))
+            digits = re.sub("[^0-9]", "", row["phone"] or "")
+            address = (normalized(row["name"]), normalized(row["street"]))
             marks = [mark for mark, usable in [(digits, digits.strip("0")), (address, all(address))] if usable]
             marks_of[row["id"]].update(marks)
             for mark in marks:
@@ -80,6 +81,22 @@ def test_hot_places_are_those_with_a_hundredth_of_the_rows(spark, data_dir):
     assert Counter(map(tuple, approx_hot_partitions(spark, data_dir).collect())) == expected
 
 
+def test_consolidating_merges_spellings_and_fills_only_undisputed_states(spark):
+    records = [
+        *[record("usual", country="Ostrévia", city="Köln")] * 2,
+        record("unaccented", country="Ostrevia", city="\tKoln"),
+        record("stateless", country="Ostrévia", state=None, city="Koln"),
+        *(record(f"twin in {state}", state=state, city="Twin") for state in ("North", "South", None)),
+    ]
+    consolidated = consolidate_places(frame(spark, "brewery_records", records))
+    assert {row.id: (row.country, row.state, row.city) for row in consolidated.collect()} == {
+        **dict.fromkeys(["usual", "unaccented", "stateless"], ("ostrévia", "north", "köln")),
+        "twin in North": ("aland", "north", "twin"),
+        "twin in South": ("aland", "south", "twin"),
+        "twin in None": ("aland", None, "twin"),
+    }
+
+
 def labelled(data_dir):
     for row in table_rows(data_dir, "brewery_records"):
         label = (row["brewery_type"] or "").strip(" ").lower() or None
@@ -92,11 +109,13 @@ def test_every_unlabelled_or_held_out_row_gets_a_known_type(spark, data_dir):
     assert bag(without(row, "predicted_type") for row in predictions) == bag(
         row for row in rows if row["held_out"] or not row["label"]
     )
-    assert {row["predicted_type"] for row in predictions} <= {row["label"] for row in rows if not row["held_out"]} - {None}
+    known_types = {row["label"] for row in rows if not row["held_out"]} - {None}
+    assert {row["predicted_type"] for row in predictions} <= known_types
 
 
 def test_predicted_types_beat_the_commonest_type_on_held_out_rows(spark, sample_dir):
-    ((commonest, _),) = Counter(r["label"] for r in labelled(sample_dir) if r["label"] and not r["held_out"]).most_common(1)
+    training = Counter(row["label"] for row in labelled(sample_dir) if row["label"] and not row["held_out"])
+    ((commonest, _),) = training.most_common(1)
     held_out = brewery_type_prediction(spark, sample_dir).where("held_out").collect()
     lead = sum((row.predicted_type == row.label) - (commonest == row.label) for row in held_out) / len(held_out)
     assert len(held_out) >= 500 and lead >= 0.3

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement beside it returns what DuckDB gets from that statement."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 import lauter
 from lauter.catalog import find_queries
 from lauter.sql_checks import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in find_queries().items() if expected_sql(query)}
 
@@ -18,11 +19,23 @@ def test_no_statement_is_left_without_its_query():
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_agrees_with_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(QUERIES[name]), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, expected_sql(QUERIES[name]), data_dir)
 
 
 @pytest.mark.parametrize(
-    "name", ["bronze_load", "city_centres", "duplicate_id_audit", "repair_rule_suggestions", "spelling_lookup"]
+    "name",
+    [
+        "bronze_load",
+        "city_centres",
+        "consolidated_places",
+        "duplicate_id_audit",
+        "repair_rule_suggestions",
+        "silver_changed_partitions",
+        "spelling_lookup",
+        "stream_run_completion",
+    ],
 )
 def test_query_agrees_when_nothing_can_be_broadcast(spark, awkward_dir, large_lookups, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), expected_sql(QUERIES[name]), awkward_dir)

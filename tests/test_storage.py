@@ -50,6 +50,13 @@ def test_a_stored_table_can_be_computed_from_itself_and_survives_failed_writes(s
         table.write(table.read().selectExpr("id + 10 AS id"))
 
 
+def test_a_repeated_batch_starts_from_the_same_content(spark, lake):
+    table = StoredTable(lake, "current", "id long")
+    for batch_id in (0, 0, 1, 2, 2, 2, 3):
+        table.apply_batch(batch_id, spark.range(batch_id, batch_id + 1).union)
+        assert sorted(row.id for row in table.read().collect()) == list(range(batch_id + 1))
+
+
 def test_a_stop_in_the_middle_of_publishing_is_made_good_by_the_next_upsert(spark, lake, monkeypatch):
     def lose_the_segments_and_stop():
         spark.range(0).write.parquet(lake.path("current"), mode="overwrite")

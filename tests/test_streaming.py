@@ -5,29 +5,36 @@ import random
 
 import pytest
 
+from lauter.plans.explore import listings_in
 from lauter.plans.silver import write_silver
-from lauter.sources.json_lines import land_lines
+from lauter.sources.json_lines import bronze_json_scan, land_lines
 from lauter.sources.tables import SCHEMAS, stream_table
-from lauter.sql_checks import expected_sql, self_contained
-from lauter.streaming import completion, gold, health, pages, silver, type_counts
+from lauter.sql_checks import expected_sql
+from lauter.streaming import completion, gold, health, pages, silver
 from lauter.streaming.running import wait_for
+from lauter.streaming.type_counts import stream_current_type_counts, track_type_counts, type_counts
 from tests.support import (
     START,
     assert_matches_sql,
+    assert_same_rows,
     file_stamps,
     frame,
     local,
     probe,
     record,
+    run_sql,
     snapshot_rows,
+    stamped_silver_rows,
     table_rows,
     write_tables,
 )
 
-REFINED_LINES = self_contained(
-    f"""SELECT * EXCLUDE (corrupt_line) $silver_values, TIMESTAMPTZ '{START}' AS transformed_at
-    FROM line_records WHERE corrupt_line IS NULL"""
-)
+
+def sound_and_damaged(data_dir):
+    """The silver rows that the sound lines give, and the damaged lines."""
+    rows = run_sql(expected_sql(bronze_json_scan), data_dir).to_pylist()
+    sound = [row for row in rows if row["corrupt_line"] is None]
+    return stamped_silver_rows(sound), [{"value": row["corrupt_line"]} for row in rows if row["corrupt_line"]]
 
 
 def waves(data_dir):
@@ -52,7 +59,7 @@ def forget_last_batch(lake):
         (pages.stream_pages_to_bronze, pages.land_pages, ["api_pages"], pages.landed_records),
         (health.stream_health_windows, health.monitor_health, ["api_probes"], health.hourly_health),
         (completion.stream_run_completion, completion.track_runs, ["load_runs", "api_pages"], completion.run_progress),
-        (type_counts.stream_current_type_counts, type_counts.track_type_counts, ["brewery_snapshots"], type_counts.type_counts),
+        (stream_current_type_counts, track_type_counts, ["brewery_snapshots"], type_counts),
     ],
     ids=["pages", "health", "completion", "type_counts"],
 )
@@ -65,7 +72,8 @@ def test_restarts_and_repeated_batches_change_nothing(spark, lake, awkward_dir,
 
 
 def test_streamed_lines_reach_silver(spark, data_dir):
-    assert_matches_sql(silver.stream_bronze_to_silver(spark, data_dir, at=START), REFINED_LINES, data_dir)
+    refined, _ = sound_and_damaged(data_dir)
+    assert_same_rows(silver.stream_bronze_to_silver(spark, data_dir, at=START), refined)
 
 
 def test_each_line_reaches_silver_or_the_quarantine_once_across_restarts(spark, lake, awkward_dir):
@@ -73,13 +81,16 @@ def test_each_line_reaches_silver_or_the_quarantine_once_across_restarts(spark,
         land_lines(frame(spark, "bronze_lines", wave["bronze_lines"]), lake.path("bronze"))
         wait_for(silver.refine_arrivals(lake, at=START), silver.quarantine_arrivals(lake))
         forget_last_batch(lake)
-    assert_matches_sql(lake.silver(), REFINED_LINES, awkward_dir)
-    damaged = self_contained("SELECT corrupt_line AS value FROM line_records WHERE corrupt_line IS NOT NULL")
-    assert_matches_sql(spark.read.text(lake.path("damaged_lines")), damaged, awkward_dir)
+    refined, damaged = sound_and_damaged(awkward_dir)
+    assert_same_rows(lake.silver(), refined)
+    assert_same_rows(spark.read.text(lake.path("damaged_lines")), damaged)
+    in_one_country = [row for row in refined if row["country"] == "united_marches"]
+    assert_same_rows(listings_in(lake, country="United Marches"), in_one_country)
 
 
 def exported(lake):
-    return {row["country"]: row["unique_types"] for row in map(json.loads, local(lake.path("gold")).read_text().splitlines())}
+    lines = local(lake.path("gold")).read_text().splitlines()
+    return {row["country"]: row["unique_types"] for row in map(json.loads, lines)}
 
 
 def test_gold_follows_the_newest_snapshot_and_rests_otherwise(spark, lake, tmp_path):

@@ -44,7 +44,8 @@ def test_normalize_agrees_with_plain_python(spark, texts):
 
 
 def test_folding_touches_only_latin_letters_that_decompose(spark):
-    expected = {"crème_brûlée": "creme_brulee", "việt": "viet", "ǿǽ": "øæ", "ßłøæ": "ßłøæ", "йά�": "йά�", "": "", None: None}
+    expected = {"crème_brûlée": "creme_brulee", "việt": "viet", "ǿǽ": "øæ"}
+    expected |= {text: text for text in ("ßłøæ", "йά�", "", None)}
     assert mapped(spark, fold_latin, expected) == expected
 
 
