@@ -47,14 +47,20 @@ def train_types(examples: DataFrame) -> DataFrame:
 
 
 def predict_types(listings: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_type` to rows with a `name` and a `country`. It is null only if the model is empty."""
-    numbered = listings.withColumn("row", F.monotonically_increasing_id())
+    """Add `predicted_type` to rows with a `name` and a `country`. It is null only if the model is empty.
+
+    A row's clues are brought together by its content, since a row number could change when a task is
+    retried. Identical rows are counted per task and written out again.
+    """
     return (
         Lookup.store(model)
-        .join_to(_with_clues(numbered), ["clue"], "left")
-        .groupBy("row", *listings.columns)
-        .agg(F.expr("max_by(predicted_type, (reliability, predicted_type)) AS predicted_type"))
-        .drop("row")
+        .join_to(_with_clues(listings.withColumn("task", F.spark_partition_id())), ["clue"], "left")
+        .groupBy(*listings.columns, "task")
+        .agg(
+            F.expr("max_by(predicted_type, (reliability, predicted_type)) AS best"),
+            F.count_if(F.col("clue") == _ANYTHING).cast("int").alias("copies"),
+        )
+        .select(*listings.columns, F.explode(F.array_repeat("best", "copies")).alias("predicted_type"))
     )
 
 

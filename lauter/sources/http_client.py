@@ -2,7 +2,7 @@
 
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,6 +10,9 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 ATTEMPT_SCHEMA = pa.schema(
     {
@@ -25,6 +28,11 @@ ATTEMPT_SCHEMA = pa.schema(
 _WORTH_RETRYING = (None, 408, 429, 500, 502, 503, 504)
 
 
+def with_attempt_columns(requests: StructType) -> StructType:
+    """The schema of the attempts at requests that have the given schema."""
+    return StructType([*requests, *from_arrow_schema(ATTEMPT_SCHEMA)])
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How each task talks to endpoints.
@@ -47,8 +55,15 @@ class HttpClient:
         if self.max_attempts < 1 or self.connections < 1:
             raise ValueError("max_attempts and connections must be at least 1")
 
-    def get_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Request each row's `url`. Every attempt, in order, gives the row plus `ATTEMPT_SCHEMA`."""
+    def get_all(self, requests: DataFrame, n_tasks: int) -> DataFrame:
+        """Request each row's `url`. Every attempt, in order, gives the row plus `ATTEMPT_SCHEMA`.
+
+        Each action on the result makes the requests anew.
+        """
+        return requests.repartition(n_tasks, "url").mapInArrow(self.get_batches, with_attempt_columns(requests.schema))
+
+    def get_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task's share of `get_all`."""
         opener = self.build_opener()
         rows_in_memory = 16 * self.connections
         with ThreadPoolExecutor(self.connections) as pool:

@@ -5,11 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from lauter.operators.joins import Lookup
-from lauter.sources.http_client import ATTEMPT_SCHEMA, HttpClient
+from lauter.sources.http_client import HttpClient
 from lauter.sources.lake import run_time
 from lauter.sources.scratch import materialize
 from lauter.sources.tables import column_names
@@ -75,7 +73,6 @@ class HttpSource:
         return self._get(self._endpoints.rows.withColumn("url", _metadata_url(F.col("url"))))
 
     def _get(self, requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *from_arrow_schema(ATTEMPT_SCHEMA)])
-        attempts = requests.repartition(self._max_tasks, "url").mapInArrow(self._client.get_all, schema)
+        attempts = self._client.get_all(requests, self._max_tasks)
         logged = {"response_id": F.monotonically_increasing_id(), "logged_at": F.current_timestamp()}
         return materialize(attempts.withColumns(logged))

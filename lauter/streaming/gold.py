@@ -16,7 +16,7 @@ from lauter.plans.silver import write_silver
 from lauter.sources import formats
 from lauter.sources.lake import Lake
 from lauter.sources.tables import read_table, small_frame, stream_table
-from lauter.streaming.running import start, wait_for
+from lauter.streaming.running import start, start_appending, wait_for
 
 
 def follow_silver(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -33,8 +33,7 @@ def follow_silver(lake: Lake, every: str | None = None) -> StreamingQuery:
 def land_snapshots(rows: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Refine arriving snapshot rows and append each, exactly once, to the silver snapshot of its date."""
     refined = stamp(clean(rows.select(*lake.spec.fields, "snapshot_date"), lake.spec))
-    writer = formats.parquet_sink(refined, lake.path("snapshots"), ["snapshot_date"])
-    return start(writer, lake, "land_snapshots", every)
+    return start_appending(refined, lake, "snapshots", ["snapshot_date"], "land_snapshots", every)
 
 
 def follow_snapshots(lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -5,8 +5,13 @@ which suits a scheduler. Given `every`, such as '5 minutes', it keeps running. E
 progress lies in the lake, and the next start goes on from there.
 """
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lauter.session import scoped_settings
+from lauter.sources.formats import PARQUET_OPTIONS, spreading_small_writes
 from lauter.sources.lake import Lake
 
 
@@ -16,6 +21,16 @@ def start(writer: DataStreamWriter, lake: Lake, job: str, every: str | None = No
     return triggered.start(checkpointLocation=f"{lake.path('checkpoints')}/{job}")
 
 
+def start_appending(
+    rows: DataFrame, lake: Lake, part: str, keys: Sequence[str], job: str, every: str | None = None
+) -> StreamingQuery:
+    """`start` a stream into a part of the lake, as partitioned Parquet that shows readers only finished batches."""
+    writer = rows.writeStream.format("parquet").partitionBy(*keys).option("path", lake.path(part))
+    # A file sink takes Hadoop's options from the session and not from its writer.
+    with scoped_settings(lake.spark, PARQUET_OPTIONS), spreading_small_writes(lake.spark):
+        return start(writer, lake, job, every)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:

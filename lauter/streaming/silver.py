@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.plans.silver import refine
-from lauter.sources.formats import cluster_by, parquet_sink, spreading_small_writes
+from lauter.sources.formats import cluster_by
 from lauter.sources.json_lines import land_lines, parse_lines
 from lauter.sources.lake import Lake
 from lauter.sources.tables import FILES_PER_BATCH, read_table
-from lauter.streaming.running import start, wait_for
+from lauter.streaming.running import start, start_appending, wait_for
 
 
 def _arriving_lines(lake: Lake) -> DataFrame:
@@ -28,9 +28,8 @@ def refine_arrivals(lake: Lake, every: str | None = None, at: datetime | None =
         raise ValueError(f"{lake.path('silver')} was written by a batch job, and a stream's log would hide its files")
     keys = lake.spec.partition_keys
     records = parse_lines(_arriving_lines(lake), lake.spec.fields).where("corrupt_line IS NULL")
-    writer = parquet_sink(cluster_by(refine(records, lake.spec, at), keys), lake.path("silver"), keys)
-    with spreading_small_writes(lake.spark):
-        return start(writer, lake, "refine_arrivals", every)
+    refined = cluster_by(refine(records, lake.spec, at), keys)
+    return start_appending(refined, lake, "silver", keys, "refine_arrivals", every)
 
 
 def quarantine_arrivals(lake: Lake, every: str | None = None) -> StreamingQuery:
