@@ -24,3 +24,8 @@ def find_queries() -> dict[str, Query]:
     """All queries by name, in the order of their modules."""
     modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(lauter.__path__, "lauter."))
     return {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
+
+
+def purpose(query: Query) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).partition("\n")[0]

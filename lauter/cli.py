@@ -1,7 +1,6 @@
 """Run the jobs from a shell or a scheduler."""
 
 import argparse
-import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -11,7 +10,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.catalog import find_queries
+from lauter.catalog import find_queries, purpose
 from lauter.history.changes import store_version_history
 from lauter.history.current import merge_snapshots
 from lauter.history.partitions import sync_silver
@@ -148,7 +147,7 @@ def _query(args: argparse.Namespace) -> None:
 def _list(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in find_queries().items():
-        print(f"{name:28}{inspect.getdoc(query)}")
+        print(f"{name:28}{purpose(query)}")
 
 
 def _run_on_lake(job: Callable[[Lake, argparse.Namespace], int | None], args: argparse.Namespace) -> int | None:

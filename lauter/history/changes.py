@@ -58,10 +58,16 @@ def store_version_history(snapshots: DataFrame, lake: Lake) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the daily reloads into a feed of added, removed and changed breweries."""
+    """Turn the daily reloads into a feed of added, removed and changed breweries.
+
+    One row per snapshot and id that differs from the snapshot before. Fields are compared raw.
+    """
     return change_feed(read_table(spark, data_dir, "brewery_snapshots"))
 
 
 def brewery_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of every brewery with the dates between which it held."""
+    """Keep every version of every brewery, to answer what the directory said on a given day.
+
+    One row per version, read back from the stored table. `valid_to` is null while it still holds.
+    """
     return store_version_history(read_table(spark, data_dir, "brewery_snapshots"), Lake.scratch(spark))

@@ -41,7 +41,10 @@ def current_listings(lake: Lake) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the table from the earlier snapshots in one merge, then merge the newest as the daily job does."""
+    """Keep one current row for every brewery ever listed, marking those that are listed no more.
+
+    The earlier snapshots fill the table in one merge, and the newest is then merged as on any day.
+    """
     lake = Lake.scratch(spark)
     for rows in split_off_newest(read_table(spark, data_dir, "brewery_snapshots")):
         merge_snapshots(rows, lake)

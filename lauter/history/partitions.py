@@ -86,7 +86,10 @@ def _retire(places: DataFrame, lake: Lake, day: date) -> None:
 
 
 def silver_snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the snapshot before the newest, then replace it with the newest."""
+    """Replace silver with the newest snapshot, so that places which are no longer listed vanish.
+
+    Silver is first built from the snapshot before. One row per place, with its stored rows before and after.
+    """
     lake = Lake.scratch(spark)
     older, newest = two_newest(read_table(spark, data_dir, "brewery_snapshots"))
     write_silver(older, lake)
@@ -94,5 +97,8 @@ def silver_snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take an empty silver through all snapshots, and list the partitions that each one changed."""
+    """Keep silver up with the daily snapshots by rewriting only the partitions that changed.
+
+    Silver starts empty. One row per snapshot and place that it creates, rewrites or drops.
+    """
     return sync_silver(read_table(spark, data_dir, "brewery_snapshots"), Lake.scratch(spark))

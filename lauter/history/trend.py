@@ -29,5 +29,8 @@ def daily_trend(snapshots: DataFrame) -> DataFrame:
 
 
 def gold_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each country's breweries and distinct types from day to day."""
+    """Follow each country's breweries and distinct types from day to day, so that sudden drops show.
+
+    One row per snapshot and country, also where the country is absent.
+    """
     return daily_trend(read_table(spark, data_dir, "brewery_snapshots"))

@@ -55,17 +55,26 @@ def estimate_ids_by_level(lake: Lake) -> DataFrame:
 
 
 def type_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count breweries by type for every country, state and city."""
+    """Count breweries by type for every country, state and city.
+
+    One row per `level`, place and type. At each level, the counts add up to all records.
+    """
     return count_types_by_level(read_table(spark, data_dir, "brewery_records"))
 
 
 def unique_types_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct types and distinct breweries for every country, state and city."""
+    """Count distinct types and distinct breweries for every country, state and city.
+
+    One row per `level` and place. Distinct counts cannot be summed, so a dashboard needs each level's own.
+    """
     return count_distinct_by_level(read_table(spark, data_dir, "brewery_records"))
 
 
 def approx_breweries_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each snapshot, then estimate from the summaries how many breweries each place ever had."""
+    """Estimate how many breweries each place ever had, from daily summaries that spare rereading old days.
+
+    One row per `level` and place. `n_rows` is exact, and `approx_ids` is usually within 2%.
+    """
     lake = Lake.scratch(spark)
     store_id_sketches(read_table(spark, data_dir, "brewery_snapshots"), lake)
     return estimate_ids_by_level(lake)

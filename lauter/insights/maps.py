@@ -110,25 +110,40 @@ def learn_territories(records: DataFrame, n_territories: int = 20, seed: int = 0
 
 
 def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count breweries and types per cell of 0.1 degrees, for a density map."""
+    """Count breweries and types per cell of 0.1 degrees, for a density map.
+
+    One row per occupied cell, named by its south-western corner in tenths of a degree.
+    """
     return grid_density(read_table(spark, data_dir, "brewery_records"))
 
 
 def city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each city a map position and count its listings that lie over 100 km from it."""
+    """Give each city a map position and count its listings that lie over 100 km from it.
+
+    One row per silver city that has a located listing.
+    """
     return locate_cities(read_table(spark, data_dir, "brewery_records"))
 
 
 def nearest_brewery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each brewery is from its closest neighbour, to tell crowded markets from empty ones."""
+    """Measure how far each brewery is from its closest neighbour, to tell crowded markets from empty ones.
+
+    One row per distinct id and position. `nearest_km` is null if no other id lies within 50 km.
+    """
     return distance_to_nearest(read_table(spark, data_dir, "brewery_records"))
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contiguous areas of breweries from coordinates alone, however their cities are spelled."""
+    """Find contiguous areas of breweries from coordinates alone, however their cities are spelled.
+
+    One row per area, with its occupied cells and its listings.
+    """
     return find_districts(read_table(spark, data_dir, "brewery_records"))
 
 
 def sales_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn 20 compact sales territories from the breweries' coordinates."""
+    """Learn 20 compact sales territories from the breweries' coordinates.
+
+    One row per territory: its centre, its listings and the sum of their squared distances from it.
+    """
     return learn_territories(read_table(spark, data_dir, "brewery_records"))

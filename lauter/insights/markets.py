@@ -42,10 +42,16 @@ def rank_cities(records: DataFrame, top: int = 3) -> DataFrame:
 
 
 def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which brewery types are strong or absent in each state, measured against its country."""
+    """Show which brewery types are strong or absent in each state, measured against its country.
+
+    One row per state and each type that its country has. Records without a type are left out.
+    """
     return compare_type_mix(read_table(spark, data_dir, "brewery_records"))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three cities with the most breweries in each state."""
+    """Rank the three cities with the most breweries in each state, as the places to sell in first.
+
+    Records without an id or without a full place are left out.
+    """
     return rank_cities(read_table(spark, data_dir, "brewery_records"))

@@ -49,5 +49,8 @@ def suggest_positions(records: DataFrame) -> DataFrame:
 
 
 def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover coordinates that are swapped, have a wrong sign or use a decimal comma, judged by their city."""
+    """Recover coordinates that are swapped, have a wrong sign or use a decimal comma, judged by their city.
+
+    One row per record that can be repaired.
+    """
     return suggest_positions(read_table(spark, data_dir, "brewery_records"))

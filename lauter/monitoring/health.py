@@ -59,15 +59,24 @@ def daily_latency(attempts: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def source_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each source's reachability per day."""
+    """Summarize each source's reachability per day, to tell flaky sources from steady ones.
+
+    One row per source and UTC day with a probe. A day is `healthy` if none of its probes failed.
+    """
     return daily_health(read_table(spark, data_dir, "api_probes"))
 
 
 def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge consecutive failed probes into outages, so that each raises one alert."""
+    """Merge consecutive failed probes into outages, so that each raises one alert.
+
+    One row per outage, from its first failed probe to the probe that found the source up again.
+    """
     return find_outages(read_table(spark, data_dir, "api_probes"))
 
 
 def approx_page_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of page response times, for setting timeouts and parallelism."""
+    """Estimate daily percentiles of page response times, for setting timeouts and parallelism.
+
+    One row per UTC day, apart for failed and successful requests. The count and the maximum are exact.
+    """
     return daily_latency(read_table(spark, data_dir, "api_pages"))

@@ -72,16 +72,27 @@ def freshness(verdicts: DataFrame) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each source how old its loaded data is and how many runs have failed since."""
+    """Tell for each source how old its loaded data is and how many runs have failed since.
+
+    One row per source. The time is measured up to the source's own newest run, and is null if it never
+    had a complete one.
+    """
     return freshness(materialize(audit_runs(ReplaySource(spark, data_dir))))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the total that each run announced with the records it delivered."""
+    """Compare the total that each run announced with what it delivered, to find short or padded loads.
+
+    One row per run with valid metadata. It is `balanced` if all pages came and hold exactly `total`
+    records, all with different ids.
+    """
     attempts = read_table(spark, data_dir, "api_pages", spread_by=PAGE)
     return reconcile(read_table(spark, data_dir, "load_runs"), attempts)
 
 
 def ids_repeated_across_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records that were served on more than one page of a run."""
+    """Find records served on several pages of a run, the sign of a source that changed while it was read.
+
+    One row per run and id. Only each page's last response counts, so a retry is no repeat.
+    """
     return find_repeated_ids(read_table(spark, data_dir, "api_pages", spread_by=PAGE))

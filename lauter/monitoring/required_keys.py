@@ -56,11 +56,17 @@ def key_drift(runs: DataFrame, attempts: DataFrame, required: Sequence[str] = RE
 
 
 def contract_check_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the required keys on every record of every logged run."""
+    """Check the required keys on every record, to show what the gate's look at one record lets through.
+
+    One row per run. It has `passed` if it has records, none lacks a key and no page is bad.
+    """
     return check_runs(read_table(spark, data_dir, "api_pages", spread_by=PAGE))
 
 
 def contract_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keys each source has dropped or added."""
+    """Show which keys each source has dropped or added, and since when.
+
+    One row per source and key, whose `drift` is 'missing' or 'extra'. A key with a null value is present.
+    """
     attempts = read_table(spark, data_dir, "api_pages", spread_by=PAGE)
     return key_drift(read_table(spark, data_dir, "load_runs"), attempts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.rows import fingerprint
 from lauter.operators.joins import Lookup, join_null_safe
+from lauter.session import scoped_settings
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
@@ -34,7 +35,9 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 0) -> Dat
     drawn = tickets.withColumn("place", place).where(f"place <= {size}")
     wins = drawn.groupBy(key, *digest).agg(F.count("*").alias("wins"))
     group_sizes = distinct_rows.groupBy(key).agg(F.sum("copies").alias("group_rows"))
-    winners = Lookup.store(join_null_safe(wins, group_sizes, [key]).drop(key))
+    # Above this threshold Spark would stop cutting inside each task and sort a whole group in one.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
+        winners = Lookup.store(join_null_safe(wins, group_sizes, [key]).drop(key))
 
     sample = winners.join_to(digested, list(digest)).distinct()
     return sample.withColumn("copy", F.expr("explode(sequence(1, wins))")).select(*rows.columns, "group_rows")

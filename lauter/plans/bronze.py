@@ -109,7 +109,10 @@ def _with_last_good_data(fresh: DataFrame, verdicts: DataFrame, lake: Lake) -> D
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the logged pages into a fresh bronze snapshot and read it back."""
+    """Load each source's latest complete run into bronze, so that no half-fetched directory gets in.
+
+    One row per record, read back from bronze. Records that a source served twice stay.
+    """
     lake = Lake.scratch(spark)
     load_bronze(ReplaySource(spark, data_dir), lake)
     return lake.bronze()

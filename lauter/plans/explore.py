@@ -60,7 +60,10 @@ def to_notebook(rows: DataFrame, max_rows: int = MAX_NOTEBOOK_ROWS) -> pd.DataFr
 
 
 def explore_types_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the records and ask it, in SQL, for the distinct types of each state."""
+    """Answer the analysts' question in SQL: how many brewery types does each state have?
+
+    Silver is built from the records first. One row per country and state, nulls included.
+    """
     register_views(lake_with_silver(spark, data_dir))
     return spark.sql(
         """
@@ -74,11 +77,17 @@ def explore_types_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_location_lookup(
     spark: SparkSession, data_dir: str, country: str = "United Marches", state: str = "New Halvern"
 ) -> DataFrame:
-    """Build silver from the records and fetch all listings of one state."""
+    """Fetch all listings of one state without touching the rest of silver.
+
+    Silver is built from the records first. The place may be given in any raw spelling.
+    """
     return listings_in(lake_with_silver(spark, data_dir), country=country, state=state).drop("transformed_at")
 
 
 def exploration_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw 100 rows of every country, fetch them as a notebook would and return that local table."""
+    """Draw a sample that fits in a notebook and still has every country in it.
+
+    Up to 100 raw rows per silver country, fetched as a local table. The same seed draws the same rows.
+    """
     sample = sample_countries(read_table(spark, data_dir, "brewery_records"), seed=seed)
     return spark.createDataFrame(pa.Table.from_pandas(to_notebook(sample)), sample.schema)

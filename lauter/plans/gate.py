@@ -46,5 +46,8 @@ def gate_runs(runs: DataFrame, probes: DataFrame, required: Sequence[str] = RECO
 
 
 def source_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for each probe whether its source was reachable and served every required key."""
+    """Decide for each probe whether its source was reachable and served every required key.
+
+    One row per probe, however often it was logged. `passed` is the verdict that lets a load go ahead.
+    """
     return judge_probes(read_table(spark, data_dir, "api_probes", spread_by=["probe_id"])).distinct()

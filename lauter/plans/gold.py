@@ -29,7 +29,10 @@ def publish_gold(lake: Lake, at: datetime | None = None) -> WriteReport:
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the records, publish gold and read the published table."""
+    """Publish the number of distinct brewery types per country, as a table and as a file.
+
+    Silver is built from the records first. The result is the published table, with a row for the null country too.
+    """
     lake = lake_with_silver(spark, data_dir)
     publish_gold(lake)
     return spark.table(lake.spec.gold_table)

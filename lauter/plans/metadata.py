@@ -97,7 +97,10 @@ def match_to_plans(plans: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every run's paging numbers and store those that a page load can use."""
+    """Validate every run's paging numbers and store those that a page load can use.
+
+    One row per run. `outcome` is 'ok' or the first fault found, and only 'ok' runs have numbers.
+    """
     runs = read_table(spark, data_dir, "load_runs")
     judged = parse_metadata(runs).drop("started_at")
     store_plans(judged.where("outcome = 'ok'"), Lake.scratch(spark))
@@ -105,5 +108,8 @@ def metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every run with valid metadata into its page requests."""
+    """Expand every run with valid metadata into the page requests that it needs.
+
+    One row per run and page. Only a run's last page may expect fewer records than the page size.
+    """
     return plan_requests(valid_plans(read_table(spark, data_dir, "load_runs"))).drop("source_id")

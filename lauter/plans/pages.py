@@ -82,11 +82,18 @@ def _require_all_ok(pages: DataFrame) -> DataFrame:
 
 
 def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the logged runs: every planned page with its outcome, failures included."""
+    """Audit the runs page by page, with failures as rows and not as errors.
+
+    One row per planned page, judged by its last attempt: 'ok', 'no_response', 'transport_error',
+    'http_error' or 'bad_body'.
+    """
     return scan_pages(ReplaySource(spark, data_dir))
 
 
 def flatten_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every good response in the log into records that keep their page and position."""
+    """Unpack every good response into records that can be traced to their page and position.
+
+    One row per record of each distinct response, also of those that a later attempt replaced.
+    """
     answered = read_table(spark, data_dir, "api_pages", spread_by=PAGE).where(succeeded())
     return unpack_records(answered.select("response_id", *PAGE, "body").distinct())

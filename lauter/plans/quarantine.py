@@ -58,7 +58,10 @@ def rejected_records(lake: Lake) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the logged records that have every required key, and list those that were set aside."""
+    """Load the records that have every required key, so that a few broken ones do not hold up the rest.
+
+    One row per record that was set aside, with its page, its position and the keys it lacks.
+    """
     lake = Lake.scratch(spark)
     load_with_quarantine(read_table(spark, data_dir, "api_pages", spread_by=PAGE), lake)
     return rejected_records(lake).drop("json")

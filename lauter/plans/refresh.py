@@ -58,20 +58,29 @@ def describe_writes(lake: Lake, writes: Iterable[WriteReport]) -> DataFrame:
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
-    """Take the logged pages through bronze to silver and read silver back."""
+    """Run the main job in one call: paging numbers, all pages, bronze, then silver.
+
+    There is no gate. The result is silver as stored, with one row per loaded record.
+    """
     lake = Lake.scratch(spark)
     load_silver(ReplaySource(spark, data_dir), lake, at)
     return lake.silver()
 
 
 def gated_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job on the logs and return gold with each country's silver row count."""
+    """Run the whole daily job, loading only runs whose source passed the gate.
+
+    The result is gold, with the number of silver rows behind each country.
+    """
     lake = Lake.scratch(spark)
     refresh(ReplaySource(spark, data_dir), lake)
     return join_null_safe(lake.gold(), count_rows(lake.silver(), ["country"], "n_records"), ["country"])
 
 
 def layer_write_report(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
-    """Write the records to all three layers and report the facts of each write."""
+    """Write the records to all three layers and report the facts of each write.
+
+    One row per layer: its rows, path, columns, partitions and time, for checking a run at a glance.
+    """
     lake = Lake.scratch(spark)
     return describe_writes(lake, write_layers(read_table(spark, data_dir, "brewery_records"), lake, at))

@@ -87,7 +87,11 @@ class ResumableRefresh:
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a refresh after bronze, resume it, start it once more, and tell what each layer then holds."""
+    """Resume a stopped refresh without redoing a finished layer or doubling rows.
+
+    The first attempt stops after bronze, the second finishes and the third finds nothing to do. One row
+    per layer tells which attempt wrote it and what it holds.
+    """
     lake, records = Lake.scratch(spark), read_table(spark, data_dir, "brewery_records")
     for attempt, stop_after in enumerate(["bronze", "gold", "gold"], start=1):
         ResumableRefresh(lake, data_dir).run(records, attempt, stop_after)

@@ -74,5 +74,8 @@ def audit_runs(source: PagedSource) -> DataFrame:
 
 
 def failed_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the logged runs that need an alert, with the stage that failed and the page at fault."""
+    """List the runs that need an alert, with the stage that failed and the page at fault.
+
+    One row per failed run. The page columns are filled only at the stage 'pages'.
+    """
     return failures(audit_runs(ReplaySource(spark, data_dir)))

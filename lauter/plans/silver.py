@@ -33,7 +33,10 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def silver_refine(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
-    """Land the records as bronze, refine that into silver and read silver back."""
+    """Give names and places one form and store the records by place, ready for analysis.
+
+    The records are landed as bronze first. The result is silver as stored, with one row for each of them.
+    """
     lake = Lake.scratch(spark)
     write_bronze(read_table(spark, data_dir, "brewery_records"), lake, at)
     write_silver(lake.bronze(), lake, at)

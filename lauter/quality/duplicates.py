@@ -68,10 +68,17 @@ def group_listings(records: DataFrame) -> DataFrame:
 
 
 def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that occur more than once, and tell plain repeats from conflicting versions."""
+    """Find the ids that occur more than once, and tell plain repeats from conflicting versions.
+
+    One row per repeated id. Values are compared as stored, and null differs from the empty string.
+    """
     return audit_ids(read_table(spark, data_dir, "brewery_records"))
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that list the same business, so that it can be counted once."""
+    """Group the ids that list the same business, so that it can be counted once.
+
+    Ids belong together if a chain of shared phone numbers, or of shared names and streets, links them.
+    One row per id.
+    """
     return group_listings(read_table(spark, data_dir, "brewery_records"))

@@ -87,20 +87,32 @@ def find_hot_places(records: DataFrame, min_percent: int = 1) -> DataFrame:
 
 
 def split_place_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find places that are spread over several partitions, and the spelling to merge them into."""
+    """Find places that are spread over several partitions, and the spelling to merge them into.
+
+    One row per partition of a split place, the main one included.
+    """
     return find_split_places(read_table(spark, data_dir, "brewery_records"))
 
 
 def missing_state_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer missing states from other listings in the same city."""
+    """Infer missing states from other listings in the same city, to empty the partitions without a state.
+
+    One row per city that has such listings. `n_candidates` and `n_support` tell how safe the guess is.
+    """
     return infer_missing_states(read_table(spark, data_dir, "brewery_records"))
 
 
 def consolidated_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move listings out of split and stateless partitions, into the main spelling of their place."""
+    """Move listings out of split and stateless partitions, into the main spelling of their place.
+
+    One row per record. Only its country, state and city change.
+    """
     return consolidate_places(read_table(spark, data_dir, "brewery_records"))
 
 
 def approx_hot_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the cities that would dominate a partitioned write, before writing it."""
+    """Spot the cities that would dominate a partitioned write, before writing it.
+
+    One row per place with at least a hundredth of all rows.
+    """
     return find_hot_places(read_table(spark, data_dir, "brewery_records"))

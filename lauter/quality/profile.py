@@ -39,10 +39,16 @@ def count_coordinate_verdicts(records: DataFrame) -> DataFrame:
 
 
 def bronze_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field of the records."""
+    """Profile every field, to show which can be relied on before anything is built on them.
+
+    One row per field: its null, blank, non-ASCII and distinct values, and its greatest length.
+    """
     return profile_fields(read_table(spark, data_dir, "brewery_records"))
 
 
 def coordinate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per country, the coordinates that can go on a map and the faults of the rest."""
+    """Count, per country, the coordinates that can go on a map and the faults of the rest.
+
+    One row per silver country and verdict; see `lauter.functions.geo.coordinate_verdict`.
+    """
     return count_coordinate_verdicts(read_table(spark, data_dir, "brewery_records"))

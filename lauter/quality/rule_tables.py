@@ -64,11 +64,17 @@ def count_rule_hits(records: DataFrame, rule_table: DataFrame, rules_per_pass: i
 
 
 def repair_with_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the records' names and places with the data folder's rule table."""
+    """Clean names and places with a table of replacements, so that a new repair needs no new code.
+
+    One row per record, with its id and its four text fields.
+    """
     records = read_table(spark, data_dir, "brewery_records").select("id", *TEXT_FIELDS)
     return apply_rule_table(records, read_table(spark, data_dir, "repair_rules"))
 
 
 def repair_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each rule really touches, which exposes rules that can never match."""
+    """Count the rows that each rule really touches, which exposes rules that can never match.
+
+    One row per rule. A record counts once for a rule, however often it holds the rule's text.
+    """
     return count_rule_hits(read_table(spark, data_dir, "brewery_records"), read_table(spark, data_dir, "repair_rules"))

@@ -93,25 +93,40 @@ def suggest_repairs(records: DataFrame) -> DataFrame:
 
 
 def spelling_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every raw spelling of a name or place to its normalized form."""
+    """Map every raw spelling of a name or place to its normalized form, to spare a trip back to bronze.
+
+    One row per field and raw value. No repairs are applied.
+    """
     return map_spellings(read_table(spark, data_dir, "brewery_records"))
 
 
 def fold_accents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalize names and places, and also remove the precomposed accents that normalizing leaves."""
+    """Normalize names and places, and also remove the precomposed accents that normalizing leaves.
+
+    One row per record. Both ways of encoding an accented Latin letter give the same result.
+    """
     return fold_records(read_table(spark, data_dir, "brewery_records"))
 
 
 def redecode_misread_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover names and places whose UTF-8 bytes were decoded as Latin-1."""
+    """Recover names and places whose UTF-8 bytes were decoded as Latin-1, without a rule for each.
+
+    One row per field and misread raw value, with the text that was meant and its number of rows.
+    """
     return find_misread(read_table(spark, data_dir, "brewery_records"))
 
 
 def damaged_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names and places that are still damaged in silver."""
+    """List the names and places that are still damaged in silver, and so need a repair rule.
+
+    One row per field and silver value, with a flag for each kind of damage.
+    """
     return find_damaged(read_table(spark, data_dir, "brewery_records"))
 
 
 def repair_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a repair for each undecodable value from the intact spellings in the directory."""
+    """Propose a repair for each undecodable value from the intact spellings in the directory.
+
+    One row per field and damaged value. `suggestion` is null if nothing fits it.
+    """
     return suggest_repairs(read_table(spark, data_dir, "brewery_records"))

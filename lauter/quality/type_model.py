@@ -74,5 +74,8 @@ def fill_and_evaluate(records: DataFrame) -> DataFrame:
 
 
 def brewery_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn brewery types from names and countries, to fill in missing types before counting."""
+    """Learn brewery types from names and countries, to fill in missing types before counting.
+
+    One row per record that has no type or is held out of training, which the last character of its id decides.
+    """
     return fill_and_evaluate(read_table(spark, data_dir, "brewery_records"))

@@ -49,12 +49,18 @@ def infer_fields(lines: DataFrame, declared: Sequence[str] = RECORD_FIELDS) -> D
 
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the bronze lines as files and read them back, keeping damaged lines visible."""
+    """Read bronze files with the declared schema, keeping damaged lines visible and not failing on them.
+
+    The lines are landed as files first. One row per line that is not blank.
+    """
     path = Lake.scratch(spark).path("bronze")
     land_lines(read_table(spark, data_dir, "bronze_lines"), path)
     return scan_json_lines(spark, path)
 
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the fields that the bronze lines really have against the declared ones."""
+    """Set the fields that the bronze lines really have against the declared ones, to notice drift.
+
+    One row per top-level key, with case told apart. A declared field that never occurs has no lines.
+    """
     return infer_fields(read_table(spark, data_dir, "bronze_lines", spread_by=["line_id"]))

@@ -70,7 +70,10 @@ def run_progress(lake: Lake) -> DataFrame:
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the run and page logs, and read how far each run has come."""
+    """Track arriving pages against each run's plan, to tell when its bronze write can start.
+
+    One row per run with valid metadata. A page counts from its first good response on.
+    """
     lake = Lake.scratch(spark)
     runs = stream_table(spark, data_dir, "load_runs")
     attempts = stream_table(spark, data_dir, "api_pages", spread_by=PAGE)

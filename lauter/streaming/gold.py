@@ -54,7 +54,10 @@ def follow_snapshots(lake: Lake, every: str | None = None) -> StreamingQuery:
 
 
 def gold_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the snapshots into silver, let gold follow them and read what was published last."""
+    """Republish gold whenever the newest silver snapshot gets rows, with no schedule to keep.
+
+    The result is what was published last. Late rows of older snapshots change nothing.
+    """
     lake = Lake.scratch(spark)
     wait_for(land_snapshots(stream_table(spark, data_dir, "brewery_snapshots"), lake))
     wait_for(follow_snapshots(lake))
@@ -64,7 +67,10 @@ def gold_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_after_silver_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let gold follow silver from a backfill of all earlier snapshots to the newest, and read its file."""
+    """Let gold follow batch rewrites of silver, so that countries which leave silver leave gold too.
+
+    Silver first holds all earlier snapshots and then only the newest. The result is the exported file.
+    """
     lake = Lake.scratch(spark)
     for rows in split_off_newest(read_table(spark, data_dir, "brewery_snapshots")):
         write_silver(rows, lake)

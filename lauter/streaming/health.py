@@ -81,7 +81,10 @@ def hourly_health(lake: Lake) -> DataFrame:
 
 
 def stream_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the probe log into hourly figures and read them back."""
+    """Watch all sources hour by hour, counting each probe once however late or often it arrives.
+
+    One row per UTC hour with a probe, read back from the stored figures.
+    """
     lake = Lake.scratch(spark)
     wait_for(monitor_health(stream_table(spark, data_dir, "api_probes"), lake))
     return hourly_health(lake)

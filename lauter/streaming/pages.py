@@ -39,7 +39,10 @@ def landed_records(lake: Lake) -> DataFrame:
 
 
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the page log into bronze and read bronze back."""
+    """Land pages in bronze as they arrive, once each despite retries, redeliveries and restarts.
+
+    One row per record of each page's latest good response, read back from bronze.
+    """
     lake = Lake.scratch(spark)
     wait_for(land_pages(stream_table(spark, data_dir, "api_pages", spread_by=PAGE), lake))
     return landed_records(lake)

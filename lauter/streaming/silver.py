@@ -40,7 +40,10 @@ def quarantine_arrivals(lake: Lake, every: str | None = None) -> StreamingQuery:
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
-    """Land the bronze lines as files, stream those into silver and read silver back."""
+    """Refine bronze files into silver as they land, processing each file once.
+
+    The lines are landed as files first. One row per sound line, read back from silver.
+    """
     lake = Lake.scratch(spark)
     land_lines(read_table(spark, data_dir, "bronze_lines"), lake.path("bronze"))
     wait_for(refine_arrivals(lake, at=at), quarantine_arrivals(lake))

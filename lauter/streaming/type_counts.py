@@ -45,7 +45,10 @@ def type_counts(lake: Lake) -> DataFrame:
 
 
 def stream_current_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the snapshot rows as updates and read the resulting counts."""
+    """Keep the counts by country and type current as brewery rows arrive.
+
+    One row per silver country and type. Each id counts once, where its newest row puts it.
+    """
     lake = Lake.scratch(spark)
     wait_for(track_type_counts(stream_table(spark, data_dir, "brewery_snapshots"), lake))
     return type_counts(lake)
