@@ -11,7 +11,7 @@ from lauter.plans.pages import if_good, last_responses
 from lauter.plans.runs import audit_runs
 from lauter.sources.paged import ReplaySource
 from lauter.sources.scratch import materialize
-from lauter.sources.tables import PAGE, read_table
+from lauter.sources.tables import read_table
 
 
 def _ids_by_page(attempts: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run with valid metadata. It is `balanced` if all pages came and hold exactly `total`
     records, all with different ids.
     """
-    attempts = read_table(spark, data_dir, "api_pages", spread_by=PAGE)
+    attempts = read_table(spark, data_dir, "api_pages", spread=True)
     return reconcile(read_table(spark, data_dir, "load_runs"), attempts)
 
 
@@ -95,4 +95,4 @@ def ids_repeated_across_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run and id. Only each page's last response counts, so a retry is no repeat.
     """
-    return find_repeated_ids(read_table(spark, data_dir, "api_pages", spread_by=PAGE))
+    return find_repeated_ids(read_table(spark, data_dir, "api_pages", spread=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lauter.functions.json_text import extra_keys, missing_keys, record_keys
 from lauter.operators.grouping import count_rows
 from lauter.plans.pages import if_good, last_responses
-from lauter.sources.tables import PAGE, read_table
+from lauter.sources.tables import read_table
 from lauter.spec import RECORD_FIELDS
 
 
@@ -60,7 +60,7 @@ def contract_check_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run. It has `passed` if it has records, none lacks a key and no page is bad.
     """
-    return check_runs(read_table(spark, data_dir, "api_pages", spread_by=PAGE))
+    return check_runs(read_table(spark, data_dir, "api_pages", spread=True))
 
 
 def contract_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def contract_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per source and key, whose `drift` is 'missing' or 'extra'. A key with a null value is present.
     """
-    attempts = read_table(spark, data_dir, "api_pages", spread_by=PAGE)
+    attempts = read_table(spark, data_dir, "api_pages", spread=True)
     return key_drift(read_table(spark, data_dir, "load_runs"), attempts)

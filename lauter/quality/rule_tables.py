@@ -58,7 +58,8 @@ def apply_rule_table(records: DataFrame, rule_table: DataFrame, rules_per_pass:
 def count_rule_hits(records: DataFrame, rule_table: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """For each rule, the rows that hold its text when its turn comes."""
     cleaned = _run_rules(records.select(*TEXT_FIELDS), rule_table, rules_per_pass)
-    hits = cleaned.select(F.explode("hits").alias("rule_id")).where("rule_id IS NOT NULL")
+    # With a plain explode, Spark would run all rules a second time to filter out empty arrays.
+    hits = cleaned.select(F.explode_outer("hits").alias("rule_id")).where("rule_id IS NOT NULL")
     rules = rule_table.select("rule_id", "column_name", "stage")
     return rules.join(count_rows(hits, ["rule_id"]), "rule_id", "left").fillna({"n_rows": 0})
 

@@ -6,7 +6,7 @@ So new content is always complete in storage before it takes the place of the ol
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.sources import formats
@@ -14,6 +14,9 @@ from lauter.sources.lake import Lake
 from lauter.sources.scratch import disposable_scratch, materialize
 from lauter.sources.tables import small_frame
 
+SMALL_SEGMENT_BYTES = 32 << 20
+MAX_SMALL_SEGMENTS = 8
+
 
 class StoredTable:
     """A table that is replaced whole. Writes alternate between two folders, and the newest complete one counts."""
@@ -56,9 +59,9 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per non-null key: the one that is highest in the SQL expression `rank`.
 
-    The table is partitioned into segments, each the output of one task of one micro-batch, and a
-    key stays in the segment that first brought it. An upsert reads the stored keys and rewrites
-    only the segments in which a row changes.
+    The table is partitioned into segments by when keys first came, and a key stays in its segment.
+    An upsert reads the stored keys and rewrites only the segments in which a row changes. Once
+    there are several small segments, new keys fill those up, so small batches do not pile up files.
     """
 
     def __init__(self, lake: Lake, part: str, schema: str, keys: Sequence[str], rank: str) -> None:
@@ -81,13 +84,14 @@ class KeyedTable:
         """
         if self._files.read_text(f"{self._staging}/state") == "staged":
             self._publish()
-        changes = changes.withColumn("segment", F.format_string(f"{batch_id}-%d", F.spark_partition_id()))
+        per_task = F.format_string(f"{batch_id}-%d", F.spark_partition_id())
         if self._files.exists(self._path):
+            segment = F.coalesce(F.get(self._segments_to_fill(), F.spark_partition_id()), per_task)
             with disposable_scratch(self._spark):
-                self._merge(materialize(changes))
+                self._merge(materialize(changes.withColumn("segment", segment)))
         else:
             with self._files.temporary_folder(self._staging) as draft:
-                formats.parquet_writer(changes).save(draft, partitionBy="segment")
+                formats.parquet_writer(changes.withColumn("segment", per_task)).save(draft, partitionBy="segment")
                 self._files.move(draft, self._path)
 
     def _stored(self) -> DataFrame:
@@ -95,6 +99,13 @@ class KeyedTable:
             return formats.read_parquet(self._spark, self._path, self._schema)
         return small_frame(self._spark, [], self._schema)
 
+    def _segments_to_fill(self) -> Column:
+        """An array of small segments for the first tasks of a batch, which is empty while there are few."""
+        files = self._stored().select("segment", "_metadata.file_name", "_metadata.file_size").distinct()
+        sizes = files.groupBy("segment").agg(F.sum("file_size").alias("n_bytes"))
+        small = [row.segment for row in sizes.where(F.col("n_bytes") < SMALL_SEGMENT_BYTES).take(MAX_SMALL_SEGMENTS)]
+        return F.lit(small if len(small) == MAX_SMALL_SEGMENTS else []).cast("array<string>")
+
     def _merge(self, changes: DataFrame) -> None:
         stored = self._stored()
         winners = materialize(self._place_winners(changes, stored))

@@ -36,24 +36,22 @@ def column_names(name: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[name].split(",")]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: Sequence[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """One input table, with its declared schema.
 
-    Give `spread_by` if each row costs much work, as parsing does. A table too small to occupy the
-    cores is then dealt out to them by those columns; a larger one is never shuffled for this.
+    Set `spread` if each row costs much work, as parsing does. A table too small to occupy the cores
+    is then dealt out to them evenly; a larger one is never shuffled for this.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _deal_out(table, spread_by) if spread_by and _leaves_cores_idle(table) else table
+    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: Sequence[str] = ()) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """`read_table` as a stream of the table's files."""
     # A plain path must be a folder; as a pattern it may also be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
-    if spread_by and _leaves_cores_idle(read_table(spark, data_dir, name)):
-        return _deal_out(stream, spread_by)
-    return stream
+    return _deal_out(stream) if spread and _leaves_cores_idle(read_table(spark, data_dir, name)) else stream
 
 
 def _leaves_cores_idle(table: DataFrame) -> bool:
@@ -62,8 +60,8 @@ def _leaves_cores_idle(table: DataFrame) -> bool:
     return 0 < len(paths) < few and sum(map(Files(spark).count_readers, paths)) < few
 
 
-def _deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def _deal_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

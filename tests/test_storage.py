@@ -1,6 +1,7 @@
 """Scratch space, self-updating tables and object-store settings."""
 
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from lauter.session import scoped_settings
 from lauter.sources import formats
 from lauter.sources.object_store import ObjectStore
 from lauter.sources.scratch import materialize, shared_folder
-from lauter.sources.stored_table import KeyedTable, StoredTable
+from lauter.sources.stored_table import MAX_SMALL_SEGMENTS, KeyedTable, StoredTable
 from lauter.sources.tables import small_frame
 from tests.support import file_stamps
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in unquote(file) for file in files)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -90,6 +92,16 @@ def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, lake):
     assert file_stamps(lake.path("current")) == everything
 
 
+def test_small_batches_do_not_pile_up_files(spark, lake):
+    schema = "key int, version int"
+    table = KeyedTable(lake, "current", schema, ["key"], rank="version")
+    rows = [(n, 1) for n in range(MAX_SMALL_SEGMENTS + 2)]
+    for batch_id, row in enumerate(rows):
+        table.upsert(small_frame(spark, [row], schema), batch_id)
+    assert sorted(table.read().collect()) == rows
+    assert len(table.read().inputFiles()) == MAX_SMALL_SEGMENTS
+
+
 def test_object_store_settings_apply_to_one_bucket_and_hide_the_keys():
     # The credentials are made up for this test.
     store = ObjectStore("lake", "http://store.invalid:9000", "some-key", "some-secret")
