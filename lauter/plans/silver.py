@@ -19,6 +19,8 @@ def refine(records: DataFrame, spec: DatasetSpec = BREWERIES, at: datetime | Non
 
 def write_silver(records: DataFrame, lake: Lake, at: datetime | None = None) -> WriteReport:
     """Refine raw records and replace all of silver with them. The report carries the stored timestamp."""
+    # Spark would notice this only after it has emptied the old layer.
+    lake.files.require_unicode_names(lake.path("silver"))
     at, keys = run_time(at), lake.spec.partition_keys
     rows = refine(records, lake.spec, at)
     n_rows = formats.write_partitioned(formats.cluster_by(rows, keys), lake.path("silver"), keys)

@@ -14,7 +14,9 @@ from lauter.operators.grouping import count_rows
 from lauter.operators.joins import Lookup
 from lauter.sources.tables import read_table
 
+# A clue needs this many examples and this share of all of them. The share keeps the model small on any data.
 MIN_EXAMPLES = 3
+MIN_SHARE = 1e-5
 # Counts against every clue, so that a rare one must be very consistent to beat a common one.
 DOUBT = 8
 HELD_OUT_ID_ENDINGS = ("0", "1", "2")
@@ -34,6 +36,7 @@ def _with_clues(listings: DataFrame) -> DataFrame:
 
 def train_types(examples: DataFrame) -> DataFrame:
     """From `(name, country, label)` rows, each `clue` with its `predicted_type` and `reliability`."""
+    min_examples = max(MIN_EXAMPLES, MIN_SHARE * examples.count())
     return (
         count_rows(_with_clues(examples), ["clue", "label"], "n")
         .groupBy("clue")
@@ -42,7 +45,7 @@ def train_types(examples: DataFrame) -> DataFrame:
             (F.max("n") / (F.sum("n") + DOUBT)).alias("reliability"),
             F.sum("n").alias("n_examples"),
         )
-        .where((F.col("n_examples") >= MIN_EXAMPLES) | (F.col("clue") == _ANYTHING))
+        .where((F.col("n_examples") >= min_examples) | (F.col("clue") == _ANYTHING))
     )
 
 

@@ -33,6 +33,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def require_unicode_names(self, path: str) -> None:
+        """Fail if names under `path` are limited to a few characters, as local ones are in some locales."""
+        if self.qualify(path).startswith("file:") and self._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+            raise OSError(f"cannot name all places under {path}; start Spark in a UTF-8 locale, as with LC_ALL=C.UTF-8")
+
     def count_readers(self, parquet_uri: str) -> int:
         """How many tasks can share the reading of a Parquet file: one per row group, if its size allows."""
         path = self._path(self._jvm.java.net.URI(parquet_uri))

@@ -73,6 +73,18 @@ def test_a_second_refresh_replaces_every_layer(spark, lake):
     assert lake.bronze().count() == 1
 
 
+def test_a_locale_that_cannot_name_places_is_noticed_before_silver_is_emptied(spark, lake):
+    write_silver(listings(spark, record()), lake)
+    system = spark._jvm.System
+    encoding = system.setProperty("sun.jnu.encoding", "US-ASCII")
+    try:
+        with pytest.raises(OSError, match="UTF-8 locale"):
+            write_silver(listings(spark, record(city="Köln")), lake)
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
+    assert lake.silver().first().city == "port"
+
+
 def test_another_dataset_needs_only_its_spec(spark, tmp_path):
     spec = DatasetSpec("shops", ("shop", "region", "trade"), ("region",), ("region",), "trade", "shops_by_region")
     lake = Lake(spark, str(tmp_path), spec)
