@@ -50,6 +50,8 @@ class HttpSource:
                 "url",
             )
         )
+        if self._endpoints.rows.agg(F.count_distinct("source_id")).first()[0] != self._endpoints.n_rows:
+            raise ValueError("each endpoint needs a source_id of its own, or their pages would be mixed")
 
     def probes(self) -> DataFrame:
         names = {"response_id": "probe_id", "requested_at": "probed_at"}

@@ -84,3 +84,10 @@ def test_a_strict_fetch_fails_with_the_number_of_the_bad_page(spark):
     with pytest.raises(PageError, match="status 404") as failure:
         scan_pages(source(spark, "http://holed/breweries"), strict=True)
     assert failure.value.page == 2
+
+
+@pytest.mark.parametrize("second_id", [1, None])
+def test_endpoints_must_be_told_apart(spark, second_id):
+    endpoints = small_frame(spark, [(1, "http://a/"), (second_id, "http://b/")], "source_id int, url string")
+    with pytest.raises(ValueError, match="source_id of its own"):
+        HttpSource(endpoints)
