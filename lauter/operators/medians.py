@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import Lookup
@@ -12,31 +12,36 @@ BINS = 4096
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], max_sorted: int = MAX_SORTED_VALUES) -> DataFrame:
-    """For each key, its count `n` and the lower `median` of the finite doubles in `value`.
+    """For each key, the lower `median` of the finite doubles in `value`.
 
-    Spark's exact percentile holds a whole group in one task. Here each group has a range known to
-    hold its median, and histograms narrow that range until the values left in it are all equal or
-    few enough to sort.
+    Spark's exact percentile holds a whole group in one task. Here each group has a range from `low`
+    to `high` in which its median has a known `rank`, and histograms narrow that range until the
+    values left in it are all equal or few enough to sort.
     """
-    extent = [F.count("*").alias("n_inside"), F.min("value").alias("low"), F.max("value").alias("high")]
-    whole_groups = rows.groupBy(*keys).agg(*extent).selectExpr("*", "n_inside AS n", "(n_inside + 1) div 2 AS rank")
-    ranges = Lookup.store(whole_groups)
+    # Groups get numbers, which are far cheaper to sort and shuffle than their keys. Storing fixes the numbers.
+    start = {"group": F.monotonically_increasing_id(), "rank": F.expr("(n_inside + 1) div 2")}
+    ranges = Lookup.store(rows.groupBy(*keys).agg(*_extent()).withColumns(start))
     too_wide = f"n_inside > {max_sorted} AND low < high"
 
     def inside(some: Lookup) -> DataFrame:
         return some.join_to(rows, keys).where("value BETWEEN low AND high")
 
     while not ranges.rows.where(too_wide).isEmpty():
-        bin_number = F.expr(f"floor((value - low) / (high - low) * {BINS}) AS bin")
-        bins = inside(ranges.where(too_wide)).groupBy(*keys, "n", "rank", bin_number).agg(*extent)
-        n_below = F.sum("n_inside").over(Window.partitionBy(*keys).orderBy("bin")) - F.col("n_inside")
-        narrowed = bins.withColumn("rank", F.col("rank") - n_below).where("rank BETWEEN 1 AND n_inside")
-        ranges = Lookup.store(ranges.rows.where(f"NOT ({too_wide})").unionByName(narrowed.drop("bin")))
-
-    by_sorting = (
-        inside(ranges.where("low < high"))
-        .groupBy(*keys, "n", "rank")
-        .agg(F.expr("element_at(sort_array(collect_list(value)), int(rank)) AS median"))
-    )
-    all_equal = ranges.rows.where("low = high").select(*keys, "n", F.col("low").alias("median"))
-    return all_equal.unionByName(by_sorting.drop("rank"))
+        narrowed = _bins_with_median(inside(ranges.where(too_wide))).join(ranges.rows.select("group", *keys), "group")
+        ranges = Lookup.store(ranges.rows.where(f"NOT ({too_wide})").unionByName(narrowed))
+
+    at_rank = F.expr("element_at(sort_array(collect_list(value)), int(max(rank))) AS at_rank")
+    by_sorting = inside(ranges.where("low < high")).groupBy("group").agg(at_rank)
+    return ranges.rows.join(by_sorting, "group", "left").select(*keys, F.coalesce("at_rank", "low").alias("median"))
+
+
+def _extent() -> list[Column]:
+    return [F.count("*").alias("n_inside"), F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _bins_with_median(values: DataFrame) -> DataFrame:
+    """Cut each group's range into bins and keep the one that holds the median, as the new range."""
+    bin_number = F.expr(f"floor((value - low) / (high - low) * {BINS}) AS bin")
+    bins = values.groupBy("group", "rank", bin_number).agg(*_extent())
+    n_below = F.sum("n_inside").over(Window.partitionBy("group").orderBy("bin")) - F.col("n_inside")
+    return bins.withColumn("rank", F.col("rank") - n_below).where("rank BETWEEN 1 AND n_inside").drop("bin")

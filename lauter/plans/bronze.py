@@ -1,13 +1,13 @@
 """The bronze load: each source's latest complete run, as JSON Lines with a fixed schema."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.responses import succeeded
 from lauter.operators.grouping import latest
 from lauter.operators.joins import Lookup
 from lauter.plans.metadata import plan_requests, store_plans, stored_plans
@@ -57,7 +57,8 @@ def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *,
 
     chosen, paging = _latest_complete_runs(verdicts)
     if chosen.n_rows or not lake.has("bronze"):
-        records = _records_of(chosen, attempts, lake.spec.fields)
+        pages = _pages_of(chosen, attempts, source.stops_at_success)
+        records = unpack_records(pages.select("source_id", "body"), lake.spec.fields).drop("pos")
         if gated:
             records = _with_last_good_data(records, verdicts, lake)
         writes["bronze"] = write_bronze(records, lake, at, **paging)
@@ -89,11 +90,12 @@ def _latest_complete_runs(verdicts: DataFrame) -> tuple[Lookup, dict[str, object
     return Lookup(chosen.select("run_id", "source_id", "total_pages"), n_sources), {"n_sources": n_sources, **facts}
 
 
-def _records_of(complete_runs: Lookup, attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The records on the runs' planned pages, each with its `source_id`. Other runs' bodies are not parsed."""
+def _pages_of(complete_runs: Lookup, attempts: DataFrame, stops_at_success: bool) -> DataFrame:
+    """The last `body` of each page that the runs planned, with its `source_id`."""
     planned = complete_runs.join_to(attempts, ["run_id"]).where("page BETWEEN 1 AND total_pages")
-    pages = last_responses(planned, source_id=F.col("source_id"), body=F.col("body"))
-    return unpack_records(pages.select("source_id", "body"), fields).drop("pos")
+    if stops_at_success:
+        return planned.where(succeeded())
+    return last_responses(planned, source_id=F.col("source_id"), body=F.col("body"))
 
 
 def _with_last_good_data(fresh: DataFrame, verdicts: DataFrame, lake: Lake) -> DataFrame:

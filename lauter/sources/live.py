@@ -32,6 +32,8 @@ class HttpSource:
     At most `max_tasks * client.connections` requests are in flight.
     """
 
+    stops_at_success = True
+
     def __init__(
         self,
         endpoints: DataFrame,

@@ -1,7 +1,7 @@
 """What a load needs from paged endpoints, and a source that answers from request logs."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,14 @@ class PagedSource(Protocol):
     """The transport behind a load: any number of endpoints, each loaded in one or more runs.
 
     A load reads each result more than once, so it must come from storage and not from the network.
+
+    Attributes:
+        stops_at_success: whether an attempt without an error status is always its page's last, and
+            is listed once. A load can then pick a page's body without shuffling it.
     """
 
+    stops_at_success: bool
+
     def probes(self) -> DataFrame:
         """The answers to health probes, with the columns of `api_probes`."""
 
@@ -31,6 +37,8 @@ class PagedSource(Protocol):
 class ReplaySource:
     """Answers from the request logs in a data folder, to rebuild layers or audit past runs."""
 
+    stops_at_success: ClassVar[bool] = False
+
     spark: SparkSession
     data_dir: str
 
