@@ -38,14 +38,22 @@ class Files:
         if self.qualify(path).startswith("file:") and self._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
             raise OSError(f"cannot name all places under {path}; start Spark in a UTF-8 locale, as with LC_ALL=C.UTF-8")
 
-    def count_readers(self, parquet_uri: str) -> int:
-        """How many tasks can share the reading of a Parquet file: one per row group, if its size allows."""
-        path = self._path(self._jvm.java.net.URI(parquet_uri))
-        n_splits = math.ceil(path.getFileSystem(self._settings).getFileStatus(path).getLen() / _SMALLEST_SPLIT_BYTES)
+    def can_occupy(self, parquet_path: str, n_tasks: int) -> bool:
+        """Whether a Parquet file or folder has work for so many reading tasks. No more of it is listed than needed."""
+        system, located = self._locate(parquet_path)
+        entries, n_readers = system.listStatusIterator(located), 0
+        while n_readers < n_tasks and entries.hasNext():
+            entry = entries.next()
+            n_readers += n_tasks if entry.isDirectory() else self._count_readers(entry)
+        return n_readers >= n_tasks
+
+    def _count_readers(self, file: JavaObject) -> int:
+        """One per row group, as far as the file is large enough to be cut."""
+        n_splits = math.ceil(file.getLen() / _SMALLEST_SPLIT_BYTES)
         if n_splits <= 1:
-            return 1
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(self._settings, path)
-        with closing(reader):
+            return n_splits
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self._settings, file.getPath())) as reader:
             return min(n_splits, reader.getRowGroups().size())
 
     def matching(self, folder: str, prefix: str) -> list[str]:
@@ -63,7 +71,7 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file. Readers never see a part of it."""
+        """Write a small file. A new one appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
         system, located = self._locate(draft)
         with closing(system.create(located)) as stream:

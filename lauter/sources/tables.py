@@ -42,8 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     Set `spread` if each row costs much work, as parsing does. A table too small to occupy the cores
     is then dealt out to them evenly; a larger one is never shuffled for this.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _deal_out_if_small(table, path) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -51,17 +52,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool
     # A plain path must be a folder; as a pattern it may also be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
-    return _deal_out(stream) if spread and _leaves_cores_idle(read_table(spark, data_dir, name)) else stream
+    return _deal_out_if_small(stream, f"{data_dir}/{name}.parquet") if spread else stream
 
 
-def _leaves_cores_idle(table: DataFrame) -> bool:
-    spark, paths = table.sparkSession, table.inputFiles()
-    few = min(spark.sparkContext.defaultParallelism / 2, _SMALL_TABLE_TASKS)
-    return 0 < len(paths) < few and sum(map(Files(spark).count_readers, paths)) < few
-
-
-def _deal_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def _deal_out_if_small(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows if Files(spark).can_occupy(path, min(n_cores // 2, _SMALL_TABLE_TASKS)) else rows.repartition(n_cores)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lauter.plans.silver import refine, write_silver
 from lauter.sources.lake import Lake
 from lauter.sources.tables import read_table
 from lauter.spec import RECORD_FIELDS
-from tests.support import frame, local, plan_of, record
+from tests.support import frame, local, plan_of, probe, record, write_tables
 
 
 def test_refining_needs_neither_a_shuffle_nor_python(spark, sample_dir):
@@ -34,6 +34,12 @@ def test_reports_on_the_logs_never_shuffle_a_body(spark, sample_dir):
         assert shuffled and not any(re.search(r"\bbody#", columns) for columns in shuffled)
 
 
+def test_a_table_of_many_files_is_not_shuffled_just_to_spread_it(spark, tmp_path):
+    for n in range(16):
+        folder = write_tables(tmp_path, api_probes=[probe(n)])
+    assert "Exchange" not in plan_of(read_table(spark, folder, "api_probes", spread=True))
+
+
 def test_a_huge_city_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
