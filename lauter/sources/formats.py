@@ -23,6 +23,8 @@ PARQUET_OPTIONS = {
 # Spark starts a job, with a task per folder, wherever a folder has over 32 subfolders. That pays only for many more.
 _FOLDERS_WORTH_A_JOB = 256
 
+_MIN_CLUSTERS = 512
+
 # Hive's conventions for partition folders: the name of a null, and the characters that are escaped.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -98,8 +100,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, folder:
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring equal keys together so that each gets few files. Spark splits keys too large for a task."""
-    return rows.hint("rebalance", *keys)
+    """Bring equal keys together so that each gets few files. Spark splits keys too large for a task.
+
+    A split also cuts the small keys that share the shuffle partition. So this starts from many
+    partitions, and lets Spark merge the small ones.
+    """
+    n_partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_CLUSTERS)
+    return rows.hint("rebalance", n_partitions, *keys)
 
 
 def spreading_small_writes(spark: SparkSession) -> AbstractContextManager:
