@@ -1,4 +1,4 @@
-"""The named queries: every function that needs only `(spark, data_dir)` and returns a DataFrame."""
+"""The named directory queries: every function that needs only `(spark, data_dir)` and returns a DataFrame."""
 
 import importlib
 import inspect
@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import lauter
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("history", "insights", "monitoring", "plans", "quality", "sources", "streaming")
+
 
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member):
@@ -22,7 +22,9 @@ def _is_query(member: object) -> bool:
 
 def find_queries() -> dict[str, Query]:
     """All queries by name, in the order of their modules."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(lauter.__path__, "lauter."))
+    packages = (importlib.import_module(f"lauter.{name}") for name in _PACKAGES)
+    found = (module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    modules = (importlib.import_module(module.name) for module in found)
     return {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
 
 

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _deal_out_if_small(table, path) if spread else table
+    return deal_out_if_small(table, path) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -52,10 +52,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool
     # A plain path must be a folder; as a pattern it may also be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
-    return _deal_out_if_small(stream, f"{data_dir}/{name}.parquet") if spread else stream
+    return deal_out_if_small(stream, f"{data_dir}/{name}.parquet") if spread else stream
 
 
-def _deal_out_if_small(rows: DataFrame, path: str) -> DataFrame:
+def deal_out_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows read from `path` over all cores, if its files alone could not occupy them."""
     spark = rows.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
     return rows if Files(spark).can_occupy(path, min(n_cores // 2, _SMALL_TABLE_TASKS)) else rows.repartition(n_cores)
