@@ -58,17 +58,21 @@ def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a graph that fits in memory by hooking roots together and shortening the paths to them."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's root after adding the edges `(a, b)`, by hooking roots together and shortening the paths to them."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label a graph that fits in memory."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    root = merge_roots(np.arange(len(ends.dictionary)), *ends.indices.to_numpy().reshape(2, -1))
     yield pa.record_batch({"node": ends.dictionary, "leader": ends.dictionary.take(root)})
