@@ -24,17 +24,21 @@ from lauter.llm.shingles import ShingleSets, shingle_sets
 from lauter.operators.components import connected_components
 from lauter.operators.joins import Lookup
 
+SHINGLES_PER_BLOCK = 100_000
+
 # Only so many segments of a set offer a second step. A deletion for every shingle would triple the index.
 _DELETION_SEGMENTS = 16
 
 _MAX_SET_SIZE = 1 << 31
 
+# Stands for the component of sets that belong to more than one.
+_SEVERAL = -1
+
 # Signatures in a set's own band are indexed and probe; those in the band below only probe.
 _SIGNATURE = np.dtype(
     [
         ("key", np.int64),
         ("node", np.int64),
-        ("size", np.int32),
         ("spare_steps", np.int32),
         ("segment", np.int32),
         ("in_own_band", np.bool_),
@@ -92,7 +96,6 @@ class _Scheme:
             _SIGNATURE,
             key=np.concatenate([sums, sums[member_subset[deleted]] - sets.members[deleted]]).view(np.int64),
             node=nodes[row],
-            size=sets.sizes[row],
             spare_steps=(n_offered - n_needed)[row],
             segment=segment[subset],
             in_own_band=in_own_band,
@@ -108,7 +111,34 @@ class _Scheme:
             a, b = shingle_sets(batch["text_a"], self.n_words), shingle_sets(batch["text_b"], self.n_words)
             pairs = zip(a.each(), b.each(), strict=True)
             n_common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-            yield batch.select(["a", "b"]).filter(self.whole * n_common >= self.part * (a.sizes + b.sizes - n_common))
+            yield batch.select(["a", "b"]).filter(self._are_similar(n_common, a.sizes, b.sizes))
+
+    def _are_similar(self, n_common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        return self.whole * n_common >= self.part * (size + other_size - n_common)
+
+    def link_in_tile(self, tile: pa.Table) -> pa.Table:
+        """Verify each set against the entries of the lists it probes, giving one link for each two components that join."""
+        sets, nodes = shingle_sets(tile["text"].combine_chunks(), self.n_words), tile["node"].to_numpy()
+        sizes, starts, components = sets.sizes, starts_of(sets.sizes), tile["component"].to_numpy().copy()
+        shingles, members = np.unique(sets.members, return_inverse=True)
+        entered = tile["entered"].combine_chunks()
+        order = np.argsort(lists := entered.flatten().to_numpy())
+        lists, entries = lists[order], entered.value_parent_indices().to_numpy()[order]
+
+        links, last_holder = [], np.full(len(shingles), -1)
+        for a, probed in enumerate(tile["probed"].to_numpy()):
+            first, end = np.searchsorted(lists, probed), np.searchsorted(lists, probed, "right")
+            probe, nth = members_of(end - first)
+            b = np.flatnonzero(np.bincount(entries[first[probe] + nth]))
+            b = b[(components[b] != components[a]) & (sizes[b] <= sizes[a]) & self._are_similar(sizes[b], sizes[a], sizes[b])]
+            last_holder[members[starts[a] : starts[a] + sizes[a]]] = a
+            pair, nth = members_of(sizes[b])
+            n_common = np.bincount(pair[last_holder[members[starts[b][pair] + nth]] == a], minlength=len(b))
+            for similar in b[self._are_similar(n_common, sizes[a], sizes[b])]:
+                if components[similar] != components[a]:
+                    components[components == components[similar]] = components[a]
+                    links.append((a, similar))
+        return pa.table(list(nodes[np.array(links, np.int64).reshape(-1, 2).T]), names=["a", "b"])
 
 
 def _allocate(signatures: DataFrame, index: DataFrame) -> DataFrame:
@@ -122,22 +152,22 @@ def _allocate(signatures: DataFrame, index: DataFrame) -> DataFrame:
     has_two_lists = f"NOT is_deletion AND segment < {_DELETION_SEGMENTS}"
     lookups = signatures.selectExpr("*", f"explode(if({has_two_lists}, array(0, 1), array(0))) AS in_deletions").selectExpr(
         "node",
-        "size",
         "in_own_band",
         "spare_steps",
         "segment",
+        "in_deletions",
         "key ^ in_deletions AS list",
         "1 + int(is_deletion) + in_deletions AS step",
     )
     cost = F.expr("coalesce(length, 0) - int(in_own_band AND step = 1)")
     # A second step that costs nothing itself must still be ranked, above its first.
-    costly = lookups.join(lists, "list", "left").withColumn("cost", cost).where("cost > 0 OR step = 2")
+    costly = lookups.join(lists, "list", "left").withColumn("cost", cost).where("cost > 0 OR in_deletions = 1")
 
     own_steps = Window.partitionBy("node", "in_own_band")
     step_cost = F.sum("cost").over(Window.partitionBy("node", "in_own_band", "segment").orderBy("step"))
     dearness = F.dense_rank().over(own_steps.orderBy(F.desc("step_cost"), F.desc("step"), "segment"))
     ranked = costly.repartition("node").withColumn("step_cost", step_cost).withColumn("dearness", dearness)
-    return ranked.where("dearness > spare_steps AND cost > 0").select("node", "size", "list", "head")
+    return ranked.where("dearness > spare_steps AND cost > 0").select("node", "list", "head")
 
 
 def _likeliest_pairs(probes: DataFrame) -> DataFrame:
@@ -146,34 +176,63 @@ def _likeliest_pairs(probes: DataFrame) -> DataFrame:
     return votes.groupBy("a").agg(F.expr("max_by(head, struct(count, -head)) AS b"))
 
 
-def _unsettled_pairs(probes: DataFrame, index: DataFrame, links: DataFrame, scheme: _Scheme) -> DataFrame:
-    """All candidate pairs that the links do not connect yet.
+def _verify(guesses: Lookup, texts: DataFrame, scheme: _Scheme) -> DataFrame:
+    """The `(a, b)` pairs whose whole sets are similar."""
+    pairs = guesses.rows
+    ends = Lookup(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), 2 * guesses.n_rows)
+    needed = store(ends.join_to(texts, ["node"], "semi"))
+    for end in "ab":
+        pairs = pairs.join(needed.toDF(end, f"text_{end}"), end)
+    return store(pairs.mapInArrow(scheme.keep_similar, "a long, b long"))
+
+
+def _deal_into_blocks(sizes: DataFrame, guesses: DataFrame, links: DataFrame) -> Lookup:
+    """For each set in a guessed pair, its `component` so far and its `block`.
 
-    A probe first meets the components in its list, and only then the members of the foreign ones. So
-    the pairs inside a component are never formed.
+    Guesses connect sets into families. A block is a bounded share of a family's linked or unlinked members.
     """
-    components = Lookup.store(connected_components(links))
+    families = connected_components(guesses).toDF("node", "family").join(sizes, "node")
+    members = families.join(connected_components(links), "node", "left")
+    members = store(members.withColumn("family", F.xxhash64("family", F.isnull("component"))))
+    shares = store(members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).alias("n_blocks")))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks"))
+    return Lookup.store(members.join(shares, "family").select("node", "component", block.alias("block")))
 
-    def labelled(rows: DataFrame) -> DataFrame:
-        return components.join_to(rows, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
-    entries = labelled(index).selectExpr("list", "component AS other", "node AS b", "size AS size_b")
-    rivals = store(entries.groupBy("list", "other").agg(F.min("size_b").alias("smallest")))
-    foreign = labelled(probes).join(rivals, "list").where("component != other AND smallest <= size")
-    fits = f"(size_b < size OR size_b = size AND b < node) AND size_b * {scheme.whole}L >= size * {scheme.part}L"
-    return foreign.join(entries, ["list", "other"]).where(fits).selectExpr("node AS a", "b").distinct()
+def _unsettled_tiles(postings: DataFrame) -> DataFrame:
+    """The pairs of blocks in which a set of one probes a list that holds a set of the other, from another component.
 
+    A probe first meets the components in its list, and only then the blocks of the foreign ones. So the
+    blocks of one large component are never paired with each other.
+    """
+    only = F.expr(f"if(min(component) = max(component), min(component), {_SEVERAL}) AS component")
+    slots = store(postings.groupBy("is_probe", "list", "block").agg(only))
+    entries = slots.where("NOT is_probe").selectExpr("list", "component AS rival", "block AS entering")
+    rivals = store(entries.select("list", "rival").distinct())
+    foreign = slots.where("is_probe").join(rivals, "list").where(f"component != rival OR rival = {_SEVERAL}")
+    return foreign.join(entries, ["list", "rival"]).selectExpr("block AS probing", "entering").distinct()
 
-def _verify(pairs: DataFrame, texts: DataFrame, scheme: _Scheme) -> DataFrame:
-    """The `(a, b)` pairs whose whole sets are similar."""
-    pairs, facts = store_measured(pairs)
-    if not facts["n_rows"]:
-        return pairs
-    ends = Lookup(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), 2 * facts["n_rows"])
-    needed = store(ends.join_to(texts, ["node"], "semi"))
-    for end in "ab":
-        pairs = pairs.join(needed.toDF(end, f"text_{end}"), end)
-    return store(pairs.mapInArrow(scheme.keep_similar, "a long, b long"))
+
+def _remaining_links(probes: DataFrame, index: DataFrame, places: Lookup, texts: DataFrame, scheme: _Scheme) -> DataFrame:
+    """Check all candidates that are not connected yet.
+
+    A family of texts that are alike, but not quite similar, has a candidate for a share of all its pairs.
+    So sets travel in blocks, and pairs are formed only inside the task that holds two blocks.
+    """
+    entries = index.join(store(probes.select("list").distinct()), "list", "semi")
+    postings = probes.selectExpr("node", "list", "true AS is_probe").union(entries.selectExpr("node", "list", "false"))
+    alone = {"component": F.coalesce("component", "node"), "block": F.coalesce("block", F.xxhash64("node"))}
+    postings = store(places.join_to(postings, ["node"], "left").withColumns(alone))
+
+    seats = store(_unsettled_tiles(postings).selectExpr("*", "explode(array_distinct(array(probing, entering))) AS block"))
+    lists = postings.groupBy("node", "component", "block").agg(
+        F.expr("collect_list(list) FILTER (WHERE is_probe) AS probed"),
+        F.expr("collect_list(list) FILTER (WHERE NOT is_probe) AS entered"),
+    )
+    roles = {"probed": F.expr("if(block = probing, probed, array())"), "entered": F.expr("if(block = entering, entered, array())")}
+    seated, facts = store_measured(lists.join(seats, "block").withColumns(roles))
+    needed = Lookup(seated.select("node").distinct(), facts["n_rows"]).join_to(texts, ["node"], "semi")
+    return store(seated.join(needed, "node").groupBy("probing", "entering").applyInArrow(lambda tile: scheme.link_in_tile(tile), "a long, b long"))
 
 
 def _text_digest() -> Column:
@@ -192,10 +251,12 @@ def _group_texts(docs: DataFrame, scheme: _Scheme) -> DataFrame:
     texts = nodes.select("node", "text")
     n_expected = scheme.expected_signatures(facts["n_rows"], facts["n_shingles"] or 0)
     signatures = store(shared_postings(texts, scheme.signatures, _SIGNATURE, n_expected))
-    index = signatures.where("in_own_band").selectExpr("key ^ int(is_deletion) AS list", "node", "size")
+    index = signatures.where("in_own_band").selectExpr("key ^ int(is_deletion) AS list", "node")
     probes = store(_allocate(signatures, index))
-    links = _verify(_likeliest_pairs(probes), texts, scheme)
-    links = links.union(_verify(_unsettled_pairs(probes, index, links, scheme), texts, scheme))
+    guesses = Lookup.store(_likeliest_pairs(probes))
+    links = _verify(guesses, texts, scheme)
+    places = _deal_into_blocks(nodes.select("node", "n_shingles"), guesses.rows, links)
+    links = links.union(_remaining_links(probes, index, places, texts, scheme))
     return with_component_ids(nodes.drop("text"), links)
 
 

@@ -51,14 +51,21 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, threshold, n_words):
     assert found == Counter(by_comparing_all_pairs(rows, threshold, n_words))
 
 
-def test_crowds_and_boilerplate_need_about_one_check_per_document(spark, monkeypatch):
-    verify, n_checked = jaccard_join._verify, []
-    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *rest: n_checked.append(pairs.count()) or verify(pairs, *rest))
+def test_a_family_around_the_threshold_may_span_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 2000)
+    rows = [(n, edited(prose(120, 1), 1 + n % 4, n)) for n in range(200)]
+    expected = Counter(by_comparing_all_pairs(rows))
+    assert grouped(corpus(spark, rows)) == expected and 10 < len({component for *_, component in expected}) < 190
+
+
+def test_crowds_and_boilerplate_are_settled_by_one_pair_per_document(spark, monkeypatch):
+    find_tiles, tiles = jaccard_join._unsettled_tiles, []
+    monkeypatch.setattr(jaccard_join, "_unsettled_tiles", lambda postings: tiles.append(find_tiles(postings)) or tiles[0])
     crowd = [(n, edited(prose(300, 1), 2, n)) for n in range(600)]
     with_boilerplate = [(1000 + n, f"{prose(60, 2)} {prose(90, 10 + n)}") for n in range(600)]
     components = {doc_id: component for doc_id, _, component in grouped(corpus(spark, crowd + with_boilerplate))}
     assert components == {n: 0 for n, _ in crowd} | {n: n for n, _ in with_boilerplate}
-    assert sum(n_checked) < 1200
+    assert tiles[0].count() < 10
 
 
 def test_one_row_of_each_group_is_kept(spark):
