@@ -4,7 +4,6 @@ On its own, `from_json` accepts single quotes, ignores whatever follows the firs
 readable part of a damaged text and respells numbers. A load must do none of these.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -20,6 +19,11 @@ _END_MARK = uuid4().hex
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # Numbers that Spark prints as they were written: integers, and short decimals of moderate size.
 _STABLE_NUMBER = r"0|-?[1-9]\d*|-?(?:0\.(?!000)|[1-9]\d{0,6}\.)(?:\d{0,7}[1-9]|0)"
+_NUMBER_MARK = uuid4().hex
+# From the last match on: all strings, stable numbers and other tokens, and then one value that Spark would respell.
+_UP_TO_UNSTABLE_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:{_STABLE_NUMBER})(?![\d.eE]))*+)({_NUMBER})(?=\s*+[,}}\]])'
+)
 # The kind of a JSON value by its first character, where a space stands for a string.
 _KINDS = {" ": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 _KINDS |= dict.fromkeys("-0123456789", "number")
@@ -46,14 +50,26 @@ def parse_strictly(text: Column | str, data_type: str) -> Column:
     )
 
 
-def _keep_number_spelling(text: Column | str, fields: Sequence[str]) -> Column | str:
-    """Quote the fields' numbers where Spark would respell them, as it does -0.0007 to -7.0E-4."""
-    if not fields:
-        return text
-    names = "|".join(map(re.escape, fields))
-    after_key = rf':(?=\s*+[-\d])(?<="(?:{names})"\s{{0,20}}:)\s*+'
-    unstable = F.lit(rf"{after_key}(?!(?:{_STABLE_NUMBER})[\s,}}])({_NUMBER})")
-    return F.coalesce(F.when(F.rlike(text, unstable), F.regexp_replace(text, unstable, ':"$1"')), text)
+def _keeping_numbers(text: Column | str, parse: Callable[[Column], Column], unmark: Callable[[Column], Column]) -> Column:
+    """`parse` without Spark's respelling of numbers, which turns -0.0007 into -7.0E-4.
+
+    Such numbers, at any depth, pass through the parser as marked strings, and `unmark` restores them.
+    """
+
+    def parse_marked(marked: Column) -> Column:
+        has_marks = F.octet_length(marked) > F.octet_length(text)
+        return _bind(parse(marked), lambda value: F.when(has_marks & value.isNotNull(), unmark(value)).otherwise(value))
+
+    return _bind(F.regexp_replace(text, _UP_TO_UNSTABLE_NUMBER, f'$1"{_NUMBER_MARK}$2"'), parse_marked)
+
+
+def _unmark(value: Column) -> Column:
+    restored = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
+def _unmark_fields(record: Column, fields: Sequence[str]) -> Column:
+    return F.struct(*(_unmark(record[field]).alias(field) for field in fields))
 
 
 def _text_struct(fields: Sequence[str]) -> str:
@@ -71,12 +87,18 @@ def parse_record(text: Column | str, fields: Sequence[str]) -> Column:
     Keys match case-sensitively. Missing keys give null, extra keys are dropped, and values that are
     not strings give their JSON text.
     """
-    return parse_strictly(_keep_number_spelling(text, fields), _text_struct(fields))
+    return _keeping_numbers(
+        text, lambda marked: parse_strictly(marked, _text_struct(fields)), lambda record: _unmark_fields(record, fields)
+    )
 
 
 def parse_records(text: Column | str, fields: Sequence[str]) -> Column:
     """A JSON array of only objects, each as in `parse_record`; null if `text` is anything else."""
-    return _object_array(_keep_number_spelling(text, fields), _text_struct(fields))
+    return _keeping_numbers(
+        text,
+        lambda marked: _object_array(marked, _text_struct(fields)),
+        lambda records: F.transform(records, lambda record: _unmark_fields(record, fields)),
+    )
 
 
 def count_records(text: Column | str) -> Column:
@@ -84,9 +106,13 @@ def count_records(text: Column | str) -> Column:
     return F.array_size(_object_array(text, _text_struct(())))
 
 
-def parse_record_maps(text: Column | str, fields: Sequence[str]) -> Column:
+def parse_record_maps(text: Column | str) -> Column:
     """`parse_records` with a map for each record, in which a missing key differs from a null value."""
-    return _object_array(_keep_number_spelling(text, fields), "map<string, string>")
+    return _keeping_numbers(
+        text,
+        lambda marked: _object_array(marked, "map<string, string>"),
+        lambda records: F.transform(records, lambda record: F.transform_values(record, lambda _, value: _unmark(value))),
+    )
 
 
 def record_keys(text: Column | str) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.operators.joins import Lookup
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the `order` columns."""
@@ -13,6 +15,18 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
 
 
+def latest_of_wide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest` for wide stored rows, most of which are alone under their key.
+
+    The keys with rivals are found from the key columns alone, and only their rows are shuffled. If
+    they are too many to broadcast, one shuffle of all rows is the cheapest way.
+    """
+    contested = Lookup.store(count_rows(rows, keys).where("n_rows > 1").select(*keys))
+    if not contested.is_small:
+        return latest(rows, keys, order)
+    return latest(contested.join_to(rows, keys, "semi"), keys, order).unionByName(contested.join_to(rows, keys, "anti"))
+
+
 def distinct_by(rows: DataFrame, keys: Sequence[str], value: str, name: str = "unique_types") -> DataFrame:
     """For each key, null included, the exact number of distinct non-null values."""
     return rows.groupBy(*keys).agg(F.count_distinct(value).alias(name))

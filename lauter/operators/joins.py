@@ -48,6 +48,11 @@ class Lookup:
     def n_bytes(self) -> int:
         return self.n_rows * (_ROW_OVERHEAD_BYTES + 8 * len(self.rows.columns)) + self.text_bytes
 
+    @property
+    def is_small(self) -> bool:
+        """Whether a join broadcasts this table, and so leaves the other side where it is."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def select(self, *columns: str | Column) -> Self:
         """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
@@ -58,7 +63,7 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`join_null_safe` with `rows` on the left and this table on the right."""
-        if self.n_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return join_null_safe(rows, F.broadcast(self.rows), keys, how)
         return salted_join(rows, self.rows, keys, how)
 

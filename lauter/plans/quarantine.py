@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.json_text import missing_keys, parse_record_maps
 from lauter.functions.rows import evaluated_once
-from lauter.operators.grouping import latest
+from lauter.operators.grouping import latest_of_wide
 from lauter.plans.bronze import write_bronze
 from lauter.plans.pages import if_good
 from lauter.sources import formats
@@ -21,7 +21,7 @@ _REJECTED_SCHEMA = "run_id bigint, page int, pos int, id string, missing_keys st
 
 def _check_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each record's fields and `missing_keys`, and its `json` if any key is missing."""
-    parsed = pages.select(*PAGE, "body", evaluated_once(if_good(parse_record_maps("body", fields))).alias("records"))
+    parsed = pages.select(*PAGE, "body", evaluated_once(if_good(parse_record_maps("body"))).alias("records"))
     lacking = F.transform("records", lambda record: F.array_join(missing_keys(F.map_keys(record), fields), ","))
     texts = F.expr("if(array_max(lacking) = '', array(), from_json(body, 'array<string>'))")
     records = (
@@ -41,8 +41,8 @@ def _check_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 def load_with_quarantine(attempts: DataFrame, lake: Lake, at: datetime | None = None) -> list[WriteReport]:
     """Replace bronze and the quarantine. Each record of a good last response goes to exactly one of them."""
     at, fields = run_time(at), lake.spec.fields
-    pages = latest(attempts.select(*PAGE, "response_id", "status", "body"), PAGE, ["response_id"])
-    # Stored once for both writes, so that the bodies are shuffled and parsed once.
+    pages = latest_of_wide(attempts.select(*PAGE, "response_id", "status", "body"), PAGE, ["response_id"])
+    # Stored once for both writes, so that the bodies are parsed once.
     checked = materialize(_check_records(pages, fields))
     rejected = checked.where("json IS NOT NULL").select(*PAGE, "pos", "id", "missing_keys", "json")
     n_rejected = formats.write_json(rejected, lake.path("rejected_records"))
@@ -63,5 +63,5 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record that was set aside, with its page, its position and the keys it lacks.
     """
     lake = Lake.scratch(spark)
-    load_with_quarantine(read_table(spark, data_dir, "api_pages"), lake)
+    load_with_quarantine(read_table(spark, data_dir, "api_pages", spread=True), lake)
     return rejected_records(lake).drop("json")

@@ -10,7 +10,7 @@ from tests.test_text import mapped
 
 NOT_ARRAYS_OF_OBJECTS = [
     *(None, "", " ", "null", "7", "{}", '{"id":"a"}', "<html>", "[", '[{"id":"a"}', '[{"id":"a"},{"id"'),
-    *("[{}] x", "[{}]]"),
+    *("[{}] x", "[{}]]", '[{1.50: "a"}]', "[1.50]"),
     *("[{}],[{}]", "[{}][{}]", "[{},]", '[{"id":"a",}]', "[{'id':'a'}]", "[{id:1}]", '[{"x":NaN}]', '[{"id":01}]'),
     *('[{"id":1.}]', '[{"id":1.50.2}]', '[{"id":-}]', '[{"x":"a\tb"}]', '[{"x":"\\q"}]', "[{}] // note", "[null]"),
     *("[{},null]", "[{},1]", "[1,{}]", "[{},[]]", "[[{}]]", '[""]', '["{}"]', "[true]", '[{}]],"x":[1'),
@@ -39,6 +39,11 @@ def test_values_become_text(spark):
         '{"id": {"a": [1, 2.5, null], "id": 7.25}}': '{"a":[1,2.5,null],"id":7.25}',
         '{"id": "says \\"id\\": 1.50, twice"}': 'says "id": 1.50, twice',
         '{"id" :\n-97.10 }': "-97.10",
+        '{"id": {"id": 45.123456789, "b": [-0.0007, "1.50"]}}': '{"id":45.123456789,"b":[-0.0007,"1.50"]}',
+        '{"\\u0069d": -0.0007}': "-0.0007",
+        '{"id"' + " " * 100 + ": -0.0007}": "-0.0007",
+        '{"a": "\\\\", "b": 1.50, "id": ": 1.50, "}': ": 1.50, ",
+        '{"a": [' + '"\\n", 1, ' * 50_000 + '2], "id": 1e3}': "1e3",
     }
     assert mapped(spark, lambda text: json_text.parse_record(text, ["id"])["id"], expected) == expected
 
