@@ -3,6 +3,9 @@
 Space is cut into tiles of about equal row counts, so a crowded city becomes many tiles. Each point
 first searches its own tile. Only a point that is closer to the tile's border than to what it found
 is then sent to the tiles across that border.
+
+The tree of cuts has a bounded size. Where its leaves would be too full, the executors deal the points
+of each leaf into several tiles, which are then neighbours of each other.
 """
 
 import math
@@ -19,9 +22,9 @@ from lauter.sources.scratch import materialize, materialize_measured
 
 AXES = ("x", "y", "z")
 TILE_ROWS = 100_000
-MAX_TILES = 1 << 17
+MAX_LEAVES = 1 << 17
 
-_SAMPLED_ROWS_PER_TILE = 32
+_SAMPLED_ROWS_PER_LEAF = 32
 _DIRECT_COMPARISONS = 1 << 15
 # Tiles are assigned from positions shaken by at most this much, which also splits a pile of equal points.
 _SHAKE = 1e-10
@@ -29,32 +32,33 @@ _SHAKE = 1e-10
 
 @dataclass(frozen=True)
 class Tiling:
-    """A balanced tree of cuts. Node `i` has the children `2i` and `2i + 1`, and the leaves are the tiles."""
+    """A balanced tree of cuts. Node `i` has the children `2i` and `2i + 1`, and a leaf has `n_layers` tiles."""
 
     axis: np.ndarray
     cut: np.ndarray
+    n_layers: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_tiles: int) -> Self:
-        """Halve the sample along its widest axis until there are `n_tiles` parts, a power of two."""
-        axis, cut, parts = np.zeros(n_tiles, np.int8), np.zeros(n_tiles), {1: sample}
-        for node in range(1, n_tiles):
+    def fit(cls, sample: np.ndarray, n_leaves: int, n_layers: int) -> Self:
+        """Halve the sample along its widest axis until there are `n_leaves` parts, a power of two."""
+        axis, cut, parts = np.zeros(n_leaves, np.int8), np.zeros(n_leaves), {1: sample}
+        for node in range(1, n_leaves):
             part = parts.pop(node)
             if len(part):
                 axis[node] = np.ptp(part, axis=0).argmax()
                 cut[node] = np.median(part[:, axis[node]])
             above = part[:, axis[node]] >= cut[node]
             parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
-        return cls(axis, cut)
+        return cls(axis, cut, n_layers)
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and the tiles within their radius. With no radius, that is one tile per row, in order."""
+        """Row numbers and the tiles within their radius. With no radius, those of one leaf per row, in order."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(len(self.cut).bit_length() - 1):
             offset = points[rows, self.axis[nodes]] - self.cut[nodes]
             parent, side = np.nonzero(np.stack([offset < radius[rows], offset >= -radius[rows]], axis=1))
             rows, nodes = rows[parent], 2 * nodes[parent] + side
-        return rows, nodes
+        return rows.repeat(self.n_layers), (nodes[:, None] * self.n_layers + np.arange(self.n_layers)).ravel()
 
 
 def nearest_other(points: DataFrame, radius: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -77,16 +81,18 @@ def _assign_tiles(points: DataFrame, tile_rows: int) -> tuple[DataFrame, Tiling]
     """Add `tile` and give each tile a task. Like a range partitioner, this works from a bounded sample."""
     points, facts = materialize_measured(points)
     wanted = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(facts["n_rows"] / tile_rows))
-    n_tiles = min(1 << (wanted - 1).bit_length(), MAX_TILES)
+    n_leaves = min(1 << (wanted - 1).bit_length(), MAX_LEAVES)
+    n_layers = math.ceil(wanted / n_leaves)
     shaken = [F.expr(f"{axis} + xxhash64('{axis}', owner) / pow(2, 63) * {_SHAKE}D AS {axis}") for axis in AXES]
-    fraction = min(1.0, n_tiles * _SAMPLED_ROWS_PER_TILE / max(facts["n_rows"], 1))
-    tiling = Tiling.fit(_positions(points.sample(fraction, seed=0).select(*shaken).toArrow()), n_tiles)
+    fraction = min(1.0, n_leaves * _SAMPLED_ROWS_PER_LEAF / max(facts["n_rows"], 1))
+    tiling = Tiling.fit(_positions(points.sample(fraction, seed=0).select(*shaken).toArrow()), n_leaves, n_layers)
 
     @F.arrow_udf("int")
-    def home_tile(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        return pa.array(tiling.within(np.column_stack([x, y, z]), np.zeros(len(x)))[1], pa.int32())
+    def first_tile(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        return pa.array(tiling.within(np.column_stack([x, y, z]), np.zeros(len(x)))[1][::n_layers], pa.int32())
 
-    return points.withColumn("tile", home_tile(*shaken)).repartitionById(n_tiles, "tile"), tiling
+    tile = first_tile(*shaken) + F.pmod(F.hash("owner", *AXES), F.lit(n_layers))
+    return points.withColumn("tile", tile).repartitionById(n_leaves * n_layers, "tile"), tiling
 
 
 def _search_at_home(tiled: DataFrame, tiling: Tiling, radius: float) -> DataFrame:
@@ -111,7 +117,7 @@ def _search_abroad(visitors: DataFrame, residents: DataFrame, tile_rows: int) ->
         distance = _search(guests, hosts, guests["distance"].to_numpy())
         return guests.drop_columns("distance").append_column("distance", [distance])
 
-    shards = Lookup(visitors.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("n_shards")), MAX_TILES)
+    shards = Lookup.store(visitors.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("n_shards")))
     guests = shards.join_to(visitors, ["tile"]).withColumn("shard", F.pmod(F.xxhash64("owner", *AXES), "n_shards"))
     hosts = shards.join_to(residents, ["tile"]).withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
     # Both sides come from one table, and a cogroup rejects sides that share columns.

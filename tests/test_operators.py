@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lauter.operators import neighbours
 from lauter.operators.components import connected_components
 from lauter.operators.joins import Lookup
 from lauter.operators.medians import lower_medians
@@ -88,8 +89,16 @@ def test_streaks_are_joined_across_chunks(spark):
     assert_same_rows(failure_streaks(small_frame(session, events, "key int, at int, id int, failed boolean")), expected)
 
 
-@pytest.mark.parametrize("tile_rows", [15, 10_000])
-def test_nearest_neighbours_match_all_pairs(spark, tile_rows):
+def test_tiles_do_not_grow_when_the_tree_of_cuts_is_full(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_LEAVES", 2)
+    points = spark.range(20_000).selectExpr("string(id) AS owner", "rand(1) AS x", "rand(2) AS y", "rand(3) AS z")
+    tiled, _ = neighbours._assign_tiles(points, tile_rows=1000)
+    assert max(n for _, n in tiled.groupBy("tile").count().collect()) < 1500
+
+
+@pytest.mark.parametrize(("tile_rows", "max_leaves"), [(15, 1024), (10_000, 1024), (200, 4)])
+def test_nearest_neighbours_match_all_pairs(spark, monkeypatch, tile_rows, max_leaves):
+    monkeypatch.setattr(neighbours, "MAX_LEAVES", max_leaves)
     rng = np.random.default_rng(4)
     clouds = {
         "spread": rng.uniform(-1, 1, (500, 3)),
