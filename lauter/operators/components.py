@@ -18,12 +18,13 @@ from lauter.sources.scratch import materialize_measured
 MAX_FINAL_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, max_final_edges: int | None = None) -> DataFrame:
     """For each `node` that the `(a, b)` edges link to another, its `component`: some node in it.
 
     The graph is contracted with joins, every step stored in the shared folder, until at most
     `max_final_edges` are left. One task finishes those, which saves many nearly empty steps.
     """
+    max_final_edges = MAX_FINAL_EDGES if max_final_edges is None else max_final_edges
     node_type = edges.schema["a"].dataType.simpleString()
     steps: list[Lookup] = []
     while True:

@@ -1,7 +1,17 @@
-WITH loosened AS (
+WITH repaired AS (
+    SELECT listings.* REPLACE (
+        coalesce(countries.suggestion, country) AS country,
+        coalesce(states.suggestion, state) AS state,
+        coalesce(cities.suggestion, city) AS city)
+    FROM (SELECT * $silver_values, brewery_records.name AS raw_name FROM brewery_records) listings
+    LEFT JOIN suggested_repairs countries ON countries.field = 'country' AND countries.damaged = country
+    LEFT JOIN suggested_repairs states ON states.field = 'state' AND states.damaged = state
+    LEFT JOIN suggested_repairs cities ON cities.field = 'city' AND cities.damaged = city
+),
+loosened AS (
     SELECT *, nullif($loosen(country), '') AS loose_country, nullif($loosen(state), '') AS given_state,
         nullif($loosen(city), '') AS loose_city
-    FROM (SELECT * $silver_values, brewery_records.name AS raw_name FROM brewery_records)
+    FROM repaired
 ),
 filled AS (
     SELECT *, CASE WHEN loose_country IS NOT NULL AND loose_city IS NOT NULL

@@ -7,6 +7,7 @@ from lauter.functions.text import empty_to_null, fold_latin
 from lauter.operators.cleaning import clean, count_cleaned
 from lauter.operators.grouping import count_rows
 from lauter.operators.joins import Lookup, join_null_safe
+from lauter.quality.spellings import suggest_repairs
 from lauter.sources.scratch import materialize, materialize_measured
 from lauter.sources.tables import read_table
 from lauter.spec import PLACE
@@ -46,15 +47,17 @@ def infer_missing_states(records: DataFrame) -> DataFrame:
 def consolidate_places(records: DataFrame) -> DataFrame:
     """The raw records with one silver spelling for each place, so that `write_silver` gives it one partition.
 
-    Of the values that differ only by accents or stray white space, the commonest stands for all. A
-    missing state is filled in where the other listings of the city agree on one.
+    A value with undecoded characters becomes the intact one that fits it, if the directory has one. A
+    missing state is filled in where the other listings of the city agree on one. Of the values that
+    then differ only by accents or stray white space, the commonest stands for all.
     """
     raw = {key: f"raw_{key}" for key in PLACE}
     spellings = count_rows(records, PLACE).withColumns({name: F.col(key) for key, name in raw.items()})
     loose = {f"loose_{key}": empty_to_null(_loose(key)) for key in PLACE}
-    places = materialize(clean(spellings).withColumns(loose))
+    repaired = materialize(_with_suggested_repairs(clean(spellings), records).withColumns(loose))
+    places = materialize(_with_undisputed_states(repaired))
 
-    corrections = _with_undisputed_states(places).drop(*PLACE)
+    corrections = places.drop(*PLACE)
     for depth, key in enumerate(PLACE, start=1):
         same_place = list(loose)[:depth]
         corrections = join_null_safe(corrections, _commonest(places, key, same_place), same_place, "left")
@@ -62,16 +65,25 @@ def consolidate_places(records: DataFrame) -> DataFrame:
     return by_spelling.join_to(records.withColumnsRenamed(raw), list(raw.values())).select(*records.columns)
 
 
+def _with_suggested_repairs(places: DataFrame, records: DataFrame) -> DataFrame:
+    repairs = Lookup.store(suggest_repairs(records, PLACE))
+    for key in PLACE:
+        of_key = repairs.where(f"field = '{key}'").select(F.col("damaged").alias(key), "suggestion")
+        places = of_key.join_to(places, [key], "left").withColumn(key, F.coalesce("suggestion", key)).drop("suggestion")
+    return places
+
+
 def _with_undisputed_states(places: DataFrame) -> DataFrame:
     city = ["loose_country", "loose_city"]
     undisputed = "min(loose_state) = max(loose_state) AND loose_country IS NOT NULL AND loose_city IS NOT NULL"
     states = places.groupBy(*city).agg(F.expr(f"if({undisputed}, min(loose_state), null) AS only_state"))
-    return join_null_safe(places, states, city).withColumn("loose_state", F.coalesce("loose_state", "only_state"))
+    filled = {"state": F.expr("if(loose_state IS NULL, null, state)"), "loose_state": F.coalesce("loose_state", "only_state")}
+    return join_null_safe(places, states, city).withColumns(filled)
 
 
 def _commonest(places: DataFrame, key: str, same_place: list[str]) -> DataFrame:
     """For each loose place that has a name at the level `key`, the spelling of it on the most rows."""
-    named = places.where(f"loose_{key} IS NOT NULL")
+    named = places.where(f"loose_{key} IS NOT NULL AND {key} IS NOT NULL")
     counts = named.groupBy(*same_place, key).agg(F.sum("n_rows").alias("n"))
     return counts.groupBy(*same_place).agg(F.expr(f"min_by({key}, (-n, {key})) AS {key}"))
 

@@ -1,13 +1 @@
-WITH counted AS (
-    SELECT field, $normalize(value) AS value, sum(n_rows)::BIGINT AS n_rows FROM spellings
-    WHERE strlen(value) <> length(value)
-    GROUP BY 1, 2
-)
-SELECT d.field, d.value AS damaged, d.n_rows, count(c.value) AS n_candidates,
-    first(c.value ORDER BY c.n_rows DESC, c.value) AS suggestion
-FROM (SELECT * FROM counted WHERE contains(value, chr(65533))) d
-LEFT JOIN (SELECT * FROM counted WHERE NOT contains(value, chr(65533))) c
-    ON c.field = d.field
-    AND regexp_replace(c.value, '[^\x00-\x7F]', '?', 'g') = regexp_replace(d.value, '[^\x00-\x7F]', '?', 'g')
-    AND regexp_full_match(c.value, replace(regexp_escape(d.value), chr(65533), '[^\x00-\x7F]'))
-GROUP BY 1, 2, 3
+SELECT * FROM suggested_repairs

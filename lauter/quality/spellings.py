@@ -3,6 +3,8 @@
 The reports count raw spellings first, so that text functions run once per spelling.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from lauter.sources.scratch import materialize
 from lauter.sources.tables import read_table
 from lauter.spec import TEXT_FIELDS
 
+# A few undamaged characters, of which the first is not ASCII.
+_CLUE = rf"[^\p{{ASCII}}{UNDECODED}][^{UNDECODED}]{{0,3}}"
+
 
-def _count_spellings(records: DataFrame, worth_a_look: Column) -> DataFrame:
+def _count_spellings(records: DataFrame, worth_a_look: Column, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """`(field, value, n_rows)` for the raw text values that meet a condition on `value`."""
-    return count_rows(field_values(records, TEXT_FIELDS).where(worth_a_look), ["field", "value"])
+    return count_rows(field_values(records, fields).where(worth_a_look), ["field", "value"])
 
 
 def _recount(spellings: DataFrame) -> DataFrame:
@@ -66,26 +71,43 @@ def find_damaged(records: DataFrame) -> DataFrame:
     return flagged.where("undecoded OR control OR odd_space")
 
 
-def suggest_repairs(records: DataFrame) -> DataFrame:
+def _with_damage_patterns(intact: DataFrame, damaged: DataFrame) -> DataFrame:
+    """Each intact value with every `pattern` of damage that could turn it into one of the damaged values.
+
+    Such a value must have the same outline, and the same clue at the same place. The outline alone
+    would bring together all non-Latin names of one length.
+    """
+    # Normalized text has no spaces, so a space can stand for any non-ASCII character.
+    outline = F.regexp_replace("value", r"\P{ASCII}", " ").alias("outline")
+    pattern = F.regexp_replace("value", rf"[^\p{{ASCII}}{UNDECODED}]", " ").alias("pattern")
+    clues = F.transform(F.regexp_extract_all("value", F.lit(_CLUE), 0), lambda c: F.struct(F.length(c), c.alias("text")))
+    with_clues = damaged.withColumn("clue", F.coalesce(F.array_max(clues).text, F.lit("")))
+    place = F.struct(F.position("clue", "value").alias("start"), F.length("clue").alias("length")).alias("place")
+    patterns = materialize(with_clues.select("field", outline, place, "clue", pattern).distinct())
+
+    places = patterns.groupBy("field", "outline").agg(F.collect_set("place").alias("places"))
+    probes = intact.select("*", outline).join(materialize(places), ["field", "outline"]).select("*", F.explode("places").alias("place"))
+    probes = probes.withColumn("clue", F.expr("substring(value, place.start, place.length)"))
+    return probes.join(patterns, ["field", "outline", "place", "clue"]).select(*intact.columns, "pattern")
+
+
+def suggest_repairs(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """For each normalized value with undecoded characters, the commonest intact value that fits it.
 
     An intact value fits if it has a non-ASCII character at each undecoded one and is equal elsewhere.
-    Values are never compared in pairs: each intact one is damaged in the ways that occur among
-    values of its outline, and the results are matched by equality.
+    Values are never compared in pairs: each intact one is damaged in the ways that occur among values
+    like it, and the results are matched by equality.
     """
     value = F.col("value")
-    values = materialize(_recount(_count_spellings(records, ~is_ascii(value)).withColumn("value", normalize(value))))
+    spellings = _count_spellings(records, ~is_ascii(value), fields)
+    values = materialize(_recount(spellings.withColumn("value", normalize(value))))
     damaged, intact = values.where(value.contains(UNDECODED)), values.where(~value.contains(UNDECODED))
-
-    # Normalized text has no spaces, so a space can stand for any non-ASCII character.
-    outline = F.regexp_replace(value, r"\P{ASCII}", " ").alias("outline")
-    pattern = F.regexp_replace(value, rf"[^\p{{ASCII}}{UNDECODED}]", " ").alias("pattern")
-    patterns = Lookup.store(damaged.select("field", outline, pattern).distinct())
     same_damage = F.expr(
         f"array_join(zip_with(split(value, ''), split(pattern, ''), (v, p) -> if(p = '{UNDECODED}', p, v)), '')"
     )
     fits = (
-        patterns.join_to(intact.select("*", outline), ["field", "outline"])
+        _with_damage_patterns(intact, damaged)
+        .distinct()
         .groupBy("field", same_damage.alias("damaged"))
         .agg(F.count("*").alias("n_candidates"), F.expr("min_by(value, (-n_rows, value)) AS suggestion"))
     )

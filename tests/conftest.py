@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lauter.operators import joins
+from lauter.operators import components, joins
 from lauter.session import start_session
 from lauter.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
@@ -56,3 +56,8 @@ def large_lookups(monkeypatch):
     """Make every lookup count as too large to broadcast, and every key with a few rows as hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+
+
+@pytest.fixture(params=[components.MAX_FINAL_EDGES, 0], ids=["finished in a task", "contracted to the end"])
+def final_edges(request, monkeypatch):
+    monkeypatch.setattr(components, "MAX_FINAL_EDGES", request.param)

@@ -34,7 +34,7 @@ def test_nearest_distances_match_all_pairs(spark, data_dir):
         assert row.nearest_km == (None if km > 50 else 0 if km == 0 else pytest.approx(km, abs=1e-9))
 
 
-def test_districts_are_the_connected_cells(spark, data_dir):
+def test_districts_are_the_connected_cells(spark, data_dir, final_edges):
     located = positions(table_rows(data_dir, "brewery_records"))
     cells = Counter((math.floor(lat * 100), math.floor(lon * 100)) for lat, lon in located)
     districts = groups_by_search(cells, lambda cell: product(*(range(index - 1, index + 2) for index in cell)))

@@ -1,15 +1,16 @@
 """Audits and repairs that SQL does not state, against plain Python."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from lauter.quality import rule_tables
+from lauter.quality import rule_tables, spellings
 from lauter.quality.duplicates import duplicate_listing_groups
 from lauter.quality.places import approx_hot_partitions, consolidate_places
-from lauter.quality.type_model import brewery_type_prediction, fill_and_evaluate
-from lauter.sources.tables import read_table
+from lauter.quality.type_model import brewery_type_prediction, fill_and_evaluate, predict_types, train_types
+from lauter.sources.tables import read_table, small_frame
 from lauter.spec import TEXT_FIELDS
 from tests.support import (
     assert_same_rows,
@@ -59,7 +60,7 @@ def test_a_rule_table_may_take_several_passes(spark, awkward_dir, rules_per_pass
     assert_same_rows(rule_tables.count_rule_hits(records, rules, rules_per_pass), hits)
 
 
-def test_listing_groups_are_the_connected_ids(spark, data_dir):
+def test_listing_groups_are_the_connected_ids(spark, data_dir, final_edges):
     marks_of, ids_with = defaultdict(set), defaultdict(set)
     for row in table_rows(data_dir, "brewery_records"):
         if row["id"] is not None:
@@ -97,6 +98,27 @@ def test_consolidating_merges_spellings_and_fills_only_undisputed_states(spark):
     }
 
 
+def test_stateless_and_damaged_listings_count_for_the_commonest_spelling(spark):
+    # The damaged spellings are made up for the test.
+    records = [*[record(state=None, city="Köln")] * 3, *[record(city="K\ufffdln")] * 2, *[record(city="Koln")] * 4]
+    consolidated = consolidate_places(frame(spark, "brewery_records", [*records, record(city="Unkn\ufffdwn")]))
+    places = Counter((row.state, row.city) for row in consolidated.collect())
+    assert places == {("north", "köln"): 9, ("north", "unkn\ufffdwn"): 1}
+
+
+def test_damaged_names_of_one_outline_meet_few_intact_ones(spark):
+    # Names and damage are made up for the test.
+    chance = random.Random(1)
+    names = ["".join(chance.choices("абвгдежзиклмнопрстуф", k=16)) for _ in range(3000)]
+    damaged = {"".join("\ufffd" if chance.random() < 0.3 else letter for letter in name): name for name in names}
+    damaged = {value: name for value, name in damaged.items() if value != name}
+    sides = (small_frame(spark, [("name", value) for value in side], "field string, value string") for side in (names, damaged))
+    assert spellings._with_damage_patterns(*sides).count() < 0.002 * len(names) * len(damaged)
+
+    records = frame(spark, "brewery_records", [record(name=name) for name in [*names, *damaged]])
+    assert {row.damaged: row.suggestion for row in spellings.suggest_repairs(records).collect()} == damaged
+
+
 def labelled(data_dir):
     for row in table_rows(data_dir, "brewery_records"):
         label = (row["brewery_type"] or "").strip(" ").lower() or None
@@ -127,3 +149,11 @@ def test_held_out_labels_teach_the_model_nothing(spark):
     assert [row.predicted_type for row in predictions] == [None] * 20
     predictions = fill_and_evaluate(frame(spark, "brewery_records", [*held_out, record("id-9", name=None)])).collect()
     assert [row.predicted_type for row in predictions] == ["micro"] * 20
+
+
+def test_a_rare_clue_survives_any_number_of_other_examples(spark):
+    examples = spark.range(600_005).selectExpr(
+        "if(id < 5, 'orchard', 'plain') AS name", "'x' AS country", "if(id < 5, 'cidery', string(id % 5)) AS label"
+    )
+    unlabelled = small_frame(spark, [("Old Orchard", "x")], "name string, country string")
+    assert predict_types(unlabelled, train_types(examples)).first().predicted_type == "cidery"
