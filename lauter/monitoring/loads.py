@@ -1,5 +1,7 @@
 """Whether loads can be trusted: records lost or repeated while a source changed, and sources gone stale."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +52,13 @@ def find_repeated_ids(attempts: DataFrame) -> DataFrame:
     )
 
 
-def freshness(verdicts: DataFrame) -> DataFrame:
+def freshness(verdicts: DataFrame, now: datetime | None = None) -> DataFrame:
     """For each source, the run whose data the layers hold, and the runs and hours by which it lags.
 
-    A refresh quietly keeps a failing source's earlier data, so this is where such a source shows.
+    A refresh quietly keeps a failing source's earlier data, so this is where such a source shows. The
+    hours are measured up to `now`, by default the start of the newest run of any source.
     """
+    newest = F.unix_micros(F.lit(now)) if now else F.lit(verdicts.agg(F.unix_micros(F.max("started_at"))).first()[0])
     last_complete = F.max(F.when(F.isnull("stage"), F.struct("started_at", "run_id")))
     loaded = Lookup.store(
         verdicts.groupBy("source_id").agg(
@@ -66,18 +70,18 @@ def freshness(verdicts: DataFrame) -> DataFrame:
         .groupBy(*loaded.rows.columns)
         .agg(
             F.expr("count_if(loaded_at IS NULL OR (started_at, run_id) > (loaded_at, loaded_run_id)) AS runs_behind"),
-            F.expr("(unix_micros(max(started_at)) - unix_micros(loaded_at)) / 3.6e9 AS hours_behind"),
+            ((newest - F.unix_micros("loaded_at")) / 3.6e9).alias("hours_behind"),
         )
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Tell for each source how old its loaded data is and how many runs have failed since.
 
-    One row per source. The time is measured up to the source's own newest run, and is null if it never
-    had a complete one.
+    One row per source. Its age counts up to `now` or the newest run of any source, so a source that has
+    fallen silent lags too. It is null if the source never had a complete run.
     """
-    return freshness(materialize(audit_runs(ReplaySource(spark, data_dir))))
+    return freshness(materialize(audit_runs(ReplaySource(spark, data_dir))), now)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
