@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.json_text import missing_keys, parse_strictly
@@ -58,7 +58,7 @@ def stored_plans(lake: Lake) -> DataFrame:
     return formats.read_json(lake.spark, lake.path("metadata"), _STORED_SCHEMA)
 
 
-def _plan_blocks(plans: DataFrame) -> DataFrame:
+def plan_blocks(plans: DataFrame) -> DataFrame:
     """Each plan once for every `block` of its pages, from `first_page` to `last_page`.
 
     Pages are produced, joined and grouped by block, so a huge run is never one task's work. A plan
@@ -73,9 +73,14 @@ def _plan_blocks(plans: DataFrame) -> DataFrame:
     )
 
 
+def block_of_page() -> Column:
+    """The one of `plan_blocks` in which the column `page` falls."""
+    return F.expr(f"(page - 1L) div {PAGES_PER_BLOCK}")
+
+
 def plan_requests(plans: DataFrame) -> DataFrame:
     """One row per planned page, with the records it should hold."""
-    blocks = _plan_blocks(plans.where("total_pages > 0")).repartition("run_id", "block")
+    blocks = plan_blocks(plans.where("total_pages > 0")).repartition("run_id", "block")
     return blocks.withColumn("n", F.explode(F.sequence("first_page", "last_page"))).selectExpr(
         "source_id",
         "run_id",
@@ -90,9 +95,9 @@ def match_to_plans(plans: DataFrame, pages: DataFrame) -> DataFrame:
 
     Pages that no plan asks for are left out.
     """
-    placed = pages.withColumn("page_block", F.expr(f"(page - 1L) div {PAGES_PER_BLOCK}"))
+    placed = pages.withColumn("page_block", block_of_page())
     planned = F.expr("run_id = page_run_id AND block = page_block AND page BETWEEN first_page AND last_page")
-    joined = _plan_blocks(plans).join(placed.withColumnRenamed("run_id", "page_run_id"), planned, "left")
+    joined = plan_blocks(plans).join(placed.withColumnRenamed("run_id", "page_run_id"), planned, "left")
     return joined.drop("page_run_id", "page_block")
 
 

@@ -5,17 +5,17 @@ So new content is always complete in storage before it takes the place of the ol
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from lauter.operators.grouping import latest_of_wide
 from lauter.sources import formats
 from lauter.sources.lake import Lake
-from lauter.sources.scratch import disposable_scratch, materialize
+from lauter.sources.scratch import disposable_scratch
 from lauter.sources.tables import small_frame
 
-SMALL_SEGMENT_BYTES = 32 << 20
-MAX_SMALL_SEGMENTS = 8
+BATCHES_PER_MERGE = 16
 
 
 class StoredTable:
@@ -56,80 +56,53 @@ class StoredTable:
         self._lake.files.write_text(f"{folder}/_VERSION", str(version))
 
 
-class KeyedTable:
-    """A table with one row per non-null key: the one that is highest in the SQL expression `rank`.
+class ChangeLog:
+    """A table with one row per key, the one that is highest in the column `rank`, stored as each micro-batch's changes.
 
-    The table is partitioned into segments by when keys first came, and a key stays in its segment.
-    An upsert reads the stored keys and rewrites only the segments in which a row changes. Once
-    there are several small segments, new keys fill those up, so small batches do not pile up files.
+    A batch writes only its own rows and reads nothing. So that files do not pile up, every 16th also
+    takes in the 15 before it, every 256th the 15 such merges before it, and so on. The folders in use
+    thus follow the digits of the batch count, and a batch never overwrites one of them.
     """
 
     def __init__(self, lake: Lake, part: str, schema: str, keys: Sequence[str], rank: str) -> None:
-        self._spark = lake.spark
-        self._files = lake.files
+        self._lake = lake
         self._path = lake.path(part)
-        self._staging = f"{self._path}.staging"
-        self._schema = f"{schema}, segment string"
-        self._keys = list(keys)
+        self._schema = schema
+        self._keys = keys
         self._rank = rank
 
     def read(self) -> DataFrame:
-        """The present content, which is empty before the first upsert."""
-        return self._stored().drop("segment")
+        """The present content, which is empty before the first batch."""
+        parts = [self._part(folder) for folder in _folders_in_use(self._n_batches())]
+        return self._merge(parts or [small_frame(self._lake.spark, [], self._schema)])
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the rows of `changes`, one per key, that are new or outrank the stored row.
-
-        Repeating an upsert changes nothing, and the order of upserts does not matter.
-        """
-        if self._files.read_text(f"{self._staging}/state") == "staged":
-            self._publish()
-        per_task = F.format_string(f"{batch_id}-%d", F.spark_partition_id())
-        if self._files.exists(self._path):
-            segment = F.coalesce(F.get(self._segments_to_fill(), F.spark_partition_id()), per_task)
-            with disposable_scratch(self._spark):
-                self._merge(materialize(changes.withColumn("segment", segment)))
-        else:
-            with self._files.temporary_folder(self._staging) as draft:
-                formats.parquet_writer(changes.withColumn("segment", per_task)).save(draft, partitionBy="segment")
-                self._files.move(draft, self._path)
-
-    def _stored(self) -> DataFrame:
-        if self._files.exists(self._path):
-            return formats.read_parquet(self._spark, self._path, self._schema)
-        return small_frame(self._spark, [], self._schema)
-
-    def _segments_to_fill(self) -> Column:
-        """An array of small segments for the first tasks of a batch, which is empty while there are few."""
-        files = self._stored().select("segment", "_metadata.file_name", "_metadata.file_size").distinct()
-        sizes = files.groupBy("segment").agg(F.sum("file_size").alias("n_bytes"))
-        small = [row.segment for row in sizes.where(F.col("n_bytes") < SMALL_SEGMENT_BYTES).take(MAX_SMALL_SEGMENTS)]
-        return F.lit(small if len(small) == MAX_SMALL_SEGMENTS else []).cast("array<string>")
-
-    def _merge(self, changes: DataFrame) -> None:
-        stored = self._stored()
-        winners = materialize(self._place_winners(changes, stored))
-        (segments,) = winners.agg(F.collect_set("segment")).first()
-        if not segments:
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the next batch's changes, one per key. Repeating a batch changes nothing."""
+        if batch_id < self._n_batches():
             return
-        unchanged = stored.where(F.col("segment").isin(segments)).join(winners, self._keys, "left_anti")
-        changed = changes.drop("segment").join(winners, self._keys)
-        rewritten = formats.cluster_by(unchanged.unionByName(changed), ["segment"])
-        formats.write_partitioned(rewritten, f"{self._staging}/rows", ["segment"])
-        self._files.write_text(f"{self._staging}/state", "staged")
-        self._publish()
-
-    def _place_winners(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The keys whose changes count, each with the segment to which it belongs."""
-        offered = changes.selectExpr(*self._keys, f"{self._rank} AS rank", "segment")
-        known = stored.selectExpr(*self._keys, f"{self._rank} AS stored_rank", "segment AS home")
-        # The semi join lets Spark filter the stored keys against a small batch without shuffling them.
-        compared = offered.join(known.join(offered, self._keys, "left_semi"), self._keys, "left")
-        winners = compared.where("home IS NULL OR rank > stored_rank")
-        return winners.select(*self._keys, F.coalesce("home", "segment").alias("segment"))
-
-    def _publish(self) -> None:
-        """Replace segments by their staged content. If this is interrupted, the next upsert repeats it."""
-        staged = formats.read_parquet(self._spark, f"{self._staging}/rows", self._schema)
-        formats.write_partitioned(staged, self._path, ["segment"], keep_others=True)
-        self._files.write_text(f"{self._staging}/state", "published")
+        before, after = _folders_in_use(batch_id), _folders_in_use(batch_id + 1)
+        (target,) = after - before
+        with disposable_scratch(self._lake.spark):
+            rows = self._merge([changes, *map(self._part, before - after)])
+            rows = rows.hint("rebalance") if before - after else rows
+            formats.parquet_writer(rows).save(f"{self._path}/{target}", mode="overwrite")
+        self._lake.files.write_text(f"{self._path}/_BATCHES_{batch_id % 2}", str(batch_id + 1))
+
+    def _n_batches(self) -> int:
+        """The count alternates between two files, so that a stop while one is written leaves the other."""
+        return max(int(self._lake.files.read_text(f"{self._path}/_BATCHES_{turn}") or 0) for turn in (0, 1))
+
+    def _part(self, folder: str) -> DataFrame:
+        return formats.read_parquet(self._lake.spark, f"{self._path}/{folder}", self._schema)
+
+    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, parts)
+        return latest_of_wide(rows, self._keys, [self._rank]).select(*rows.columns) if len(parts) > 1 else rows
+
+
+def _folders_in_use(n_batches: int) -> set[str]:
+    folders, size = set(), 1
+    while size <= n_batches:
+        folders |= {f"batches-of-{size}/{n}" for n in range(n_batches // size % BATCHES_PER_MERGE)}
+        size *= BATCHES_PER_MERGE
+    return folders

@@ -5,68 +5,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.functions.json_text import count_records
-from lauter.operators.joins import Lookup
-from lauter.plans.metadata import match_to_plans, valid_plans
+from lauter.plans.metadata import block_of_page, plan_blocks, valid_plans
 from lauter.plans.pages import if_good
 from lauter.sources.lake import Lake
 from lauter.sources.scratch import disposable_scratch, materialize
-from lauter.sources.stored_table import KeyedTable
-from lauter.sources.tables import PAGE, stream_table
-from lauter.streaming.running import start, wait_for
+from lauter.sources.stored_table import ChangeLog
+from lauter.sources.tables import stream_table
+from lauter.streaming.running import start_stateful, wait_for
 
-# Pages count from 1, so a run's plan can be stored among its pages under this number.
-_PLAN = 0
+_BLOCK = ("run_id", "block")
 
 
-def _events(lake: Lake) -> KeyedTable:
-    """When each run started and each page was first received. A row per page keeps a huge run spread out."""
-    schema = "run_id bigint, page int, at timestamp, total_pages int"
-    return KeyedTable(lake, "run_events", schema, PAGE, rank="-unix_micros(at)")
+def _stored_blocks(lake: Lake) -> ChangeLog:
+    progress = "total_pages int, started_at timestamp, n_received int, received_at timestamp"
+    return ChangeLog(lake, "run_progress", f"run_id bigint, block bigint, {progress}, batch_id bigint", _BLOCK, "batch_id")
 
 
-def _progress(lake: Lake) -> KeyedTable:
-    schema = "run_id bigint, total_pages int, n_received bigint, ready_at timestamp, batch_id bigint"
-    return KeyedTable(lake, "run_progress", schema, ["run_id"], rank="batch_id")
+def _block_progress(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """For each block of a run's pages: how many of the planned ones have been received, and when the last was.
 
-
-def _summarize(events: DataFrame) -> DataFrame:
-    """The progress of each run whose plan is among the events."""
-    plans = events.where(F.col("page") == _PLAN).selectExpr("run_id", "total_pages", "at AS started_at")
-    received = events.where(F.col("page") != _PLAN).select(*PAGE, "at")
-    ready_at = F.expr("CASE WHEN total_pages = 0 THEN started_at WHEN count(page) = total_pages THEN max(at) END")
-    return (
-        match_to_plans(plans, received)
-        .groupBy("run_id", "total_pages", "started_at")
-        .agg(F.count("page").alias("n_received"), ready_at.alias("ready_at"))
-        .drop("started_at")
+    Spark's state holds a block's plan and the times of its good responses, so a huge run is spread out.
+    """
+    planned = plan_blocks(valid_plans(runs)).select(*_BLOCK, "total_pages", "started_at")
+    good = attempts.where((F.col("page") > 0) & if_good(count_records("body")).isNotNull())
+    arrivals = good.select("run_id", block_of_page().alias("block"), F.struct("page", "logged_at").alias("arrival"))
+    blocks = planned.unionByName(arrivals, allowMissingColumns=True).groupBy(*_BLOCK).agg(
+        F.max("total_pages").alias("total_pages"),
+        F.max("started_at").alias("started_at"),
+        F.sort_array(F.collect_set("arrival")).alias("arrivals"),
+    )
+    firsts = "filter(arrivals, (arrival, n) -> arrival.page <= total_pages AND NOT arrival.page <=> get(arrivals, n - 1).page)"
+    return blocks.withColumn("firsts", F.expr(firsts)).selectExpr(
+        *planned.columns, "size(firsts) AS n_received", "array_max(firsts.logged_at) AS received_at"
     )
 
 
 def track_runs(runs: DataFrame, attempts: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each valid run's progress current. Pages may come before their run, late or repeatedly.
 
-    A micro-batch sums up only the runs that it has news of.
+    A micro-batch reads and writes only the blocks of pages that it has news of.
     """
-    events, progress = _events(lake), _progress(lake)
+    blocks = _stored_blocks(lake)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy(*PAGE).agg(F.min("at").alias("at"), F.max("total_pages").alias("total_pages"))
+    def store(news: DataFrame, batch_id: int) -> None:
         with disposable_scratch(lake.spark):
-            news = materialize(earliest)
-            events.upsert(news, batch_id)
-            touched = Lookup.store(news.select("run_id").distinct())
-            summary = _summarize(touched.join_to(events.read(), ["run_id"], "left_semi"))
-            progress.upsert(summary.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            # The batch must be computed exactly once for its state to be saved, even if it is stored already.
+            blocks.append(materialize(news.withColumn("batch_id", F.lit(batch_id).cast("long"))), batch_id)
 
-    planned = valid_plans(runs).selectExpr("run_id", f"{_PLAN} AS page", "started_at AS at", "total_pages")
-    good = attempts.where((F.col("page") > _PLAN) & if_good(count_records("body")).isNotNull())
-    both = planned.unionByName(good.selectExpr(*PAGE, "logged_at AS at"), allowMissingColumns=True)
-    return start(both.writeStream.foreachBatch(update), lake, "track_runs", every)
+    return start_stateful(_block_progress(runs, attempts), store, lake, "track_runs", every)
 
 
 def run_progress(lake: Lake) -> DataFrame:
     """Each run's planned and received pages, and `ready_at` once none is missing."""
-    return _progress(lake).read().drop("batch_id")
+    ready_at = "CASE WHEN total_pages = 0 THEN started_at WHEN sum(n_received) = total_pages THEN max(received_at) END"
+    runs = _stored_blocks(lake).read().where("total_pages IS NOT NULL").groupBy("run_id", "total_pages", "started_at")
+    return runs.agg(F.sum("n_received").alias("n_received"), F.expr(ready_at).alias("ready_at")).drop("started_at")
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.functions.responses import succeeded
-from lauter.session import scoped_settings
 from lauter.sources.lake import Lake
 from lauter.sources.stored_table import StoredTable
 from lauter.sources.tables import stream_table
-from lauter.streaming.running import start, wait_for
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from lauter.streaming.running import start_stateful, wait_for
 
 
 def _hours(lake: Lake) -> StoredTable:
@@ -70,9 +62,7 @@ def monitor_health(
     def add(sightings: DataFrame, batch_id: int) -> None:
         hours.apply_batch(batch_id, lambda stored: _add_up(sightings.unionByName(stored)))
 
-    writer = _first_sightings(probes, forget_after).writeStream.outputMode("update").foreachBatch(add)
-    with scoped_settings(lake.spark, _STATE_ON_DISK):
-        return start(writer, lake, "monitor_health", every)
+    return start_stateful(_first_sightings(probes, forget_after), add, lake, "monitor_health", every)
 
 
 def hourly_health(lake: Lake) -> DataFrame:

@@ -9,15 +9,15 @@ from lauter.functions.rows import evaluated_once
 from lauter.operators.grouping import latest
 from lauter.plans.pages import if_good
 from lauter.sources.lake import Lake
-from lauter.sources.stored_table import KeyedTable
+from lauter.sources.stored_table import ChangeLog
 from lauter.sources.tables import PAGE, stream_table
 from lauter.streaming.running import start, wait_for
 
 
-def _standing_pages(lake: Lake) -> KeyedTable:
+def _standing_pages(lake: Lake) -> ChangeLog:
     """Bronze with one row per page, so that a shorter or empty retry replaces the page's records whole."""
     schema = f"run_id bigint, page int, response_id bigint, records array<{lake.spec.bronze_schema.simpleString()}>"
-    return KeyedTable(lake, "bronze_pages", schema, PAGE, rank="response_id")
+    return ChangeLog(lake, "bronze_pages", schema, PAGE, rank="response_id")
 
 
 def land_pages(attempts: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -25,7 +25,7 @@ def land_pages(attempts: DataFrame, lake: Lake, every: str | None = None) -> Str
     table = _standing_pages(lake)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(latest(batch, PAGE, ["response_id"]), batch_id)
+        table.append(latest(batch, PAGE, ["response_id"]), batch_id)
 
     records = evaluated_once(if_good(parse_records("body", lake.spec.fields)))
     good = attempts.select(*PAGE, "response_id", records.alias("records")).where("records IS NOT NULL")

@@ -5,7 +5,7 @@ which suits a scheduler. Given `every`, such as '5 minutes', it keeps running. E
 progress lies in the lake, and the next start goes on from there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +14,13 @@ from lauter.session import scoped_settings
 from lauter.sources.formats import PARQUET_OPTIONS, spreading_small_writes
 from lauter.sources.lake import Lake
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, lake: Lake, job: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that keeps its progress in the lake under the name `job`."""
@@ -21,6 +28,14 @@ def start(writer: DataStreamWriter, lake: Lake, job: str, every: str | None = No
     return triggered.start(checkpointLocation=f"{lake.path('checkpoints')}/{job}")
 
 
+def start_stateful(
+    updates: DataFrame, store: Callable[[DataFrame, int], None], lake: Lake, job: str, every: str | None = None
+) -> StreamingQuery:
+    """`start` a stream whose state lies on disk, and hand each micro-batch's updates to `store` with its id."""
+    with scoped_settings(lake.spark, _STATE_ON_DISK):
+        return start(updates.writeStream.outputMode("update").foreachBatch(store), lake, job, every)
+
+
 def start_appending(
     rows: DataFrame, lake: Lake, part: str, keys: Sequence[str], job: str, every: str | None = None
 ) -> StreamingQuery:

@@ -1,42 +1,60 @@
 """Counts by country and type in which a brewery moves when its type or country changes."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lauter.operators.cleaning import clean
-from lauter.operators.grouping import count_rows, latest
 from lauter.sources.lake import Lake
-from lauter.sources.stored_table import KeyedTable, StoredTable
+from lauter.sources.stored_table import StoredTable
 from lauter.sources.tables import stream_table
-from lauter.streaming.running import start, wait_for
+from lauter.streaming.running import start_stateful, wait_for
 
 _GROUP = ("country", "brewery_type")
-_RECENCY = ("snapshot_date", "row_id")
+_COUNTS = "country string, brewery_type string, n bigint"
+_CURRENT_ROW = "day int, row_id bigint, country string, brewery_type string"
 
 
-def _breweries(lake: Lake) -> KeyedTable:
-    schema = "id string, snapshot_date date, row_id bigint, country string, brewery_type string"
-    return KeyedTable(lake, "current_types", schema, ["id"], rank=f"struct({', '.join(_RECENCY)})")
+def _counts(lake: Lake) -> StoredTable:
+    return StoredTable(lake, "type_counts", _COUNTS)
 
 
-def _counts(lake: Lake) -> StoredTable:
-    return StoredTable(lake, "type_counts", "country string, brewery_type string, n bigint")
+def _newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per id and Arrow batch, so that a hot id is thinned out before the shuffle."""
+    for batch in batches:
+        newest_first = batch.sort_by([("day", "descending"), ("row_id", "descending")])
+        yield newest_first.filter(~newest_first["id"].to_pandas().duplicated().to_numpy())
+
+
+def _move_brewery(_: tuple[str], updates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember an id's newest row. If that is in another group than before, count it out of one and into the other."""
+    known = [tuple(state.get)] if state.exists else []
+    offered = (tuple(row[1:]) for frame in updates for row in frame.to_numpy())
+    newest = max([*known, *offered], key=lambda row: row[:2])
+    state.update(newest)
+    if not known or known[0][2:] != newest[2:]:
+        yield pd.DataFrame([*((*row[2:], -1) for row in known), (*newest[2:], 1)], columns=[*_GROUP, "n"])
 
 
 def track_type_counts(rows: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep each id's newest country and type, and the counts of them, current.
+    """Keep the counts current. Spark's state holds each id's newest row, and only its moves change the counts."""
+    counts = _counts(lake)
 
-    The counts are taken from the stored ids and not adjusted by differences, so a batch that is
-    repeated after a stop cannot count anything twice.
-    """
-    breweries, counts = _breweries(lake), _counts(lake)
+    def add(moves: DataFrame, batch_id: int) -> None:
+        def add_to(stored: DataFrame) -> DataFrame:
+            return moves.unionByName(stored).groupBy(*_GROUP).agg(F.sum("n").alias("n")).where("n > 0")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        breweries.upsert(clean(latest(batch, ["id"], _RECENCY), lake.spec), batch_id)
-        counts.write(count_rows(breweries.read(), _GROUP, "n"))
+        counts.apply_batch(batch_id, add_to)
 
-    updates = rows.where("id IS NOT NULL").select("id", *_RECENCY, *_GROUP)
-    return start(updates.writeStream.foreachBatch(update), lake, "track_type_counts", every)
+    updates = rows.where("id IS NOT NULL").select("id", F.unix_date("snapshot_date").alias("day"), "row_id", *_GROUP)
+    by_id = clean(updates.mapInArrow(_newest_in_batches, updates.schema), lake.spec).groupBy("id")
+    moves = by_id.applyInPandasWithState(_move_brewery, _COUNTS, _CURRENT_ROW, "update", GroupStateTimeout.NoTimeout)
+    return start_stateful(moves, add, lake, "track_type_counts", every)
 
 
 def type_counts(lake: Lake) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.session import scoped_settings
-from lauter.sources import formats
+from lauter.sources import formats, stored_table
 from lauter.sources.object_store import ObjectStore
 from lauter.sources.scratch import materialize, shared_folder
-from lauter.sources.stored_table import MAX_SMALL_SEGMENTS, KeyedTable, StoredTable
+from lauter.sources.stored_table import ChangeLog, StoredTable
 from lauter.sources.tables import small_frame
 from tests.support import file_stamps
 
@@ -59,47 +59,34 @@ def test_a_repeated_batch_starts_from_the_same_content(spark, lake):
         assert sorted(row.id for row in table.read().collect()) == list(range(batch_id + 1))
 
 
-def test_a_stop_in_the_middle_of_publishing_is_made_good_by_the_next_upsert(spark, lake, monkeypatch):
-    def lose_the_segments_and_stop():
-        spark.range(0).write.parquet(lake.path("current"), mode="overwrite")
-        raise InterruptedError
+def test_a_batch_writes_only_its_own_rows(spark, lake):
+    table = ChangeLog(lake, "current", "key long, version int", ["key"], rank="version")
+    table.append(spark.range(200_000).selectExpr("id AS key", "5 AS version"), 0)
+    first = file_stamps(lake.path("current"))
+    updates = spark.range(100).selectExpr("id * 2000 AS key", "int(id % 2 * 9) AS version")
+    table.append(updates, 1)
 
-    schema = "key string, version int"
-    table = KeyedTable(lake, "current", schema, ["key"], rank="version")
-    table.upsert(small_frame(spark, [("a", 1), ("b", 1)], schema).coalesce(1), 0)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_publish", lose_the_segments_and_stop)
-        table.upsert(small_frame(spark, [("a", 2)], schema), 1)
-    table.upsert(small_frame(spark, [("c", 1)], schema), 2)
-    assert sorted(table.read().collect()) == [("a", 2), ("b", 1), ("c", 1)]
+    second = file_stamps(lake.path("current"))
+    assert first.items() <= second.items()
+    assert spark.read.parquet(*(str(file) for file in second.keys() - first if file.suffix == ".parquet")).count() == 100
+    assert dict(table.read().groupBy("version").count().collect()) == {5: 199_950, 9: 50}
+    table.append(updates, 1)
+    assert file_stamps(lake.path("current")) == second
 
 
-def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, lake):
-    table = KeyedTable(lake, "current", "key string, version int", ["key"], rank="version")
-
-    def upsert(batch_id, **versions):
-        table.upsert(small_frame(spark, versions.items(), "key string, version int"), batch_id)
-
-    upsert(0, a=5, b=5)
-    upsert(1, c=5, d=5)
-    oldest = file_stamps(f"{lake.path('current')}/segment=0-0")
-    upsert(2, a=4, b=5, c=6, e=1)
-    assert sorted(table.read().collect()) == [("a", 5), ("b", 5), ("c", 6), ("d", 5), ("e", 1)]
-    assert file_stamps(f"{lake.path('current')}/segment=0-0") == oldest != {}
-
-    everything = file_stamps(lake.path("current"))
-    upsert(2, a=4, b=5, c=6, e=1)
-    assert file_stamps(lake.path("current")) == everything
-
-
-def test_small_batches_do_not_pile_up_files(spark, lake):
+def test_small_batches_do_not_pile_up_files_and_failed_ones_lose_nothing(spark, lake, monkeypatch):
+    monkeypatch.setattr(stored_table, "BATCHES_PER_MERGE", 2)
     schema = "key int, version int"
-    table = KeyedTable(lake, "current", schema, ["key"], rank="version")
-    rows = [(n, 1) for n in range(MAX_SMALL_SEGMENTS + 2)]
-    for batch_id, row in enumerate(rows):
-        table.upsert(small_frame(spark, [row], schema), batch_id)
-    assert sorted(table.read().collect()) == rows
-    assert len(table.read().inputFiles()) == MAX_SMALL_SEGMENTS
+    table, expected = ChangeLog(lake, "current", schema, ["key"], rank="version"), {}
+    for batch_id in range(6):
+        changes = small_frame(spark, [(batch_id % 3, batch_id)], schema)
+        with pytest.raises(Exception, match="executor lost"):
+            table.append(changes.withColumn("version", F.raise_error(F.lit("executor lost")).cast("int")), batch_id)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        table.append(changes, batch_id)
+        expected[batch_id % 3] = batch_id
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert sum("batches-of" in file for file in table.read().inputFiles()) == 2
 
 
 def test_object_store_settings_apply_to_one_bucket_and_hide_the_keys():
