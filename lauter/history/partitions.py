@@ -1,7 +1,6 @@
 """Bringing partitioned silver up to a new snapshot: by replacing all of it, or only what changed."""
 
 from datetime import date, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from lauter.operators.joins import Lookup
 from lauter.plans.silver import write_silver
 from lauter.sources import formats
 from lauter.sources.lake import Lake, run_time
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, scratch_path
 from lauter.sources.tables import read_table
 
 
@@ -27,13 +26,13 @@ def replace_silver(records: DataFrame, lake: Lake, at: datetime | None = None) -
     return both.groupBy(*keys).agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("rows_before", "rows_after")))
 
 
-def plan_partition_changes(snapshots: DataFrame, lake: Lake) -> DataFrame:
+def plan_partition_changes(snapshots: DataFrame, lake: Lake, calendar: Calendar) -> DataFrame:
     """The places that each snapshot creates, rewrites or drops. The first is compared with stored silver.
 
     A place's content is summed up as its row count and the sums of its rows' digests. Sums ignore
     order, notice repeats and are added up inside each task, so no listing is shuffled.
     """
-    keys, digest, calendar = lake.spec.partition_keys, fingerprint(lake.spec.fields), Calendar(snapshots)
+    keys, digest = lake.spec.partition_keys, fingerprint(lake.spec.fields)
     stored = lake.silver(missing_ok=True).drop("transformed_at")
     rows = clean(snapshots.select("snapshot_date", *lake.spec.fields), lake.spec)
     sums = (F.sum(half.cast("decimal(28, 0)")).alias(name) for name, half in digest.items())
@@ -59,30 +58,41 @@ def plan_partition_changes(snapshots: DataFrame, lake: Lake) -> DataFrame:
 def sync_silver(snapshots: DataFrame, lake: Lake, at: datetime | None = None) -> DataFrame:
     """Bring silver up to each snapshot in turn, touching only the places that differ; return the changes.
 
-    The comparison starts from what silver really holds, so a job that stopped halfway can simply be
-    run again. Folders of dropped places move to the lake's `retired` folder and are kept there.
+    Silver remembers the date that it has reached, and older snapshots are skipped. The comparison starts
+    from what silver really holds, so a job that stopped halfway can simply be run again. Folders of
+    dropped places move to the lake's `retired` folder and are kept there.
     """
     lake.require_batch_silver()
     at, keys, silver = run_time(at), lake.spec.partition_keys, lake.path("silver")
-    changes = Lookup.store(plan_partition_changes(snapshots, lake))
-    refined = stamp(clean(snapshots.select("snapshot_date", *lake.spec.fields), lake.spec), at)
-    workload = changes.rows.groupBy("snapshot_date").agg(F.sum("rows_after"), F.expr("count_if(action = 'drop')"))
-    for day, n_rows, n_dropped in sorted(workload.collect()):
-        today = f"snapshot_date = DATE '{day}'"
-        rows = changes.where(today).join_to(refined.where(today).drop("snapshot_date"), keys, "left_semi")
-        if n_rows:
-            formats.write_partitioned(formats.cluster_by(rows, keys), silver, keys, keep_others=True)
-        if n_dropped:
-            _retire(changes.rows.where(f"{today} AND action = 'drop'").select(*keys), lake, day)
-        lake.record_write("silver", n_rows, rows.columns, at, snapshot_date=day, dropped_partitions=n_dropped)
+    if reached := lake.files.read_text(f"{silver}/_SYNCED"):
+        snapshots = snapshots.where(F.col("snapshot_date") >= date.fromisoformat(reached))
+    calendar = Calendar(snapshots)
+    changes = Lookup.store(plan_partition_changes(snapshots, lake, calendar))
+    new_rows = _store_by_date(snapshots, changes, lake)
+    totals = changes.rows.groupBy("snapshot_date").agg(F.sum("rows_after"), F.expr("count_if(action = 'drop')"))
+    workload = {day: work for day, *work in totals.collect()}
+    for day in calendar.dates:
+        if day in workload or not lake.silver_is_finished():
+            (n_rows, n_dropped), today = workload.get(day, (0, 0)), F.col("snapshot_date") == day
+            rows = stamp(new_rows.where(today).drop("snapshot_date"), at)
+            with lake.changing_silver("sync"):
+                if n_rows:
+                    formats.write_partitioned(formats.cluster_by(rows, keys), silver, keys, keep_others=True)
+                if n_dropped:
+                    dropped = changes.rows.where(today).where("action = 'drop'").select(*keys).toLocalIterator()
+                    lake.retire("silver", (formats.partition_folder(place.asDict()) for place in dropped))
+            lake.record_write("silver", n_rows, rows.columns, at, snapshot_date=day, dropped_partitions=n_dropped)
+        lake.files.write_text(f"{silver}/_SYNCED", day.isoformat())
     return changes.rows
 
 
-def _retire(places: DataFrame, lake: Lake, day: date) -> None:
-    archive = f"{lake.path('retired')}/dropped-{day}-{uuid4().hex}"
-    for place in places.toLocalIterator():
-        folder = formats.partition_folder(place.asDict())
-        lake.files.move(f"{lake.path('silver')}/{folder}", f"{archive}/{folder}")
+def _store_by_date(snapshots: DataFrame, changes: Lookup, lake: Lake) -> DataFrame:
+    """The cleaned rows of all changed places, found in one scan and stored so that each day reads only its own."""
+    rows = clean(snapshots.select(*lake.spec.fields, "snapshot_date"), lake.spec)
+    changed = changes.join_to(rows, ["snapshot_date", *lake.spec.partition_keys], "left_semi")
+    path = scratch_path(lake.spark, "changed-places")
+    formats.write_partitioned(changed, path, ["snapshot_date"])
+    return formats.read_partitioned(lake.spark, path, rows.schema)
 
 
 def silver_snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The bronze load: each source's latest complete run, as JSON Lines with a fixed schema."""
+"""The bronze load: each source's latest complete run, as JSON Lines with a fixed schema.
+
+Each loaded line also names its source and run, under keys that readers of the schema do not see.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -8,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.responses import succeeded
-from lauter.operators.grouping import latest
+from lauter.operators.grouping import latest, latest_of_wide
 from lauter.operators.joins import Lookup
 from lauter.plans.metadata import plan_requests, store_plans, stored_plans
-from lauter.plans.pages import last_responses, unpack_records
+from lauter.plans.pages import judge_pages, require_all_ok, unpack_records
 from lauter.plans.runs import failures, judge_runs, screen_runs
 from lauter.sources import formats
 from lauter.sources.lake import Lake, WriteReport, run_time
 from lauter.sources.paged import PagedSource, ReplaySource
 from lauter.sources.scratch import materialize, materialize_measured
-from lauter.sources.stored_table import StoredTable
+from lauter.sources.tables import PAGE
 
 logger = logging.getLogger(__name__)
 
+_ORIGIN = {"source_id": "_source_id", "run_id": "_run_id"}
+
+
+class RunError(RuntimeError):
+    """A strict load met a run that failed before any of its pages was requested."""
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -34,17 +43,33 @@ class LoadReport:
 
 def write_bronze(records: DataFrame, lake: Lake, at: datetime | None = None, **details: object) -> WriteReport:
     """Replace bronze with the records' declared fields."""
-    fields = list(lake.spec.fields)
-    n_rows = formats.write_json(records.select(*fields), lake.path("bronze"))
-    return lake.record_write("bronze", n_rows, fields, at, **details)
+    return _replace_bronze(records.select(*lake.spec.fields), lake, at, **details)
+
+
+def _replace_bronze(lines: DataFrame, lake: Lake, at: datetime | None, **details: object) -> WriteReport:
+    path = lake.path("bronze")
+    old_files = formats.data_files(lake.bronze(), path) if lake.has("bronze") else set()
+    n_rows = formats.replace_json_when_complete(lines, path)
+    # Old files remain only if there are no new lines, or if another job has landed them.
+    lake.retire("bronze", old_files)
+    return lake.record_write("bronze", n_rows, list(lake.spec.fields), at, **details)
 
 
-def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *, gated: bool = False) -> LoadReport:
+def bronze_with_origins(lake: Lake) -> DataFrame:
+    """Bronze with the `source_id` and `run_id` of each record. They are null unless it was loaded from a source."""
+    schema = ", ".join([*(f"{key} bigint" for key in _ORIGIN.values()), lake.spec.bronze_schema.toDDL()])
+    return formats.read_json(lake.spark, lake.path("bronze"), schema).toDF(*_ORIGIN, *lake.spec.fields)
+
+
+def load_bronze(
+    source: PagedSource, lake: Lake, at: datetime | None = None, *, gated: bool = False, strict: bool = False
+) -> LoadReport:
     """Replace the metadata and bronze folders from the source. One failed page rejects its whole run.
 
     With `gated`, a run must pass the gate before its pages are requested, and a source without a
-    complete run keeps the records of its last gated load. If no run at all is complete, an existing
-    bronze stays as it is and the report has no bronze write.
+    complete run keeps the records of its last load. If no run at all is complete, an existing bronze
+    stays as it is and the report has no bronze write. With `strict`, any failed run leaves bronze as it
+    is and raises a `PageError` with the number of its first bad page, or else a `RunError`.
     """
     at = run_time(at)
     screened = screen_runs(source, gated=gated, required=lake.spec.fields)
@@ -54,14 +79,16 @@ def load_bronze(source: PagedSource, lake: Lake, at: datetime | None = None, *,
     plans = stored_plans(lake)
     attempts = source.fetch(plan_requests(plans))
     verdicts, n_failed = _store_verdicts(judge_runs(screened, plans, attempts), lake)
+    if strict and n_failed:
+        _raise_first_failure(verdicts, attempts)
 
     chosen, paging = _latest_complete_runs(verdicts)
     if chosen.n_rows or not lake.has("bronze"):
         pages = _pages_of(chosen, attempts, source.stops_at_success)
-        records = unpack_records(pages.select("source_id", "body"), lake.spec.fields).drop("pos")
-        if gated:
-            records = _with_last_good_data(records, verdicts, lake)
-        writes["bronze"] = write_bronze(records, lake, at, **paging)
+        records = unpack_records(pages.select(*_ORIGIN, "body"), lake.spec.fields).drop("pos")
+        if gated and n_failed and lake.has("bronze"):
+            records = records.unionByName(_records_of_stalled_sources(verdicts, lake))
+        writes["bronze"] = _replace_bronze(records.withColumnsRenamed(_ORIGIN), lake, at, **paging)
     return LoadReport(writes, chosen.n_rows, failures(verdicts), n_failed)
 
 
@@ -77,6 +104,13 @@ def _store_verdicts(verdicts: DataFrame, lake: Lake) -> tuple[DataFrame, int]:
     return formats.read_parquet(lake.spark, path, verdicts.schema), facts["n_failed"]
 
 
+def _raise_first_failure(verdicts: DataFrame, attempts: DataFrame) -> None:
+    bad_pages = verdicts.where("stage = 'pages'").selectExpr("run_id", "first_failed_page AS page")
+    require_all_ok(judge_pages(bad_pages, attempts))
+    run = failures(verdicts).orderBy("run_id").first()
+    raise RunError(f"run {run.run_id} of source {run.source_id} failed at the stage '{run.stage}'")
+
+
 def _latest_complete_runs(verdicts: DataFrame) -> tuple[Lookup, dict[str, object]]:
     """Each source's run to load, and the paging facts of all of them for the bronze report."""
     chosen, facts = materialize_measured(
@@ -95,19 +129,13 @@ def _pages_of(complete_runs: Lookup, attempts: DataFrame, stops_at_success: bool
     planned = complete_runs.join_to(attempts, ["run_id"]).where("page BETWEEN 1 AND total_pages")
     if stops_at_success:
         return planned.where(succeeded())
-    return last_responses(planned, source_id=F.col("source_id"), body=F.col("body"))
-
-
-def _with_last_good_data(fresh: DataFrame, verdicts: DataFrame, lake: Lake) -> DataFrame:
-    """The fresh records plus the stored ones of sources whose runs all failed, stored for next time."""
-    table = StoredTable(lake, "last_good", f"source_id bigint, {lake.spec.bronze_schema.toDDL()}")
-    records = fresh
-    if table.version():
-        sources = verdicts.groupBy("source_id").agg(F.every(F.isnotnull("stage")).alias("stalled"))
-        stalled = Lookup.store(sources.where("stalled"))
-        records = fresh.unionByName(stalled.join_to(table.read(), ["source_id"], "left_semi"))
-    table.write(records)
-    return table.read()
+    return latest_of_wide(planned.select("source_id", *PAGE, "response_id", "body"), PAGE, ["response_id"])
+
+
+def _records_of_stalled_sources(verdicts: DataFrame, lake: Lake) -> DataFrame:
+    """The stored records of the sources whose runs all failed."""
+    sources = verdicts.groupBy("source_id").agg(F.every(F.isnotnull("stage")).alias("stalled"))
+    return Lookup.store(sources.where("stalled")).join_to(bronze_with_origins(lake), ["source_id"], "left_semi")
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:

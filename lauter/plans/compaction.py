@@ -1,7 +1,6 @@
 """Rewriting a silver layer of many small files into few files of bounded size."""
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,35 +13,54 @@ from lauter.sources.lake import Lake, WriteReport
 MAX_FILE_ROWS = 50_000
 FILES_PER_SHARD = 2
 
+_JOB = "compaction"
+
 
 def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS, at: datetime | None = None) -> WriteReport:
     """Give each place at most twice the files it needs, without changing a row.
 
-    The new layer is written beside the old one and takes its place only when it is complete. The
-    old files move to the lake's `retired` folder, where they stay until the lake's owner expires them.
+    Only places with too many or too large files are rewritten. They are written beside the layer, and
+    take their old folders' places when all are complete. The old files move to the lake's `retired`
+    folder, where they stay until the lake's owner expires them. The report counts the rewritten rows.
     """
-    files, live, keys = lake.files, lake.path("silver"), lake.spec.partition_keys
-    draft = f"{live}.compacted"
+    keys, draft = lake.spec.partition_keys, f"{lake.path('silver')}.compacted"
     lake.require_batch_silver()
-    if not files.exists(live) and files.exists(f"{draft}/_SUCCESS"):
-        # An earlier compaction stopped between its two moves.
-        files.move(draft, live)
-
-    silver = lake.silver()
-    places = Lookup.store(count_rows(silver, keys))
-    expected = places.rows.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
-    written = formats.write_partitioned(
-        _shard(silver, places, keys, max_file_rows * FILES_PER_SHARD), draft, keys, max_file_rows=max_file_rows
-    )
-    if written != expected:
-        raise RuntimeError(f"compaction wrote {written} of {expected} rows; {live} was left as it is")
+    if lake.silver_mark() == _JOB:
+        # An earlier compaction stopped between its moves.
+        _swap_in(draft, lake)
 
-    retired = f"{lake.path('retired')}/compacted-{uuid4().hex}"
-    files.move(live, retired)
-    files.move(draft, live)
+    with lake.reading_finished_silver() as silver:
+        in_bounds = f"max_file_rows <= {max_file_rows} AND n_files <= {FILES_PER_SHARD} * ceil(n_rows / {max_file_rows})"
+        places = Lookup.store(_files_by_place(silver, keys).where(f"NOT ({in_bounds})"))
+        if not places.n_rows:
+            return lake.record_write("silver", 0, silver.columns, at, n_partitions=0)
+        shards = _shard(silver, places, keys, max_file_rows * FILES_PER_SHARD)
+        written = formats.write_partitioned(shards, draft, keys, max_file_rows=max_file_rows)
+
+    if written != (expected := places.rows.agg(F.sum("n_rows")).first()[0]):
+        raise RuntimeError(f"compaction wrote {written} of {expected} rows; silver was left as it is")
+    retired = _swap_in(draft, lake)
     return lake.record_write("silver", written, silver.columns, at, n_partitions=places.n_rows, retired=retired)
 
 
+def _swap_in(draft: str, lake: Lake) -> str:
+    """Replace each place that is still in `draft`, and return where the old folders went."""
+    drafted = formats.read_partitioned(lake.spark, draft, lake.spec.silver_schema)
+    folders = {file.rpartition("/")[0] for file in formats.data_files(drafted, draft)}
+    with lake.changing_silver(_JOB):
+        retired = lake.retire("silver", folders)
+        lake.files.move_all(folders, draft, lake.path("silver"))
+    return retired
+
+
+def _files_by_place(silver: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each place's rows, files and rows in its fullest file. Only the footers of the files are read."""
+    per_file = count_rows(silver, [*keys, F.col("_metadata.file_name")], "file_rows")
+    return per_file.groupBy(*keys).agg(
+        F.sum("file_rows").alias("n_rows"), F.count("*").alias("n_files"), F.max("file_rows").alias("max_file_rows")
+    )
+
+
 def _shard(silver: DataFrame, places: Lookup, keys: tuple[str, ...], shard_rows: int) -> DataFrame:
     """Cut each place into as few shards as its size allows. A row's position in its file picks its shard."""
     positioned = silver.withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
@@ -53,9 +71,6 @@ def _shard(silver: DataFrame, places: Lookup, keys: tuple[str, ...], shard_rows:
 def file_layout(lake: Lake) -> DataFrame:
     """For each place in silver: its rows, distinct ids and files, and the rows of its fullest file."""
     keys, silver = lake.spec.partition_keys, lake.silver()
-    per_file = count_rows(silver, [*keys, F.col("_metadata.file_name")], "file_rows")
-    layout = per_file.groupBy(*keys).agg(
-        F.sum("file_rows").alias("n_rows"), F.count("*").alias("n_files"), F.max("file_rows").alias("max_file_rows")
-    )
+    layout = _files_by_place(silver, keys)
     ids = silver.groupBy(*keys).agg(F.count_distinct("id").alias("n_ids"))
     return join_null_safe(layout, ids, keys).select(*keys, "n_rows", "n_ids", "n_files", "max_file_rows")

@@ -8,6 +8,7 @@ from lauter.operators.grouping import distinct_by
 from lauter.plans.silver import lake_with_silver
 from lauter.sources import formats
 from lauter.sources.lake import Lake, WriteReport
+from lauter.sources.scratch import materialize
 from lauter.spec import BREWERIES, DatasetSpec
 
 
@@ -24,8 +25,10 @@ def write_gold(summary: DataFrame, lake: Lake, at: datetime | None = None) -> Wr
 
 
 def publish_gold(lake: Lake, at: datetime | None = None) -> WriteReport:
-    """Recompute gold from the lake's silver."""
-    return write_gold(summarize(lake.silver(), lake.spec), lake, at)
+    """Recompute gold from the lake's silver. An unfinished silver is an error and leaves gold as it is."""
+    with lake.reading_finished_silver() as silver:
+        summary = materialize(summarize(silver, lake.spec))
+    return write_gold(summary, lake, at)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Page responses: which one stands for a page, whether it is good, and the records in it.
 
 A response is good if its status is no error and its body is a JSON array of only objects. Bodies
-are nearly all of a log's bytes, so they are summarized before any shuffle unless every field is needed.
+are nearly all of a log's bytes, so they are summarized before any shuffle. Where every field is needed,
+only the bodies of pages that came more than once are shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.json_text import count_records, parse_records
 from lauter.functions.responses import succeeded
-from lauter.operators.grouping import latest
+from lauter.operators.grouping import latest, latest_of_wide
 from lauter.plans.metadata import plan_requests, valid_plans
 from lauter.sources.paged import PagedSource, ReplaySource
 from lauter.sources.scratch import materialize_measured
@@ -20,7 +21,7 @@ from lauter.spec import RECORD_FIELDS
 
 
 class PageError(RuntimeError):
-    """A strict scan met a planned page that it could not read."""
+    """A strict scan or load met a planned page that it could not read."""
 
     def __init__(self, run_id: int, page: int, outcome: str, status: int | None, error: str | None) -> None:
         super().__init__(f"page {page} of run {run_id} failed: {outcome} (status {status}, error {error})")
@@ -52,10 +53,15 @@ def scan_pages(source: PagedSource, *, strict: bool = False) -> DataFrame:
     Failed pages are rows like any other. With `strict`, the first of them raises `PageError` instead.
     """
     requests = plan_requests(valid_plans(source.runs()))
+    pages = judge_pages(requests, source.fetch(requests))
+    return require_all_ok(pages) if strict else pages
+
+
+def judge_pages(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The `outcome` of the last attempt at each requested page."""
     answer = F.struct("status", "error", if_good(count_records("body")).alias("n_records"))
     answered = (
-        source.fetch(requests)
-        .select(*PAGE, "response_id", answer.alias("answer"))
+        attempts.select(*PAGE, "response_id", answer.alias("answer"))
         .groupBy(*PAGE)
         .agg(F.count_distinct("response_id").alias("n_attempts"), F.max_by("answer", "response_id").alias("last"))
         .select(*PAGE, "n_attempts", "last.*")
@@ -67,13 +73,13 @@ def scan_pages(source: PagedSource, *, strict: bool = False) -> DataFrame:
         .when(F.isnull("n_records"), "bad_body")
         .otherwise("ok")
     )
-    pages = requests.join(answered, list(PAGE), "left").select(
+    return requests.join(answered, list(PAGE), "left").select(
         *PAGE, F.zeroifnull("n_attempts").alias("n_attempts"), "status", "error", outcome.alias("outcome"), "n_records"
     )
-    return _require_all_ok(pages) if strict else pages
 
 
-def _require_all_ok(pages: DataFrame) -> DataFrame:
+def require_all_ok(pages: DataFrame) -> DataFrame:
+    """The judged pages, unless one of them failed. The first that did is raised as a `PageError`."""
     first_failure = F.expr("min(if(outcome != 'ok', struct(run_id, page, outcome, status, error), null))")
     stored, facts = materialize_measured(pages, first_failure=first_failure)
     if facts["first_failure"]:
@@ -95,5 +101,5 @@ def flatten_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per record of each distinct response, also of those that a later attempt replaced.
     """
-    answered = read_table(spark, data_dir, "api_pages").where(succeeded())
-    return unpack_records(answered.select("response_id", *PAGE, "body").distinct())
+    answered = read_table(spark, data_dir, "api_pages", spread=True).where(succeeded())
+    return unpack_records(latest_of_wide(answered.select("response_id", *PAGE, "body"), ["response_id"], PAGE))

@@ -16,22 +16,25 @@ from lauter.sources.paged import PagedSource, ReplaySource
 from lauter.sources.tables import read_table, small_frame
 
 
-def load_silver(source: PagedSource, lake: Lake, at: datetime | None = None, *, gated: bool = False) -> LoadReport:
+def load_silver(
+    source: PagedSource, lake: Lake, at: datetime | None = None, *, gated: bool = False, strict: bool = False
+) -> LoadReport:
     """Load bronze from the source and, if that wrote bronze, rebuild silver from the stored files."""
     at = run_time(at)
-    report = load_bronze(source, lake, at, gated=gated)
+    report = load_bronze(source, lake, at, gated=gated, strict=strict)
     if "bronze" not in report.writes:
         return report
     return replace(report, writes={**report.writes, "silver": write_silver(lake.bronze(), lake, at)})
 
 
-def refresh(source: PagedSource, lake: Lake, at: datetime | None = None) -> LoadReport:
+def refresh(source: PagedSource, lake: Lake, at: datetime | None = None, *, strict: bool = False) -> LoadReport:
     """The daily job: gate every source, load bronze, refine silver and publish gold.
 
-    A source that fails keeps its earlier data. If all fail, the three layers are left untouched.
+    A source that fails keeps its earlier data. If all fail, the three layers are left untouched. With
+    `strict`, they are also left untouched if only one fails, and its failure is raised.
     """
     at = run_time(at)
-    report = load_silver(source, lake, at, gated=True)
+    report = load_silver(source, lake, at, gated=True, strict=strict)
     if "silver" not in report.writes:
         return report
     return replace(report, writes={**report.writes, "gold": publish_gold(lake, at)})

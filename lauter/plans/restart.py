@@ -1,10 +1,10 @@
 """A refresh that can be started again after a stop and then does only what is left."""
 
+import hashlib
 import json
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ class Seal:
 class ResumableRefresh:
     """Takes one delivery, named by `refresh_id`, through the layers in as many attempts as needed.
 
-    A layer's seal is written last and lies inside the layer's folder, so any later overwrite takes
-    it away. A half-written layer, or one built from other data, therefore never counts as finished.
+    A layer's seal is written last and its token is a digest of the layer's file names, so any later write
+    breaks it. A half-written layer, or one built from other data, therefore never counts as finished.
     """
 
     def __init__(self, lake: Lake, refresh_id: str) -> None:
@@ -45,7 +45,7 @@ class ResumableRefresh:
         for layer in LAYERS:
             text = self._lake.files.read_text(self._seal_path(layer))
             seal = Seal(**json.loads(text)) if text else None
-            if seal is None or seal.built_from != upstream:
+            if seal is None or seal.built_from != upstream or seal.token != self._token(layer, upstream):
                 break
             seals[layer], upstream = seal, seal.token
         return seals
@@ -66,7 +66,7 @@ class ResumableRefresh:
                 writes += written
                 if not complete:
                     break
-                seals[layer] = Seal(uuid4().hex, upstream, attempt)
+                seals[layer] = Seal(self._token(layer, upstream), upstream, attempt)
                 self._lake.files.write_text(self._seal_path(layer), json.dumps(asdict(seals[layer])))
             upstream = seals[layer].token
         return writes
@@ -82,6 +82,10 @@ class ResumableRefresh:
         load = load_bronze(origin, self._lake, at, gated=True)
         return list(load.writes.values()), load.n_loaded_sources > 0
 
+    def _token(self, layer: str, upstream: str) -> str:
+        names = sorted(file.rpartition("/")[2] for file in getattr(self._lake, layer)().inputFiles())
+        return hashlib.sha256(json.dumps([upstream, names]).encode()).hexdigest()
+
     def _seal_path(self, layer: str) -> str:
         return f"{self._lake.path('gold_table' if layer == 'gold' else layer)}/_SEAL"
 

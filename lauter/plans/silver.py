@@ -1,6 +1,7 @@
 """Silver: every bronze row, cleaned and stamped, as Parquet partitioned by place."""
 
 from datetime import datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,38 @@ def refine(records: DataFrame, spec: DatasetSpec = BREWERIES, at: datetime | Non
 
 
 def write_silver(records: DataFrame, lake: Lake, at: datetime | None = None) -> WriteReport:
-    """Refine raw records and replace all of silver with them. The report carries the stored timestamp."""
-    # Spark would notice this only after it has emptied the old layer.
+    """Refine raw records and replace all of silver with them. The report carries the stored timestamp.
+
+    The old silver stays until all new files are complete, so a failed write loses nothing. Places that
+    are no longer listed move to the lake's `retired` folder.
+    """
+    lake.require_batch_silver()
     lake.files.require_unicode_names(lake.path("silver"))
     at, keys = run_time(at), lake.spec.partition_keys
     rows = refine(records, lake.spec, at)
-    n_rows = formats.write_partitioned(formats.cluster_by(rows, keys), lake.path("silver"), keys)
+    was_finished, old_files = lake.silver_is_finished(), lake.silver_files()
+    with lake.changing_silver("rewrite"):
+        try:
+            n_rows = formats.write_partitioned(formats.cluster_by(rows, keys), lake.path("silver"), keys, keep_others=True)
+        except Exception:
+            if was_finished and lake.silver_files() == old_files:
+                lake.mark_silver_finished()
+            raise
+        if old_files:
+            lake.retire("silver", _outermost_stale_folders(old_files, lake.silver_files() - old_files))
     return lake.record_write("silver", n_rows, rows.columns, at, partition_by=keys)
 
 
+def _outermost_stale_folders(old_files: set[str], new_files: set[str]) -> list[str]:
+    """The folders with only old files, so that a whole country goes in one move."""
+
+    def folders(files: set[str]) -> set[PurePosixPath]:
+        return {folder for file in files for folder in PurePosixPath(file).parents[:-1]}
+
+    stale = folders(old_files) - folders(new_files)
+    return [str(folder) for folder in stale if folder.parent not in stale]
+
+
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose silver holds the data folder's records."""
     lake = Lake.scratch(spark)

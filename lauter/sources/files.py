@@ -1,8 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from itertools import batched
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 
 # Spark's default for `spark.sql.files.openCostInBytes`, below which it cuts no file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_MOVES_AT_ONCE = 16
 
 
 class Files:
@@ -98,6 +101,17 @@ class Files:
         if not system.rename(self._path(source), located):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, names: Iterable[str], source: str, target: str) -> None:
+        """`move` those of the relative paths that exist from one folder to another, several at a time."""
+
+        def move_one(name: str) -> None:
+            if self.exists(f"{source}/{name}"):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            for some in batched(names, 64 * _MOVES_AT_ONCE):
+                list(pool.map(move_one, some))
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A fresh folder under `parent` that scans ignore and that lasts as long as the block."""

@@ -1,9 +1,11 @@
 """Reading and writing the file formats of the layers. Writers count their rows as they write them."""
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from lauter.session import scoped_settings
 from lauter.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 PARQUET_OPTIONS = {
     # Most fields are nearly unique. A small limit ends the hopeless attempt at a dictionary for them early.
     "parquet.dictionary.page.size": str(32 << 10),
@@ -43,7 +47,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
     Without a schema, one is inferred: that costs a pass, and fields that are always null are lost.
     """
-    return spark.read.json(path, schema=schema, mode="FAILFAST")
+    return spark.read.json(path, schema=schema, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def write_json(rows: DataFrame, path: str) -> int:
@@ -51,6 +55,25 @@ def write_json(rows: DataFrame, path: str) -> int:
     return observed_write(rows, lambda observed: observed.write.json(path, mode="overwrite"))["n_rows"]
 
 
+def replace_json_when_complete(rows: DataFrame, path: str) -> int:
+    """`write_json` that leaves the old lines in place until the new ones, which may come from them, are complete.
+
+    Spark offers that only for partitions, so all lines lie in one, named `snapshot=current`.
+    """
+
+    def write(observed: DataFrame) -> None:
+        writer = observed.withColumn("snapshot", F.lit("current")).write.partitionBy("snapshot")
+        writer.option("partitionOverwriteMode", "dynamic").json(path, mode="overwrite")
+
+    return observed_write(rows, write)["n_rows"]
+
+
+def data_files(rows: DataFrame, root: str) -> set[str]:
+    """The files of a scan of `root`, relative to it. They come from the listing that the scan has made anyway."""
+    depth = len(re.split("/+", root))
+    return {"/".join(re.split("/+", unquote(file))[depth:]) for file in rows.inputFiles()}
+
+
 def export_json(rows: DataFrame, path: str) -> int:
     """Replace one JSON Lines file, spelling out nulls. One task writes it, so this is for summaries."""
     files = Files(rows.sparkSession)
@@ -105,6 +128,8 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A split also cuts the small keys that share the shuffle partition. So this starts from many
     partitions, and lets Spark merge the small ones.
     """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        logger.warning("adaptive execution is off, so rows are not clustered and each task writes a file for each key")
     n_partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_CLUSTERS)
     return rows.hint("rebalance", n_partitions, *keys)
 

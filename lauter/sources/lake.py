@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Self
@@ -23,20 +24,18 @@ LAYOUT = {
     "metadata": "raw/{name}/metadata/",
     "bronze": "raw/{name}/api/",
     "bronze_pages": "raw/{name}/pages/",
-    "last_good": "raw/{name}/last_good/",
+    "logs": "raw/{name}/logs/",
     "rejected_records": "quarantine/{name}/records/",
     "damaged_lines": "quarantine/{name}/lines/",
     "silver": "silver/{name}/",
     "snapshots": "silver/{name}_snapshots/",
     "current": "silver/{name}_current/",
-    "current_types": "silver/{name}_current_types/",
     "versions": "silver/{name}_versions/",
     "gold": "gold/{name}/by_location.json",
     "gold_table": "gold/{name}/table/",
     "type_counts": "gold/{name}/type_counts/",
     "id_sketches": "gold/{name}/id_sketches/",
     "run_verdicts": "monitoring/{name}/run_verdicts/",
-    "run_events": "monitoring/{name}/run_events/",
     "run_progress": "monitoring/{name}/run_progress/",
     "hourly_health": "monitoring/{name}/hourly_health/",
     "journal": "monitoring/{name}/journal/",
@@ -44,6 +43,12 @@ LAYOUT = {
     "retired": "retired/{name}/",
 }
 
+_FINISHED = "finished "
+
+
+class UnfinishedSilverError(RuntimeError):
+    """A job is changing silver, or has stopped halfway."""
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -105,6 +110,47 @@ class Lake:
         if self.silver_is_streamed():
             raise ValueError(f"{self.path('silver')} belongs to a stream, so its files cannot be changed one by one")
 
+    def silver_files(self) -> set[str]:
+        """The data files of silver, relative to its folder."""
+        return formats.data_files(self.silver(missing_ok=True), self.path("silver"))
+
+    def silver_mark(self) -> str | None:
+        """The name of the job that is changing silver, or else a token that differs after each change."""
+        return self.files.read_text(f"{self.path('silver')}/_COMMIT")
+
+    @contextmanager
+    def changing_silver(self, job: str) -> Iterator[None]:
+        """Mark silver as unfinished until the block has succeeded."""
+        self.files.write_text(f"{self.path('silver')}/_COMMIT", job)
+        yield
+        self.mark_silver_finished()
+
+    def mark_silver_finished(self) -> None:
+        self.files.write_text(f"{self.path('silver')}/_COMMIT", _FINISHED + uuid4().hex)
+
+    def silver_is_finished(self) -> bool:
+        """Whether silver exists and no batch job is in the middle of changing it."""
+        mark = self.silver_mark()
+        return self.has("silver") if mark is None else mark.startswith(_FINISHED)
+
+    @contextmanager
+    def reading_finished_silver(self) -> Iterator[DataFrame]:
+        """Silver for the block to read. It is an error if a job was changing silver at any time meanwhile."""
+        mark = self.silver_mark()
+        if not self.silver_is_finished():
+            raise UnfinishedSilverError(f"no finished silver at {self.path('silver')}")
+        try:
+            yield self.silver()
+        finally:
+            if self.silver_mark() != mark:
+                raise UnfinishedSilverError(f"{self.path('silver')} changed while it was read")
+
+    def retire(self, part: str, names: Iterable[str]) -> str:
+        """Move files or folders of a part to a new folder under `retired`, where they stay, and return that."""
+        archive = f"{self.path('retired')}/{part}-{uuid4().hex}"
+        self.files.move_all(names, self.path(part), archive)
+        return archive
+
     def gold(self) -> DataFrame:
         """Gold from its files, which also works in a session whose catalog has not seen the table."""
         return self.spark.read.parquet(self.path("gold_table"))

@@ -4,6 +4,8 @@ A new snapshot also takes rows away, which no running aggregate could follow. So
 tells that a write has finished, and gold is recomputed from the snapshot as it is stored.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +16,22 @@ from lauter.operators.cleaning import clean, stamp
 from lauter.plans.gold import publish_gold, summarize, write_gold
 from lauter.plans.silver import write_silver
 from lauter.sources import formats
-from lauter.sources.lake import Lake
+from lauter.sources.lake import Lake, UnfinishedSilverError
+from lauter.sources.scratch import disposable_scratch
 from lauter.sources.tables import read_table, small_frame, stream_table
 from lauter.streaming.running import start, start_appending, wait_for
 
 
 def follow_silver(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Republish gold when the lake's journal shows that a batch job has finished writing silver."""
+    """Republish gold when the lake's journal shows that a batch job has finished writing silver.
+
+    If the next job is already changing silver, gold waits for that job's own entry.
+    """
 
     def republish(writes: DataFrame, _: int) -> None:
         if writes.count():
-            publish_gold(lake)
+            with suppress(UnfinishedSilverError), disposable_scratch(lake.spark):
+                publish_gold(lake)
 
     silver_writes = lake.spark.readStream.text(f"{lake.path('journal')}/silver-*.json")
     return start(silver_writes.writeStream.foreachBatch(republish), lake, "follow_silver", every)

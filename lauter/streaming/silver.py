@@ -18,8 +18,8 @@ from lauter.streaming.running import start, start_appending, wait_for
 
 
 def _arriving_lines(lake: Lake) -> DataFrame:
-    files = lake.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(lake.path("bronze"), lineSep="\n")
-    return files.toDF("line")
+    files = lake.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
+    return files.text(lake.path("bronze"), lineSep="\n").toDF("line")
 
 
 def refine_arrivals(lake: Lake, every: str | None = None, at: datetime | None = None) -> StreamingQuery:

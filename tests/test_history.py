@@ -44,6 +44,23 @@ def test_syncing_ends_with_the_newest_snapshot(spark, lake, awkward_dir):
     expected = [silver_row(row) for row in rows if row["snapshot_date"] == newest]
     assert_same_rows(lake.silver().drop("transformed_at"), expected)
 
+    files = lake.silver_files()
+    assert sync_silver(read_table(spark, awkward_dir, "brewery_snapshots"), lake).isEmpty()
+    assert lake.silver_files() == files
+
+
+def test_a_sync_does_not_scan_its_input_once_per_day(spark, lake):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    history = snapshots(spark, {n: [record(name=f"day {n}")] for n in range(1, 8)})
+    assert sync_silver(history.mapInArrow(counting, history.schema), lake).count() == 7
+    assert n_read.value == 3 * 7
+
 
 def test_a_daily_sync_touches_only_what_changed(spark, lake):
     shifted = record(city="shifted", address_1="x")

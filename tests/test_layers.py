@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.plans import compaction, explore
-from lauter.plans.bronze import bronze_load
+from lauter.plans.bronze import bronze_load, write_bronze
+from lauter.plans.gold import publish_gold
 from lauter.plans.refresh import layer_write_report, raw_to_silver, write_layers
 from lauter.plans.restart import ResumableRefresh
 from lauter.plans.silver import refine, silver_refine, write_silver
 from lauter.sources import formats
 from lauter.sources.files import Files
-from lauter.sources.lake import Lake
+from lauter.sources.lake import Lake, UnfinishedSilverError
 from lauter.spec import PLACE, RECORD_FIELDS, DatasetSpec
 from lauter.sql_checks import expected_sql
 from tests.support import (
@@ -69,10 +70,34 @@ def test_a_second_refresh_replaces_every_layer(spark, lake):
     exported = local(lake.path("gold"))
     assert list(map(json.loads, exported.read_text().splitlines())) == [{"country": None, "unique_types": 0}]
     assert rows_of(spark.table("breweries_by_country")) == [{"country": None, "unique_types": 0}]
-    assert not list(local(lake.root).rglob("country=gone")) and not list(local(lake.root).rglob("_temporary*"))
+    assert [folder.parents[1] for folder in local(lake.root).rglob("country=gone")] == [local(lake.path("retired"))]
+    assert not list(local(lake.root).rglob("_temporary*"))
     assert lake.bronze().count() == 1
 
 
+def test_failed_writes_leave_the_old_layers_readable(spark, lake):
+    write_layers(listings(spark, record("old")), lake)
+    with pytest.raises(Exception, match="executor lost"):
+        write_bronze(lake.bronze().withColumn("id", F.raise_error(F.lit("executor lost")).cast("string")), lake)
+    with pytest.raises(Exception, match="xxx"):
+        write_silver(listings(spark, record("new"), record("unnameable", city="x" * 300)), lake)
+    assert [[row.id for row in layer.collect()] for layer in (lake.bronze(), lake.silver())] == [["old"], ["old"]]
+    assert publish_gold(lake).num_records == 1
+
+    write_layers(listings(spark), lake)
+    assert lake.bronze().isEmpty() and lake.silver().isEmpty()
+
+
+def test_gold_is_not_published_from_a_silver_that_is_being_changed(spark, lake):
+    write_layers(listings(spark, record()), lake)
+    published = file_stamps(f"{lake.root}/gold")
+    with lake.changing_silver("another job"), pytest.raises(UnfinishedSilverError):
+        publish_gold(lake)
+    assert file_stamps(f"{lake.root}/gold") == published
+    with pytest.raises(UnfinishedSilverError, match="changed while"), lake.reading_finished_silver():
+        write_silver(listings(spark, record()), lake)
+
+
 def test_a_locale_that_cannot_name_places_is_noticed_before_silver_is_emptied(spark, lake):
     write_silver(listings(spark, record()), lake)
     system = spark._jvm.System
@@ -189,9 +214,19 @@ def test_compaction_bounds_the_files_and_keeps_the_rows(lake, fragmented):
     assert sum(row.n_files for row in layout) == len(list(local(lake.path("silver")).rglob("*.parquet")))
 
 
+def test_compaction_rewrites_only_the_places_that_need_it(spark, lake, fragmented):
+    tidy = refine(listings(spark, record(country="Tidy é")), at=START)
+    formats.write_partitioned(tidy, lake.path("silver"), PLACE, keep_others=True)
+    before = lake.silver_files()
+    assert compaction.compact_silver(lake).details["n_partitions"] == 3
+    after = lake.silver_files()
+    assert [file.partition("/")[0] for file in before & after] == ["country=tidy_é"]
+    assert compaction.compact_silver(lake).num_records == 0 and lake.silver_files() == after
+
+
 def test_a_compaction_that_stopped_between_its_moves_loses_nothing(lake, fragmented, monkeypatch):
     def fail_on_second_move(source, target):
-        if target == lake.path("silver"):
+        if target.startswith(lake.path("silver")):
             raise OSError("stopped")
         Files.move(lake.files, source, target)
 

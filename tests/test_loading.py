@@ -5,13 +5,13 @@ import json
 import pytest
 
 from lauter.plans import metadata
-from lauter.plans.bronze import load_bronze
+from lauter.plans.bronze import RunError, load_bronze
 from lauter.plans.pages import PageError, scan_pages
 from lauter.plans.quarantine import load_with_quarantine, rejected_records
-from lauter.plans.refresh import refresh
+from lauter.plans.refresh import load_silver, refresh
 from lauter.plans.runs import audit_runs, failures
 from lauter.sources.paged import ReplaySource
-from tests.support import file_stamps, frame, probe, record, response, rows_of, run, without, write_tables
+from tests.support import file_stamps, frame, local, probe, record, response, rows_of, run, without, write_tables
 
 
 @pytest.fixture
@@ -73,7 +73,18 @@ def test_a_strict_scan_raises_for_the_first_bad_page(replay):
     assert [row.outcome for row in scan_pages(replay([run(1)], pages), strict=True).collect()] == ["ok"]
 
 
-def test_sources_that_fail_keep_the_data_of_an_earlier_refresh(lake, replay):
+def test_a_strict_load_raises_and_leaves_bronze_alone(lake, replay):
+    pages = [response(1, 1, 1, [record("first")]), response(2, 1, 2, "gone", status=404)]
+    load_bronze(replay([run(1)], pages), lake, strict=True)
+    with pytest.raises(PageError, match="page 2 of run 1 failed: http_error .status 404"):
+        load_bronze(replay([run(1, total=3), run(2, 2, total=0)], pages), lake, strict=True)
+    with pytest.raises(RunError, match="'metadata'"):
+        load_bronze(replay([run(1, status=500), run(2, 2, total=0)], pages), lake, strict=True)
+    assert ids(lake.bronze()) == ["first"]
+
+
+@pytest.mark.parametrize("first_load", [refresh, load_silver])
+def test_sources_that_fail_keep_the_data_of_an_earlier_load(lake, replay, first_load):
     def one_day(label, sources, blocked=(), broken=(), emptied=()):
         return replay(
             [run(n, n, total=int(n not in emptied)) for n in sources],
@@ -81,10 +92,11 @@ def test_sources_that_fail_keep_the_data_of_an_earlier_refresh(lake, replay):
             [probe(n, n, n, body=[without(record(), *["phone"] * (n in blocked))]) for n in sources],
         )
 
-    refresh(one_day("monday", [1, 2, 3, 4, 5]), lake)
+    first_load(one_day("monday", [1, 2, 3, 4, 5]), lake)
     report = refresh(one_day("tuesday", [1, 2, 3, 4], blocked=[2], broken=[3], emptied=[4]), lake)
     assert ids(lake.bronze()) == ids(lake.silver()) == ["1 tuesday", "2 monday", "3 monday"]
     assert {row.source_id: row.stage for row in report.failed_runs.collect()} == {2: "contract", 3: "pages"}
+    assert {folder.name for folder in local(lake.path("bronze")).parent.iterdir()} == {"api", "metadata"}
 
     layers = [file_stamps(lake.path(part)) for part in ("bronze", "silver", "gold_table")]
     report = refresh(one_day("wednesday", [1, 2], blocked=[1], broken=[2]), lake)

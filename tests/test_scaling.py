@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from lauter.monitoring.loads import find_repeated_ids, reconcile
 from lauter.monitoring.required_keys import check_runs, key_drift
 from lauter.operators import joins
+from lauter.plans import bronze
 from lauter.plans.gate import gate_runs
 from lauter.plans.gold import summarize
+from lauter.plans.pages import flatten_page_records
 from lauter.plans.silver import refine, write_silver
 from lauter.sources.lake import Lake
 from lauter.sources.tables import read_table
 from lauter.spec import RECORD_FIELDS
-from tests.support import frame, local, plan_of, probe, record, write_tables
+from tests.support import frame, local, plan_of, probe, record, response, run, write_tables
 
 
 def test_refining_needs_neither_a_shuffle_nor_python(spark, sample_dir):
@@ -34,6 +36,21 @@ def test_reports_on_the_logs_never_shuffle_a_body(spark, sample_dir):
         assert shuffled and not any(re.search(r"\bbody#", columns) for columns in shuffled)
 
 
+def test_loads_shuffle_only_the_bodies_that_have_a_rival(spark, tmp_path, monkeypatch):
+    for page in [*range(1, 17), 1]:
+        folder = write_tables(tmp_path, api_pages=[response(page, 1, page, [record()])])
+    write_tables(tmp_path, load_runs=[run(1, total=16)])
+    unpack, loaded = bronze.unpack_records, []
+    monkeypatch.setattr(bronze, "unpack_records", lambda pages, fields: loaded.append(pages) or unpack(pages, fields))
+    bronze.bronze_load(spark, folder)
+
+    for result in (*loaded, flatten_page_records(spark, folder)):
+        plan = plan_of(result)
+        assert len(re.findall(r"\) Exchange\n", plan)) == 1
+        assert re.search(r"(?s)- Exchange.*LeftSemi.*LeftAnti", plan.partition("\n\n")[0])
+        assert result.count() == 16
+
+
 def test_a_table_of_many_files_is_not_shuffled_just_to_spread_it(spark, tmp_path):
     for n in range(16):
         folder = write_tables(tmp_path, api_probes=[probe(n)])

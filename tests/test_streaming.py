@@ -123,6 +123,19 @@ def test_gold_follows_batch_rewrites_of_silver_down_to_an_empty_one(spark, lake)
     assert file_stamps(f"{lake.root}/gold") == published
 
 
+def test_gold_outlasts_a_failed_or_unfinished_rewrite(spark, lake):
+    write_silver(frame(spark, "brewery_records", [record(country="a")]), lake)
+    with pytest.raises(Exception, match="xxx"):
+        write_silver(frame(spark, "brewery_records", [record(country="b", city="x" * 300)]), lake)
+    wait_for(gold.follow_silver(lake))
+    assert exported(lake) == {"a": 1}
+
+    write_silver(frame(spark, "brewery_records", [record(country="c")]), lake)
+    with lake.changing_silver("another job"):
+        wait_for(gold.follow_silver(lake))
+    assert exported(lake) == {"a": 1}
+
+
 def test_a_running_monitor_can_be_told_to_forget_old_hours(spark, lake, tmp_path):
     inbox = write_tables(tmp_path / "inbox", api_probes=[probe(1), probe(2, at=600)])
     query = health.monitor_health(stream_table(spark, inbox, "api_probes"), lake, "1 second", forget_after="2 hours")
