@@ -15,17 +15,19 @@ from lauter.history.changes import store_version_history
 from lauter.history.current import merge_snapshots
 from lauter.history.partitions import sync_silver
 from lauter.insights.levels import store_id_sketches
-from lauter.plans.bronze import last_failures
+from lauter.plans.bronze import RunError, last_failures
 from lauter.plans.compaction import compact_silver
 from lauter.plans.explore import register_views
+from lauter.plans.gate import check_sources
 from lauter.plans.gold import publish_gold
+from lauter.plans.pages import PageError
 from lauter.plans.refresh import refresh
 from lauter.plans.restart import ResumableRefresh
 from lauter.plans.silver import write_silver
 from lauter.session import start_session
 from lauter.sources.http_client import HttpClient
 from lauter.sources.lake import Lake
-from lauter.sources.live import HttpSource
+from lauter.sources.live import TASKS_PER_HOST, HttpSource
 from lauter.sources.object_store import ObjectStore
 from lauter.sources.paged import PagedSource, ReplaySource
 from lauter.sources.scratch import disposable_scratch
@@ -66,7 +68,7 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return ObjectStore(address.netloc, args.s3_endpoint).open_lake(spark, address.path)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> PagedSource:
+def _source(spark: SparkSession, args: argparse.Namespace, log_dir: str | None = None) -> PagedSource:
     if args.logs:
         return ReplaySource(spark, args.logs)
     if args.endpoints:
@@ -74,7 +76,8 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> PagedSource:
     else:
         urls = small_frame(spark, [(url,) for url in set(args.url)], "url string")
         endpoints = urls.selectExpr("xxhash64(url) AS source_id", "url")
-    return HttpSource(endpoints, HttpClient(timeout_seconds=args.timeout), args.max_tasks, args.at)
+    client = HttpClient(timeout_seconds=args.timeout)
+    return HttpSource(endpoints, client, args.at, tasks_per_host=args.tasks_per_host, log_dir=log_dir)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -84,25 +87,38 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _refresh(lake: Lake, args: argparse.Namespace) -> int:
-    """Gate the sources, load bronze, refine silver and publish gold."""
-    source = _source(lake.spark, args)
-    if args.refresh_id:
-        writes = ResumableRefresh(lake, args.refresh_id).run(source, args.attempt, at=args.at)
-    else:
-        writes = refresh(source, lake, args.at).writes.values()
-    for write in writes:
-        print(write.to_json())
-
-    failed = last_failures(lake)
+def _report_failures(failed: DataFrame, heading: str) -> int:
     if not (n_failed := failed.count()):
         return 0
-    print(f"failed runs: {n_failed}, all listed in {lake.path('run_verdicts')}", file=sys.stderr)
+    print(f"{heading}: {n_failed}", file=sys.stderr)
     for failure in failed.take(_FAILURES_SHOWN):
         print(json.dumps(failure.asDict()), file=sys.stderr)
     return EXIT_RUNS_FAILED
 
 
+def _check(args: argparse.Namespace) -> int:
+    """Check that the sources answer and serve the required keys, without loading them."""
+    spark = start_session(args.master)
+    with disposable_scratch(spark):
+        return _report_failures(check_sources(_source(spark, args).probes()).where("NOT passed"), "blocked sources")
+
+
+def _refresh(lake: Lake, args: argparse.Namespace) -> int:
+    """Gate the sources, load bronze, refine silver and publish gold."""
+    source = _source(lake.spark, args, log_dir=lake.path("logs"))
+    try:
+        if args.refresh_id:
+            writes = ResumableRefresh(lake, args.refresh_id).run(source, args.attempt, at=args.at)
+        else:
+            writes = refresh(source, lake, args.at, strict=args.strict).writes.values()
+    except (PageError, RunError) as failure:
+        print(failure, file=sys.stderr)
+        return EXIT_RUNS_FAILED
+    for write in writes:
+        print(write.to_json())
+    return _report_failures(last_failures(lake), f"failed runs, all listed in {lake.path('run_verdicts')}")
+
+
 def _silver(lake: Lake, args: argparse.Namespace) -> None:
     """Rebuild silver from stored bronze."""
     print(write_silver(lake.bronze(), lake).to_json())
@@ -178,15 +194,22 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
         return options
 
-    options = lake_command("refresh", _refresh)
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--url", action="append", help="an endpoint to load; may be repeated")
-    source.add_argument("--endpoints", help="a Parquet table of source_id and url")
-    source.add_argument("--logs", help="a data folder whose request logs are replayed")
-    options.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds, help="seconds per request")
-    options.add_argument("--max-tasks", type=int, help="tasks that may fetch at once")
-    options.add_argument("--at", type=datetime.fromisoformat, help="the time to stamp on the layers")
-    options.add_argument("--refresh-id", help="name this refresh, so that a rerun skips the layers it has finished")
+    def with_source(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--url", action="append", help="an endpoint; may be repeated")
+        source.add_argument("--endpoints", help="a Parquet table of source_id and url")
+        source.add_argument("--logs", help="a data folder whose request logs are replayed")
+        options.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds, help="seconds per request")
+        options.add_argument("--tasks-per-host", type=int, default=TASKS_PER_HOST, help="that may fetch at once")
+        options.add_argument("--at", type=datetime.fromisoformat, help="the time to stamp on runs and layers")
+        return options
+
+    with_source(command("check", _check))
+
+    options = with_source(lake_command("refresh", _refresh))
+    manner = options.add_mutually_exclusive_group()
+    manner.add_argument("--strict", action="store_true", help="change no layer if any run fails, and name its bad page")
+    manner.add_argument("--refresh-id", help="name this refresh, so that a rerun skips the layers it has finished")
     options.add_argument("--attempt", type=int, default=1, help="the try to note on the layers of a named refresh")
 
     lake_command("silver", _silver)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lauter.functions.dates import date_digits, utc_date
 from lauter.functions.json_text import first_record_keys, missing_keys
 from lauter.functions.responses import succeeded
+from lauter.operators.grouping import latest
 from lauter.sources.tables import read_table
 from lauter.spec import RECORD_FIELDS
 
@@ -45,6 +46,11 @@ def gate_runs(runs: DataFrame, probes: DataFrame, required: Sequence[str] = RECO
     return runs.join(last_probes, "run_id", "left").select(*runs.columns, stage.alias("stage"))
 
 
+def check_sources(probes: DataFrame, required: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """The verdict on each source's newest probe: the gate as a job of its own, which loads nothing."""
+    return judge_probes(latest(probes, ["source_id"], ["probed_at", "probe_id"]), required)
+
+
 def source_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each probe whether its source was reachable and served every required key.
 

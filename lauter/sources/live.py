@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import Lookup
-from lauter.sources.http_client import HttpClient
+from lauter.sources import formats
+from lauter.sources.http_client import HttpClient, with_attempt_columns
 from lauter.sources.lake import run_time
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, scratch_path
 from lauter.sources.tables import column_names
 
+REQUESTS_PER_TASK = 500
+TASKS_PER_HOST = 8
+
 
 def _metadata_url(url: Column) -> Column:
     return F.regexp_replace(url, r"^([^?]*?)/?(\?.*)?$", "$1/meta$2")
@@ -29,7 +33,9 @@ class HttpSource:
     `url?page=N&per_page=M`. Answers are stored in the shared folder as they come, so the checks and
     the load see the same data and a lost executor repeats only its unfinished tasks.
 
-    At most `max_tasks * client.connections` requests are in flight.
+    A task makes about `requests_per_task` requests. No more than `tasks_per_host` talk to one host at a
+    time, so a host with more pages than that is fetched in waves. With `log_dir`, every answer is also
+    added to the request logs in that data folder, which a `ReplaySource` can load again.
     """
 
     stops_at_success = True
@@ -38,11 +44,16 @@ class HttpSource:
         self,
         endpoints: DataFrame,
         client: HttpClient | None = None,
-        max_tasks: int | None = None,
         at: datetime | None = None,
+        *,
+        tasks_per_host: int = TASKS_PER_HOST,
+        requests_per_task: int = REQUESTS_PER_TASK,
+        log_dir: str | None = None,
     ) -> None:
         self._client = client or HttpClient()
-        self._max_tasks = max_tasks or endpoints.sparkSession.sparkContext.defaultParallelism
+        self._tasks_per_host = tasks_per_host
+        self._requests_per_task = requests_per_task
+        self._log_dir = log_dir
         source_id, started_at = F.col("source_id").cast("long"), F.lit(run_time(at))
         self._endpoints = Lookup.store(
             endpoints.select(
@@ -56,27 +67,54 @@ class HttpSource:
             raise ValueError("each endpoint needs a source_id of its own, or their pages would be mixed")
 
     def probes(self) -> DataFrame:
-        names = {"response_id": "probe_id", "requested_at": "probed_at"}
-        return self._probe_attempts.withColumnsRenamed(names).select(*column_names("api_probes"))
+        return self._probes
 
     def runs(self) -> DataFrame:
-        answer = [F.max_by(part, "response_id").alias(f"meta_{part}") for part in ("status", "body", "error")]
-        return self._metadata_attempts.groupBy("run_id", "source_id", "started_at").agg(*answer)
+        return self._runs
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         addressed = self._endpoints.join_to(requests.select("run_id", "page", "per_page"), ["run_id"])
-        attempts = self._get(addressed.select("run_id", "page", _page_url(F.col("url")).alias("url")))
-        return attempts.select(*column_names("api_pages"))
+        return self._logged(self._get(addressed.select("run_id", "page", _page_url(F.col("url")).alias("url"))), "api_pages")
 
     @cached_property
-    def _probe_attempts(self) -> DataFrame:
-        return self._get(self._endpoints.rows)
+    def _probes(self) -> DataFrame:
+        names = {"response_id": "probe_id", "requested_at": "probed_at"}
+        return self._logged(self._get(self._endpoints.rows).withColumnsRenamed(names), "api_probes")
 
     @cached_property
-    def _metadata_attempts(self) -> DataFrame:
-        return self._get(self._endpoints.rows.withColumn("url", _metadata_url(F.col("url"))))
+    def _runs(self) -> DataFrame:
+        attempts = self._get(self._endpoints.rows.withColumn("url", _metadata_url(F.col("url"))))
+        answer = [F.max_by(part, "response_id").alias(f"meta_{part}") for part in ("status", "body", "error")]
+        return self._logged(attempts.groupBy("run_id", "source_id", "started_at").agg(*answer), "load_runs")
+
+    def _logged(self, answers: DataFrame, table: str) -> DataFrame:
+        rows = answers.select(*column_names(table))
+        if self._log_dir:
+            formats.parquet_writer(rows).save(f"{self._log_dir}/{table}.parquet", mode="append")
+        return rows
 
     def _get(self, requests: DataFrame) -> DataFrame:
-        attempts = self._client.get_all(requests, self._max_tasks)
-        logged = {"response_id": F.monotonically_increasing_id(), "logged_at": F.current_timestamp()}
-        return materialize(attempts.withColumns(logged))
+        path = scratch_path(requests.sparkSession, "answers")
+        for wave in self._waves(materialize(requests)):
+            attempts = self._client.get_all(wave).withColumn("logged_at", F.current_timestamp())
+            formats.parquet_writer(attempts).save(path, mode="append")
+        schema = with_attempt_columns(requests.schema).add("logged_at", "timestamp")
+        response_id = F.shiftrightunsigned(F.xxhash64("run_id", "url"), 2) + F.col("attempt")
+        return formats.read_parquet(requests.sparkSession, path, schema).withColumn("response_id", response_id)
+
+    def _waves(self, requests: DataFrame) -> list[DataFrame]:
+        """The requests, partitioned into tasks. Each host's are cut into shares, of which a wave takes a few."""
+        hosted = requests.withColumn("host", F.expr("lower(try_parse_url(url, 'HOST'))"))
+        hosts = Lookup.store(hosted.groupBy("host").agg(F.ceil(F.count("*") / self._requests_per_task).alias("n_shares")))
+        shares = hosts.join_to(hosted, ["host"]).selectExpr(
+            "*", "pmod(xxhash64(url), n_shares) AS share", f"share div {self._tasks_per_host} AS wave"
+        )
+        shares = materialize(shares.sortWithinPartitions("wave"))
+        n_cores = requests.sparkSession.sparkContext.defaultParallelism
+        n_tasks = F.greatest(F.ceil(F.count("*") / self._requests_per_task), F.least(F.count("*"), F.lit(n_cores)))
+        return [
+            shares.where(F.col("wave") == wave)
+            .repartitionById(n, F.expr(f"int(pmod(hash(host) + share, {n}))"))
+            .select(*requests.columns)
+            for wave, n in sorted(shares.groupBy("wave").agg(n_tasks).collect()) or [(0, 1)]
+        ]

@@ -44,6 +44,17 @@ def test_failed_runs_show_in_the_exit_status(lake, tmp_path, capsys):
     assert '"stage": "health"' in capsys.readouterr().err
 
 
+def test_sources_can_be_checked_and_loaded_strictly(lake, logs, tmp_path, capsys):
+    assert main(["check", "--logs", logs]) == 0
+    failing = write_tables(tmp_path / "failing", api_probes=[probe(1), probe(2, status=503, at=5)])
+    assert main(["check", "--logs", failing]) == EXIT_RUNS_FAILED
+    assert '"healthy": false' in capsys.readouterr().err
+
+    unanswered = write_tables(tmp_path / "unanswered", load_runs=[run(1)], api_probes=[probe(1, run_id=1)])
+    assert main(["refresh", "--strict", "--lake", lake.root, "--logs", unanswered]) == EXIT_RUNS_FAILED
+    assert "page 1 of run 1 failed" in capsys.readouterr().err and not lake.has("bronze")
+
+
 def test_named_queries_can_be_listed_and_saved(spark, logs, tmp_path, capsys):
     main(["list"])
     assert "source_gate" in capsys.readouterr().out

@@ -9,15 +9,22 @@ from email.message import Message
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
+from lauter.plans.bronze import load_bronze
+from lauter.plans.gate import check_sources
 from lauter.plans.pages import PageError, scan_pages
 from lauter.plans.refresh import refresh
 from lauter.sources.http_client import HttpClient
+from lauter.sources.lake import Lake
 from lauter.sources.live import HttpSource
+from lauter.sources.paged import ReplaySource
 from lauter.sources.tables import small_frame
 from lauter.spec import RECORD_FIELDS
+from tests.support import assert_same_rows, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,7 +43,10 @@ class Endpoints(urllib.request.HTTPHandler):
         self.calls[request.full_url] += 1
         status, body = self.answer(urlsplit(request.full_url), self.calls[request.full_url])
         content = io.BytesIO(json.dumps(body, ensure_ascii=False).encode())
-        answer = addinfourl(content, Message(), request.full_url, status)
+        headers = Message()
+        if "slow" in request.host:
+            headers["Retry-After"] = "30"
+        answer = addinfourl(content, headers, request.full_url, status)
         answer.msg = ""
         return answer
 
@@ -46,7 +56,7 @@ class Endpoints(urllib.request.HTTPHandler):
         assert not (url.hostname == "drifted" and "page" in query), "a blocked source was paged through"
         if url.hostname == "down" or (url.hostname == "flaky" and attempt == 1):
             raise TimeoutError("timed out")
-        if url.hostname == "flaky" and attempt == 2:
+        if url.hostname == "slow" or (url.hostname == "flaky" and attempt == 2):
             return 503, "busy"
         if (url.hostname == "holed" and page == 2) or (url.hostname == "filtered" and query.get("kind") != "all"):
             return 404, "no such page"
@@ -57,23 +67,53 @@ class Endpoints(urllib.request.HTTPHandler):
         return 200, records[(page - 1) * per_page : page * per_page]
 
 
-def source(spark, *urls):
-    def build_opener():
-        return urllib.request.build_opener(urllib.request.ProxyHandler({}), Endpoints())
+def build_opener():
+    return urllib.request.build_opener(urllib.request.ProxyHandler({}), Endpoints())
 
-    client = HttpClient(timeout_seconds=TIMEOUT, backoff_seconds=0, build_opener=build_opener)
-    return HttpSource(small_frame(spark, enumerate(urls), "source_id int, url string"), client, max_tasks=3)
+
+CLIENT = HttpClient(timeout_seconds=TIMEOUT, backoff_seconds=0, build_opener=build_opener)
+
+
+def source(spark, *urls, **options):
+    return HttpSource(small_frame(spark, enumerate(urls), "source_id int, url string"), CLIENT, **options)
 
 
 def test_a_refresh_from_live_endpoints(spark, lake):
     urls = [f"http://{host}/breweries" for host in ("down", "drifted", "holed", "sound", "flaky")]
-    report = refresh(source(spark, *urls, "http://filtered/breweries/?kind=all", "file:///listings"), lake)
+    urls += ["http://filtered/breweries/?kind=all", "file:///listings"]
+    report = refresh(source(spark, *urls, tasks_per_host=1, requests_per_task=2, log_dir=lake.path("logs")), lake)
 
     loaded = sorted((row.country, row.id) for row in lake.silver().collect())
     assert loaded == [(f"{host}_é", str(n)) for host in ("filtered", "flaky", "sound") for n in range(5)]
     failed = {row.source_id: (row.stage, row.first_failed_page) for row in report.failed_runs.collect()}
     assert failed == {0: ("health", None), 1: ("contract", None), 2: ("pages", 2), 6: ("health", None)}
 
+    replayed = Lake.scratch(spark)
+    load_bronze(ReplaySource(spark, lake.path("logs")), replayed, gated=True)
+    assert_same_rows(replayed.bronze(), rows_of(lake.bronze()))
+
+
+def test_endpoints_can_be_checked_without_loading_them(spark):
+    probes = source(spark, *(f"http://{host}/breweries" for host in ("down", "drifted", "flaky"))).probes()
+    verdicts = {row.source_id: (row.passed, row.missing_keys) for row in check_sources(probes).collect()}
+    assert verdicts == {0: (False, None), 1: (False, "street"), 2: (True, "")}
+
+
+def test_tasks_are_sized_by_their_pages_and_limited_per_host(spark):
+    requests = spark.range(3000).selectExpr("concat('http://', if(id < 1000, 'big', concat('h', id % 400)), '/', id) AS url")
+    waves = source(spark, tasks_per_host=4, requests_per_task=100)._waves(requests)
+    tasks = [wave.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("any(url LIKE '%big%')")).collect() for wave in waves]
+    assert [sum(has_big for *_, has_big in wave) for wave in tasks] == [4, 4, 2]
+    sizes = [size for wave in tasks for _, size, _ in wave]
+    assert sum(sizes) == 3000 and max(sizes) < 300
+
+
+def test_a_retry_waits_as_long_as_the_server_asks(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("time.sleep", pauses.append)
+    list(CLIENT.get_batches([pa.record_batch({"url": ["http://slow/breweries"]})]))
+    assert pauses == [30, 30]
+
 
 def test_only_failures_that_may_pass_are_retried(spark):
     pages = scan_pages(source(spark, "http://flaky/breweries", "http://holed/breweries")).collect()
