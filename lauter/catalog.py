@@ -23,7 +23,7 @@ def _is_query(member: object) -> bool:
 def find_queries() -> dict[str, Query]:
     """All queries by name, in the order of their modules."""
     packages = (importlib.import_module(f"lauter.{name}") for name in _PACKAGES)
-    found = (module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    found = (module for each in packages for module in pkgutil.iter_modules(each.__path__, f"{each.__name__}."))
     modules = (importlib.import_module(module.name) for module in found)
     return {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
 

@@ -50,7 +50,9 @@ def parse_strictly(text: Column | str, data_type: str) -> Column:
     )
 
 
-def _keeping_numbers(text: Column | str, parse: Callable[[Column], Column], unmark: Callable[[Column], Column]) -> Column:
+def _keeping_numbers(
+    text: Column | str, parse: Callable[[Column], Column], unmark: Callable[[Column], Column]
+) -> Column:
     """`parse` without Spark's respelling of numbers, which turns -0.0007 into -7.0E-4.
 
     Such numbers, at any depth, pass through the parser as marked strings, and `unmark` restores them.
@@ -111,7 +113,7 @@ def parse_record_maps(text: Column | str) -> Column:
     return _keeping_numbers(
         text,
         lambda marked: _object_array(marked, "map<string, string>"),
-        lambda records: F.transform(records, lambda record: F.transform_values(record, lambda _, value: _unmark(value))),
+        lambda records: F.transform(records, lambda each: F.transform_values(each, lambda _, value: _unmark(value))),
     )
 
 

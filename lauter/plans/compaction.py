@@ -30,7 +30,8 @@ def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS, at: datetime
         _swap_in(draft, lake)
 
     with lake.reading_finished_silver() as silver:
-        in_bounds = f"max_file_rows <= {max_file_rows} AND n_files <= {FILES_PER_SHARD} * ceil(n_rows / {max_file_rows})"
+        max_files = f"{FILES_PER_SHARD} * ceil(n_rows / {max_file_rows})"
+        in_bounds = f"max_file_rows <= {max_file_rows} AND n_files <= {max_files}"
         places = Lookup.store(_files_by_place(silver, keys).where(f"NOT ({in_bounds})"))
         if not places.n_rows:
             return lake.record_write("silver", 0, silver.columns, at, n_partitions=0)

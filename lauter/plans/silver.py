@@ -31,7 +31,8 @@ def write_silver(records: DataFrame, lake: Lake, at: datetime | None = None) ->
     was_finished, old_files = lake.silver_is_finished(), lake.silver_files()
     with lake.changing_silver("rewrite"):
         try:
-            n_rows = formats.write_partitioned(formats.cluster_by(rows, keys), lake.path("silver"), keys, keep_others=True)
+            clustered = formats.cluster_by(rows, keys)
+            n_rows = formats.write_partitioned(clustered, lake.path("silver"), keys, keep_others=True)
         except Exception:
             if was_finished and lake.silver_files() == old_files:
                 lake.mark_silver_finished()

@@ -77,7 +77,10 @@ def _with_undisputed_states(places: DataFrame) -> DataFrame:
     city = ["loose_country", "loose_city"]
     undisputed = "min(loose_state) = max(loose_state) AND loose_country IS NOT NULL AND loose_city IS NOT NULL"
     states = places.groupBy(*city).agg(F.expr(f"if({undisputed}, min(loose_state), null) AS only_state"))
-    filled = {"state": F.expr("if(loose_state IS NULL, null, state)"), "loose_state": F.coalesce("loose_state", "only_state")}
+    filled = {
+        "state": F.expr("if(loose_state IS NULL, null, state)"),
+        "loose_state": F.coalesce("loose_state", "only_state"),
+    }
     return join_null_safe(places, states, city).withColumns(filled)
 
 

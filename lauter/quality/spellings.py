@@ -80,13 +80,15 @@ def _with_damage_patterns(intact: DataFrame, damaged: DataFrame) -> DataFrame:
     # Normalized text has no spaces, so a space can stand for any non-ASCII character.
     outline = F.regexp_replace("value", r"\P{ASCII}", " ").alias("outline")
     pattern = F.regexp_replace("value", rf"[^\p{{ASCII}}{UNDECODED}]", " ").alias("pattern")
-    clues = F.transform(F.regexp_extract_all("value", F.lit(_CLUE), 0), lambda c: F.struct(F.length(c), c.alias("text")))
+    clues = F.regexp_extract_all("value", F.lit(_CLUE), 0)
+    clues = F.transform(clues, lambda clue: F.struct(F.length(clue), clue.alias("text")))
     with_clues = damaged.withColumn("clue", F.coalesce(F.array_max(clues).text, F.lit("")))
     place = F.struct(F.position("clue", "value").alias("start"), F.length("clue").alias("length")).alias("place")
     patterns = materialize(with_clues.select("field", outline, place, "clue", pattern).distinct())
 
     places = patterns.groupBy("field", "outline").agg(F.collect_set("place").alias("places"))
-    probes = intact.select("*", outline).join(materialize(places), ["field", "outline"]).select("*", F.explode("places").alias("place"))
+    probes = intact.select("*", outline).join(materialize(places), ["field", "outline"])
+    probes = probes.withColumn("place", F.explode("places"))
     probes = probes.withColumn("clue", F.expr("substring(value, place.start, place.length)"))
     return probes.join(patterns, ["field", "outline", "place", "clue"]).select(*intact.columns, "pattern")
 

@@ -74,7 +74,8 @@ class HttpSource:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         addressed = self._endpoints.join_to(requests.select("run_id", "page", "per_page"), ["run_id"])
-        return self._logged(self._get(addressed.select("run_id", "page", _page_url(F.col("url")).alias("url"))), "api_pages")
+        attempts = self._get(addressed.select("run_id", "page", _page_url(F.col("url")).alias("url")))
+        return self._logged(attempts, "api_pages")
 
     @cached_property
     def _probes(self) -> DataFrame:
@@ -105,7 +106,8 @@ class HttpSource:
     def _waves(self, requests: DataFrame) -> list[DataFrame]:
         """The requests, partitioned into tasks. Each host's are cut into shares, of which a wave takes a few."""
         hosted = requests.withColumn("host", F.expr("lower(try_parse_url(url, 'HOST'))"))
-        hosts = Lookup.store(hosted.groupBy("host").agg(F.ceil(F.count("*") / self._requests_per_task).alias("n_shares")))
+        n_shares = F.ceil(F.count("*") / self._requests_per_task)
+        hosts = Lookup.store(hosted.groupBy("host").agg(n_shares.alias("n_shares")))
         shares = hosts.join_to(hosted, ["host"]).selectExpr(
             "*", "pmod(xxhash64(url), n_shares) AS share", f"share div {self._tasks_per_host} AS wave"
         )

@@ -18,7 +18,8 @@ _BLOCK = ("run_id", "block")
 
 def _stored_blocks(lake: Lake) -> ChangeLog:
     progress = "total_pages int, started_at timestamp, n_received int, received_at timestamp"
-    return ChangeLog(lake, "run_progress", f"run_id bigint, block bigint, {progress}, batch_id bigint", _BLOCK, "batch_id")
+    schema = f"run_id bigint, block bigint, {progress}, batch_id bigint"
+    return ChangeLog(lake, "run_progress", schema, _BLOCK, rank="batch_id")
 
 
 def _block_progress(runs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def _block_progress(runs: DataFrame, attempts: DataFrame) -> DataFrame:
         F.max("started_at").alias("started_at"),
         F.sort_array(F.collect_set("arrival")).alias("arrivals"),
     )
-    firsts = "filter(arrivals, (arrival, n) -> arrival.page <= total_pages AND NOT arrival.page <=> get(arrivals, n - 1).page)"
+    is_first = "NOT arrival.page <=> get(arrivals, n - 1).page"
+    firsts = f"filter(arrivals, (arrival, n) -> arrival.page <= total_pages AND {is_first})"
     return blocks.withColumn("firsts", F.expr(firsts)).selectExpr(
         *planned.columns, "size(firsts) AS n_received", "array_max(firsts.logged_at) AS received_at"
     )

@@ -100,9 +100,11 @@ def test_endpoints_can_be_checked_without_loading_them(spark):
 
 
 def test_tasks_are_sized_by_their_pages_and_limited_per_host(spark):
-    requests = spark.range(3000).selectExpr("concat('http://', if(id < 1000, 'big', concat('h', id % 400)), '/', id) AS url")
+    host = "if(id < 1000, 'big', concat('h', id % 400))"
+    requests = spark.range(3000).selectExpr(f"concat('http://', {host}, '/', id) AS url")
     waves = source(spark, tasks_per_host=4, requests_per_task=100)._waves(requests)
-    tasks = [wave.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("any(url LIKE '%big%')")).collect() for wave in waves]
+    facts = (F.count("*"), F.expr("any(url LIKE '%big%')"))
+    tasks = [wave.groupBy(F.spark_partition_id()).agg(*facts).collect() for wave in waves]
     assert [sum(has_big for *_, has_big in wave) for wave in tasks] == [4, 4, 2]
     sizes = [size for wave in tasks for _, size, _ in wave]
     assert sum(sizes) == 3000 and max(sizes) < 300

@@ -112,7 +112,8 @@ def test_damaged_names_of_one_outline_meet_few_intact_ones(spark):
     names = ["".join(chance.choices("абвгдежзиклмнопрстуф", k=16)) for _ in range(3000)]
     damaged = {"".join("\ufffd" if chance.random() < 0.3 else letter for letter in name): name for name in names}
     damaged = {value: name for value, name in damaged.items() if value != name}
-    sides = (small_frame(spark, [("name", value) for value in side], "field string, value string") for side in (names, damaged))
+    schema = "field string, value string"
+    sides = (small_frame(spark, [("name", value) for value in side], schema) for side in (names, damaged))
     assert spellings._with_damage_patterns(*sides).count() < 0.002 * len(names) * len(damaged)
 
     records = frame(spark, "brewery_records", [record(name=name) for name in [*names, *damaged]])

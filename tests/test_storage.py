@@ -68,7 +68,8 @@ def test_a_batch_writes_only_its_own_rows(spark, lake):
 
     second = file_stamps(lake.path("current"))
     assert first.items() <= second.items()
-    assert spark.read.parquet(*(str(file) for file in second.keys() - first if file.suffix == ".parquet")).count() == 100
+    new_files = (str(file) for file in second.keys() - first if file.suffix == ".parquet")
+    assert spark.read.parquet(*new_files).count() == 100
     assert dict(table.read().groupBy("version").count().collect()) == {5: 199_950, 9: 50}
     table.append(updates, 1)
     assert file_stamps(lake.path("current")) == second

@@ -145,7 +145,11 @@ FROM_LOGS = {
     "load_reconciliation": [(1, 1, 3, 2, 2, 3, 2, False), (2, 2, 2, 2, 0, 0, 0, False), (3, 2, 0, 0, 0, 0, 0, True)],
     "ids_repeated_across_pages": [(1, "a", 2, 2, 1, 2)],
     "source_freshness": [(1, 1, minute(0), 0, 120.0), (2, 3, minute(5 * DAY), 0, 0.0), (3, None, None, 5, None)],
-    "source_health_daily": [(1, "20260301", 2, 1, 1, False), (1, "20260302", 1, 1, 0, False), (2, "20260306", 1, 0, 0, True)],
+    "source_health_daily": [
+        (1, "20260301", 2, 1, 1, False),
+        (1, "20260302", 1, 1, 0, False),
+        (2, "20260306", 1, 0, 0, True),
+    ],
     "contract_check_all_records": [(1, 2, 0, 3, 1, False, True), (2, 2, 2, 0, 0, False, False)],
     "contract_key_drift": [
         (1, "phone", "missing", 1, 1, minute(0), minute(0)),
