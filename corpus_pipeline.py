@@ -40,7 +40,7 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the smallest id, and one row of it if it is repeated.
+    """Keep one row of each group of near duplicates, with the group's smallest id.
 
     Texts without words belong to no group and all stay.
     """

@@ -27,8 +27,9 @@ _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(:\d+
 
 
 def url_key(url: Column) -> Column:
-    """The form under which a site's pages sort together: `https://www.Example.com/a?y=1&x=2` is `com,example)/a?x=2&y=1`."""
-    host, port, path, query = (F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _URL, group) for group in (1, 2, 3, 4))
+    """The form in which a site's pages sort together: `http://www.Example.com/a?y&x` is `com,example)/a?x&y`."""
+    lowered = F.lower(F.coalesce(url, F.lit("")))
+    host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in (1, 2, 3, 4))
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
         F.regexp_replace(port, "^:(80|443)$", ""),
@@ -108,5 +109,12 @@ def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archives = write_archives(read_corpus_table(spark, data_dir, "pages"), scratch_path(spark, "warc"))
     return index_captures(read_archives(archives, with_payloads=False)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_number", "position"
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "capture_number",
+        "position",
     )

@@ -102,7 +102,8 @@ class _ItemBlock:
                 items = np.flatnonzero(self.n_strides == width)
                 cosines = (latent @ self.vectors[items].T / np.sqrt(np.maximum(energy, 1))[:, None])[:_STRIDES_PER_STEP]
                 window, item = np.nonzero(cosines >= self.search.min_cosine)
-                yield from zip((first + window).tolist(), items[item].tolist(), cosines[window, item].tolist(), strict=True)
+                found = (first + window, items[item], cosines[window, item])
+                yield from zip(*(column.tolist() for column in found), strict=True)
 
     def check(self, item: int, around: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if these words leak the item."""
@@ -138,7 +139,8 @@ class _ItemBlock:
 def _item_blocks(benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> Iterator[pa.RecordBatch]:
     """The usable items, in blocks of a measured size."""
     answer = F.coalesce(F.col(answer_column), F.lit("")) if answer_column else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer")).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
+    items = items.dropna(subset="text").distinct()
     items, facts = store_measured(items, n_bytes=F.sum(F.octet_length("text") + F.octet_length("answer")))
     n_blocks = math.ceil((facts["n_bytes"] or 0) / search.block_bytes)
     for number in range(n_blocks):

@@ -90,7 +90,7 @@ class _Subspaces:
         return cell * self.n_blocks + block
 
     def close_pairs(self, points: np.ndarray, left: np.ndarray, right: np.ndarray | None) -> Iterator[np.ndarray]:
-        """The rows of `left` and `right`, or of `left` among themselves, that are in range, a bounded number at a time."""
+        """The pairs of `left` and `right`, or within `left`, that are in range, a bounded number at a time."""
         sweep, is_self_join = points[:, -1].astype(np.int64), right is None
         left = left[np.argsort(sweep[left])]
         right = left if is_self_join else right[np.argsort(sweep[right])]
@@ -129,13 +129,14 @@ def _join_tile(tile: pa.Table, spaces: _Subspaces, visit: int, low: int, high: i
 
 
 def _find_links(nodes: DataFrame, threshold: float, block_size: int, n_halvings: int, tile_values: int) -> DataFrame:
-    """`_join_tile` over all cells. The visitors of a crowded cell are dealt into sides, and each two sides are a tile."""
+    """`_join_tile` over all cells. A crowded cell's visitors are dealt into sides, and each two sides are a tile."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dimensions = batch["dimension"].to_numpy()
             for dimension in np.unique(dimensions).tolist():
-                spaces, some = _Subspaces(dimension, threshold, block_size, n_halvings), batch.filter(dimensions == dimension)
+                spaces = _Subspaces(dimension, threshold, block_size, n_halvings)
+                some = batch.filter(dimensions == dimension)
                 vectors = _doubles(some["vector"])
                 units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 rotated = np.rint(units @ spaces.rotation() * _SCALE).astype(np.int16)

@@ -16,5 +16,8 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     leader = F.expr("min_by(node, struct(isnull(first_id), first_id, node)) AS leader")
     names = store(linked.groupBy("component").agg(F.min("first_id").alias("component_id"), leader))
     named = nodes.join(linked.join(names, "component").select("node", "component_id", "leader"), "node", "left")
-    results = {"component_id": F.coalesce("component_id", "first_id"), "is_leader": F.expr("coalesce(leader = node, true)")}
+    results = {
+        "component_id": F.coalesce("component_id", "first_id"),
+        "is_leader": F.expr("coalesce(leader = node, true)"),
+    }
     return store(named.withColumns(results).drop("leader"))

@@ -117,7 +117,7 @@ class _Scheme:
         return self.whole * n_common >= self.part * (size + other_size - n_common)
 
     def link_in_tile(self, tile: pa.Table) -> pa.Table:
-        """Verify each set against the entries of the lists it probes, giving one link for each two components that join."""
+        """Verify each set against the entries of the lists it probes. Two components that join give one link."""
         sets, nodes = shingle_sets(tile["text"].combine_chunks(), self.n_words), tile["node"].to_numpy()
         sizes, starts, components = sets.sizes, starts_of(sets.sizes), tile["component"].to_numpy().copy()
         shingles, members = np.unique(sets.members, return_inverse=True)
@@ -130,7 +130,8 @@ class _Scheme:
             first, end = np.searchsorted(lists, probed), np.searchsorted(lists, probed, "right")
             probe, nth = members_of(end - first)
             b = np.flatnonzero(np.bincount(entries[first[probe] + nth]))
-            b = b[(components[b] != components[a]) & (sizes[b] <= sizes[a]) & self._are_similar(sizes[b], sizes[a], sizes[b])]
+            size_fits = (sizes[b] <= sizes[a]) & self._are_similar(sizes[b], sizes[a], sizes[b])
+            b = b[size_fits & (components[b] != components[a])]
             last_holder[members[starts[a] : starts[a] + sizes[a]]] = a
             pair, nth = members_of(sizes[b])
             n_common = np.bincount(pair[last_holder[members[starts[b][pair] + nth]] == a], minlength=len(b))
@@ -150,7 +151,8 @@ def _allocate(signatures: DataFrame, index: DataFrame) -> DataFrame:
     """
     lists = store(index.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("head")))
     has_two_lists = f"NOT is_deletion AND segment < {_DELETION_SEGMENTS}"
-    lookups = signatures.selectExpr("*", f"explode(if({has_two_lists}, array(0, 1), array(0))) AS in_deletions").selectExpr(
+    in_deletions = F.expr(f"explode(if({has_two_lists}, array(0, 1), array(0)))")
+    lookups = signatures.withColumn("in_deletions", in_deletions).selectExpr(
         "node",
         "in_own_band",
         "spare_steps",
@@ -213,7 +215,9 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
     return foreign.join(entries, ["list", "rival"]).selectExpr("block AS probing", "entering").distinct()
 
 
-def _remaining_links(probes: DataFrame, index: DataFrame, places: Lookup, texts: DataFrame, scheme: _Scheme) -> DataFrame:
+def _remaining_links(
+    probes: DataFrame, index: DataFrame, places: Lookup, texts: DataFrame, scheme: _Scheme
+) -> DataFrame:
     """Check all candidates that are not connected yet.
 
     A family of texts that are alike, but not quite similar, has a candidate for a share of all its pairs.
@@ -224,15 +228,20 @@ def _remaining_links(probes: DataFrame, index: DataFrame, places: Lookup, texts:
     alone = {"component": F.coalesce("component", "node"), "block": F.coalesce("block", F.xxhash64("node"))}
     postings = store(places.join_to(postings, ["node"], "left").withColumns(alone))
 
-    seats = store(_unsettled_tiles(postings).selectExpr("*", "explode(array_distinct(array(probing, entering))) AS block"))
+    tiles = _unsettled_tiles(postings)
+    seats = store(tiles.selectExpr("*", "explode(array_distinct(array(probing, entering))) AS block"))
     lists = postings.groupBy("node", "component", "block").agg(
         F.expr("collect_list(list) FILTER (WHERE is_probe) AS probed"),
         F.expr("collect_list(list) FILTER (WHERE NOT is_probe) AS entered"),
     )
-    roles = {"probed": F.expr("if(block = probing, probed, array())"), "entered": F.expr("if(block = entering, entered, array())")}
+    roles = {
+        "probed": F.expr("if(block = probing, probed, array())"),
+        "entered": F.expr("if(block = entering, entered, array())"),
+    }
     seated, facts = store_measured(lists.join(seats, "block").withColumns(roles))
     needed = Lookup(seated.select("node").distinct(), facts["n_rows"]).join_to(texts, ["node"], "semi")
-    return store(seated.join(needed, "node").groupBy("probing", "entering").applyInArrow(lambda tile: scheme.link_in_tile(tile), "a long, b long"))
+    by_tile = seated.join(needed, "node").groupBy("probing", "entering")
+    return store(by_tile.applyInArrow(lambda tile: scheme.link_in_tile(tile), "a long, b long"))
 
 
 def _text_digest() -> Column:
@@ -272,7 +281,8 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, n_words: int
     the two results are replaced.
     """
     digest = unused_name()
-    groups = _group_texts(docs, _Scheme(threshold, n_words)).selectExpr(f"digest AS {digest}", "n_shingles", "component_id")
+    groups = _group_texts(docs, _Scheme(threshold, n_words))
+    groups = groups.selectExpr(f"digest AS {digest}", "n_shingles", "component_id")
     joined = docs.drop(*groups.columns).withColumn(digest, _text_digest()).join(groups, digest, "left").drop(digest)
     alone = {"n_shingles": F.lit(0), "component_id": F.col("doc_id")}
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
@@ -286,7 +296,8 @@ def keep_one_per_group(docs: DataFrame, threshold: float = 0.8, n_words: int = 5
     key, leads = [unused_name(), unused_name()], unused_name()
     leaders = _group_texts(docs, _Scheme(threshold, n_words)).where("is_leader")
     leaders = leaders.select("digest", F.xxhash64("first_id"), "is_leader").toDF(*key, leads)
-    rows = docs.withColumns({key[0]: _text_digest(), key[1]: F.xxhash64(F.col("doc_id").cast("long"))}).dropDuplicates(key)
+    rows = docs.withColumns({key[0]: _text_digest(), key[1]: F.xxhash64(F.col("doc_id").cast("long"))})
+    rows = rows.dropDuplicates(key)
     return rows.join(leaders, key, "left").where(F.col(leads) | ~whole_text().rlike(r"[^ \t-\r]")).drop(*key, leads)
 
 

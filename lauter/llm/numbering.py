@@ -24,7 +24,8 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column], withi
 def number_sorted(rows: DataFrame, groups_by_name: dict[str, Sequence[str]]) -> DataFrame:
     """Number rows that are sorted within and across their partitions, once for each name and its group columns."""
     part, place, first, size, shift = (unused_name() for _ in range(5))
-    placed = rows.drop(*groups_by_name).withColumns({part: F.spark_partition_id(), place: F.monotonically_increasing_id()})
+    places = {part: F.spark_partition_id(), place: F.monotonically_increasing_id()}
+    placed = rows.drop(*groups_by_name).withColumns(places)
     numbered = stored = store(placed)
     for name, group in groups_by_name.items():
         ranges = stored.groupBy(*group, part).agg(F.min(place).alias(first), F.count("*").alias(size))

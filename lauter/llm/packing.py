@@ -60,7 +60,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         "sequence_id": slot.first_sequence + F.call_function("div", nth, slot.per_sequence),
         "offset": slot.first_offset + nth % slot.per_sequence * F.col("length"),
     }
-    return numbered.join(F.broadcast(slots.select(F.struct("*").alias(slot_name))), takes).withColumns(places).drop(slot_name)
+    placed = numbered.join(F.broadcast(slots.select(F.struct("*").alias(slot_name))), takes)
+    return placed.withColumns(places).drop(slot_name, number)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

@@ -28,7 +28,12 @@ class CharacterClass(NamedTuple):
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -82,7 +87,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
         )
 
     zero = F.lit(0).cast("long")
-    empty = F.struct(F.array_repeat(F.lit(0), len(_ALPHABET)).alias("counts"), zero.alias("total"), zero.alias("lowest"))
+    no_counts = F.array_repeat(F.lit(0), len(_ALPHABET))
+    empty = F.struct(no_counts.alias("counts"), zero.alias("total"), zero.alias("lowest"))
     lowest = F.aggregate(F.slice(steps, 1, F.length(candidate)), empty, slide).lowest
     return math.log2(window) - lowest * (_BIT_FRACTION / window)
 

@@ -59,7 +59,8 @@ def choose_shard(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
             return -F.log((bits + 0.5) / 2**52) / sum(shard.weight for shard in children[name])
 
         def follow(winner: Column) -> Column:
-            branches = (F.when(winner.child == n, descend(below, levels[1:])) for n, below in enumerate(children.values()))
+            branches = (descend(below, levels[1:]) for below in children.values())
+            branches = (F.when(winner.child == n, branch) for n, branch in enumerate(branches))
             return F.coalesce(*branches)
 
         draws = (F.struct(draw(name).alias("draw"), F.lit(n).alias("child")) for n, name in enumerate(children))

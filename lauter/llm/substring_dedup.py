@@ -106,7 +106,7 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[np
         start, n_windows, row = start[in_one_text], n_windows[in_one_text], row[in_one_text]
 
         digest = hashes(start, start + n_windows + depth - 1) + n_windows
-        # Periodic text gives a streak of identical runs. The first and all the others make two postings, which share a key.
+        # Periodic text gives a streak of identical runs. The first and the rest make two postings with one key.
         starts_streak = starts_run(digest, row)
         first = np.flatnonzero(starts_streak | np.roll(starts_streak, 1))
         anchor = anchors[start[first]]
@@ -133,7 +133,8 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[np
 def _with_bytes(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """`runs` with the `data` that their windows cover."""
     owner = {"id_hash": F.xxhash64("doc_id")}
-    distinct = texts.withColumns(owner).groupBy("id_hash", "text_hash").agg(F.first("text").cast("binary").alias("data"))
+    by_document = texts.withColumns(owner).groupBy("id_hash", "text_hash")
+    distinct = by_document.agg(F.first("text").cast("binary").alias("data"))
     joined = runs.withColumns(owner).join(distinct, ["id_hash", "text_hash"])
     return joined.select(*runs.columns, F.expr(f"substring(data, start + 1, n_windows + {depth - 1}) AS data"))
 

@@ -159,7 +159,8 @@ def write_archives(
         for first in records:
             name, n_records = f"{uuid4().hex}.warc.gz", 0
             system.create_dir(own_folder)
-            with system.open_output_stream(f"{own_folder}/{name}", compression=None, buffer_size=_BATCH_BYTES) as archive:
+            path = f"{own_folder}/{name}"
+            with system.open_output_stream(path, compression=None, buffer_size=_BATCH_BYTES) as archive:
                 n_bytes = archive.write(zlib.compress(_format_info(name), wbits=_GZIP))
                 for record in chain([first], records):
                     n_bytes += archive.write(zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP))

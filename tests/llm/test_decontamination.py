@@ -61,7 +61,7 @@ def test_quotes_and_paraphrases_are_found_and_clean_documents_are_not(spark, sea
     leaks += [(None, ITEMS[0], (0,))] * 2 + [(300, f"{ITEMS[3]} {prose(100_000, 7)} {ITEMS[9]}", (3, 9))]
     halves = [(400, ITEMS[30][:110]), (401, ITEMS[30][110:-30])]
     clean = [(*row, ()) for row in [*((500 + n, prose(300, 2000 + n)) for n in range(200)), *halves, *ODD_ROWS]]
-    items = [*((n, item, None) for n, item in enumerate(ITEMS)), (0, ITEMS[0], None), (70, None, None), (None, "one", None)]
+    items = [(n, item, None) for n, item in [*enumerate(ITEMS), (0, ITEMS[0]), (70, None), (None, "one")]]
 
     docs = with_clashing_columns(corpus(spark, [row[:2] for row in leaks + clean]))
     found = leaked_items(docs, benchmark(spark, items), search=search)
@@ -76,7 +76,7 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     assert set(found) == {(1, (7,)), (2, ()), (3, ())}
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, ITEMS[0], None)]), ([(1, ITEMS[0])], [])], ids=["corpus", "items"])
+@pytest.mark.parametrize(("rows", "items"), [([], [(1, ITEMS[0], None)]), ([(1, ITEMS[0])], [])], ids=["docs", "items"])
 def test_an_empty_table_gives_no_leaks(spark, rows, items):
     assert list(leaked_items(corpus(spark, rows), benchmark(spark, items))) == [(1, ())] * len(rows)
 

@@ -11,7 +11,7 @@ from tests.support import groups_by_search, table_rows
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 ODD_VECTORS = [
-    *((9000 + n, vector) for n, vector in enumerate(2 * [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf]])),
+    *enumerate(2 * [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf]], start=9000),
     *[(9100, [1.0, 0.0]), (9100, [1.0, 0.0]), (None, [1.0, -0.0]), (9101, [1e200, 1e199]), (9102, [1e-200, 0.0])],
     *[(9103, [1.0, 0.0, 0.0]), (None, [0.0, 5.0]), (None, None), (9103, [-1.0, 0.0])],
 ]
@@ -30,7 +30,8 @@ def by_comparing_all_pairs(rows, threshold):
     ]
     for group in groups_by_search(range(len(rows)), links.__getitem__):
         smallest = min((rows[n][0] for n in group if rows[n][0] is not None), default=None)
-        yield from ((rows[n][0], len(links[n]), smallest, smallest is not None and rows[n][0] == smallest) for n in group)
+        for n in group:
+            yield rows[n][0], len(links[n]), smallest, smallest is not None and rows[n][0] == smallest
 
 
 def loose_clusters(dimension, sizes):
@@ -68,4 +69,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_agrees_with_comparing_all_pairs(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in table_rows(sample_dir, "embeddings")]
-    assert Counter(tuples(embedding_near_dedup(spark, sample_dir), *RESULT)) == Counter(by_comparing_all_pairs(rows, 0.95))
+    found = tuples(embedding_near_dedup(spark, sample_dir), *RESULT)
+    assert Counter(found) == Counter(by_comparing_all_pairs(rows, 0.95))

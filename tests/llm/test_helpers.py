@@ -26,7 +26,7 @@ def test_tokens_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 def test_only_postings_with_a_shared_key_are_returned(spark):
     dtype = np.dtype([("key", np.int64), ("id", np.int32)])
-    rows = spark.range(0, 3000, numPartitions=5).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 ELSE id % 2000 END AS key")
+    rows = spark.range(0, 3000, numPartitions=5).selectExpr("id", "if(id % 3 = 0, -1, id % 2000) AS key")
 
     def post(batches):
         for batch in batches:
@@ -34,7 +34,8 @@ def test_only_postings_with_a_shared_key_are_returned(spark):
 
     given_rows = tuples(rows, "key", "id")
     counts = Counter(key for key, _ in given_rows)
-    assert sorted(tuples(shared_postings(rows, post, dtype, 3000), "*")) == sorted(r for r in given_rows if counts[r[0]] > 1)
+    found = tuples(shared_postings(rows, post, dtype, 3000), "*")
+    assert sorted(found) == sorted(row for row in given_rows if counts[row[0]] > 1)
 
 
 def test_a_hot_key_is_spread_over_the_buckets():

@@ -44,7 +44,8 @@ def grouped(docs, **options):
 @pytest.mark.parametrize(("threshold", "n_words"), [("0.8", 5), ("0.55", 2)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, threshold, n_words):
     counted, long_text = [f"w{n}" for n in range(104)], prose(60_000, 5)
-    texts = [*borderline_families(1), *(" ".join(counted[:n]) for n in (104, 84, 67)), long_text, edited(long_text, 900, 1)]
+    texts = [*borderline_families(1), *(" ".join(counted[:n]) for n in (104, 84, 67))]
+    texts += [long_text, edited(long_text, 900, 1)]
     texts += ["A b\tC", "a B c\n", "a b", "É b", "é b"]
     rows = [*enumerate(texts), *ODD_ROWS, (None, texts[200]), (200, texts[200]), (200, texts[300])]
     found = grouped(with_clashing_columns(corpus(spark, rows)), threshold=float(threshold), n_words=n_words)
@@ -60,7 +61,7 @@ def test_a_family_around_the_threshold_may_span_many_blocks(spark, monkeypatch):
 
 def test_crowds_and_boilerplate_are_settled_by_one_pair_per_document(spark, monkeypatch):
     find_tiles, tiles = jaccard_join._unsettled_tiles, []
-    monkeypatch.setattr(jaccard_join, "_unsettled_tiles", lambda postings: tiles.append(find_tiles(postings)) or tiles[0])
+    monkeypatch.setattr(jaccard_join, "_unsettled_tiles", lambda rows: tiles.append(find_tiles(rows)) or tiles[0])
     crowd = [(n, edited(prose(300, 1), 2, n)) for n in range(600)]
     with_boilerplate = [(1000 + n, f"{prose(60, 2)} {prose(90, 10 + n)}") for n in range(600)]
     components = {doc_id: component for doc_id, _, component in grouped(corpus(spark, crowd + with_boilerplate))}
@@ -70,7 +71,7 @@ def test_crowds_and_boilerplate_are_settled_by_one_pair_per_document(spark, monk
 
 def test_one_row_of_each_group_is_kept(spark):
     first, second = prose(200, 1), prose(200, 2)
-    rows = [(3, first), (2, edited(first, 1, 1)), (2, edited(first, 1, 1)), (None, first), (None, second), (None, second + " x")]
+    rows = [(3, first), *[(2, edited(first, 1, 1))] * 2, (None, first), (None, second), (None, f"{second} x")]
     docs = with_clashing_columns(corpus(spark, [*rows, *ODD_ROWS]))
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
@@ -82,4 +83,5 @@ def test_an_empty_corpus_has_no_groups(spark):
 
 
 def test_the_query_agrees_with_comparing_all_pairs(spark, sample_dir, sample_documents):
-    assert Counter(tuples(ngram_jaccard_join(spark, sample_dir), "*")) == Counter(by_comparing_all_pairs(sample_documents))
+    found = tuples(ngram_jaccard_join(spark, sample_dir), "*")
+    assert Counter(found) == Counter(by_comparing_all_pairs(sample_documents))

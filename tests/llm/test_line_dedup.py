@@ -25,7 +25,8 @@ def test_only_the_largest_id_keeps_a_common_line(spark):
         (6, f"{FOOTER.upper()}\n {FOOTER}"),
     ]
     expected = [(1, "first\n\nlast\n", 5, 1), (2, "own", 3, 2), (3, "", 1, 1), (3, "", 1, 1), (None, "no id", 2, 1)]
-    assert cleaned(with_clashing_columns(corpus(spark, rows))) == Counter([*expected, (*rows[5], 2, 0), (*rows[6], 2, 0)])
+    expected += [(*rows[5], 2, 0), (*rows[6], 2, 0)]
+    assert cleaned(with_clashing_columns(corpus(spark, rows))) == Counter(expected)
 
 
 def test_short_lines_and_lines_of_few_documents_stay(spark):

@@ -30,7 +30,8 @@ def tokenizer_and_encoder(request):
 
 
 def ids_of(texts):
-    encoded = Tokenizer.from_file(tokenizer_file(VOCABULARY)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*each.ids, 1], "<u4") for each in encoded]
 
 
@@ -80,7 +81,8 @@ def test_a_plan_holds_exactly_the_histogram(counts):
 
 def test_odd_rows_end_up_whole_in_padded_sequences(spark):
     rows = [*ODD_ROWS, (1, prose(20_000, 1)), (2, "a " * 31), *[(3, "")] * 70]
-    pieces = cut_into_pieces(with_clashing_columns(corpus(spark, rows)), tokenizer_file(VOCABULARY), end_id=1, window=32)
+    docs = with_clashing_columns(corpus(spark, rows))
+    pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY), end_id=1, window=32)
     packed = pack_pieces(with_clashing_columns(pieces), window=32)
     found = packed.collect()
     assert Counter((piece.doc_id, piece.start, piece.doc_tokens, piece.ids) for piece in found) == Counter(

@@ -41,7 +41,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == given.dtypes, name
         assert Counter(tuples(docs, "doc_id", "text")) == rows, name
 
-    assert all(set(extra) == {"extra"} and (n_chars or 0) == len(text or "") for _, text, n_chars, *extra in docs.collect())
+    for _, text, n_chars, *extra in docs.collect():
+        assert set(extra) == {"extra"} and (n_chars or 0) == len(text or "")
     assert Counter(tuples(pack(spark, docs, folder), "doc_id")) == Counter(tuples(docs, "doc_id"))
 
 

@@ -12,7 +12,8 @@ from tests.support import table_rows
 def test_held_out_labels_are_predicted(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     kept = dict(tuples(resample(docs, labelled_good(docs, labels.where("doc_id % 2 = 0"))), "doc_id", "kept"))
-    outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in table_rows(sample_dir, "labels") if row["doc_id"] % 2)
+    held_out = (row for row in table_rows(sample_dir, "labels") if row["doc_id"] % 2)
+    outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in held_out)
     assert outcomes[1, True] >= 99 * outcomes[1, False]
     assert outcomes[0, False] >= 9 * outcomes[0, True] and outcomes[0, False] > 10
 

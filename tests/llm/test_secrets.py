@@ -45,7 +45,8 @@ def spans_found(docs, **options):
 @pytest.mark.parametrize("window", [1, 4, 20])
 def test_sliding_counts_give_the_entropy_of_a_recount(spark, window):
     chance = random.Random(1)
-    texts = ["".join(chance.choices(alphabet, k=n)) for alphabet in ("a", "ab", RANDOM_KEY + "+/=") for n in (20, 21, 90)]
+    alphabets = ("a", "ab", RANDOM_KEY + "+/=")
+    texts = ["".join(chance.choices(alphabet, k=n)) for alphabet in alphabets for n in (20, 21, 90)]
     found = tuples(corpus(spark, enumerate(texts)), "text", peak_entropy(F.col("text"), window))
     assert dict(found) == pytest.approx({text: recounted_entropy(text, window) for text in texts}, abs=1e-6)
 

@@ -11,7 +11,8 @@ N_KEYS = 24_000
 
 
 def placements(spark, *trees):
-    return tuples(spark.range(N_KEYS), *(choose_shard(F.col("id"), tree).alias(f"t{n}") for n, tree in enumerate(trees)))
+    shards = (choose_shard(F.col("id"), tree).alias(f"tree_{n}") for n, tree in enumerate(trees))
+    return tuples(spark.range(N_KEYS), *shards)
 
 
 def assert_gapless(shards_and_slots):

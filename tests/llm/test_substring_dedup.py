@@ -28,11 +28,12 @@ def by_counting_windows(rows, depth):
 def assert_like_counting(spark, rows, depth, **options):
     result = remove_repeats(with_clashing_columns(corpus(spark, rows)), depth, **options)
     found = tuples(result, "doc_id", "removed", "kept_bytes")
-    assert Counter((n, tuple(map(tuple, spans)), kept) for n, spans, kept in found) == Counter(by_counting_windows(rows, depth))
+    expected = Counter(by_counting_windows(rows, depth))
+    assert Counter((doc_id, tuple(map(tuple, spans)), kept) for doc_id, spans, kept in found) == expected
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a" * 7, b"ab", b"\xff", b"\x00" * 9]), max_size=40).map(b"".join), st.integers(8, 30))
+@given(st.lists(st.sampled_from([b"a" * 7, b"ab", b"\xff", bytes(9)]), max_size=40).map(b"".join), st.integers(8, 30))
 def test_the_radix_sort_leaves_the_repeated_windows_in_order(data, depth):
     windows = [data[start : start + depth] for start in range(len(data) - depth + 1)]
     tied = tied_suffixes(data, np.arange(len(windows)), depth)

@@ -86,7 +86,8 @@ def test_small_payloads_can_be_stored_again_and_damage_is_noticed(spark, tmp_pat
 def test_histories_are_ordered_across_ranges(spark):
     chance = random.Random(1)
     hosts = ["hot"] * 10 + [f"h{n}" for n in range(20)]
-    rows = [(n, f"http://{chance.choice(hosts)}.example/", START + timedelta(days=chance.randrange(9))) for n in range(400)]
+    times = [START + timedelta(days=n) for n in range(9)]
+    rows = [(n, f"http://{chance.choice(hosts)}.example/", chance.choice(times)) for n in range(400)]
     rows += [*rows[:5], (None, None, None), (None, rows[0][1], rows[0][2])]
     captures = table(spark, rows, 7, page_id=pa.int64(), url=pa.string(), captured_at=pa.timestamp("us", "UTC"))
     index = sorted(rows_of(index_captures(with_clashing_columns(captures), 30)), key=lambda row: row["position"])
@@ -103,5 +104,6 @@ def test_no_pages_give_an_empty_index(spark, tmp_path):
 
 def test_the_query_reads_every_page_back(spark, sample_dir):
     found = tuples(warc_capture_index(spark, sample_dir), "page_id", "payload_bytes", "payload_digest")
-    expected = [(row["page_id"], len(row["html"].encode()), digest_of(row["html"])) for row in table_rows(sample_dir, "pages")]
+    given_pages = table_rows(sample_dir, "pages")
+    expected = [(row["page_id"], len(row["html"].encode()), digest_of(row["html"])) for row in given_pages]
     assert sorted(found) == expected
