@@ -41,13 +41,13 @@ class LeakSearch:
     surrounding text, twice as long as the item, has in the same order. It leaks the item from
     `min_overlap`, or from `min_overlap_with_answer` if that text also holds the item's answer. An item
     that has no answer of its own is taken as a completion task, whose answer is its `closing_words`.
-    Items under `min_words` prove nothing and match nothing.
+    Quoting `min_words` of an item in a row is a leak too. Shorter items prove nothing and match nothing.
 
     Term frequencies and the search cover all text. Only the `rank` directions are fitted on a sample,
     of about `fit_passages`. A benchmark of more than `block_bytes` is searched for block by block.
     """
 
-    min_cosine: float = 0.35
+    min_cosine: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     closing_words: int = 5
@@ -69,6 +69,10 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
     return len(first) - row.bit_count()
 
 
+def _stretches(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[shift:] for shift in range(length)), strict=False))
+
+
 def _word_lists(words: Tokens) -> list[list[int]]:
     return [each.tolist() for each in np.split(words.hashes, starts_of(words.counts)[1:])]
 
@@ -82,47 +86,52 @@ class _ItemBlock:
         self.ids, self.words = items["item_id"].to_pylist(), _word_lists(words)
         given = zip(_word_lists(split_words(items["answer"])), self.words, strict=True)
         self.answers = [answer or own[-search.closing_words :] for answer, own in given]
-        # Each item meets windows of about its own length: a power of two of strides, two at least.
+        # Each item meets windows of two strides, four, and so on up to about its own length.
         self.n_strides = 2 ** np.maximum(1, np.rint(np.log2(words.counts / _STRIDE_WORDS))).astype(int)
         # The scale lets an exact copy score 1, however much of the item the space has lost.
         latent, energy = space.project_texts(Passages.cut(words, _STRIDE_WORDS))
         self.vectors = latent * (np.sqrt(energy) / np.maximum(np.square(latent).sum(axis=1), 1e-12))[:, None]
 
-    def close_windows(self, strides: Passages) -> Iterator[tuple[int, int, float]]:
-        """The first stride, the item and the cosine of each candidate. No window reaches into the next text."""
+    def close_windows(self, strides: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """Each candidate's first stride, number of strides, item and cosine. No window reaches into the next text."""
         longest = self.n_strides.max()
         for first in range(0, len(strides.row), _STRIDES_PER_STEP):
             some = slice(first, first + _STRIDES_PER_STEP + longest)
-            (latent, energy), row, width = self.space.project(strides.terms[some]), strides.row[some], 1
-            while width < longest:
-                continues = row[width:] == row[:-width]
-                latent[:-width] += latent[width:] * continues[:, None].astype(np.float32)
+            latent, energy = self.space.project(strides.terms[some])
+            items, products, row = np.arange(len(self.ids)), self.vectors @ latent.T, strides.row[some]
+            for width in 2 ** np.arange(int(np.log2(longest))):
+                items, products = items[self.n_strides[items] > width], products[self.n_strides[items] > width]
+                continues = (row[width:] == row[:-width]).astype(np.float32)
+                products[:, :-width] += products[:, width:] * continues
                 energy[:-width] += energy[width:] * continues
-                width *= 2
-                items = np.flatnonzero(self.n_strides == width)
-                cosines = (latent @ self.vectors[items].T / np.sqrt(np.maximum(energy, 1))[:, None])[:_STRIDES_PER_STEP]
-                window, item = np.nonzero(cosines >= self.search.min_cosine)
-                found = (first + window, items[item], cosines[window, item])
-                yield from zip(*(column.tolist() for column in found), strict=True)
+                lengths = np.sqrt(np.maximum(energy[:_STRIDES_PER_STEP], 1))
+                is_close = products[:, : len(lengths)] >= self.search.min_cosine * lengths
+                item, window = np.divmod(np.flatnonzero(is_close), len(lengths))
+                for at, own, cosine in zip(window, items[item], products[item, window] / lengths[window], strict=True):
+                    yield int(first + at), int(2 * width), int(own), float(cosine)
 
     def check(self, item: int, around: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if these words leak the item."""
-        overlap = common_subsequence_length(self.words[item], around) / len(self.words[item])
-        if overlap < min(self.search.min_overlap, self.search.min_overlap_with_answer):
+        words, answer, search = self.words[item], self.answers[item], self.search
+        n_common = common_subsequence_length(words, around)
+        overlap = n_common / len(words)
+        if n_common < search.min_words and overlap < min(search.min_overlap, search.min_overlap_with_answer):
             return None
-        answer = self.answers[item]
-        has_answer = any(around[start : start + len(answer)] == answer for start in range(len(around)))
-        return (overlap, has_answer) if has_answer or overlap >= self.search.min_overlap else None
+        has_answer = tuple(answer) in _stretches(around, len(answer))
+        is_paraphrase = overlap >= search.min_overlap or (has_answer and overlap >= search.min_overlap_with_answer)
+        if is_paraphrase or _stretches(words, search.min_words) & _stretches(around, search.min_words):
+            return overlap, has_answer
+        return None
 
     def find_in(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The strongest evidence for each document and item."""
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
             strides, starts, best = Passages.cut(words, _STRIDE_WORDS), starts_of(words.counts), {}
-            for window, item, cosine in self.close_windows(strides):
+            for window, width, item, cosine in self.close_windows(strides):
                 row, word = strides.row[window], strides.nth[window] * _STRIDE_WORDS
                 own_words = words.hashes[starts[row] : starts[row] + words.counts[row]]
-                middle = (word + min(word + self.n_strides[item] * _STRIDE_WORDS, len(own_words))) // 2
+                middle = (word + min(word + width * _STRIDE_WORDS, len(own_words))) // 2
                 around = own_words[max(0, middle - len(self.words[item])) : middle + len(self.words[item])]
                 if verdict := self.check(item, around.tolist()):
                     best[row, item] = max(best.get((row, item), ()), (*verdict, cosine, word))
@@ -165,7 +174,7 @@ def find_leaks(
     texts = keyed_texts(docs)
     idf, n_passages = inverse_frequencies(texts)
     n_sampled = min(n_passages, search.fit_passages)
-    sample = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(max(1, n_passages))) < n_sampled).select("text")
+    sample = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(max(1, n_passages))) < n_sampled).select("text").distinct()
     sample = store(sample.repartition(max(1, math.ceil(n_sampled / _PASSAGES_PER_FIT_TASK))))
 
     found = [small_frame(docs.sparkSession, [], _LEAK)]

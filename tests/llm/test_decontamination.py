@@ -59,8 +59,9 @@ def test_quotes_and_paraphrases_are_found_and_clean_documents_are_not(spark, sea
     leaks = [(n, planted(item.upper().replace(" ", "!! "), n), (n,)) for n, item in enumerate(ITEMS)]
     leaks += [(100 + n, planted(edited(item, item.count(" ") // 4, n), 1000 + n), (n,)) for n, item in enumerate(ITEMS)]
     leaks += [(None, ITEMS[0], (0,))] * 2 + [(300, f"{ITEMS[3]} {prose(100_000, 7)} {ITEMS[9]}", (3, 9))]
-    halves = [(400, ITEMS[30][:110]), (401, ITEMS[30][110:-30])]
-    clean = [(*row, ()) for row in [*((500 + n, prose(300, 2000 + n)) for n in range(200)), *halves, *ODD_ROWS]]
+    leaks += [(301, planted(" ".join(ITEMS[40].split()[20:32]), 301), (40,))]
+    scraps = [(400, " ".join(ITEMS[4].split()[:7])), (401, " ".join(ITEMS[4].split()[7:11]))]
+    clean = [(*row, ()) for row in [*((500 + n, prose(300, 2000 + n)) for n in range(200)), *scraps, *ODD_ROWS]]
     items = [(n, item, None) for n, item in [*enumerate(ITEMS), (0, ITEMS[0]), (70, None), (None, "one")]]
 
     docs = with_clashing_columns(corpus(spark, [row[:2] for row in leaks + clean]))
