@@ -34,7 +34,8 @@ def shared_postings(
 ) -> DataFrame:
     """Of the records that `post` makes from `rows`, exactly those whose 64-bit `key` is not unique.
 
-    `n_expected` is about how many records there are. It only decides the number of buckets.
+    `n_expected` is about how many records there are. It only decides the number of buckets. The rows
+    must be stored or sorted, so that a task which is run again packs the same blocks.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(_BUCKETS_PER_PARTITION * n_partitions, math.ceil(n_expected / POSTINGS_PER_BUCKET))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.llm.arrays import ODD_MULTIPLIER, eight_bytes_at, joined_bytes, members_of, starts_run
+from lauter.llm.arrays import ODD_MULTIPLIER, eight_bytes_at, joined_bytes, members_of, slices, starts_run
 from lauter.llm.corpus import KEY, attach, keyed_texts, read_corpus_table, store, store_measured, whole_text
 from lauter.llm.postings import posting_records, shared_postings
 
@@ -131,12 +131,22 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[np
 
 
 def _with_bytes(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """`runs` with the `data` that their windows cover."""
-    owner = {"id_hash": F.xxhash64("doc_id")}
-    by_document = texts.withColumns(owner).groupBy("id_hash", "text_hash")
-    distinct = by_document.agg(F.first("text").cast("binary").alias("data"))
-    joined = runs.withColumns(owner).join(distinct, ["id_hash", "text_hash"])
-    return joined.select(*runs.columns, F.expr(f"substring(data, start + 1, n_windows + {depth - 1}) AS data"))
+    """`runs` with the `data` that their windows cover. Each text meets all its runs at once, and is copied once."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = joined_bytes(batch["text"])
+            own = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+            starts = np.repeat(offsets[:-1], batch["runs"].value_lengths()) + own["start"].to_numpy()
+            ranges = zip(starts, starts + own["n_windows"].to_numpy() + depth - 1, strict=True)
+            yield own.append_column("data", pa.array([data[start:end].tobytes() for start, end in ranges]))
+
+    def by_document(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.groupBy(F.xxhash64("doc_id").alias("id_hash"), "text_hash").agg(value)
+
+    wanted = by_document(runs, F.collect_list(F.struct(*runs.columns)).alias("runs"))
+    joined = wanted.join(by_document(texts, F.first("text").alias("text")), ["id_hash", "text_hash"])
+    return joined.mapInArrow(cut, f"{runs.schema.toDDL()}, data binary")
 
 
 def _sort_in_tasks(runs: DataFrame, n_runs: int, depth: int) -> DataFrame:
@@ -180,7 +190,7 @@ def repeated_spans(docs: DataFrame, depth: int = 200, max_runs_per_anchor: int =
         raise ValueError(f"windows must have at least {_DIGIT_BYTES} bytes")
     texts = keyed_texts(docs).where(F.octet_length("text") >= depth)
     n_expected = 3 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // depth
-    shared = shared_postings(texts, partial(_anchored_runs, depth=depth), _RUN, n_expected)
+    shared = shared_postings(texts.sortWithinPartitions(*KEY), partial(_anchored_runs, depth=depth), _RUN, n_expected)
     runs = store(shared.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id"))
 
     one_of_them = (F.first(name).alias(name) for name in (*KEY, "start", "n_windows"))
