@@ -65,30 +65,29 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any `window` consecutive characters.
 
     With counts c, it is log2(window) - sum(c * log2(c)) / window. Each step changes only the counts
-    of the character that enters and the one that leaves, and so only two terms of the sum.
+    of the character that enters and the one that leaves, and so only two terms of the sum. The
+    counts are the character codes of a string, which unlike an array can be changed in one place.
     """
+    if not 0 < window < 256:
+        raise ValueError("a window has between 1 and 255 characters")
     terms = F.lit([round(count * math.log2(count or 1) / _BIT_FRACTION) for count in range(window + 1)])
-    codes = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(_ALPHABET)) - 1)
-    steps = F.arrays_zip(codes.alias("enters"), F.concat(F.array_repeat(F.lit(-1), window), codes).alias("leaves"))
+    # The window starts out full of a filler, which has the last of the counts.
+    filler = len(_ALPHABET) + 1
+    codes = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(_ALPHABET)))
+    steps = F.arrays_zip(codes.alias("enters"), F.concat(F.array_repeat(F.lit(filler), window), codes).alias("leaves"))
 
     def slide(state: Column, step: Column) -> Column:
-        def change(code: Column) -> Column:
-            return (code == step.enters).cast("int") - (code == step.leaves).cast("int")
-
-        def gain(code: Column) -> Column:
-            count = F.get(state.counts, code)
-            return F.coalesce(F.get(terms, count + change(code)) - F.get(terms, count), F.lit(0))
-
-        total = state.total + gain(step.enters) + gain(step.leaves)
-        return F.struct(
-            F.transform(state.counts, lambda count, code: count + change(code)).alias("counts"),
-            total.alias("total"),
-            F.when(step.leaves < 0, total).otherwise(F.least(state.lowest, total)).alias("lowest"),
-        )
-
-    zero = F.lit(0).cast("long")
-    no_counts = F.array_repeat(F.lit(0), len(_ALPHABET))
-    empty = F.struct(no_counts.alias("counts"), zero.alias("total"), zero.alias("lowest"))
+        counts, total, change = state.counts, state.total, (step.enters != step.leaves).cast("int")
+        for code, sign in ((step.enters, 1), (step.leaves, -1)):
+            before = F.ascii(F.substring(state.counts, code, 1))
+            after = before + sign * change
+            counts, total = F.overlay(counts, F.char(after), code), total + F.get(terms, after) - F.get(terms, before)
+        lowest = F.when(step.leaves == filler, total).otherwise(F.least(state.lowest, total))
+        return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+
+    all_filler = F.get(terms, window).cast("long")
+    first_counts = F.lit(chr(0) * len(_ALPHABET) + chr(window))
+    empty = F.struct(first_counts.alias("counts"), all_filler.alias("total"), all_filler.alias("lowest"))
     lowest = F.aggregate(F.slice(steps, 1, F.length(candidate)), empty, slide).lowest
     return math.log2(window) - lowest * (_BIT_FRACTION / window)
 

@@ -59,6 +59,7 @@ def test_spans_equal_those_of_a_plain_scan(spark):
         "AKIA" + "B7" * 8 + " AKIA" + "B" * 15 + " AKIAKIA" + "1" * 30,
         f"{'a1' * 12} {'a' * 23} token={hashlib.sha1(b'x').hexdigest()}",
         f"{RANDOM_KEY}== and {'x' * 50}{RANDOM_KEY}{'x' * 50}",
+        "ab" * 150_000 + RANDOM_KEY,
         f"{prose(30, 1)} 🍺 token=abcdefgh " * 3000,
     ]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[3]), (None, texts[4]), *ODD_ROWS]
