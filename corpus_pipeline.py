@@ -31,12 +31,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that five documents share, and correct `n_chars` where a text shrinks. Every row stays."""
+    """Remove the lines that five documents share, and correct `n_chars` where a text shrinks.
+
+    A document that had nothing but such lines goes. Texts that were null or empty before stay.
+    """
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
         document = document.withField("n_chars", n_chars.otherwise(F.col("document.n_chars")))
-    return drop_common_lines(_wrapped(docs)).select(document.alias("document")).select("document.*")
+    cleaned = drop_common_lines(_wrapped(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return cleaned.select(document.alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,8 +30,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     junk = [(200 + n, prose(200, 200 + n).replace(" ", "$$$ ")) for n in range(15)]
     copies = [(300, clean[50][1]), (301, edited(clean[51][1], 1, 1)), (903, "one")]
     leak = [(400, f"{prose(90, 400)} {ITEM} {prose(90, 401)}")]
-    rows = Counter([*with_footer, *clean[6:], *junk, *copies[:2], *leak, *ODD_ROWS])
-    changes = [(junk, []), (with_footer[:5], clean[:5]), (copies, []), (leak, [])]
+    only_footer = (-1, f"{FOOTER}\n")
+    rows = Counter([only_footer, *with_footer, *clean[6:], *junk, *copies[:2], *leak, *ODD_ROWS])
+    changes = [(junk, []), ([only_footer, *with_footer[:5]], clean[:5]), (copies, []), (leak, [])]
 
     folder = write_tables(tmp_path, list(rows.elements()))
     docs = given = with_clashing_columns(read_corpus_table(spark, folder, "documents"))
