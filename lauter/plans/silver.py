@@ -36,6 +36,8 @@ def write_silver(records: DataFrame, lake: Lake, at: datetime | None = None) ->
         except Exception:
             if was_finished and lake.silver_files() == old_files:
                 lake.mark_silver_finished()
+                # Followers of the journal may have passed over the last write while this one was under way.
+                lake.record_write("silver", 0, rows.columns, at, abandoned=True)
             raise
         if old_files:
             lake.retire("silver", _outermost_stale_folders(old_files, lake.silver_files() - old_files))
