@@ -44,7 +44,8 @@ class LeakSearch:
     Quoting `min_words` of an item in a row is a leak too. Shorter items prove nothing and match nothing.
 
     Term frequencies and the search cover all text. Only the `rank` directions are fitted on a sample,
-    of about `fit_passages`. A benchmark of more than `block_bytes` is searched for block by block.
+    of about `fit_passages`. A space tells apart only as many items as it has directions. So a benchmark
+    with more items, or more than `block_bytes`, is searched for block by block, with a pass for each.
     """
 
     min_cosine: float = 0.25
@@ -151,7 +152,7 @@ def _item_blocks(benchmark: DataFrame, answer_column: str | None, search: LeakSe
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
     items = items.dropna(subset="text").distinct()
     items, facts = store_measured(items, n_bytes=F.sum(F.octet_length("text") + F.octet_length("answer")))
-    n_blocks = math.ceil((facts["n_bytes"] or 0) / search.block_bytes)
+    n_blocks = math.ceil(max(facts["n_rows"] / search.rank, (facts["n_bytes"] or 0) / search.block_bytes))
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         for batch in block.sort_by([(name, "ascending") for name in block.column_names]).combine_chunks().to_batches():
