@@ -7,9 +7,12 @@ Every join on a key that may be hot has stored tables or plain scans on both sid
 in which adaptive execution splits an oversized partition over many tasks.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,9 @@ from lauter.sources.tables import deal_out_if_small
 
 KEY = ("doc_id", "text_hash")
 
-_STEP_SETTINGS = {
+STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Once a step is stored nothing reads its shuffle files again, so they need not wait for a garbage collection.
+    # Once a step is over nothing reads its shuffle files again, so they need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
@@ -63,10 +66,24 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute `rows` once into the shared folder. Returns them with `n_rows` and the given aggregates."""
-    with scoped_settings(rows.sparkSession, _STEP_SETTINGS):
+    with scoped_settings(rows.sparkSession, STEP_SETTINGS):
         return materialize_measured(rows, **measures)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     return store_measured(rows)[0]
+
+
+@contextmanager
+def shipped[**P, R](spark: SparkSession, function: Callable[P, R]) -> Iterator[Callable[P, R]]:
+    """A stand-in with which tasks call a function that holds a model of bounded size.
+
+    Spark would keep the executors' copies of such a function until a garbage collection. These go when
+    the block ends.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(function))
+    try:
+        yield lambda *arguments: cloudpickle.loads(shared.value)(*arguments)
+    finally:
+        shared.destroy()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import Tokens, slices, starts_of
-from lauter.llm.corpus import KEY, attach, keyed_texts, read_corpus_table, store, store_measured
+from lauter.llm.corpus import KEY, attach, keyed_texts, read_corpus_table, shipped, store, store_measured
 from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies, split_words
 from lauter.sources.tables import small_frame
 
@@ -181,7 +181,8 @@ def find_leaks(
     found = [small_frame(docs.sparkSession, [], _LEAK)]
     for items in _item_blocks(benchmark, answer_column, search):
         space = fit_latent_space(sample, n_sampled, split_words(items["text"]), idf, search.rank)
-        found.append(store(texts.mapInArrow(_ItemBlock(items, space, search).find_in, _LEAK)))
+        with shipped(docs.sparkSession, _ItemBlock(items, space, search).find_in) as find:
+            found.append(store(texts.mapInArrow(find, _LEAK)))
 
     leaks = reduce(DataFrame.union, found).dropDuplicates([*KEY, "item_id"]).groupBy(*KEY)
     by_document = leaks.agg(F.sort_array(F.collect_list(F.struct(*_EVIDENCE))).alias("leaks"))

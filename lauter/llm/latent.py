@@ -114,7 +114,7 @@ def fit_latent_space(
     row_of_term[terms] = np.arange(len(terms))
 
     def space_of(basis: np.ndarray) -> LatentSpace:
-        return LatentSpace(idf, row_of_term, (basis * idf[terms, None]).astype(np.float32))
+        return LatentSpace(idf, row_of_term, basis * idf[terms, None])
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         space = space_of(basis)
@@ -129,7 +129,7 @@ def fit_latent_space(
                     space.back_project(some, latent / np.maximum(energy, 1)[:, None], product)
             return product
 
-        product = sum_over_tasks(sample, of_passages, basis.shape)
+        product = sum_over_tasks(sample, of_passages, basis.shape, np.float32)
         latent, energy = space.project_texts(query_passages)
         weighted = (latent * (query_weight / energy)[:, None])[query_passages.row]
         for first in range(0, len(weighted), _PASSAGES_PER_STEP):
@@ -137,7 +137,7 @@ def fit_latent_space(
             space.back_project(query_passages.terms[some], weighted[some], product)
         return product
 
-    basis = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING))
+    basis = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING), np.float32)
     for _ in range(n_passes - 1):
         basis = np.linalg.qr(times_gram(basis)).Q
     directions = np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors

@@ -3,19 +3,26 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.llm.corpus import STEP_SETTINGS, shipped
+from lauter.session import scoped_settings
+
 _N_PARTS = 256
 _FAN_IN = 1024
 _PARTS = "part int, values binary"
 
 
 def sum_over_tasks(
-    rows: DataFrame, task_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    task_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """The sum of `task_sum` over all partitions of `rows`.
 
@@ -24,14 +31,15 @@ def sum_over_tasks(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_rows(dict(enumerate(np.array_split(task_sum(batches).astype(np.float64).ravel(), _N_PARTS))))
+        return _as_rows(dict(enumerate(np.array_split(task_sum(batches).astype(dtype).ravel(), _N_PARTS))))
 
-    parts = rows.mapInArrow(cut, _PARTS).withColumn("group", F.floor(F.spark_partition_id() / _FAN_IN))
-    subtotals = parts.repartition("part", "group").mapInArrow(_add_parts, _PARTS)
-    total = np.zeros(math.prod(shape))
+    total, add = np.zeros(math.prod(shape), dtype), partial(_add_parts, dtype=dtype)
     targets = np.array_split(total, _N_PARTS)
-    for part, values in subtotals.repartition("part").mapInArrow(_add_parts, _PARTS).collect():
-        targets[part] += np.frombuffer(values)
+    with shipped(rows.sparkSession, cut) as task, scoped_settings(rows.sparkSession, STEP_SETTINGS):
+        parts = rows.mapInArrow(task, _PARTS).withColumn("group", F.floor(F.spark_partition_id() / _FAN_IN))
+        subtotals = parts.repartition("part", "group").mapInArrow(add, _PARTS)
+        for part, values in subtotals.repartition("part").mapInArrow(add, _PARTS).collect():
+            targets[part] += np.frombuffer(values, dtype)
     return total.reshape(shape)
 
 
@@ -40,9 +48,9 @@ def _as_rows(parts: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"part": pa.array(list(filled), pa.int32()), "values": list(filled.values())})
 
 
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_parts(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(float)
     for batch in batches:
         for part, values in zip(batch["part"].to_pylist(), batch["values"], strict=True):
-            sums[part] += np.frombuffer(values.as_buffer())
+            sums[part] += np.frombuffer(values.as_buffer(), dtype)
     return _as_rows(sums)
