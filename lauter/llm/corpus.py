@@ -24,6 +24,8 @@ KEY = ("doc_id", "text_hash")
 
 STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Texts vary in length too much for a number of rows to bound a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once a step is over nothing reads its shuffle files again, so they need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
