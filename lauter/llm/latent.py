@@ -97,6 +97,14 @@ class LatentSpace(NamedTuple):
         return np.add.reduceat(latent, firsts), np.add.reduceat(energy, firsts)
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns' span, from their small Gram matrix. A QR would copy them several times."""
+    gram = sum(rows.T.astype(np.float64) @ rows for rows in np.array_split(columns, 16))
+    squares, directions = np.linalg.eigh(gram)
+    spans = squares > 1e-10 * squares.max()
+    return columns @ (directions[:, spans] / np.sqrt(squares[spans])).astype(columns.dtype)
+
+
 def fit_latent_space(
     sample: DataFrame, n_sampled: int, queries: Tokens, idf: np.ndarray, rank: int, n_passes: int = 2, seed: int = 0
 ) -> LatentSpace:
@@ -139,6 +147,6 @@ def fit_latent_space(
 
     basis = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING), np.float32)
     for _ in range(n_passes - 1):
-        basis = np.linalg.qr(times_gram(basis)).Q
+        basis = _orthonormal(times_gram(basis))
     directions = np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors
     return space_of(basis @ directions[:, ::-1][:, :rank])
