@@ -45,6 +45,15 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _without_lines(text: Column, positions: Column) -> Column:
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    # As a column, the lines could be inlined into a caller's filter, and the text split anew for each of them.
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+
+
 def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
     """`docs` without the lines that `min_documents` or more share, with `n_lines` (before) and `n_dropped`.
 
@@ -61,17 +70,16 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
     counts = holders.agg(F.count("*").alias("n_documents"), F.max("doc_id").alias("keeper"))
     common = store(counts.where(F.col("n_documents") >= min_documents))
 
-    positions, parts = unused_name(), unused_name()
+    positions = unused_name()
     losses = lines.join(common, "line_hash").where("NOT doc_id <=> keeper")
     marked = attach(docs, losses.groupBy(*KEY).agg(F.collect_set("position").alias(positions)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), positions)
-    rebuilt = F.array_join(F.transform(kept, lambda position: F.col(parts)[position]), "\n")
+    rebuilt = _without_lines(F.col("text"), F.col(positions))
     results = {
         "text": F.when(F.col(positions).isNull(), F.col("text")).otherwise(rebuilt),
-        "n_lines": F.size(parts).cast("long"),
+        "n_lines": F.size(F.split(whole_text(), "\n")).cast("long"),
         "n_dropped": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
     }
-    return marked.withColumn(parts, F.split(whole_text(), "\n")).withColumns(results).drop(positions, parts)
+    return marked.withColumns(results).drop(positions)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

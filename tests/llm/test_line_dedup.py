@@ -38,6 +38,7 @@ def test_a_very_long_text_is_rebuilt_in_order(spark):
     own_lines = [f"line {n}" for n in range(50_000)]
     rows = [(0, f"\n{FOOTER}\n".join(own_lines)), *((n, FOOTER) for n in range(1, 5))]
     assert (0, "\n".join(own_lines), 99_999, 49_999) in cleaned(corpus(spark, rows))
+    assert tuples(drop_common_lines(corpus(spark, rows)).where("text LIKE 'line%'"), "doc_id") == [(0,)]
 
 
 def test_an_empty_corpus_stays_empty(spark):
