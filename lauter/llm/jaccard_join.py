@@ -34,12 +34,14 @@ _MAX_SET_SIZE = 1 << 31
 # Stands for the component of sets that belong to more than one.
 _SEVERAL = -1
 
-# Signatures in a set's own band are indexed and probe; those in the band below only probe.
+# Signatures in a set's own band are indexed and probe; those in the band below only probe. A probe may
+# skip `spare_steps`, and any partner, larger or smaller, matches the set in `min_matches` steps.
 _SIGNATURE = np.dtype(
     [
         ("key", np.int64),
         ("node", np.int64),
         ("spare_steps", np.int32),
+        ("min_matches", np.int32),
         ("segment", np.int32),
         ("in_own_band", np.bool_),
         ("is_deletion", np.bool_),
@@ -90,6 +92,7 @@ class _Scheme:
         deleted = np.flatnonzero(member_segment < _DELETION_SEGMENTS)
         subset = np.concatenate([np.arange(len(sums)), member_subset[deleted]])
         n_needed = self.max_distance(sets.sizes, np.minimum(sets.sizes, self.tops[bands])) + 1
+        largest_partner = sets.sizes * self.whole // self.part if in_own_band else self.tops[bands]
         n_offered = n_segments + np.minimum(n_segments, _DELETION_SEGMENTS)
         row = row[subset]
         return posting_records(
@@ -97,6 +100,7 @@ class _Scheme:
             key=np.concatenate([sums, sums[member_subset[deleted]] - sets.members[deleted]]).view(np.int64),
             node=nodes[row],
             spare_steps=(n_offered - n_needed)[row],
+            min_matches=(n_offered - self.max_distance(sets.sizes, largest_partner))[row],
             segment=segment[subset],
             in_own_band=in_own_band,
             is_deletion=np.arange(len(subset)) >= len(sums),
@@ -142,6 +146,14 @@ class _Scheme:
         return pa.table(list(nodes[np.array(links, np.int64).reshape(-1, 2).T]), names=["a", "b"])
 
 
+def _matchable_sets(signatures: DataFrame) -> DataFrame:
+    """The sets that match all others together in enough steps of a band to have any partner there."""
+    n_steps = F.expr(f"max(if(is_deletion OR segment >= {_DELETION_SEGMENTS}, 1, 2)) AS n_steps")
+    segments = signatures.groupBy("node", "in_own_band", "min_matches", "segment").agg(n_steps)
+    sets = segments.groupBy("node", "in_own_band", "min_matches").agg(F.sum("n_steps").alias("n_steps"))
+    return sets.where("n_steps >= min_matches").select("node", "in_own_band")
+
+
 def _allocate(signatures: DataFrame, index: DataFrame) -> DataFrame:
     """The lists that each set must probe: all that hold another set, except those of its costliest spare steps.
 
@@ -178,31 +190,38 @@ def _likeliest_pairs(probes: DataFrame) -> DataFrame:
     return votes.groupBy("a").agg(F.expr("max_by(head, struct(count, -head)) AS b"))
 
 
-def _verify(guesses: Lookup, texts: DataFrame, scheme: _Scheme) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, scheme: _Scheme) -> DataFrame:
     """The `(a, b)` pairs whose whole sets are similar."""
-    pairs = guesses.rows
-    ends = Lookup(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), 2 * guesses.n_rows)
-    needed = store(ends.join_to(texts, ["node"], "semi"))
     for end in "ab":
-        pairs = pairs.join(needed.toDF(end, f"text_{end}"), end)
+        pairs = pairs.join(texts.toDF(end, f"text_{end}"), end)
     return store(pairs.mapInArrow(scheme.keep_similar, "a long, b long"))
 
 
 def _deal_into_blocks(sizes: DataFrame, guesses: DataFrame, links: DataFrame) -> Lookup:
-    """For each set in a guessed pair, its `component` so far and its `block`.
+    """For each set, its `component` so far and its `block`.
 
-    Guesses connect sets into families. A block is a bounded share of a family's linked or unlinked members.
+    Guesses connect sets into families. Small families share a block, and a large one is dealt into
+    blocks of its own, its linked members apart from the others.
     """
-    families = connected_components(guesses).toDF("node", "family").join(sizes, "node")
-    members = families.join(connected_components(links), "node", "left")
-    members = store(members.withColumn("family", F.xxhash64("family", F.isnull("component"))))
-    shares = store(members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).alias("n_blocks")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return Lookup.store(members.join(shares, "family").select("node", "component", block.alias("block")))
+    families = sizes.join(connected_components(guesses).toDF("node", "family"), "node", "left")
+    members = families.join(connected_components(links), "node", "left").selectExpr(
+        "node",
+        "n_shingles",
+        "coalesce(family, node) AS family",
+        "component IS NOT NULL AS is_linked",
+        "coalesce(component, node) AS component",
+    )
+    members, facts = store_measured(members, n_shingles=F.sum("n_shingles"))
+    n_blocks = F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).alias("n_blocks")
+    large = store(members.groupBy("family", "is_linked").agg(n_blocks).where("n_blocks > 1"))
+    own_block = F.xxhash64("family", "is_linked", F.pmod(F.xxhash64("node"), "n_blocks"))
+    shared_block = F.pmod(F.xxhash64("family"), F.lit(1 + (facts["n_shingles"] or 0) // SHINGLES_PER_BLOCK))
+    block = F.when(F.isnull("n_blocks"), shared_block).otherwise(own_block).alias("block")
+    return Lookup.store(members.join(large, ["family", "is_linked"], "left").select("node", "component", block))
 
 
 def _unsettled_tiles(postings: DataFrame) -> DataFrame:
-    """The pairs of blocks in which a set of one probes a list that holds a set of the other, from another component.
+    """Pairs of blocks, with the `lists` that a set of one probes and that hold a foreign set of the other.
 
     A probe first meets the components in its list, and only then the blocks of the foreign ones. So the
     blocks of one large component are never paired with each other.
@@ -212,7 +231,8 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
     entries = slots.where("NOT is_probe").selectExpr("list", "component AS rival", "block AS entering")
     rivals = store(entries.select("list", "rival").distinct())
     foreign = slots.where("is_probe").join(rivals, "list").where(f"component != rival OR rival = {_SEVERAL}")
-    return foreign.join(entries, ["list", "rival"]).selectExpr("block AS probing", "entering").distinct()
+    pairs = foreign.join(entries, ["list", "rival"]).groupBy(F.col("block").alias("probing"), "entering")
+    return pairs.agg(F.collect_set("list").alias("lists"))
 
 
 def _remaining_links(
@@ -225,12 +245,11 @@ def _remaining_links(
     """
     entries = index.join(store(probes.select("list").distinct()), "list", "semi")
     postings = probes.selectExpr("node", "list", "true AS is_probe").union(entries.selectExpr("node", "list", "false"))
-    alone = {"component": F.coalesce("component", "node"), "block": F.coalesce("block", F.xxhash64("node"))}
-    postings = store(places.join_to(postings, ["node"], "left").withColumns(alone))
+    postings = store(places.join_to(postings, ["node"]))
 
     tiles = _unsettled_tiles(postings)
     seats = store(tiles.selectExpr("*", "explode(array_distinct(array(probing, entering))) AS block"))
-    lists = postings.groupBy("node", "component", "block").agg(
+    sets = postings.groupBy("node", "component", "block").agg(
         F.expr("collect_list(list) FILTER (WHERE is_probe) AS probed"),
         F.expr("collect_list(list) FILTER (WHERE NOT is_probe) AS entered"),
     )
@@ -238,12 +257,29 @@ def _remaining_links(
         "probed": F.expr("if(block = probing, probed, array())"),
         "entered": F.expr("if(block = entering, entered, array())"),
     }
-    seated, facts = store_measured(lists.join(seats, "block").withColumns(roles))
-    needed = Lookup(seated.select("node").distinct(), facts["n_rows"]).join_to(texts, ["node"], "semi")
-    by_tile = seated.join(needed, "node").groupBy("probing", "entering")
+    has_a_part = "arrays_overlap(probed, lists) OR arrays_overlap(entered, lists)"
+    seated = sets.join(seats, "block").withColumns(roles).where(has_a_part).drop("lists")
+    by_tile = seated.join(texts, "node").groupBy("probing", "entering")
     return store(by_tile.applyInArrow(lambda tile: scheme.link_in_tile(tile), "a long, b long"))
 
 
+def _spanning_links(nodes: DataFrame, scheme: _Scheme, n_expected: int) -> DataFrame:
+    """Enough similar `(a, b)` pairs to connect whatever all similar pairs would."""
+    signatures = store(shared_postings(nodes.select("node", "text"), scheme.signatures, _SIGNATURE, n_expected))
+    matchable = Lookup.store(_matchable_sets(signatures))
+    signatures = store(matchable.join_to(signatures, ["node", "in_own_band"], "semi"))
+    matchable_nodes = Lookup(matchable.rows.select("node").distinct(), matchable.n_rows)
+    texts = store(matchable_nodes.join_to(nodes.select("node", "n_shingles", "text"), ["node"], "semi"))
+    sizes, texts = texts.drop("text"), texts.drop("n_shingles")
+
+    index = signatures.where("in_own_band").selectExpr("key ^ int(is_deletion) AS list", "node")
+    probes = store(_allocate(signatures, index))
+    guesses = store(_likeliest_pairs(probes))
+    links = _verify(guesses, texts, scheme)
+    places = _deal_into_blocks(sizes, guesses, links)
+    return links.union(_remaining_links(probes, index, places, texts, scheme))
+
+
 def _text_digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
@@ -256,17 +292,8 @@ def _group_texts(docs: DataFrame, scheme: _Scheme) -> DataFrame:
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())
     measured = distinct.mapInArrow(scheme.measure, f"{distinct.schema.toDDL()}, n_shingles long")
     nodes, facts = store_measured(measured.where("n_shingles > 0"), n_shingles=F.sum("n_shingles"))
-
-    texts = nodes.select("node", "text")
     n_expected = scheme.expected_signatures(facts["n_rows"], facts["n_shingles"] or 0)
-    signatures = store(shared_postings(texts, scheme.signatures, _SIGNATURE, n_expected))
-    index = signatures.where("in_own_band").selectExpr("key ^ int(is_deletion) AS list", "node")
-    probes = store(_allocate(signatures, index))
-    guesses = Lookup.store(_likeliest_pairs(probes))
-    links = _verify(guesses, texts, scheme)
-    places = _deal_into_blocks(nodes.select("node", "n_shingles"), guesses.rows, links)
-    links = links.union(_remaining_links(probes, index, places, texts, scheme))
-    return with_component_ids(nodes.drop("text"), links)
+    return with_component_ids(nodes.drop("text"), _spanning_links(nodes, scheme, n_expected))
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, n_words: int = 5) -> DataFrame:
