@@ -15,10 +15,11 @@ from lauter.llm.arrays import AT_SPACE, joined_bytes, members_of, slices, split_
 from lauter.llm.corpus import keyed_texts
 
 _MAX_KNOWN_WORDS = 1_000_000
-_WORDS_PER_CALL = 10_000
+_MAX_KNOWN_BYTES = 32 << 20
+_WORDS_PER_CALL = 256
 _SLICE_BYTES = 4 << 20
 
-# A tokenizer that encodes this text alike whole and word by word is trusted to do so with any text.
+# Holds the cases in which tokenizers join characters across cuts, or mind case and white space.
 _PROBE = " It's 12.5 words,  e.g. naïve ones.\n\nThey end...\r\n\t(here), \u0301 日本語 🍺, x.y. Z. "
 
 _LETTER, _STOP = 1, 2
@@ -33,48 +34,61 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class CachingEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word only once.
 
-    Texts are cut before white space, and between a letter and a full stop or comma. If the tokenizer
-    joins characters across such cuts, whole texts take the place of words.
+    Texts are cut before white space, and between a letter and a full stop or comma. For an uncased
+    tokenizer that drops white space, words of only A to Z then go straight to its model, in lower case.
+    Each of these shortcuts is taken only if it leaves the ids of a probe text unchanged.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-        self._by_words = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_words = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        for shortcuts in [(True, True), (True, False), (False, False)]:
+            self._by_words, self._is_uncased = shortcuts
+            self._forget()
+            if self.encode(pa.array([_PROBE]))[0].tolist() == expected:
+                break
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            is_filled, kinds = (np.frombuffer(data.tobytes().translate(by), np.uint8) for by in (AT_SPACE, _LETTERS_AND_STOPS))
+            is_filled = np.frombuffer(data.tobytes().translate(AT_SPACE), np.uint8)
+            kinds = np.frombuffer(data.tobytes().translate(_LETTERS_AND_STOPS), np.uint8)
             is_cut[1:-1] = (is_filled[:-1] > is_filled[1:]) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _STOP))
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._words) > _MAX_KNOWN_WORDS or self._words.nbytes > 16 * _MAX_KNOWN_WORDS:
+    def _are_plain(self, words: pa.Array) -> pa.Array:
+        return pc.and_(pc.ascii_is_alpha(words), self._is_uncased)
+
+    def _learn(self, words: pa.Array, tokenizer: Tokenizer) -> None:
+        calls = batched(words.to_pylist(), _WORDS_PER_CALL)
+        encoded = (tokenizer.encode_batch_fast(list(some), add_special_tokens=False) for some in calls)
+        ids = [pa.array([word.ids for word in some], self._ids.type) for some in encoded]
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, *ids])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > _MAX_KNOWN_WORDS or self._words.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
-        places = pc.index_in(distinct, value_set=self._words).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = batched(new.cast(pa.large_string()).to_pylist(), _WORDS_PER_CALL)
-        encoded = (self._tokenizer.encode_batch_fast(list(words), add_special_tokens=False) for words in calls)
-        new_ids = [pa.array([word.ids for word in words], self._ids.type) for words in encoded]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
+        trimmed = pc.ascii_ltrim_whitespace(words)
+        words = pc.if_else(self._are_plain(trimmed), pc.ascii_lower(trimmed), words)
+        places = pc.index_in(words, value_set=self._words)
+        new, n_known = words.filter(places.is_null()).unique(), len(self._words)
+        self._learn(new.filter(self._are_plain(new)), self._bare_model)
+        self._learn(new.filter(pc.invert(self._are_plain(new))), self._tokenizer)
+        return self._ids.take(pc.coalesce(places, pc.add(pc.index_in(words, value_set=self._words[n_known:]), n_known)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         data, offsets = joined_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = split_bytes(data, cuts).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary.cast(pa.large_string())).take(words.indices)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
 
