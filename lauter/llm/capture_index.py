@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import starts_run
-from lauter.llm.corpus import read_corpus_table, store_measured
+from lauter.llm.corpus import read_corpus_table, store, store_measured, unused_name
 from lauter.llm.numbering import number_sorted
 from lauter.llm.warc import read_archives, write_archives
 from lauter.sources.scratch import scratch_path
@@ -97,7 +97,9 @@ def index_captures(captures: DataFrame, captures_per_range: int = CAPTURES_PER_R
     n_cores = captures.sparkSession.sparkContext.defaultParallelism
     ranges = runs.repartitionByRange(max(math.ceil(facts["n_rows"] / captures_per_range), n_cores), "key", "place")
     merged = ranges.sortWithinPartitions("place").mapInArrow(_merge_range, runs.schema).select("row.*")
-    return number_sorted(merged, {"position": [], "capture_number": ["url_key"]})
+    index, first = store(number_sorted(merged, "position")), unused_name()
+    histories = store(index.groupBy("url_key").agg(F.min("position").alias(first)))
+    return index.join(histories, "url_key").withColumn("capture_number", F.col("position") - F.col(first)).drop(first)
 
 
 def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:

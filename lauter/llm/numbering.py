@@ -18,18 +18,15 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column], withi
     arrival = unused_name()
     stored = store(rows.withColumn(arrival, F.monotonically_increasing_id()))
     keys = [*within, *order, arrival]
-    return number_sorted(stored.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(arrival), {name: within})
+    return number_sorted(stored.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(arrival), name, within)
 
 
-def number_sorted(rows: DataFrame, groups_by_name: dict[str, Sequence[str]]) -> DataFrame:
-    """Number rows that are sorted within and across their partitions, once for each name and its group columns."""
+def number_sorted(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """`number_rows` for rows that are already sorted within and across their partitions."""
     part, place, first, size, shift = (unused_name() for _ in range(5))
-    places = {part: F.spark_partition_id(), place: F.monotonically_increasing_id()}
-    placed = rows.drop(*groups_by_name).withColumns(places)
-    numbered = stored = store(placed)
-    for name, group in groups_by_name.items():
-        ranges = stored.groupBy(*group, part).agg(F.min(place).alias(first), F.count("*").alias(size))
-        n_before = F.sum(size).over(Window.partitionBy(*group).orderBy(part)) - F.col(size)
-        shifts = Lookup.store(ranges.select(*group, part, (n_before - F.col(first)).alias(shift)))
-        numbered = shifts.join_to(numbered, [*group, part]).withColumn(name, F.col(place) + F.col(shift)).drop(shift)
-    return numbered.drop(part, place)
+    placed = store(rows.withColumns({part: F.spark_partition_id(), place: F.monotonically_increasing_id()}))
+    ranges = placed.groupBy(*within, part).agg(F.min(place).alias(first), F.count("*").alias(size))
+    n_before = F.sum(size).over(Window.partitionBy(*within).orderBy(part)) - F.col(size)
+    shifts = Lookup.store(ranges.select(*within, part, (n_before - F.col(first)).alias(shift)))
+    shifted = shifts.join_to(placed, [*within, part])
+    return shifted.withColumn(name, F.col(place) + F.col(shift)).drop(part, place, shift)
