@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lauter.llm.arrays import members_of, mix, starts_run
 
-POSTINGS_PER_BUCKET = 500_000
+# A task packs, or compares, about so many at a time.
+POSTINGS_PER_BUCKET = 250_000
 
 _BUCKETS_PER_PARTITION = 4
 
@@ -60,8 +61,8 @@ def _in_loads(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         waiting.append(records)
         n_waiting += len(records)
         if n_waiting >= POSTINGS_PER_BUCKET:
-            yield np.concatenate(waiting)
-            waiting, n_waiting = [], 0
+            load, waiting, n_waiting = np.concatenate(waiting), [], 0
+            yield load
     if n_waiting:
         yield np.concatenate(waiting)
 
