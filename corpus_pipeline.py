@@ -13,7 +13,7 @@ from lauter.llm.decontamination import find_leaks
 from lauter.llm.jaccard_join import keep_one_per_group
 from lauter.llm.line_dedup import drop_common_lines
 from lauter.llm.packing import packing_layout
-from lauter.llm.quality import labelled_good, resample
+from lauter.llm.quality import keep_resampled, labelled_good
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts weigh as neutral. Without a good label, all documents stay.
     """
     target = labelled_good(docs, read_corpus_table(spark, sf_dir, "labels", spread=False))
-    return resample(_wrapped(docs), target).where("kept").select("document.*")
+    return keep_resampled(docs, target)
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,10 +43,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def key_columns() -> list[Column]:
+    """The `KEY` of a document, from its id and text."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only the `KEY` columns and the `whole_text` of each row."""
-    text = whole_text()
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return docs.select(*key_columns(), whole_text().alias("text"))
 
 
 def unused_name() -> str:

@@ -6,15 +6,15 @@ are a weighted sample without replacement (Xie et al., "Data selection for langu
 importance resampling", 2023).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import ODD_MULTIPLIER, WORD, WORDS_AND_PUNCTUATION, members_of, mix, slices, split_tokens
-from lauter.llm.corpus import KEY, attach, keyed_texts, read_corpus_table, store_measured
+from lauter.llm.corpus import KEY, attach, key_columns, keyed_texts, read_corpus_table, store_measured, whole_text
 from lauter.llm.numbering import number_rows
 from lauter.llm.sums import sum_over_tasks
 from lauter.operators.joins import Lookup
@@ -71,15 +71,31 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS
     return np.log(target_model / target_model.sum() / raw_model)
 
 
-def _weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+def _log_weights(texts: pa.Array, log_ratios: np.ndarray) -> pa.Array:
+    log_weights = [np.empty(0)]
+    for batch in slices([pa.record_batch({"text": texts})], "text"):
+        row, bucket = _hashed_ngrams(batch["text"], len(log_ratios))
+        n_examples = np.maximum(1, np.bincount(row, minlength=len(batch)) / EXAMPLE_NGRAMS)
+        log_weights.append(np.bincount(row, log_ratios[bucket], minlength=len(batch)) / n_examples)
+    return pa.array(np.concatenate(log_weights))
+
+
+def _draw(log_weight: Column, key: Sequence[str | Column], seed: int) -> Column:
+    """The log weight under Gumbel noise, negated, so that the lowest draws win."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 12) + 0.5) / 2**52
+    return F.log(-F.log(uniform)) - log_weight
+
+
+def _rank(docs: DataFrame, log_ratios: np.ndarray, min_log_weight: float, seed: int) -> tuple[DataFrame, int]:
+    """The `log_weight` and `rank` of each `KEY`, and how many of them reach `min_log_weight`."""
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            row, bucket = _hashed_ngrams(batch["text"], len(log_ratios))
-            n_examples = np.maximum(1, np.bincount(row, minlength=len(batch)) / EXAMPLE_NGRAMS)
-            log_weights = np.bincount(row, log_ratios[bucket], minlength=len(batch)) / n_examples
-            yield batch.select(KEY).append_column("log_weight", pa.array(log_weights))
+        for batch in batches:
+            yield batch.select(KEY).append_column("log_weight", _log_weights(batch["text"], log_ratios))
 
-    return keyed_texts(docs).mapInArrow(weigh, "doc_id long, text_hash long, log_weight double").dropDuplicates(KEY)
+    weights = keyed_texts(docs).mapInArrow(weigh, "doc_id long, text_hash long, log_weight double").dropDuplicates(KEY)
+    weights, facts = store_measured(weights, n_plausible=F.count_if(F.col("log_weight") >= min_log_weight))
+    return number_rows(weights, "rank", order=[_draw(F.col("log_weight"), KEY, seed), *KEY]), facts["n_plausible"]
 
 
 def resample(
@@ -94,12 +110,35 @@ def resample(
     A null or empty text has log weight 0, and so has every text if the target is empty. Repeated
     rows are drawn once and share the result. Input columns named like the results are replaced.
     """
-    n_plausible = F.count_if(F.col("log_weight") >= min_log_weight)
-    weights, facts = store_measured(_weigh(docs, fit_log_ratios(docs, target)), n_plausible=n_plausible)
-    uniform = (F.shiftrightunsigned(F.xxhash64(*KEY, F.lit(seed)), 12) + 0.5) / 2**52
-    perturbed = F.col("log_weight") - F.log(-F.log(uniform))
-    drawn = number_rows(weights, "rank", order=[perturbed.desc(), *KEY])
-    return attach(docs, drawn.withColumn("kept", F.col("rank") < (facts["n_plausible"] if k is None else k)))
+    ranked, n_plausible = _rank(docs, fit_log_ratios(docs, target), min_log_weight, seed)
+    return attach(docs, ranked.withColumn("kept", F.col("rank") < (n_plausible if k is None else k)))
+
+
+def keep_resampled(
+    docs: DataFrame, target: DataFrame, k: int | None = None, min_log_weight: float = MIN_LOG_WEIGHT, seed: int = 0
+) -> DataFrame:
+    """Exactly the rows that `resample` keeps, with their own columns and no others.
+
+    The first draw that loses is the bar for all. Each text is weighed once more where it lies and held
+    against that bar, so none is shuffled. Equal draws are ordered by `KEY`.
+    """
+    log_ratios = fit_log_ratios(docs, target)
+    ranked, n_plausible = _rank(docs, log_ratios, min_log_weight, seed)
+    first_loser = ranked.where(F.col("rank") == (n_plausible if k is None else max(0, k)))
+    bar = first_loser.select(_draw(F.col("log_weight"), KEY, seed), *KEY).first()
+    if bar is None:
+        return docs
+
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        return _log_weights(texts, log_ratios)
+
+    def standing(*values: Column) -> Column:
+        return F.struct(*values).cast("struct<draw: double, doc_id: long, text_hash: long>")
+
+    # Spark would otherwise move the filter ahead of a repartition that was meant to spread this work.
+    log_weight = weigh.asNondeterministic()(whole_text())
+    return docs.where(standing(_draw(log_weight, key_columns(), seed), *key_columns()) < standing(*map(F.lit, bar)))
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

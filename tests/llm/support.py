@@ -63,3 +63,9 @@ def with_clashing_columns(rows):
 
 def tuples(result, *columns):
     return [tuple(row) for row in result.select(*columns).collect()]
+
+
+def is_shuffled(result, capsys):
+    """Whether computing `result` moves rows between partitions. A broadcast does not count."""
+    result.explain()
+    return " Exchange " in capsys.readouterr().out
