@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.corpus import read_corpus_table, store
-from lauter.llm.decontamination import find_leaks
+from lauter.llm.decontamination import drop_leaks
 from lauter.llm.jaccard_join import keep_one_per_group
 from lauter.llm.line_dedup import drop_common_lines
 from lauter.llm.packing import packing_layout
@@ -53,8 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give away a benchmark item. Null and empty texts stay."""
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark", spread=False)
-    return find_leaks(_wrapped(docs), benchmark).where("size(leaks) = 0").select("document.*")
+    return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark", spread=False))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

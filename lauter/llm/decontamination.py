@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.arrays import Tokens, slices, starts_of
-from lauter.llm.corpus import KEY, attach, keyed_texts, read_corpus_table, shipped, store, store_measured
+from lauter.llm.corpus import KEY, attach, key_columns, keyed_texts, read_corpus_table, shipped, store, store_measured
 from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies, split_words
+from lauter.operators.joins import Lookup
 from lauter.sources.tables import small_frame
 
 _STRIDE_WORDS = 8
@@ -160,18 +161,8 @@ def _item_blocks(benchmark: DataFrame, answer_column: str | None, search: LeakSe
                 yield usable
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, answer_column: str | None = None, search: LeakSearch = LeakSearch()
-) -> DataFrame:
-    """`docs` with `leaks`: for each item of `benchmark` (`item_id`, `text`) that a document gives away, the evidence.
-
-    That is the `item_id`, the number of the `word` at which the best window starts, its `cosine` and
-    `overlap`, and whether it `has_answer`. Case and punctuation do not matter.
-
-    Null and empty texts, of documents or of items, match nothing, and so does an empty benchmark.
-    Repeated items count once, repeated documents each get the result, and null ids are passed on.
-    An input column named `leaks` is replaced.
-    """
+def _search_corpus(docs: DataFrame, benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> DataFrame:
+    """The evidence for each row and each item that it leaks, by `KEY`."""
     texts = keyed_texts(docs)
     idf, n_passages = inverse_frequencies(texts)
     n_sampled = min(n_passages, search.fit_passages)
@@ -183,12 +174,39 @@ def find_leaks(
         space = fit_latent_space(sample, n_sampled, split_words(items["text"]), idf, search.rank)
         with shipped(docs.sparkSession, _ItemBlock(items, space, search).find_in) as find:
             found.append(store(texts.mapInArrow(find, _LEAK)))
+    return reduce(DataFrame.union, found)
 
-    leaks = reduce(DataFrame.union, found).dropDuplicates([*KEY, "item_id"]).groupBy(*KEY)
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, answer_column: str | None = None, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """`docs` with `leaks`: for each item of `benchmark` (`item_id`, `text`) that a document gives away, the evidence.
+
+    That is the `item_id`, the number of the `word` at which the best window starts, its `cosine` and
+    `overlap`, and whether it `has_answer`. Case and punctuation do not matter.
+
+    Null and empty texts, of documents or of items, match nothing, and so does an empty benchmark.
+    Repeated items count once, repeated documents each get the result, and null ids are passed on.
+    An input column named `leaks` is replaced.
+    """
+    leaks = _search_corpus(docs, benchmark, answer_column, search).dropDuplicates([*KEY, "item_id"]).groupBy(*KEY)
     by_document = leaks.agg(F.sort_array(F.collect_list(F.struct(*_EVIDENCE))).alias("leaks"))
     return attach(docs, by_document).withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, answer_column: str | None = None, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """Exactly the rows in which `find_leaks` finds nothing, with their own columns and no others.
+
+    Leaks are rare, so their keys are measured and sent to the texts. Only if they are too many for a
+    broadcast are the texts shuffled.
+    """
+    leaking = Lookup.store(_search_corpus(docs, benchmark, answer_column, search).select(*KEY).distinct())
+    rows = docs.select(*key_columns(), F.struct("*").alias("document"))
+    return leaking.join_to(rows, KEY, "anti").select("document.*")
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that give away benchmark items and so must not be trained on.
 

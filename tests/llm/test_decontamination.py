@@ -8,9 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lauter.llm.decontamination import LeakSearch, benchmark_decontamination, common_subsequence_length, find_leaks
+from lauter.llm.corpus import store
+from lauter.llm.decontamination import (
+    LeakSearch,
+    benchmark_decontamination,
+    common_subsequence_length,
+    drop_leaks,
+    find_leaks,
+)
 from lauter.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, inverse_frequencies, split_words
-from tests.llm.support import ODD_ROWS, corpus, edited, prose, table, tuples, with_clashing_columns
+from tests.llm.support import ODD_ROWS, corpus, edited, is_shuffled, prose, table, tuples, with_clashing_columns
 from tests.support import table_rows
 
 ITEMS = [prose(n_words, 100 + n_words) for n_words in [*range(10, 70), 400]]
@@ -82,6 +89,18 @@ def test_an_empty_table_gives_no_leaks(spark, rows, items):
     assert list(leaked_items(corpus(spark, rows), benchmark(spark, items))) == [(1, ())] * len(rows)
 
 
+@pytest.mark.parametrize("has_many_leaks", [False, True], ids=["broadcast", "shuffled"])
+def test_only_leaking_rows_are_dropped_and_few_leaks_move_no_text(spark, request, capsys, has_many_leaks):
+    if has_many_leaks:
+        request.getfixturevalue("large_lookups")
+    leaks = [(None, ITEMS[0]), (904, ITEMS[0]), *[(1, f"{prose(40, 1)} {ITEMS[0]}")] * 20]
+    clean = [*ODD_ROWS, (1, prose(50_000, 2)), *[(2, prose(40, 3))] * 20]
+    docs = store(with_clashing_columns(corpus(spark, leaks + clean)))
+    kept = drop_leaks(docs, benchmark(spark, [(7, ITEMS[0], None)]))
+    assert kept.dtypes == docs.dtypes and is_shuffled(kept, capsys) == has_many_leaks
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter(clean)
+
+
 def test_the_query_finds_exactly_the_quoted_items(spark, sample_dir, sample_documents):
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
