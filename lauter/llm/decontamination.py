@@ -1,7 +1,8 @@
 """Find the documents that quote or paraphrase benchmark items, which would make the benchmark worthless.
 
 Every window of every document is compared with the items by cosine in a latent semantic space. The
-few windows that come close are then checked word by word.
+few windows that come close are then checked word by word. A short quote of a long item does not come
+close, so quotes are also looked up exactly, at every word.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from lauter.llm.arrays import Tokens, slices, starts_of
 from lauter.llm.corpus import KEY, attach, key_columns, keyed_texts, read_corpus_table, shipped, store, store_measured
 from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies, split_words
+from lauter.llm.quotes import QuoteIndex
 from lauter.operators.joins import Lookup
 from lauter.sources.tables import small_frame
 
@@ -42,7 +44,8 @@ class LeakSearch:
     surrounding text, twice as long as the item, has in the same order. It leaks the item from
     `min_overlap`, or from `min_overlap_with_answer` if that text also holds the item's answer. An item
     that has no answer of its own is taken as a completion task, whose answer is its `closing_words`.
-    Quoting `min_words` of an item in a row is a leak too. Shorter items prove nothing and match nothing.
+    Quoting `min_words` of an item in a row is a leak too, whatever the cosine.
+    Shorter items prove nothing and match nothing.
 
     Term frequencies and the search cover all text. Only the `rank` directions are fitted on a sample,
     of about `fit_passages`. A space tells apart only as many items as it has directions. So a benchmark
@@ -93,6 +96,7 @@ class _ItemBlock:
         # The scale lets an exact copy score 1, however much of the item the space has lost.
         latent, energy = space.project_texts(Passages.cut(words, _STRIDE_WORDS))
         self.vectors = latent * (np.sqrt(energy) / np.maximum(np.square(latent).sum(axis=1), 1e-12))[:, None]
+        self.quotes = QuoteIndex(words, np.minimum(words.counts, max(1, search.min_words)))
 
     def close_windows(self, strides: Passages) -> Iterator[tuple[int, int, int, float]]:
         """Each candidate's first stride, number of strides, item and cosine. No window reaches into the next text."""
@@ -112,6 +116,20 @@ class _ItemBlock:
                 for at, own, cosine in zip(window, items[item], products[item, window] / lengths[window], strict=True):
                     yield int(first + at), int(2 * width), int(own), float(cosine)
 
+    def candidates(self, words: Tokens) -> Iterator[tuple[int, int, int, int, float]]:
+        """The text, first word, middle of the words to check, item and cosine of each close or quoting window."""
+        strides = Passages.cut(words, _STRIDE_WORDS)
+        for window, width, item, cosine in self.close_windows(strides):
+            row, word = strides.row[window], strides.nth[window] * _STRIDE_WORDS
+            yield row, word, (word + min(word + width * _STRIDE_WORDS, words.counts[row])) // 2, item, cosine
+        firsts = np.searchsorted(strides.row, np.arange(len(words.counts) + 1))
+        for row, word, item, place in self.quotes.find_in(words):
+            nth, own_strides = word // _STRIDE_WORDS, strides.terms[firsts[row] : firsts[row + 1]]
+            latent, energy = self.space.project(own_strides[nth : nth + self.n_strides[item]])
+            cosine = self.vectors[item] @ latent.sum(axis=0) / math.sqrt(max(energy.sum(), 1))
+            # The words to check are centred where the whole item would lie, so they always hold the quote.
+            yield row, nth * _STRIDE_WORDS, word - place + len(self.words[item]) // 2, item, float(cosine)
+
     def check(self, item: int, around: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if these words leak the item."""
         words, answer, search = self.words[item], self.answers[item], self.search
@@ -129,11 +147,9 @@ class _ItemBlock:
         """The strongest evidence for each document and item."""
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
-            strides, starts, best = Passages.cut(words, _STRIDE_WORDS), starts_of(words.counts), {}
-            for window, width, item, cosine in self.close_windows(strides):
-                row, word = strides.row[window], strides.nth[window] * _STRIDE_WORDS
+            starts, best = starts_of(words.counts), {}
+            for row, word, middle, item, cosine in self.candidates(words):
                 own_words = words.hashes[starts[row] : starts[row] + words.counts[row]]
-                middle = (word + min(word + width * _STRIDE_WORDS, len(own_words))) // 2
                 around = own_words[max(0, middle - len(self.words[item])) : middle + len(self.words[item])]
                 if verdict := self.check(item, around.tolist()):
                     best[row, item] = max(best.get((row, item), ()), (*verdict, cosine, word))

@@ -17,6 +17,7 @@ from lauter.llm.decontamination import (
     find_leaks,
 )
 from lauter.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, inverse_frequencies, split_words
+from lauter.llm.quotes import QuoteIndex
 from tests.llm.support import ODD_ROWS, corpus, edited, is_shuffled, prose, table, tuples, with_clashing_columns
 from tests.support import table_rows
 
@@ -76,6 +77,29 @@ def test_quotes_and_paraphrases_are_found_and_clean_documents_are_not(spark, sea
     assert found == Counter((doc_id, item_ids) for doc_id, _, item_ids in leaks + clean)
 
 
+def test_short_quotes_of_long_items_are_found_as_by_brute_force(spark):
+    def stretches(text):
+        words = text.split()
+        return {tuple(words[first : first + 8]) for first in range(len(words) - 7)}
+
+    items, texts = [ITEMS[-1], ITEMS[49], f"{prose(100, 5)} {ITEMS[49]}"], []
+    for words in map(str.split, items[:2]):
+        for length in range(7, 21):
+            for first in range(len(words) - length + 1):
+                quote, seed = " ".join(words[first : first + length]), 5000 + len(texts)
+                texts.append(f"{prose(seed % 17, seed)} {quote} {prose(seed % 13, 2 * seed)}")
+    known = [stretches(item) for item in items]
+    expected = [(n, tuple(i for i, own in enumerate(known) if own & stretches(text))) for n, text in enumerate(texts)]
+    rows = [(n, item, None) for n, item in enumerate(items)]
+    assert leaked_items(corpus(spark, enumerate(texts)), benchmark(spark, rows)) == Counter(expected)
+
+
+def test_a_quote_comes_once_and_never_spans_two_texts():
+    index = QuoteIndex(split_words(pa.array(["a b c d e", "f g h"])), np.array([3, 3]))
+    texts = split_words(pa.array(["x a b", "c x", "", "x b c d e f g", "f g h"]))
+    assert list(index.find_in(texts)) == [(3, 1, 0, 1), (4, 0, 1, 0)]
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = " ".join(f"word{n}" for n in range(30))
     loose = edited(question, 12, 1)
