@@ -90,9 +90,13 @@ def split_tokens(texts: pa.Array, byte_classes: bytes) -> Tokens:
     """The maximal runs of bytes of one class, other than `SPACE`, in texts without nulls."""
     data, offsets = joined_bytes(texts)
     data = data.tobytes()
-    classes = np.frombuffer(data.translate(byte_classes), np.uint8)
+    return split_classified(data, offsets, np.frombuffer(data.translate(byte_classes), np.uint8), offsets)
+
+
+def split_classified(data: bytes, offsets: np.ndarray, classes: np.ndarray, cuts: np.ndarray) -> Tokens:
+    """`split_tokens` for joined texts and the class of each byte. No run passes `cuts`, which hold the offsets."""
     is_edge = np.append(starts_run(classes), True)
-    is_edge[offsets] = True
+    is_edge[cuts] = True
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(classes[edges[:-1]])
     starts = edges[runs]

@@ -5,6 +5,7 @@ few windows that come close are then checked word by word. A short quote of a lo
 close, so quotes are also looked up exactly, at every word.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from lauter.llm.arrays import Tokens, slices, starts_of
 from lauter.llm.corpus import KEY, attach, key_columns, keyed_texts, read_corpus_table, shipped, store, store_measured
-from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies, split_words
+from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies
 from lauter.llm.quotes import QuoteIndex
+from lauter.llm.words import split_words
 from lauter.operators.joins import Lookup
 from lauter.sources.tables import small_frame
 
+logger = logging.getLogger(__name__)
+
 _STRIDE_WORDS = 8
 _STRIDES_PER_STEP = 2_048
 _PASSAGES_PER_FIT_TASK = 10_000
@@ -44,8 +48,8 @@ class LeakSearch:
     surrounding text, twice as long as the item, has in the same order. It leaks the item from
     `min_overlap`, or from `min_overlap_with_answer` if that text also holds the item's answer. An item
     that has no answer of its own is taken as a completion task, whose answer is its `closing_words`.
-    Quoting `min_words` of an item in a row is a leak too, whatever the cosine.
-    Shorter items prove nothing and match nothing.
+    Quoting `min_words` of an item in a row is a leak too, whatever the cosine. A shorter item leaks only
+    where it is quoted whole. In scripts without spaces, each character counts as a word.
 
     Term frequencies and the search cover all text. Only the `rank` directions are fitted on a sample,
     of about `fit_passages`. A space tells apart only as many items as it has directions. So a benchmark
@@ -96,6 +100,7 @@ class _ItemBlock:
         # The scale lets an exact copy score 1, however much of the item the space has lost.
         latent, energy = space.project_texts(Passages.cut(words, _STRIDE_WORDS))
         self.vectors = latent * (np.sqrt(energy) / np.maximum(np.square(latent).sum(axis=1), 1e-12))[:, None]
+        self.long_items = np.flatnonzero(words.counts >= search.min_words)
         self.quotes = QuoteIndex(words, np.minimum(words.counts, max(1, search.min_words)))
 
     def close_windows(self, strides: Passages) -> Iterator[tuple[int, int, int, float]]:
@@ -104,7 +109,7 @@ class _ItemBlock:
         for first in range(0, len(strides.row), _STRIDES_PER_STEP):
             some = slice(first, first + _STRIDES_PER_STEP + longest)
             latent, energy = self.space.project(strides.terms[some])
-            items, products, row = np.arange(len(self.ids)), self.vectors @ latent.T, strides.row[some]
+            items, products, row = self.long_items, self.vectors[self.long_items] @ latent.T, strides.row[some]
             for width in 2 ** np.arange(int(np.log2(longest))):
                 items, products = items[self.n_strides[items] > width], products[self.n_strides[items] > width]
                 continues = (row[width:] == row[:-width]).astype(np.float32)
@@ -164,17 +169,21 @@ class _ItemBlock:
 
 
 def _item_blocks(benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> Iterator[pa.RecordBatch]:
-    """The usable items, in blocks of a measured size."""
+    """The items that have a word, in blocks of a measured size. The number of the others is logged."""
     answer = F.coalesce(F.col(answer_column), F.lit("")) if answer_column else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
-    items = items.dropna(subset="text").distinct()
+    items = items.fillna("", subset="text").distinct()
     items, facts = store_measured(items, n_bytes=F.sum(F.octet_length("text") + F.octet_length("answer")))
     n_blocks = math.ceil(max(facts["n_rows"] / search.rank, (facts["n_bytes"] or 0) / search.block_bytes))
+    n_skipped = facts["n_rows"]
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         for batch in block.sort_by([(name, "ascending") for name in block.column_names]).combine_chunks().to_batches():
-            if len(usable := batch.filter(split_words(batch["text"]).counts >= max(1, search.min_words))):
+            if len(usable := batch.filter(split_words(batch["text"]).counts > 0)):
+                n_skipped -= len(usable)
                 yield usable
+    if n_skipped:
+        logger.warning("Skipped %d of %d benchmark items, which have no words", n_skipped, facts["n_rows"])
 
 
 def _search_corpus(docs: DataFrame, benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> DataFrame:

@@ -8,11 +8,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lauter.llm.arrays import WORDS_ONLY, Tokens, members_of, slices, split_tokens, starts_of, starts_run
+from lauter.llm.arrays import Tokens, members_of, slices, starts_of, starts_run
 from lauter.llm.sums import sum_over_tasks
+from lauter.llm.words import split_words
 
 PASSAGE_WORDS = 32
 
@@ -24,11 +24,6 @@ _OVERSAMPLING = 16
 _PASSAGES_PER_STEP = 256
 
 
-def split_words(texts: pa.Array) -> Tokens:
-    """The words of each text, without case and punctuation."""
-    return split_tokens(pc.utf8_lower(texts), WORDS_ONLY)
-
-
 class Passages(NamedTuple):
     """Consecutive stretches of words: a matrix of their hashed terms, and each one's text and number in it."""
 

@@ -16,8 +16,9 @@ from lauter.llm.decontamination import (
     drop_leaks,
     find_leaks,
 )
-from lauter.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, inverse_frequencies, split_words
+from lauter.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, inverse_frequencies
 from lauter.llm.quotes import QuoteIndex
+from lauter.llm.words import split_words
 from tests.llm.support import ODD_ROWS, corpus, edited, is_shuffled, prose, table, tuples, with_clashing_columns
 from tests.support import table_rows
 
@@ -69,7 +70,9 @@ def test_quotes_and_paraphrases_are_found_and_clean_documents_are_not(spark, sea
     leaks += [(None, ITEMS[0], (0,))] * 2 + [(300, f"{ITEMS[3]} {prose(100_000, 7)} {ITEMS[9]}", (3, 9))]
     leaks += [(301, planted(" ".join(ITEMS[40].split()[20:32]), 301), (40,))]
     scraps = [(400, " ".join(ITEMS[4].split()[:7])), (401, " ".join(ITEMS[4].split()[7:11]))]
-    clean = [(*row, ()) for row in [*((500 + n, prose(300, 2000 + n)) for n in range(200)), *scraps, *ODD_ROWS]]
+    leaks += [(*row, (None,)) for row in ODD_ROWS if row[1] == "one"]
+    odd = [row for row in ODD_ROWS if row[1] != "one"]
+    clean = [(*row, ()) for row in [*((500 + n, prose(300, 2000 + n)) for n in range(200)), *scraps, *odd]]
     items = [(n, item, None) for n, item in [*enumerate(ITEMS), (0, ITEMS[0]), (70, None), (None, "one")]]
 
     docs = with_clashing_columns(corpus(spark, [row[:2] for row in leaks + clean]))
@@ -100,6 +103,32 @@ def test_a_quote_comes_once_and_never_spans_two_texts():
     assert list(index.find_in(texts)) == [(3, 1, 0, 1), (4, 0, 1, 0)]
 
 
+def test_short_and_unspaced_items_are_found_and_wordless_ones_are_counted(spark, caplog):
+    # The items and documents are made up for this test.
+    chinese, japanese = "小明有三个苹果，他又买了五个，现在他一共有几个苹果？", "太郎はコーヒーを三杯飲みました。残りは何杯ですか"
+    items = ["Who brews the darkest ale?", chinese, japanese, "北山的桥", "?!", "。", "", None]
+    texts = [
+        ("Who brews the darkest ale?", (0,)),
+        (f"{prose(90, 1)} “WHO brews\u00a0the darkest ale” {prose(90, 2)}", (0,)),
+        ("who brews the darkest ales", ()),
+        ("who brews the very darkest ale", ()),
+        (f"今天的题目是{chinese.replace('，', ' ')}请回答", (1,)),
+        ("听说现在他一共有几个呢", (1,)),
+        (f"Q1{japanese}と聞いた", (2,)),
+        ("我们走过北山的桥了", (3,)),
+        ("小明有三个梨，在北山的路上", ()),
+    ]
+    docs = corpus(spark, [(n, text) for n, (text, _) in enumerate(texts)])
+    found = leaked_items(docs, benchmark(spark, [(n, item, None) for n, item in enumerate(items)]))
+    assert found == Counter((n, item_ids) for n, (_, item_ids) in enumerate(texts))
+    assert "Skipped 4 of 8 benchmark items" in caplog.text
+
+
+@pytest.mark.parametrize(("text", "n_words"), [("", 0), ("a b", 2), ("ché—zä", 2), ("a山b川", 4), ("น้ำดี", 3)])
+def test_words_are_split_in_any_script(text, n_words):
+    assert split_words(pa.array([text] * 2)).counts.tolist() == [n_words] * 2
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = " ".join(f"word{n}" for n in range(30))
     loose = edited(question, 12, 1)
