@@ -29,7 +29,6 @@ logger = logging.getLogger(__name__)
 
 _STRIDE_WORDS = 8
 _STRIDES_PER_STEP = 2_048
-_PASSAGES_PER_FIT_TASK = 10_000
 _EVIDENCE = {
     "item_id": pa.int64(),
     "word": pa.int64(),
@@ -51,9 +50,9 @@ class LeakSearch:
     Quoting `min_words` of an item in a row is a leak too, whatever the cosine. A shorter item leaks only
     where it is quoted whole. In scripts without spaces, each character counts as a word.
 
-    Term frequencies and the search cover all text. Only the `rank` directions are fitted on a sample,
-    of about `fit_passages`. A space tells apart only as many items as it has directions. So a benchmark
-    with more items, or more than `block_bytes`, is searched for block by block, with a pass for each.
+    Term frequencies, the fit of the `rank` directions and the search all cover all text. A space tells
+    apart only as many items as it has directions. So a benchmark with more items, or more than
+    `block_bytes`, is searched for block by block, with a fit and a search for each.
     """
 
     min_cosine: float = 0.25
@@ -62,7 +61,6 @@ class LeakSearch:
     closing_words: int = 5
     min_words: int = 8
     rank: int = 256
-    fit_passages: int = 50_000
     block_bytes: int = 256 << 10
 
 
@@ -190,13 +188,10 @@ def _search_corpus(docs: DataFrame, benchmark: DataFrame, answer_column: str | N
     """The evidence for each row and each item that it leaks, by `KEY`."""
     texts = keyed_texts(docs)
     idf, n_passages = inverse_frequencies(texts)
-    n_sampled = min(n_passages, search.fit_passages)
-    sample = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(max(1, n_passages))) < n_sampled).select("text").distinct()
-    sample = store(sample.repartition(max(1, math.ceil(n_sampled / _PASSAGES_PER_FIT_TASK))))
 
     found = [small_frame(docs.sparkSession, [], _LEAK)]
     for items in _item_blocks(benchmark, answer_column, search):
-        space = fit_latent_space(sample, n_sampled, split_words(items["text"]), idf, search.rank)
+        space = fit_latent_space(texts, n_passages, split_words(items["text"]), idf, search.rank)
         with shipped(docs.sparkSession, _ItemBlock(items, space, search).find_in) as find:
             found.append(store(texts.mapInArrow(find, _LEAK)))
     return reduce(DataFrame.union, found)

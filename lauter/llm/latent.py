@@ -3,6 +3,7 @@
 The range finder is that of Halko, Martinsson and Tropp, "Finding structure with randomness", 2011.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
@@ -21,7 +22,9 @@ _NO_TERM = 1 << _TERM_BITS
 _ECHO_WORDS = 8
 _N_COMMON_TERMS = 8_192
 _OVERSAMPLING = 16
-_PASSAGES_PER_STEP = 256
+_PASSAGES_IN_CACHE = 256
+_PASSAGES_PER_STEP = 8_192
+_MIN_PASSAGES_PER_TASK = 100_000
 
 
 class Passages(NamedTuple):
@@ -73,17 +76,28 @@ class LatentSpace(NamedTuple):
     def project(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The latent vector of each passage, and the squared length of its whole TF-IDF vector. Both add up."""
         latent = np.zeros((len(terms), self.vectors.shape[1]), np.float32)
-        for rows in self.row_of_term[terms].T:
-            latent += self.vectors.take(rows, axis=0)
+        for first in range(0, len(terms), _PASSAGES_IN_CACHE):
+            sums = latent[first : first + _PASSAGES_IN_CACHE]
+            for rows in self.row_of_term[terms[first : first + _PASSAGES_IN_CACHE]].T:
+                sums += self.vectors.take(rows, axis=0)
         return latent, np.square(self.idf[terms]).sum(axis=1)
 
     def back_project(self, terms: np.ndarray, latent: np.ndarray, into: np.ndarray) -> None:
         """Add the latent vector of each passage to the rows of its terms."""
-        rows = self.row_of_term[terms]
-        used, column = np.unique(rows, return_inverse=True)
-        incidence = np.zeros((len(used), len(terms)), np.float32)
-        np.add.at(incidence, (column.reshape(rows.shape), np.arange(len(terms))[:, None]), self.idf[terms] * (rows > 0))
-        into[used] += incidence @ latent
+        entries = (terms.astype(np.int64) << 32) | np.arange(len(terms))[:, None]
+        entries = np.sort(entries[self.row_of_term[terms] > 0])
+        term, passage = entries >> 32, entries & 0xFFFFFFFF
+        firsts = np.flatnonzero(starts_run(term))
+        counts = np.diff(firsts, append=len(term))
+        # The passages of equally frequent terms form a matrix, which is summed a few lines at a time.
+        for count in np.unique(counts):
+            own = firsts[counts == count]
+            lines, n_lines = passage[own + np.arange(count)[:, None]], max(1, _PASSAGES_IN_CACHE // len(own))
+            sums = np.zeros((len(own), latent.shape[1]), np.float32)
+            for first in range(0, count, n_lines):
+                some = latent.take(lines[first : first + n_lines], axis=0)
+                sums += some.sum(axis=0) if len(some) > 1 else some[0]
+            into[self.row_of_term[term[own]]] += sums * self.idf[term[own], None]
 
     def project_texts(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """`project`, summed over the passages of each text. Every text must have a word."""
@@ -101,16 +115,18 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
 
 
 def fit_latent_space(
-    sample: DataFrame, n_sampled: int, queries: Tokens, idf: np.ndarray, rank: int, n_passes: int = 2, seed: int = 0
+    texts: DataFrame, n_passages: int, queries: Tokens, idf: np.ndarray, rank: int, n_passes: int = 2, seed: int = 0
 ) -> LatentSpace:
-    """The leading right singular vectors of the unit TF-IDF rows of `n_sampled` passages and of the queries.
+    """The leading right singular vectors of the unit TF-IDF rows of all `n_passages` of `texts` and of the queries.
 
-    The queries together weigh as much as the sample, so that the space spans what will be searched
+    The queries together weigh as much as the corpus, so that the space spans what will be searched
     for. The columns are the terms of the queries and the commonest of the corpus. Each pass multiplies
     a thin basis by the Gram matrix of the rows, which is never formed; only the product is collected.
     """
     query_passages = Passages.cut(queries, PASSAGE_WORDS)
-    query_weight = max(1.0, n_sampled / len(queries.counts))
+    query_weight = max(1.0, n_passages / len(queries.counts))
+    # Each task sends a whole product however little it has read, so small partitions share a task.
+    texts = texts.select("text").coalesce(max(1, math.ceil(n_passages / _MIN_PASSAGES_PER_TASK)))
     common = np.argsort(idf[:_NO_TERM], kind="stable")[:_N_COMMON_TERMS]
     terms = np.append(_NO_TERM, np.setdiff1d(np.append(common, query_passages.terms), _NO_TERM))
     row_of_term = np.zeros(len(idf), np.int32)
@@ -132,7 +148,7 @@ def fit_latent_space(
                     space.back_project(some, latent / np.maximum(energy, 1)[:, None], product)
             return product
 
-        product = sum_over_tasks(sample, of_passages, basis.shape, np.float32)
+        product = sum_over_tasks(texts, of_passages, basis.shape, np.float32)
         latent, energy = space.project_texts(query_passages)
         weighted = (latent * (query_weight / energy)[:, None])[query_passages.row]
         for first in range(0, len(weighted), _PASSAGES_PER_STEP):

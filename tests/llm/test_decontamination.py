@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lauter.llm import decontamination
 from lauter.llm.corpus import store
 from lauter.llm.decontamination import (
     LeakSearch,
@@ -60,6 +61,19 @@ def test_the_randomized_svd_captures_as_much_as_the_exact_one(spark):
     assert (np.square(latent).sum(axis=1) / energy).sum() == pytest.approx(np.square(exact[:6]).sum(), rel=0.02)
 
 
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    fitted = []
+
+    def fit(texts, n_passages, *others):
+        fitted.append((texts.count(), n_passages))
+        return fit_latent_space(texts, n_passages, *others)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit)
+    docs = spark.range(0, 120_000, 1, 2).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    assert drop_leaks(docs, benchmark(spark, [(1, ITEMS[0], None)])).count() == 120_000
+    assert fitted == [(120_000, 120_000)]
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_bytes=10_000, rank=24)], ids=["whole", "blocks"])
 def test_quotes_and_paraphrases_are_found_and_clean_documents_are_not(spark, search):
     def planted(text, seed):
