@@ -12,7 +12,7 @@ from lauter.llm.corpus import read_corpus_table, store
 from lauter.llm.decontamination import drop_leaks
 from lauter.llm.jaccard_join import keep_one_per_group
 from lauter.llm.line_dedup import drop_common_lines
-from lauter.llm.packing import packing_layout
+from lauter.llm.packing import pack_documents
 from lauter.llm.quality import keep_resampled, labelled_good
 
 
@@ -57,8 +57,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences, one row per piece. A null or empty text is just the end token."""
-    return packing_layout(docs)
+    """Pack the documents into training sequences: one row per piece, with its token ids and its place.
+
+    A null or empty text is just the end token.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [

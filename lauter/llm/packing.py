@@ -73,6 +73,14 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
     return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`packing_layout` with the `ids` of each piece, which `assemble_sequences` joins into padded rows."""
+    pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY, tokenizer_dir), END_ID, WINDOW)
+    return pack_pieces(pieces).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its ids, so that no id is shuffled."""
     pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY, tokenizer_dir), END_ID, WINDOW)

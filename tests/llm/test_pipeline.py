@@ -1,10 +1,15 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lauter.llm.corpus import read_corpus_table, store
+from lauter.llm.packing import END_ID, VOCABULARY, assemble_sequences
+from lauter.llm.tokenizing import tokenizer_file
 from tests.llm.support import ODD_ROWS, edited, prose, tuples, with_clashing_columns
 
 FOOTER, ITEM = prose(12, 1000), prose(30, 1001)
@@ -47,6 +52,21 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert Counter(tuples(pack(spark, docs, folder), "doc_id")) == Counter(tuples(docs, "doc_id"))
 
 
+def test_the_packed_sequences_hold_every_token_of_every_document(spark, tmp_path):
+    rows = [(1, prose(3_000, 1)), (2, prose(40, 2)), (3, ""), (4, None)]
+    folder = write_tables(tmp_path, rows)
+    packed = store(corpus_pipeline.pack(spark, read_corpus_table(spark, folder, "documents"), folder))
+    sequences = dict(tuples(assemble_sequences(packed, pad_id=0), "sequence_id", "ids"))
+
+    found = {doc_id: [] for doc_id, _ in rows}
+    for piece in sorted(packed.collect()):
+        ids = sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found[piece.doc_id] += np.frombuffer(ids, "<u4").tolist()
+    encode = Tokenizer.from_file(tokenizer_file(VOCABULARY)).encode
+    assert found == {doc_id: [*encode(text or "", add_special_tokens=False).ids, END_ID] for doc_id, text in rows}
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, []))
     assert packed.isEmpty() and "sequence_id" in packed.columns
