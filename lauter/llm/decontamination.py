@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lauter.llm.arrays import Tokens, slices, starts_of
 from lauter.llm.corpus import KEY, attach, key_columns, keyed_texts, read_corpus_table, shipped, store, store_measured
-from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies
+from lauter.llm.latent import LatentSpace, Passages, fit_latent_space, inverse_frequencies, sum_rows
 from lauter.llm.quotes import QuoteIndex
 from lauter.llm.words import split_words
 from lauter.operators.joins import Lookup
@@ -28,7 +28,8 @@ from lauter.sources.tables import small_frame
 logger = logging.getLogger(__name__)
 
 _STRIDE_WORDS = 8
-_STRIDES_PER_STEP = 2_048
+_PRODUCTS_PER_STEP = 100_000
+_ITEMS_PER_BOUND = 8
 _EVIDENCE = {
     "item_id": pa.int64(),
     "word": pa.int64(),
@@ -70,8 +71,8 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
     for place, word in enumerate(first):
         places[word] |= 1 << place
     row = all_places = (1 << len(first)) - 1
-    for word in second:
-        matched = row & places.get(word, 0)
+    for own_places in filter(None, map(places.get, second)):
+        matched = row & own_places
         row = ((row + matched) | (row - matched)) & all_places
     return len(first) - row.bit_count()
 
@@ -84,6 +85,15 @@ def _word_lists(words: Tokens) -> list[list[int]]:
     return [each.tolist() for each in np.split(words.hashes, starts_of(words.counts)[1:])]
 
 
+def _doubled(sums: np.ndarray, row: np.ndarray, width: int) -> np.ndarray:
+    """From sums over `width` strides, those over twice as many. They end where the `row` of the strides changes."""
+    doubled = np.empty(sums.shape, sums.dtype)
+    np.add(sums[:-width], sums[width:], out=doubled[:-width])
+    last = np.flatnonzero(row[width:] != row[:-width])
+    doubled[last], doubled[-width:] = sums[last], sums[-width:]
+    return doubled
+
+
 class _ItemBlock:
     """Benchmark items that fit in a task, with the space in which they are searched for."""
 
@@ -98,26 +108,48 @@ class _ItemBlock:
         # The scale lets an exact copy score 1, however much of the item the space has lost.
         latent, energy = space.project_texts(Passages.cut(words, _STRIDE_WORDS))
         self.vectors = latent * (np.sqrt(energy) / np.maximum(np.square(latent).sum(axis=1), 1e-12))[:, None]
-        self.long_items = np.flatnonzero(words.counts >= search.min_words)
+        longest_first = np.argsort(-words.counts, kind="stable")
+        self.long_items = longest_first[words.counts[longest_first] >= search.min_words]
         self.quotes = QuoteIndex(words, np.minimum(words.counts, max(1, search.min_words)))
 
+    @cached_property
+    def term_products(self) -> np.ndarray:
+        """The product of each term's latent vector with those of the `long_items`. Its sums are those of a window."""
+        return self.space.vectors @ self.vectors[self.long_items].T
+
+    @cached_property
+    def term_bounds(self) -> np.ndarray:
+        """The greatest of the `term_products` in each group of a few items."""
+        return np.maximum.reduceat(self.term_products, np.arange(0, len(self.long_items), _ITEMS_PER_BOUND), axis=1)
+
+    def _scan(self, strides: Passages, by_term: np.ndarray, n_strides: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """`close_windows` as arrays, for the columns of `by_term`, whose `n_strides` must descend."""
+        n_columns = {width: np.count_nonzero(n_strides > width) for width in 2 ** np.arange(int(np.log2(n_strides[0])))}
+        step = max(_PRODUCTS_PER_STEP // len(n_strides), 2 * n_strides[0])
+        for first in range(0, len(strides.row), step):
+            terms, row, _ = (column[first : first + step + n_strides[0]] for column in strides)
+            products, energy = sum_rows(by_term, self.space.row_of_term.take(terms)), self.space.energy(terms)
+            for width, n in n_columns.items():
+                products, energy = _doubled(products[:, :n], row, width), _doubled(energy, row, width)
+                lengths = np.sqrt(np.maximum(energy[:step], 1))
+                at, column = np.divmod(np.flatnonzero(products[:step] >= self.search.min_cosine * lengths[:, None]), n)
+                yield first + at, np.full(len(at), 2 * width), column, products[at, column] / lengths[at]
+
     def close_windows(self, strides: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """Each candidate's first stride, number of strides, item and cosine. No window reaches into the next text."""
-        longest = self.n_strides.max()
-        for first in range(0, len(strides.row), _STRIDES_PER_STEP):
-            some = slice(first, first + _STRIDES_PER_STEP + longest)
-            latent, energy = self.space.project(strides.terms[some])
-            items, products, row = self.long_items, self.vectors[self.long_items] @ latent.T, strides.row[some]
-            for width in 2 ** np.arange(int(np.log2(longest))):
-                items, products = items[self.n_strides[items] > width], products[self.n_strides[items] > width]
-                continues = (row[width:] == row[:-width]).astype(np.float32)
-                products[:, :-width] += products[:, width:] * continues
-                energy[:-width] += energy[width:] * continues
-                lengths = np.sqrt(np.maximum(energy[:_STRIDES_PER_STEP], 1))
-                is_close = products[:, : len(lengths)] >= self.search.min_cosine * lengths
-                item, window = np.divmod(np.flatnonzero(is_close), len(lengths))
-                for at, own, cosine in zip(window, items[item], products[item, window] / lengths[window], strict=True):
-                    yield int(first + at), int(2 * width), int(own), float(cosine)
+        """Each candidate's first stride, number of strides, item and cosine. No window reaches into the next text.
+
+        A window that is not close by the `term_bounds` is close to no item, so only the others meet each item.
+        """
+        if not len(n_strides := self.n_strides[self.long_items]):
+            return
+        may_start, number = np.zeros(len(strides.row), bool), np.arange(len(strides.row))
+        for firsts, *_ in self._scan(strides, self.term_bounds, n_strides[::_ITEMS_PER_BOUND]):
+            may_start[firsts] = True
+        reached = np.flatnonzero(number < np.maximum.accumulate(may_start * (number + n_strides[0])))
+        remaining = Passages(*(column[reached] for column in strides))
+        for at, widths, columns, cosines in self._scan(remaining, self.term_products, n_strides):
+            found = reached[at], widths, self.long_items[columns], cosines
+            yield from zip(*(values[may_start[reached[at]]].tolist() for values in found), strict=True)
 
     def candidates(self, words: Tokens) -> Iterator[tuple[int, int, int, int, float]]:
         """The text, first word, middle of the words to check, item and cosine of each close or quoting window."""

@@ -21,8 +21,10 @@ _TERM_BITS = 20
 _NO_TERM = 1 << _TERM_BITS
 _ECHO_WORDS = 8
 _N_COMMON_TERMS = 8_192
+_N_DENSE_TERMS = 128
 _OVERSAMPLING = 16
-_PASSAGES_IN_CACHE = 256
+_VECTORS_IN_CACHE = 128
+_VALUES_IN_CACHE = 36_000
 _PASSAGES_PER_STEP = 8_192
 _MIN_PASSAGES_PER_TASK = 100_000
 
@@ -37,7 +39,7 @@ class Passages(NamedTuple):
     @classmethod
     def cut(cls, words: Tokens, width: int) -> Self:
         """A word that echoes one of the few before it is not counted again, which damps the term frequency."""
-        row, nth = members_of(words.counts)
+        nth = np.arange(len(words.hashes)) - np.repeat(starts_of(words.counts), words.counts)
         terms = (words.hashes >> (64 - _TERM_BITS)).astype(np.int32)
         is_echo = np.zeros(len(terms), bool)
         for distance in range(1, _ECHO_WORDS + 1):
@@ -46,7 +48,7 @@ class Passages(NamedTuple):
 
         n_passages = -(-words.counts // width)
         padded = np.full(n_passages.sum() * width, _NO_TERM, np.int32)
-        padded[starts_of(n_passages)[row] * width + nth] = np.where(is_echo, _NO_TERM, terms)
+        padded[np.repeat(starts_of(n_passages) * width, words.counts) + nth] = np.where(is_echo, _NO_TERM, terms)
         return cls(padded.reshape(-1, width), *members_of(n_passages))
 
 
@@ -66,6 +68,19 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return idf.astype(np.float32), int(counts[_NO_TERM])
 
 
+def sum_rows(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each line of the matrix `rows`, the sum of those rows of `vectors`."""
+    sums = np.empty((len(rows), vectors.shape[1]), vectors.dtype)
+    step = math.ceil(_VALUES_IN_CACHE / vectors.shape[1])
+    for first in range(0, len(rows), step):
+        some, columns = sums[first : first + step], rows[first : first + step].T
+        # In its default mode, `take` fills `out` through a copy.
+        vectors.take(columns[0], axis=0, out=some, mode="clip")
+        for column in columns[1:]:
+            some += vectors.take(column, axis=0)
+    return sums
+
+
 class LatentSpace(NamedTuple):
     """Each term's IDF and its row in `vectors`, which are scaled by the IDF. Row 0 is zero, for all other terms."""
 
@@ -73,31 +88,13 @@ class LatentSpace(NamedTuple):
     row_of_term: np.ndarray
     vectors: np.ndarray
 
+    def energy(self, terms: np.ndarray) -> np.ndarray:
+        """The squared length of each passage's whole TF-IDF vector."""
+        return np.square(self.idf.take(terms)).sum(axis=1)
+
     def project(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The latent vector of each passage, and the squared length of its whole TF-IDF vector. Both add up."""
-        latent = np.zeros((len(terms), self.vectors.shape[1]), np.float32)
-        for first in range(0, len(terms), _PASSAGES_IN_CACHE):
-            sums = latent[first : first + _PASSAGES_IN_CACHE]
-            for rows in self.row_of_term[terms[first : first + _PASSAGES_IN_CACHE]].T:
-                sums += self.vectors.take(rows, axis=0)
-        return latent, np.square(self.idf[terms]).sum(axis=1)
-
-    def back_project(self, terms: np.ndarray, latent: np.ndarray, into: np.ndarray) -> None:
-        """Add the latent vector of each passage to the rows of its terms."""
-        entries = (terms.astype(np.int64) << 32) | np.arange(len(terms))[:, None]
-        entries = np.sort(entries[self.row_of_term[terms] > 0])
-        term, passage = entries >> 32, entries & 0xFFFFFFFF
-        firsts = np.flatnonzero(starts_run(term))
-        counts = np.diff(firsts, append=len(term))
-        # The passages of equally frequent terms form a matrix, which is summed a few lines at a time.
-        for count in np.unique(counts):
-            own = firsts[counts == count]
-            lines, n_lines = passage[own + np.arange(count)[:, None]], max(1, _PASSAGES_IN_CACHE // len(own))
-            sums = np.zeros((len(own), latent.shape[1]), np.float32)
-            for first in range(0, count, n_lines):
-                some = latent.take(lines[first : first + n_lines], axis=0)
-                sums += some.sum(axis=0) if len(some) > 1 else some[0]
-            into[self.row_of_term[term[own]]] += sums * self.idf[term[own], None]
+        """The latent vector and the `energy` of each passage. Both add up."""
+        return sum_rows(self.vectors, self.row_of_term.take(terms)), self.energy(terms)
 
     def project_texts(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """`project`, summed over the passages of each text. Every text must have a word."""
@@ -106,6 +103,53 @@ class LatentSpace(NamedTuple):
         return np.add.reduceat(latent, firsts), np.add.reduceat(energy, firsts)
 
 
+class _TermCounts:
+    """A matrix of how often each passage holds each term, given the terms' rows in a space. Row 0 is left out.
+
+    The few `dense_rows` are so common that a dense product is the cheapest way to handle them. Each
+    occurrence of another term costs one addition of a vector.
+    """
+
+    def __init__(self, rows: np.ndarray, dense_rows: np.ndarray, n_rows: int) -> None:
+        column_of_row = np.full(n_rows, -1, np.int32)
+        column_of_row[dense_rows] = np.arange(len(dense_rows))
+        columns = column_of_row.take(rows)
+        at = np.flatnonzero(columns >= 0)
+        self._dense_rows, self._dense = dense_rows, np.zeros((len(rows), len(dense_rows)), np.float32)
+        np.add.at(self._dense.ravel(), at // rows.shape[1] * len(dense_rows) + columns.take(at), np.float32(1))
+        self._sparse = np.sort(rows * (columns < 0))
+
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of the vectors of its terms. The vector in row 0 must be zero."""
+        latent, counts = self._dense @ vectors[self._dense_rows], np.count_nonzero(self._sparse, axis=1)
+        # Passages with about as many terms go together, so that the zeros before their terms can be cut off.
+        order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        for first in range(0, len(order), _VECTORS_IN_CACHE):
+            own = order[first : first + _VECTORS_IN_CACHE]
+            latent[own] += sum_rows(vectors, self._sparse[own, -counts[own[0]] :])
+        return latent
+
+    def back_project(self, latent: np.ndarray, into: np.ndarray) -> None:
+        """Add the latent vector of each passage to the rows of its terms."""
+        into[self._dense_rows] += self._dense.T @ latent
+        at = np.flatnonzero(self._sparse > 0)
+        entries = np.sort((self._sparse.take(at).astype(np.int64) << 32) | at // self._sparse.shape[1])
+        row, passage = entries >> 32, entries & 0xFFFFFFFF
+        firsts = np.flatnonzero(starts_run(row))
+        counts = np.diff(firsts, append=len(row))
+        # The passages of equally frequent terms form a matrix, which is summed along its shorter side.
+        for count in np.unique(counts):
+            alike = firsts[counts == count]
+            for first in range(0, len(alike), _VECTORS_IN_CACHE):
+                own = alike[first : first + _VECTORS_IN_CACHE]
+                lines = passage[own[:, None] + np.arange(count)]
+                if count <= len(own):
+                    into[row[own]] += sum_rows(latent, lines)
+                else:
+                    ones = np.ones(count, np.float32)
+                    into[row[own]] += [ones @ latent.take(line, axis=0) for line in lines]
+
+
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns' span, from their small Gram matrix. A QR would copy them several times."""
     gram = sum(rows.T.astype(np.float64) @ rows for rows in np.array_split(columns, 16))
@@ -114,6 +158,14 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ (directions[:, spans] / np.sqrt(squares[spans])).astype(columns.dtype)
 
 
+def _passage_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The terms of all passages of the texts, a bounded number at a time."""
+    for batch in slices(batches, "text"):
+        passages = Passages.cut(split_words(batch["text"]), PASSAGE_WORDS).terms
+        for first in range(0, len(passages), _PASSAGES_PER_STEP):
+            yield passages[first : first + _PASSAGES_PER_STEP]
+
+
 def fit_latent_space(
     texts: DataFrame, n_passages: int, queries: Tokens, idf: np.ndarray, rank: int, n_passes: int = 2, seed: int = 0
 ) -> LatentSpace:
@@ -122,6 +174,7 @@ def fit_latent_space(
     The queries together weigh as much as the corpus, so that the space spans what will be searched
     for. The columns are the terms of the queries and the commonest of the corpus. Each pass multiplies
     a thin basis by the Gram matrix of the rows, which is never formed; only the product is collected.
+    The last pass needs that matrix only within the basis, where it is small, so it projects nothing back.
     """
     query_passages = Passages.cut(queries, PASSAGE_WORDS)
     query_weight = max(1.0, n_passages / len(queries.counts))
@@ -131,33 +184,52 @@ def fit_latent_space(
     terms = np.append(_NO_TERM, np.setdiff1d(np.append(common, query_passages.terms), _NO_TERM))
     row_of_term = np.zeros(len(idf), np.int32)
     row_of_term[terms] = np.arange(len(terms))
+    dense_rows = row_of_term[common[:_N_DENSE_TERMS]]
+
+    def counts_of(passages: np.ndarray) -> _TermCounts:
+        return _TermCounts(row_of_term.take(passages), dense_rows, len(terms))
 
     def space_of(basis: np.ndarray) -> LatentSpace:
         return LatentSpace(idf, row_of_term, basis * idf[terms, None])
 
-    def times_gram(basis: np.ndarray) -> np.ndarray:
-        space = space_of(basis)
+    def query_rows(space: LatentSpace) -> tuple[np.ndarray, np.ndarray]:
+        latent, energy = space.project_texts(query_passages)
+        return latent, latent * (query_weight / energy)[:, None]
 
+    def times_gram(space: LatentSpace) -> np.ndarray:
         def of_passages(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             product = np.zeros_like(space.vectors)
-            for batch in slices(batches, "text"):
-                passages = Passages.cut(split_words(batch["text"]), PASSAGE_WORDS).terms
-                for first in range(0, len(passages), _PASSAGES_PER_STEP):
-                    some = passages[first : first + _PASSAGES_PER_STEP]
-                    latent, energy = space.project(some)
-                    space.back_project(some, latent / np.maximum(energy, 1)[:, None], product)
+            for passages in _passage_steps(batches):
+                counts = counts_of(passages)
+                latent = counts.project(space.vectors)
+                latent *= 1 / np.maximum(space.energy(passages), 1)[:, None]
+                counts.back_project(latent, product)
             return product
 
-        product = sum_over_tasks(texts, of_passages, basis.shape, np.float32)
-        latent, energy = space.project_texts(query_passages)
-        weighted = (latent * (query_weight / energy)[:, None])[query_passages.row]
+        product = sum_over_tasks(texts, of_passages, space.vectors.shape, np.float32)
+        weighted = query_rows(space)[1][query_passages.row]
         for first in range(0, len(weighted), _PASSAGES_PER_STEP):
             some = slice(first, first + _PASSAGES_PER_STEP)
-            space.back_project(query_passages.terms[some], weighted[some], product)
+            counts_of(query_passages.terms[some]).back_project(weighted[some], product)
+        product *= idf[terms, None]
         return product
 
+    def gram_within(space: LatentSpace) -> np.ndarray:
+        shape = (space.vectors.shape[1],) * 2
+
+        def of_passages(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            gram = np.zeros(shape)
+            for passages in _passage_steps(batches):
+                latent = counts_of(passages).project(space.vectors)
+                latent *= 1 / np.sqrt(np.maximum(space.energy(passages), 1))[:, None]
+                gram += latent.T @ latent
+            return gram
+
+        latent, weighted = query_rows(space)
+        return sum_over_tasks(texts, of_passages, shape, np.float32) + latent.T @ weighted
+
     basis = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING), np.float32)
     for _ in range(n_passes - 1):
-        basis = _orthonormal(times_gram(basis))
-    directions = np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors
+        basis = _orthonormal(times_gram(space_of(basis)))
+    directions = np.linalg.eigh(gram_within(space_of(basis))).eigenvectors
     return space_of(basis @ directions[:, ::-1][:, :rank])

@@ -12,12 +12,13 @@ from lauter.llm import decontamination
 from lauter.llm.corpus import store
 from lauter.llm.decontamination import (
     LeakSearch,
+    _ItemBlock,
     benchmark_decontamination,
     common_subsequence_length,
     drop_leaks,
     find_leaks,
 )
-from lauter.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, inverse_frequencies
+from lauter.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, _TermCounts, fit_latent_space, inverse_frequencies
 from lauter.llm.quotes import QuoteIndex
 from lauter.llm.words import split_words
 from tests.llm.support import ODD_ROWS, corpus, edited, is_shuffled, prose, table, tuples, with_clashing_columns
@@ -61,6 +62,45 @@ def test_the_randomized_svd_captures_as_much_as_the_exact_one(spark):
     assert (np.square(latent).sum(axis=1) / energy).sum() == pytest.approx(np.square(exact[:6]).sum(), rel=0.02)
 
 
+@pytest.mark.parametrize("n_passages", [1, 700])
+@pytest.mark.parametrize("n_used", [1, 3, 2_000], ids=["no terms", "dense terms", "all terms"])
+def test_term_counts_multiply_like_their_matrix(n_passages, n_used):
+    chance = np.random.default_rng(1)
+    rows = (n_used * chance.random((n_passages, PASSAGE_WORDS)) ** 4).astype(np.int32)
+    matrix = np.array([np.bincount(own[own > 0], minlength=2_000) for own in rows])
+    vectors = chance.integers(-5, 6, (2_000, 7)).astype(np.float32)
+    vectors[0] = 0
+    counts, product = _TermCounts(rows, np.array([2, 1, 40]), 2_000), np.ones_like(vectors)
+    latent = counts.project(vectors)
+    counts.back_project(latent, product)
+    assert (latent == matrix @ vectors).all() and (product == 1 + matrix.T @ latent).all()
+
+
+def test_the_close_windows_of_a_plain_search_are_found_without_projecting_any(monkeypatch):
+    chance = np.random.default_rng(1)
+    texts = ["", ITEMS[-1], *(f"{prose(7 * n, n)} {item}" for n, item in enumerate(ITEMS * 2)), "one"]
+    strides = Passages.cut(split_words(pa.array(texts)), 8)
+    idf = np.append(np.ones(1 << 20, np.float32), np.float32(0))
+    vectors = chance.standard_normal((5_000, 256), np.float32) / 16
+    vectors[0] = 0
+    space = LatentSpace(idf, np.append(chance.integers(5_000, size=1 << 20), 0), vectors)
+    items = ["too short", *ITEMS[::6]]
+    columns = {"item_id": list(range(len(items))), "text": items, "answer": [""] * len(items)}
+    block, expected = _ItemBlock(pa.record_batch(columns), space, LeakSearch()), {}
+
+    latent, energy = space.project(strides.terms)
+    for first, row in enumerate(strides.row):
+        for width in (2, 4, 8, 16, 32, 64):
+            own = first + np.flatnonzero(strides.row[first : first + width] == row)
+            cosines = block.vectors @ latent[own].sum(axis=0) / np.sqrt(max(energy[own].sum(), 1))
+            close = np.flatnonzero((cosines >= block.search.min_cosine) & (block.n_strides >= width))
+            expected |= {(first, width, item): cosines[item] for item in close.tolist() if item > 0}
+
+    monkeypatch.delattr(LatentSpace, "project")
+    found = {(first, width, item): cosine for first, width, item, cosine in block.close_windows(strides)}
+    assert len(expected) > 100 and found == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
     fitted = []
 
