@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.llm.corpus import read_corpus_table, unused_name
+from lauter.llm.corpus import read_corpus_table, store, unused_name
 from lauter.llm.numbering import number_rows
 from lauter.llm.packing_plan import Pattern, plan_packing
 from lauter.llm.tokenizing import cut_into_pieces, tokenizer_file
@@ -74,9 +74,15 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`packing_layout` with the `ids` of each piece, which `assemble_sequences` joins into padded rows."""
+    """`packing_layout` with the `ids` of each piece, which `assemble_sequences` joins into padded rows.
+
+    The ids are about as large as the corpus, and `pack_pieces` stores its rows twice. So it gets only the
+    keys of the pieces, while the ids are stored once and then joined to their places.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY, tokenizer_dir), END_ID, WINDOW)
-    return pack_pieces(pieces).select(
+    pieces = store(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("piece", "doc_id", "start", "length")).select("piece", "sequence_id", "offset")
+    return pieces.join(places, "piece").select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 

@@ -10,10 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lauter.llm.packing import VOCABULARY, assemble_sequences, pack_pieces, sequence_packing
+from lauter.llm.packing import (
+    VOCABULARY,
+    WINDOW,
+    assemble_sequences,
+    pack_documents,
+    pack_pieces,
+    packing_layout,
+    sequence_packing,
+)
 from lauter.llm.packing_plan import filling_combinations, plan_packing, solve_repeats
 from lauter.llm.tokenizing import CachingEncoder, cut_into_pieces, tokenizer_file
-from tests.llm.support import ODD_ROWS, corpus, prose, table, with_clashing_columns
+from lauter.sources import formats
+from tests.llm.support import ODD_ROWS, corpus, prose, table, tuples, with_clashing_columns
 
 FRAGMENTS = [*"ab Z.,!'s7\n\t\x0b\x1c\xa0́Σİ日🍺", "<|endoftext|>", " the", "'ll"]
 
@@ -97,6 +106,26 @@ def test_odd_rows_end_up_whole_in_padded_sequences(spark):
     assert all(row.ids[4 * sum(row.lengths) :] == b"\7\0\0\0" * (32 - sum(row.lengths)) for row in sequences.values())
 
 
+def test_token_ids_are_stored_once_and_reach_the_places_of_the_layout(spark, monkeypatch):
+    stored_columns, parquet_writer = Counter(), formats.parquet_writer
+
+    def counting_writer(rows):
+        stored_columns.update(rows.columns)
+        return parquet_writer(rows)
+
+    monkeypatch.setattr(formats, "parquet_writer", counting_writer)
+    rows = [*ODD_ROWS, *[(1, prose(3_000, 1))] * 2, (1, prose(3_000, 2)), (None, prose(3_000, 3))]
+    packed = pack_documents(corpus(spark, rows))
+    assert stored_columns["ids"] == 1
+    assert Counter(tuples(packed, "doc_id", "start", "ids")) == Counter(
+        (doc_id, start, ids[start : start + WINDOW].tobytes())
+        for (doc_id, _), ids in zip(rows, ids_of(text for _, text in rows), strict=True)
+        for start in range(0, len(ids), WINDOW)
+    )
+    place = "doc_id", "start", "length", "sequence_id", "offset"
+    assert Counter(tuples(packed, *place)) == Counter(tuples(packing_layout(corpus(spark, rows)), *place))
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_into_pieces(corpus(spark, []), tokenizer_file(VOCABULARY), 1, 32), 32).isEmpty()
 
