stream_current_type_counts: convert fewer pandas columns per id

Symptom: Keeping the type counts current took 5,400 CPU seconds a GB, of which 4,982 were Python.
Evidence: Over 184,600 rows the stateful stage took 124 of 136 task seconds; for every id, five pandas columns were built and joined on the way in and three were typed on the way out.
Fix: An update now reaches Python as its id and one JSON column, and moves come back as plain objects. The stored state is unchanged, and a batch still touches only its own ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 550 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3482 -> 2008 s, shuffle 0.57 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 762 -> 522 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,7 +1,10 @@
 """Counts by country and type in which a brewery moves when its type or country changes."""
 
+import json
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from lauter.sources.tables import stream_table
 from lauter.streaming.running import start_stateful, wait_for
 
 _GROUP = ("country", "brewery_type")
+_MOVE = pd.Index([*_GROUP, "n"])
 _COUNTS = "country string, brewery_type string, n bigint"
 _CURRENT_ROW = "day int, row_id bigint, country string, brewery_type string"
 
@@ -31,14 +35,27 @@ def _newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield newest_first.filter(~newest_first["id"].to_pandas().duplicated().to_numpy())
 
 
+def _as_json_rows(updates: DataFrame) -> DataFrame:
+    """Each update as its id and a JSON list of the rest, because Spark builds every pandas column anew for each id."""
+    values = (F.col(column).cast("string") for column in ("day", "row_id", *_GROUP))
+    return updates.select("id", F.to_json(F.array(*values)).alias("row"))
+
+
+def _from_json_row(row: str) -> tuple:
+    day, row_id, *group = json.loads(row)
+    return day and int(day), row_id and int(row_id), *group
+
+
 def _move_brewery(_: tuple[str], updates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Remember an id's newest row. If that is in another group than before, count it out of one and into the other."""
     known = [tuple(state.get)] if state.exists else []
-    offered = (tuple(row[1:]) for frame in updates for row in frame.to_numpy())
-    newest = max([*known, *offered], key=lambda row: row[:2])
+    offered = (_from_json_row(row) for frame in updates for _, row in frame.to_numpy())
+    newest = max([*known, *offered], key=lambda row: [-math.inf if rank is None else rank for rank in row[:2]])
     state.update(newest)
     if not known or known[0][2:] != newest[2:]:
-        yield pd.DataFrame([*((*row[2:], -1) for row in known), (*newest[2:], 1)], columns=[*_GROUP, "n"])
+        moves = [*((*row[2:], -1) for row in known), (*newest[2:], 1)]
+        # Plain objects spare pandas from inferring a type for each column of each id.
+        yield pd.DataFrame(np.array(moves, dtype=object), columns=_MOVE, dtype=object)
 
 
 def track_type_counts(rows: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -52,7 +69,7 @@ def track_type_counts(rows: DataFrame, lake: Lake, every: str | None = None) ->
         counts.apply_batch(batch_id, add_to)
 
     updates = rows.where("id IS NOT NULL").select("id", F.unix_date("snapshot_date").alias("day"), "row_id", *_GROUP)
-    by_id = clean(updates.mapInArrow(_newest_in_batches, updates.schema), lake.spec).groupBy("id")
+    by_id = _as_json_rows(clean(updates.mapInArrow(_newest_in_batches, updates.schema), lake.spec)).groupBy("id")
     moves = by_id.applyInPandasWithState(_move_brewery, _COUNTS, _CURRENT_ROW, "update", GroupStateTimeout.NoTimeout)
     return start_stateful(moves, add, lake, "track_type_counts", every)
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 
@@ -17,6 +18,7 @@ from tests.support import (
     START,
     assert_matches_sql,
     assert_same_rows,
+    day,
     file_stamps,
     frame,
     local,
@@ -71,6 +73,52 @@ def test_restarts_and_repeated_batches_change_nothing(spark, lake, awkward_dir,
     assert_matches_sql(read(lake), expected_sql(query), awkward_dir)
 
 
+def update(id, row_id, on=1, **fields):
+    return dict(row_id=row_id, snapshot_date=on and day(on), arrived_at=START, **record(id, **fields))
+
+
+def track_types(lake, folder, *files):
+    """Deliver the files as one micro-batch and return the query that has counted them."""
+    for rows in files:
+        inbox = write_tables(folder / "inbox", brewery_snapshots=rows)
+    query = track_type_counts(stream_table(lake.spark, inbox, "brewery_snapshots"), lake)
+    wait_for(query)
+    return query
+
+
+def counted(lake):
+    return {(country, kind): n for country, kind, n in type_counts(lake).collect()}
+
+
+def test_counting_types_converts_two_columns_and_only_for_the_ids_of_the_batch(lake, tmp_path, capsys):
+    track_types(lake, tmp_path, [update(f"b-{n}", n) for n in range(50)])
+    query = track_types(lake, tmp_path, [update("b-1", 50, brewery_type="large")])
+    assert counted(lake) == {("aland", "micro"): 49, ("aland", "large"): 1}
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in query.lastProgress.stateOperators] == [(1, 50)]
+
+    query.explain()
+    (converted,) = re.findall(r"FlatMapGroupsInPandasWithState \w+\((.*?)\)", capsys.readouterr().out)
+    assert len(converted.split(", ")) == 2
+
+
+def test_type_counts_keep_odd_values_and_rank_odd_rows(lake, tmp_path):
+    # These types are made up for the test, to look like other values or to need escaping.
+    kinds = [None, "", " ", "null", "NaN", "007", "1e3", "true", '["a", "b"]', "\\u0041\\", "\0\t\n", "é 🍺"]
+    odd_types = [update(f"t-{n}", n, country=" ", brewery_type=kind) for n, kind in enumerate(kinds)]
+    newer = [update("", 20, on=2), update("huge", 2**63 - 1), update("dated", 21), update("numbered", -1)]
+    older = [update("", 22), update("huge", 2**63 - 2), update("dated", 23, on=None), update("numbered", None)]
+    older = [row | {"country": "Gone"} for row in older]
+    others = [update(None, 24), update("alone", None, on=None, country=None)]
+    expected = {(None, kind): 1 for kind in [*kinds, "micro"]}
+
+    track_types(lake, tmp_path, odd_types * 2, older + newer, others)
+    assert counted(lake) == expected | {("aland", "micro"): 4}
+    track_types(lake, tmp_path, odd_types, older)
+    assert counted(lake) == expected | {("aland", "micro"): 4}
+    track_types(lake, tmp_path, [], [update(row["id"], 30 + n, on=3, country="Bland") for n, row in enumerate(newer)])
+    assert counted(lake) == expected | {("bland", "micro"): 4}
+
+
 def test_streamed_lines_reach_silver(spark, data_dir):
     refined, _ = sound_and_damaged(data_dir)
     assert_same_rows(silver.stream_bronze_to_silver(spark, data_dir, at=START), refined)
