@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
@@ -9,15 +10,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.operators.grouping import count_rows
 from lauter.plans.bronze import load_bronze, write_bronze
 from lauter.plans.gold import publish_gold
 from lauter.plans.silver import write_silver
+from lauter.session import scoped_settings
+from lauter.sources import formats
 from lauter.sources.lake import Lake, WriteReport, run_time
 from lauter.sources.paged import PagedSource
-from lauter.sources.tables import read_table
+from lauter.sources.tables import read_table, small_frame
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Only Spark's newer Parquet reader can answer a count with one row per file, from the file's footer.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 @dataclass(frozen=True)
 class Seal:
@@ -39,13 +49,17 @@ class ResumableRefresh:
         self._lake = lake
         self._refresh_id = refresh_id
 
-    def finished(self) -> dict[str, Seal]:
-        """The seals of the layers that need no more work, in order."""
+    def finished(self, scans: Mapping[str, DataFrame] | None = None) -> dict[str, Seal]:
+        """The seals of the layers that need no more work, in order.
+
+        `scans` are layers that the caller has just opened. Their files are not listed a second time.
+        """
         seals, upstream = {}, self._refresh_id
         for layer in LAYERS:
             text = self._lake.files.read_text(self._seal_path(layer))
             seal = Seal(**json.loads(text)) if text else None
-            if seal is None or seal.built_from != upstream or seal.token != self._token(layer, upstream):
+            scan = scans.get(layer) if scans else None
+            if seal is None or seal.built_from != upstream or seal.token != self._token(layer, upstream, scan):
                 break
             seals[layer], upstream = seal, seal.token
         return seals
@@ -82,14 +96,34 @@ class ResumableRefresh:
         load = load_bronze(origin, self._lake, at, gated=True)
         return list(load.writes.values()), load.n_loaded_sources > 0
 
-    def _token(self, layer: str, upstream: str) -> str:
-        names = sorted(file.rpartition("/")[2] for file in getattr(self._lake, layer)().inputFiles())
+    def _token(self, layer: str, upstream: str, scan: DataFrame | None = None) -> str:
+        files = self._list_files(layer) if scan is None else scan.inputFiles()
+        names = sorted(file.rpartition("/")[2] for file in files)
         return hashlib.sha256(json.dumps([upstream, names]).encode()).hexdigest()
 
+    def _list_files(self, layer: str) -> list[str]:
+        lake = self._lake
+        if layer == "gold":
+            # Declaring a column spares the job that would infer the schema.
+            return formats.read_parquet(lake.spark, lake.path("gold_table"), "unique_types bigint").inputFiles()
+        return getattr(lake, layer)().inputFiles()
+
     def _seal_path(self, layer: str) -> str:
         return f"{self._lake.path('gold_table' if layer == 'gold' else layer)}/_SEAL"
 
 
+def _count_layers(stored: Mapping[str, DataFrame], silver_keys: Sequence[str]) -> DataFrame:
+    """The number of rows and of distinct countries in each layer that has rows."""
+
+    def counted(layer: str, rows: DataFrame) -> DataFrame:
+        # Footers serve only a count that is grouped by all partition keys.
+        rows = count_rows(rows, silver_keys) if layer == "silver" else rows.withColumn("n_rows", F.lit(1))
+        return rows.select(F.lit(layer).alias("layer"), "country", "n_rows")
+
+    layers = reduce(DataFrame.union, (counted(layer, rows) for layer, rows in stored.items()))
+    return layers.groupBy("layer").agg(F.sum("n_rows"), F.count_distinct("country"))
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume a stopped refresh without redoing a finished layer or doubling rows.
 
@@ -100,14 +134,12 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, stop_after in enumerate(["bronze", "gold", "gold"], start=1):
         ResumableRefresh(lake, data_dir).run(records, attempt, stop_after)
 
-    stored = {"bronze": lake.bronze(), "silver": lake.silver(), "gold": lake.gold()}
-    facts = (
-        stored[layer].agg(
-            F.lit(layer).alias("layer"),
-            F.lit(seal.attempt).alias("finished_in"),
-            F.count("*").alias("num_records"),
-            F.count_distinct("country").alias("n_countries"),
-        )
-        for layer, seal in ResumableRefresh(lake, data_dir).finished().items()
+    with scoped_settings(spark, _COUNT_FROM_FOOTERS):
+        stored = {"bronze": lake.bronze(), "silver": lake.silver(), "gold": lake.gold()}
+        seals = ResumableRefresh(lake, data_dir).finished(stored)
+        counts = {row.layer: row[1:] for row in _count_layers(stored, lake.spec.partition_keys).collect()}
+    return small_frame(
+        spark,
+        [(layer, seal.attempt, *counts.get(layer, (0, 0))) for layer, seal in seals.items()],
+        "layer string, finished_in int, num_records bigint, n_countries bigint",
     )
-    return reduce(DataFrame.union, facts)

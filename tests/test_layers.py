@@ -10,7 +10,7 @@ from lauter.plans import compaction, explore
 from lauter.plans.bronze import bronze_load, write_bronze
 from lauter.plans.gold import publish_gold
 from lauter.plans.refresh import layer_write_report, raw_to_silver, write_layers
-from lauter.plans.restart import ResumableRefresh
+from lauter.plans.restart import ResumableRefresh, refresh_restart
 from lauter.plans.silver import refine, silver_refine, write_silver
 from lauter.sources import formats
 from lauter.sources.files import Files
@@ -31,6 +31,7 @@ from tests.support import (
     stamped_silver_rows,
     table_rows,
     without,
+    write_tables,
 )
 
 
@@ -192,6 +193,32 @@ def test_layers_of_another_refresh_do_not_count_as_finished(spark, lake):
     assert not ResumableRefresh(lake, "monday").finished()
 
 
+@pytest.mark.parametrize(
+    ("countries", "counts"),
+    [
+        (["007", "7", "a/b", "A/B ", "é 🍺", "null", "", " ", None], [(27, 8), (27, 5), (6, 5)]),
+        ([None], [(3, 0), (3, 0), (1, 0)]),
+        ([], [(0, 0), (0, 0), (0, 0)]),
+    ],
+    ids=["odd", "null", "empty"],
+)
+def test_a_resumed_refresh_counts_repeats_and_odd_places(spark, tmp_path, countries, counts):
+    records = [record(None, country=country, city=city) for country in countries for city in ("Port", "Port", None)]
+    report = refresh_restart(spark, write_tables(tmp_path, brewery_records=records)).collect()
+    assert [row[:2] for row in report] == [("bronze", 1), ("silver", 2), ("gold", 2)]
+    assert [row[2:] for row in report] == counts
+
+
+def test_seals_are_held_against_open_scans_without_listing_again(spark, lake, monkeypatch):
+    refresh = ResumableRefresh(lake, "monday")
+    refresh.run(listings(spark, record()))
+    refine(listings(spark, record())).write.parquet(lake.path("silver"), mode="append", partitionBy=list(PLACE))
+    scans = {"bronze": lake.bronze(), "silver": lake.silver(), "gold": lake.gold()}
+    for layer in scans:
+        monkeypatch.setattr(lake, layer, lambda: pytest.fail("a layer was listed again"))
+    assert list(refresh.finished(scans)) == ["bronze"]
+
+
 @pytest.fixture
 def fragmented(spark, lake):
     """The rows of a silver layer in which every place has many files."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lauter.monitoring.loads import find_repeated_ids, reconcile
 from lauter.monitoring.required_keys import check_runs, key_drift
 from lauter.operators import joins
-from lauter.plans import bronze
+from lauter.plans import bronze, restart
 from lauter.plans.gate import gate_runs
 from lauter.plans.gold import summarize
 from lauter.plans.pages import flatten_page_records
@@ -28,6 +28,31 @@ def test_gold_reads_one_column_of_the_silver_files(spark, lake):
     assert re.findall("ReadSchema: (.*)", plan_of(summarize(lake.silver()))) == ["struct<brewery_type:string>"]
 
 
+def test_a_refresh_with_nothing_left_to_do_starts_no_job(spark, lake):
+    context, records = spark.sparkContext, frame(spark, "brewery_records", [record()])
+
+    def job_ids():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(context.statusTracker().getJobIdsForGroup())
+
+    restart.ResumableRefresh(lake, "monday").run(records)
+    before = job_ids()
+    assert restart.ResumableRefresh(lake, "monday").run(records, attempt=2) == []
+    assert before and not job_ids() - before
+
+
+def test_layers_are_counted_together_and_silver_by_its_footers(spark, tmp_path, monkeypatch):
+    kind, plans = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    restart.refresh_restart(spark, write_tables(tmp_path, brewery_records=[record()] * 3)).collect()
+
+    plan = "".join(plans)
+    assert "PushedAggregation: [COUNT(*)]" in plan
+    assert len(re.findall(r"\) Exchange\n", plan)) == 3
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None
+
+
 def test_reports_on_the_logs_never_shuffle_a_body(spark, sample_dir):
     runs, pages, probes = (read_table(spark, sample_dir, name) for name in ("load_runs", "api_pages", "api_probes"))
     reports = [check_runs(pages), key_drift(runs, pages), reconcile(runs, pages), find_repeated_ids(pages)]
